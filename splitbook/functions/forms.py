@@ -32,7 +32,7 @@ def parse_percent(text: ColumnOrName) -> Column:
     """
     # Matching first spares the cast an exception for every empty or `n/a` answer.
     number = F.regexp_substr(F.regexp_replace(text, "[^0-9.-]", ""), F.lit(_PLAIN_NUMBER))
-    return (number.try_cast("decimal(7,4)") * Decimal("0.01")).cast(FRACTION)
+    return (number.try_cast("decimal(9,4)") * Decimal("0.01")).cast(FRACTION)
 
 
 def anchor_date(choice: ColumnOrName) -> Column:
