@@ -7,27 +7,29 @@ from pyspark.sql import functions as F
 
 from splitbook.functions import ColumnOrName
 
-# The code points with the Unicode White_Space property. Spark's `trim` knows only the blank.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode white space, with tabs, line breaks and no-break spaces. Spark's `trim` knows only blanks.
+_SPACE = r"\p{IsWhite_Space}"
 
 
 def trim_text(text: ColumnOrName) -> Column:
-    """Strip white space of any kind from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Strip white space from both ends."""
+    # The look-behind keeps a long run of inner white space from being rescanned at each position.
+    return F.regexp_replace(text, rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
 def has_text(text: ColumnOrName) -> Column:
     """Whether the cell holds more than white space; false for null."""
-    return F.coalesce(trim_text(text), F.lit("")) != ""
+    return F.coalesce(F.rlike(text, F.lit(f"[^{_SPACE}]")), F.lit(False))
+
+
+def is_padded(text: ColumnOrName) -> Column:
+    """Whether the text starts or ends with white space."""
+    return F.rlike(F.concat(F.substring(text, 1, 1), F.substring(text, -1, 1)), F.lit(_SPACE))
 
 
 def fold_text(text: ColumnOrName) -> Column:
     """The form in which spellings are compared: lower case, single blanks, no padding."""
-    return F.trim(F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), f"{_SPACE}+", " "))
 
 
 def split_list(text: ColumnOrName, separator: str = ",") -> Column:

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from splitbook.functions.money import credit_amount, round_money
 from splitbook.models.invoices import current_invoices, invoices_of
 from splitbook.models.roles import ROLES, Role, sum_shares, with_active_roles
-from splitbook.models.staging import in_reporting_year
+from splitbook.models.staging import DEAL_COLUMNS, in_reporting_year
 from splitbook.operators.running import with_totals_to_date
+from splitbook.sources.schemas import SHEETS
+
+# The raw columns that credits are worked out from.
+CREDIT_COLUMNS = tuple(
+    name
+    for name in SHEETS["form_response"].names
+    if name in DEAL_COLUMNS or any(name.startswith(role.key) for role in ROLES)
+)
 
 
 def rollup_credits(invoices: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
@@ -52,7 +60,7 @@ def current_credits(responses: DataFrame, year: int | None = None) -> DataFrame:
 def with_running_credit(credits: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add `running_credited`: the recruiter's credited sales through the invoice date.
 
-    Columns named in `within` keep separate totals.
+    Columns named in `within` keep separate totals. Materialize the credits first.
     """
     totals = {"running_credited": "credited_amount"}
     return with_totals_to_date(credits, [*within, "recruiter_name"], "inv_date", totals)

@@ -17,23 +17,7 @@ from splitbook.models.invoices import invoices_of
 from splitbook.models.roles import ROLES, Role, active_splits, role_notes, split_description
 from splitbook.operators.joins import lookup
 from splitbook.operators.running import with_totals_to_date
-
-FACT_COLUMNS = (
-    "commission_pk",
-    "form_response_pk",
-    "recruiter_name",
-    "inv_date",
-    "job_order_number",
-    "company",
-    "candidate_name",
-    "inv_due_date",
-    "commissionable_sales",
-    "invoice_split_commissions_percent",
-    "invoice_split_commissions_amount",
-    "notes",
-    "total_sales_ytd",
-    "total_commission_ytd",
-)
+from splitbook.sources.workspace import materialize
 
 
 def attach_recruiter_email(rows: DataFrame, relationships: DataFrame) -> DataFrame:
@@ -104,20 +88,24 @@ def sales_fact(
     `commissionable_sales` is the whole invoice, and no commission rate is applied. The totals run
     on past New Year; columns of `deals` named in `within` restart them and are kept in the result.
     """
-    credits = reported_credits(rollup_credits(invoices_of(deals), roles), relationships)
+    credits = reported_credits(rollup_credits(invoices_of(deals), roles), relationships).select(
+        "form_response_pk",
+        "recruiter_name",
+        "inv_date",
+        "job_order_number",
+        F.col("client_name").alias("company"),
+        "candidate_name",
+        "inv_due_date",
+        F.col("invoice_amount").alias("commissionable_sales"),
+        "invoice_split_commissions_percent",
+        "invoice_split_commissions_amount",
+        role_notes(roles, times=F.col("times_counted")).alias("notes"),
+        *within,
+    )
     totals = {
-        "total_sales_ytd": "invoice_amount",
+        "total_sales_ytd": "commissionable_sales",
         "total_commission_ytd": "invoice_split_commissions_amount",
     }
-    return (
-        with_totals_to_date(credits, [*within, "recruiter_name"], "inv_date", totals)
-        .withColumns(
-            {
-                "commission_pk": surrogate_key("form_response_pk", "recruiter_name"),
-                "company": F.col("client_name"),
-                "commissionable_sales": F.col("invoice_amount"),
-                "notes": role_notes(roles, times=F.col("times_counted")),
-            }
-        )
-        .select(*FACT_COLUMNS, *within)
-    )
+    return with_totals_to_date(
+        materialize(credits, "reported_credits"), [*within, "recruiter_name"], "inv_date", totals
+    ).select(surrogate_key("form_response_pk", "recruiter_name").alias("commission_pk"), "*")

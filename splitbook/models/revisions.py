@@ -23,7 +23,7 @@ def versions_at_closes(responses: DataFrame, first_close: Column) -> DataFrame:
 
 def credits_of_versions(versions: DataFrame, year: int) -> DataFrame:
     """The reporting year's credits under each version, with the dates between which they held."""
-    return credits_of_deals(clean_form_response(versions, "known_from", "replaced_at"), year)
+    return credits_of_deals(clean_form_response(versions), year)
 
 
 def at_each_close(versions: DataFrame, closes: Column, name: str) -> DataFrame:

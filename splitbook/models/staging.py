@@ -23,6 +23,37 @@ SUBMISSION_ORDER = ("form_timestamp", "source_order")
 
 RECIPIENT_LIST = "activity_bonus_recipient_s__"
 
+# The raw columns that it takes to tell a job's latest submission and to clean it.
+DEAL_COLUMNS = (
+    "job_order_number",
+    *SUBMISSION_ORDER,
+    "billing_percentage_rate",
+    "candidate_s_base_salary",
+    "work_start_date",
+    "offer_signature_date",
+    "invoice_payment_terms",
+    "reference_date_for_terms",
+    "candidate_ownership_percentage_",
+)
+
+# Raw headers of the placement form, and the names that its staged view has for them.
+_RESPONSE_NAMES = {
+    "form_timestamp": "last_modified",
+    "new_client_needing_w9_": "is_new_w9",
+    "include_fee_calculation": "is_fee_calculation",
+    "remit_client_billing_": "remit_client_billing",
+    "candidate_s_base_salary": "candidate_base_salary",
+    "reference_date_for_terms": "invoice_payment_date",
+    "working_candidate_percentage_": "working_candidate_percentage",
+    "candidate_ownership_percentage_": "candidate_ownership_percentage",
+}
+
+# The staged view shows derived columns right after the raw answer that they come from.
+_SHOWN_AFTER = {
+    "candidate_s_base_salary": ("invoice_amount",),
+    "invoice_payment_terms": ("payment_term_number", "payment_term_date"),
+}
+
 
 def latest_submissions(responses: DataFrame) -> DataFrame:
     """Each job's latest raw submission. Null job numbers count as one job.
@@ -45,45 +76,16 @@ def after_cutoff(cutoff: datetime) -> Column:
     return F.col("form_timestamp") > timestamp_literal(cutoff)
 
 
-def clean_form_response(responses: DataFrame, *extra: str) -> DataFrame:
-    """Price each submission of the placement form and read its free text. Keeps `extra` columns."""
-    return responses.select(
-        "source_order",
-        F.col("form_timestamp").alias("last_modified"),
-        "email_address",
-        "job_order_number",
-        "client_name",
-        F.col("new_client_needing_w9_").alias("is_new_w9"),
-        "client_billing_address",
-        F.col("include_fee_calculation").alias("is_fee_calculation"),
-        F.col("remit_client_billing_").alias("remit_client_billing"),
-        "candidate_name",
-        "position_title",
-        "client_hiring_manager",
-        "billing_percentage_rate",
-        F.col("candidate_s_base_salary").alias("candidate_base_salary"),
-        invoice_amount("billing_percentage_rate", "candidate_s_base_salary").alias(
-            "invoice_amount"
-        ),
-        "work_start_date",
-        "offer_signature_date",
-        "invoice_payment_terms",
-        term_days("invoice_payment_terms").alias("payment_term_number"),
-        anchor_date("reference_date_for_terms").alias("payment_term_date"),
-        F.col("reference_date_for_terms").alias("invoice_payment_date"),
-        "agreement_job_order_percentage",
-        "agreement_job_order_recruiter",
-        "account_manager_percentage",
-        "account_manager_recruiter",
-        F.col("working_candidate_percentage_").alias("working_candidate_percentage"),
-        "working_candidate_recruiter",
+def clean_form_response(responses: DataFrame) -> DataFrame:
+    """Price each submission of the placement form and read its free text."""
+    derived = {
+        "invoice_amount": invoice_amount("billing_percentage_rate", "candidate_s_base_salary"),
+        "payment_term_number": term_days("invoice_payment_terms"),
+        "payment_term_date": anchor_date("reference_date_for_terms"),
         # The only share that the form takes as text, and in percent.
-        parse_percent("candidate_ownership_percentage_").alias("candidate_ownership_percentage"),
-        "candidate_ownership_recruiter",
-        "researcher_percentage",
-        "researcher_recruiter",
-        *extra,
-    )
+        "candidate_ownership_percentage_": parse_percent("candidate_ownership_percentage_"),
+    }
+    return responses.withColumns(derived).withColumnsRenamed(_RESPONSE_NAMES)
 
 
 def explode_recipients(activity: DataFrame) -> DataFrame:
@@ -127,9 +129,17 @@ def staged_sheet(cleaned: DataFrame, sheet: str) -> DataFrame:
 
 
 def staged_responses(responses: DataFrame, year: int | None) -> DataFrame:
-    """Stage the year's current deals. All rows are numbered first, so the kept numbers have gaps."""
-    current = latest_submissions(number_rows(responses, "source_order"))
-    return tag_source(clean_form_response(current.where(in_reporting_year(year))), "form_response")
+    """Stage the year's current deals, numbered among all submissions of all years."""
+    # Only positions are numbered; superseded rows are never shuffled whole for that.
+    numbers = number_rows(responses.selectExpr("source_order", "source_order as number"), "number")
+    deals = clean_form_response(latest_submissions(responses).where(in_reporting_year(year)))
+    columns = [
+        name
+        for raw in responses.columns
+        for name in (_RESPONSE_NAMES.get(raw, raw), *_SHOWN_AFTER.get(raw, ()))
+    ]
+    numbered = deals.join(numbers, "source_order").withColumn("source_order", F.col("number"))
+    return tag_source(numbered.select(*columns), "form_response")
 
 
 def staged_activity(activity: DataFrame, cutoff: datetime) -> DataFrame:

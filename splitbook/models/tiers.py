@@ -37,12 +37,18 @@ def rate_bands(tiers: DataFrame) -> DataFrame:
     the winning tier, null in a gap. `earned_below` is the commission on all sales below the band.
     Settling overlaps here, once per schedule, lets credits join bands without being repeated.
     """
+    # Past this point a schedule has one row per distinct range, and stays in one partition.
     ranges = latest_per_key(
         tier_ranges(tiers), [*SCHEDULE, "lower_amount", "higher_amount"], ["source_order"]
-    )
+    ).repartition(*SCHEDULE)
     bounds = F.explode(F.array(F.lit(None), "lower_amount", "higher_amount")).alias("band_from")
-    starts = ranges.select(*SCHEDULE, bounds).distinct()
-    contenders = lookup(starts, ranges, SCHEDULE, holds("band_from"))
+    starts = ranges.select(*SCHEDULE, bounds).distinct().toDF("name", "version", "band_from")
+    in_schedule = F.expr("name = recruiter_name and version = effective_from")
+    contenders = (
+        starts.join(ranges, in_schedule & holds("band_from"), "left")
+        .drop(*SCHEDULE)
+        .withColumnsRenamed({"name": "recruiter_name", "version": "effective_from"})
+    )
     winners = latest_per_key(contenders, [*SCHEDULE, "band_from"], TIER_PRECEDENCE)
     upwards = Window.partitionBy(*SCHEDULE).orderBy("band_from")
     below = upwards.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,8 +1,7 @@
 """Window calculations along ordered groups of any size.
 
-A Spark window gives each group to one task, and adaptive execution cannot split it. Here a group
-that outweighs an average task is cut into consecutive slices. Each slice is worked on its own and
-then completed from a one-row summary of the slices around it.
+A heavy group is cut into consecutive slices. Each slice is worked on its own, and then completed
+from one-row summaries of the slices around it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,13 +11,9 @@ from pyspark.sql import functions as F
 
 from splitbook.functions import ColumnOrName
 from splitbook.operators.joins import lookup
+from splitbook.operators.skew import shuffle_partitions, split_heavy
 from splitbook.sources.workspace import materialize
 
-# A task sorts this many rows faster than they could be sliced.
-MIN_ROWS_TO_SLICE = 50_000
-
-_BUCKETS_PER_PARTITION = 16
-
 
 def along_groups(
     df: DataFrame,
@@ -28,7 +23,6 @@ def along_groups(
     totals_before: Mapping[str, ColumnOrName] | None = None,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
-    min_rows_to_slice: int = MIN_ROWS_TO_SLICE,
 ) -> DataFrame:
     """Tell every row what comes before and after it in its group.
 
@@ -38,7 +32,6 @@ def along_groups(
         totals_before: Result names and the values to sum over the earlier rows, 0 on the first.
         previous: Columns to copy from the row before into the struct `previous`, null on the first.
         following: The same for the row after and the struct `following`.
-        min_rows_to_slice: Groups up to this size always stay whole.
 
     Group sizes are measured at once, so materialize `df` first if it is costly to compute.
     """
@@ -46,13 +39,10 @@ def along_groups(
     neighbours = {"previous": previous, "following": following}
     values = totals | {side: F.struct(*names) for side, names in neighbours.items() if names}
 
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_heavy = _heavy_groups(df, keys, partitions, min_rows_to_slice)
-    light = df if is_heavy is None else df.where(~is_heavy)
-    result = light.withColumns(_over(Window.partitionBy(*keys).orderBy(*order_by), values))
-    if is_heavy is not None:
-        heavy = _in_slices(df.where(is_heavy), keys, order_by, values, partitions)
-        result = result.unionByName(heavy)
+    ordinary, heavy = split_heavy(df, keys)
+    result = ordinary.withColumns(_over(Window.partitionBy(*keys).orderBy(*order_by), values))
+    if heavy is not None:
+        result = result.unionByName(_in_slices(heavy, keys, order_by, values))
     return result.withColumns({name: F.coalesce(name, F.lit(0)) for name in totals})
 
 
@@ -81,30 +71,11 @@ def _over(window: WindowSpec, values: Mapping[str, ColumnOrName]) -> dict[str, C
     }
 
 
-def _heavy_groups(
-    df: DataFrame, keys: Sequence[str], partitions: int, min_rows: int
-) -> Column | None:
-    """A filter for the groups that outweigh an average task, or None if there are none.
-
-    Counting hash buckets instead of keys bounds the shuffle and the collected counts. Small
-    groups that share a bucket with a heavy one are sliced with it, which does no harm.
-    """
-    bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    sizes = dict(df.groupBy(bucket.alias("bucket")).count().collect())
-    limit = max(min_rows, sum(sizes.values()) / partitions)
-    heavy = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(heavy) if heavy else None
-
-
 def _in_slices(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    values: Mapping[str, ColumnOrName],
-    slices: int,
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], values: Mapping[str, ColumnOrName]
 ) -> DataFrame:
     # Range bounds are sampled, so the slice numbers are stored before two steps rely on them.
-    ranged = df.repartitionByRange(slices, *keys, *order_by)
+    ranged = df.repartitionByRange(shuffle_partitions(df), *keys, *order_by)
     rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
 
     place = F.struct(*order_by)

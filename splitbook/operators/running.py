@@ -1,4 +1,7 @@
-"""Running totals by day."""
+"""Running totals by day. Undated rows come first, and a total includes the whole of its day.
+
+`totals` maps result names to the columns to sum.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,27 +9,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitbook.operators.joins import lookup
+from splitbook.operators.skew import split_heavy
 
 
 def totals_to_date(
     df: DataFrame, keys: Sequence[str], day: str, totals: Mapping[str, str]
 ) -> DataFrame:
-    """One row per key and day, with each column of `totals` summed through that whole day.
-
-    `totals` maps result names to the columns to sum. Undated rows come first. Rows are summed per
-    day before the window, which thus sees one row per date however many the key has.
-    """
+    """One row per key and day. The window sees one row per date, however many the key has."""
     daily = df.groupBy(*keys, day).agg(*(F.sum(of).alias(name) for name, of in totals.items()))
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(day)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return daily.withColumns({name: F.sum(name).over(so_far) for name in totals})
+    return _accumulate(daily, keys, day, {name: name for name in totals})
 
 
 def with_totals_to_date(
     df: DataFrame, keys: Sequence[str], day: str, totals: Mapping[str, str]
 ) -> DataFrame:
-    """Add `totals_to_date` to every row; rows of one key and day share them. Reads `df` twice."""
-    return lookup(df, totals_to_date(df, keys, day, totals), [*keys, day])
+    """Add the totals to every row. Reads `df` more than once, so materialize it first.
+
+    Ordinary keys take a single shuffle. Heavy ones are totalled by day and joined back.
+    """
+    ordinary, heavy = split_heavy(df, keys)
+    result = _accumulate(ordinary, keys, day, totals)
+    if heavy is None:
+        return result
+    return result.unionByName(lookup(heavy, totals_to_date(heavy, keys, day, totals), [*keys, day]))
+
+
+def _accumulate(
+    df: DataFrame, keys: Sequence[str], day: str, totals: Mapping[str, str]
+) -> DataFrame:
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy(day)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return df.withColumns({name: F.sum(of).over(so_far) for name, of in totals.items()})

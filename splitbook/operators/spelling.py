@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from splitbook.functions.text import fold_text
 from splitbook.operators.joins import lookup
+from splitbook.operators.skew import shuffle_partitions
 
 MAX_EDITS = 2
 
@@ -66,7 +67,9 @@ def _with_signatures(df: DataFrame, text: str, growths: list[int]) -> DataFrame:
     middle = f"substr({text}, {start('i + 1')} + i_grown + 1, {start('j')} - {start('i + 1')})"
     tail = f"right({text}, original_length - {start('j + 1')})"
     return (
-        df.selectExpr("*", f"inline(array({grown})) as (i_grown, j_grown)")
+        # Names are small but their signatures are many, so Spark must not gather them in few tasks.
+        df.repartition(shuffle_partitions(df), text)
+        .selectExpr("*", f"inline(array({grown})) as (i_grown, j_grown)")
         .selectExpr("*", f"length({text}) - i_grown - j_grown as original_length")
         .selectExpr("*", f"inline(array({skipped})) as (i, j)")
         .selectExpr(

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitbook.functions.forms import TERM_ANCHORS, parse_percent, term_days
-from splitbook.functions.text import trim_text
+from splitbook.functions.text import has_text, is_padded
 from splitbook.models.tiers import SCHEDULE, tier_ranges
+from splitbook.operators.checks import check_unique
 from splitbook.operators.joins import lookup, stack
 from splitbook.operators.ordered import along_groups
+from splitbook.session import concurrently
 from splitbook.sources.schemas import AMOUNT, SHEETS
 from splitbook.sources.tables import read_source
 from splitbook.sources.workspace import materialize
@@ -80,29 +82,32 @@ def repeated_sheet_rows(spark: SparkSession, source: str) -> DataFrame:
 
     Staging keys come from a row's position, so the checks on them can never see these.
     """
+    sheets = concurrently(spark, lambda sheet: _later_copies(read_source(spark, source, sheet)), SHEETS)
     return stack(
-        _later_copies(read_source(spark, source, sheet)).select(
-            F.lit(sheet).alias("source_table"), "source_order", "first_source_order", "copies"
-        )
-        for sheet in SHEETS
+        rows.select(F.lit(sheet).alias("source_table"), "*") for sheet, rows in sheets.items()
     )
 
 
 def _later_copies(rows: DataFrame) -> DataFrame:
     cells = [name for name in rows.columns if name != "source_order"]
-    repeated = (
-        rows.groupBy(*cells)
-        .agg(F.min("source_order").alias("first_source_order"), F.count("*").alias("copies"))
-        .where("copies > 1")
+    # Most rows are ruled out by a hash. Only the others are shuffled whole and compared exactly.
+    hashed = rows.withColumn("hash", F.xxhash64(*cells))
+    repeated_hashes = materialize(check_unique(hashed, "hash").select("hash"), "repeated_hashes")
+    suspects = materialize(hashed.join(repeated_hashes, "hash", "semi"), "suspects").select(
+        "source_order", F.struct(*cells).alias("cells")
+    )
+    originals = suspects.groupBy("cells").agg(
+        F.min("source_order").alias("first_source_order"), F.count("*").alias("copies")
     )
-    return lookup(rows, repeated, cells, F.expr("source_order > first_source_order"), how="inner")
+    is_later = F.expr("source_order > first_source_order")
+    return lookup(suspects, originals, ["cells"], is_later, how="inner").drop("cells")
 
 
 def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Exact counts of missing, distinct, blank and padded values in every column of every sheet."""
     cells = stack(_cells(read_source(spark, source, sheet), sheet) for sheet in SHEETS)
     column = ["source_table", "column_name"]
-    value, trimmed = F.col("value"), trim_text("value")
+    value = F.col("value")
 
     def rows_where(condition: Column) -> Column:
         return F.when(condition, F.col("count"))
@@ -116,8 +121,8 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
             F.sum(rows_where(value.isNull())).alias("null_count"),
             F.count(value).alias("distinct_count"),
             F.max(rows_where(value.isNotNull())).alias("top_value_count"),
-            F.sum(rows_where(trimmed == "")).alias("blank_count"),
-            F.sum(rows_where((trimmed != "") & (trimmed != value))).alias("padded_count"),
+            F.sum(rows_where(value.isNotNull() & ~has_text(value))).alias("blank_count"),
+            F.sum(rows_where(is_padded(value) & has_text(value))).alias("padded_count"),
         )
     )
     # The columns of an empty sheet are reported too.

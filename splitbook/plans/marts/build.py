@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitbook.operators.checks import count_failures
-from splitbook.operators.joins import stack
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
 from splitbook.plans.marts.catalog import MATERIALIZATIONS, MODELS, Model, define_models
+from splitbook.plans.marts.quality import check_models
+from splitbook.session import concurrently
 from splitbook.sources.tables import write_table
 from splitbook.sources.workspace import new_folder
 
@@ -29,17 +30,13 @@ def build_commission_marts(
     """
     target = target or new_folder(spark, "marts")
     rows = define_models(spark, source, year, cutoff)
-    for model in MODELS:
-        if MATERIALIZATIONS[model.layer] == "table":
-            rows[model.name] = write_table(rows[model.name], target, model.name)
-    # The fact is the summary unchanged, so there is no need to compute that a second time.
-    rows["commission_summary"] = rows["fact_commission_payout"]
-    return stack(_outcome(model, rows[model.name]) for model in MODELS)
+    marts = [model.name for model in MODELS if model.layer == "marts"]
+    rows |= concurrently(spark, lambda mart: write_table(rows[mart], target, mart), marts)
+    return check_models(spark, lambda model: _outcome(model, rows[model.name]))
 
 
 def _outcome(model: Model, rows: DataFrame) -> DataFrame:
     return count_failures(rows, model.key, model.required).agg(
-        F.lit(model.name).alias("model"),
         F.lit(model.layer).alias("layer"),
         F.lit(MATERIALIZATIONS[model.layer]).alias("materialization"),
         F.max("row_count").alias("row_count"),

@@ -1,15 +1,16 @@
 """The eleven models of a build, and the checks declared on them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from splitbook.models.calendar import dim_date
-from splitbook.models.fact import role_detail, sales_fact
 from splitbook.periods import CALENDAR_END, CALENDAR_START
-from splitbook.plans.inputs import read_relationships
+from splitbook.plans.marts.fact import commission_summary, invoice_detail
 from splitbook.plans.staging import views
+from splitbook.session import concurrently
 
 MATERIALIZATIONS = {"staging": "view", "intermediate": "ephemeral", "marts": "table"}
 
@@ -43,22 +44,18 @@ def define_models(
     spark: SparkSession, source: str, year: int, cutoff: datetime
 ) -> dict[str, DataFrame]:
     """Check the seven sources, publish the staging views, and give the rows of every model."""
-    deals = views.stage_form_response(spark, source, year=year)
-    # The lookups need no keys, so they skip the numbering of the staged sheet.
-    relationships = read_relationships(spark, source)
-    fact = sales_fact(deals, relationships)
-    return {
-        "stage_form_response": deals,
-        "stage_form_activity": views.stage_form_activity(spark, source, cutoff=cutoff),
-        "stage_form_payment": views.stage_form_payment(spark, source),
-        "stage_config_bonus": views.stage_config_bonus(spark, source),
-        "stage_config_commission": views.stage_config_commission(spark, source),
-        "stage_config_relationship": views.stage_config_relationship(spark, source),
-        "stage_config_draw": views.stage_config_draw(spark, source),
-        "invoice_detail": role_detail(deals, relationships),
-        "commission_summary": fact,
-        "fact_commission_payout": fact,
-        "dim_date": dim_date(
-            spark, min(CALENDAR_START, date(year, 1, 1)), max(CALENDAR_END, date(year, 12, 31))
-        ),
+    calendar_span = min(CALENDAR_START, date(year, 1, 1)), max(CALENDAR_END, date(year, 12, 31))
+    recipes: dict[str, Callable[[], DataFrame]] = {
+        "stage_form_response": lambda: views.stage_form_response(spark, source, year=year),
+        "stage_form_activity": lambda: views.stage_form_activity(spark, source, cutoff=cutoff),
+        "stage_form_payment": lambda: views.stage_form_payment(spark, source),
+        "stage_config_bonus": lambda: views.stage_config_bonus(spark, source),
+        "stage_config_commission": lambda: views.stage_config_commission(spark, source),
+        "stage_config_relationship": lambda: views.stage_config_relationship(spark, source),
+        "stage_config_draw": lambda: views.stage_config_draw(spark, source),
+        "invoice_detail": lambda: invoice_detail(spark, source, year=year),
+        "commission_summary": lambda: commission_summary(spark, source, year=year),
+        "dim_date": lambda: dim_date(spark, *calendar_span),
     }
+    rows = concurrently(spark, lambda name: recipes[name](), recipes)
+    return {**rows, "fact_commission_payout": rows["commission_summary"]}

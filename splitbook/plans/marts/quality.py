@@ -1,6 +1,6 @@
 """Running the declared uniqueness and not-null checks."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from splitbook.operators.checks import count_failures, failing_values
 from splitbook.operators.joins import stack
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.marts.catalog import MODELS, define_models
+from splitbook.plans.marts.catalog import MODELS, Model, define_models
+from splitbook.session import concurrently
+from splitbook.sources.workspace import materialize
 
 
 def quality_report(
@@ -20,7 +22,10 @@ def quality_report(
     cutoff: datetime = ACTIVITY_CUTOFF,
 ) -> DataFrame:
     """One row per declared check, with its number of failures and whether it passed."""
-    results = _for_each_model(count_failures, define_models(spark, source, year, cutoff))
+    rows = define_models(spark, source, year, cutoff)
+    results = check_models(
+        spark, lambda model: count_failures(rows[model.name], model.key, model.required)
+    )
     return results.drop("row_count").withColumn("passed", F.col("failures") == 0)
 
 
@@ -32,13 +37,15 @@ def quality_failures(
     cutoff: datetime = ACTIVITY_CUTOFF,
 ) -> DataFrame:
     """The values behind the failed checks, so that someone can correct the sheets."""
-    return _for_each_model(failing_values, define_models(spark, source, year, cutoff))
+    rows = define_models(spark, source, year, cutoff)
+    return check_models(
+        spark, lambda model: failing_values(rows[model.name], model.key, model.required)
+    )
 
 
-def _for_each_model(check: Callable[..., DataFrame], rows: Mapping[str, DataFrame]) -> DataFrame:
+def check_models(spark: SparkSession, check: Callable[[Model], DataFrame]) -> DataFrame:
+    """Run a check on all models now, side by side, and give its findings with their `model`."""
+    findings = concurrently(spark, lambda model: materialize(check(model), "findings"), MODELS)
     return stack(
-        check(rows[model.name], model.key, model.required).select(
-            F.lit(model.name).alias("model"), "*"
-        )
-        for model in MODELS
+        rows.select(F.lit(model.name).alias("model"), "*") for model, rows in findings.items()
     )

@@ -26,7 +26,7 @@ def tiered_commission_flat(
     spark: SparkSession, source: str, *, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Each credit paid whole at the rate of the tier that the recruiter's sales have reached."""
-    credits = with_running_credit(read_credits(spark, source, year))
+    credits = with_running_credit(stored_credits(spark, source, year))
     return flat_commission(credits, read_source(spark, source, "config_commission")).select(
         *_CREDIT,
         "inv_date",

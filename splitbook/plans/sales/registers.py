@@ -9,6 +9,7 @@ from splitbook.models.invoices import fee_totals
 from splitbook.operators.running import with_totals_to_date
 from splitbook.periods import REPORTING_YEAR
 from splitbook.plans.inputs import read_credits, read_invoices
+from splitbook.sources.workspace import materialize
 
 
 def invoice_register(spark: SparkSession, source: str) -> DataFrame:
@@ -37,8 +38,11 @@ def invoice_calendar(spark: SparkSession, source: str) -> DataFrame:
 
 
 def credited_sales(spark: SparkSession, source: str, *, year: int = REPORTING_YEAR) -> DataFrame:
-    """Each recruiter's credit on each of the year's invoices, counted once, with a running total."""
-    return with_running_credit(read_credits(spark, source, year)).select(
+    """Each recruiter's credit on each of the year's invoices, with their running total.
+
+    Unlike the fact, this counts every credit once, so all payouts are based on it.
+    """
+    credits = read_credits(spark, source, year).select(
         "source_order",
         "recruiter_name",
         "job_order_number",
@@ -50,8 +54,8 @@ def credited_sales(spark: SparkSession, source: str, *, year: int = REPORTING_YE
         "split_share",
         "credited_amount",
         "is_valid_split",
-        "running_credited",
     )
+    return with_running_credit(materialize(credits, "credits"))
 
 
 def running_totals_yearly_reset(spark: SparkSession, source: str) -> DataFrame:
@@ -68,4 +72,6 @@ def running_totals_yearly_reset(spark: SparkSession, source: str) -> DataFrame:
         "credited_amount",
     )
     totals = {"gross_ytd": "invoice_amount", "credited_ytd": "credited_amount"}
-    return with_totals_to_date(credits, ["recruiter_name", "sales_year"], "inv_date", totals)
+    return with_totals_to_date(
+        materialize(credits, "credits"), ["recruiter_name", "sales_year"], "inv_date", totals
+    )

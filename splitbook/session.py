@@ -1,9 +1,15 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Results do not depend on these settings; speed does.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -23,3 +29,12 @@ def build_session(
     """Start a session or return the running one. Leave `master` out under `spark-submit`."""
     builder = SparkSession.builder.appName("splitbook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(
+    spark: SparkSession, step: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
+    """Submit a step for a few tables at once, so that small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        jobs = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
+        return {item: job.result() for item, job in jobs.items()}

@@ -6,15 +6,13 @@ split among tasks; export a large sheet as many files.
 """
 
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from splitbook.operators.joins import stack
+from splitbook.session import concurrently
 from splitbook.sources.schemas import SHEETS, TEXT
 from splitbook.sources.tables import write_table
 from splitbook.sources.workspace import materialize, new_folder
@@ -42,22 +40,13 @@ def load_exports(spark: SparkSession, source: str, *, target: str | None = None)
     is replaced. `target` can then serve as the source of every other job.
     """
     target = target or new_folder(spark, "sheets")
-    parsed = for_each_sheet(
-        spark, lambda sheet: materialize(_parse(spark, source, sheet), f"parsed_{sheet}")
+    parsed = concurrently(
+        spark, lambda sheet: materialize(_parse(spark, source, sheet), f"parsed_{sheet}"), SHEETS
     )
-    summaries = for_each_sheet(spark, lambda sheet: _store(parsed[sheet], target, sheet))
+    summaries = concurrently(spark, lambda sheet: _store(parsed[sheet], target, sheet), SHEETS)
     return stack(summaries.values())
 
 
-def for_each_sheet[Result](spark: SparkSession, step: Callable[[str], Result]) -> dict[str, Result]:
-    """Submit a step for all sheets at once, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(SHEETS)) as pool:
-        running = {
-            sheet: pool.submit(inheritable_thread_target(spark)(step), sheet) for sheet in SHEETS
-        }
-        return {sheet: future.result() for sheet, future in running.items()}
-
-
 def _parse(spark: SparkSession, exports: str, sheet: str) -> DataFrame:
     """The typed cells of each row, and for a faulty row its `raw_text` and `bad_columns`."""
     schema = SHEETS[sheet]

@@ -8,10 +8,10 @@ Every table is read as it was before the batch, so a batch that is run again cha
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitbook.models.credits import credits_of_deals, recruiter_totals
+from splitbook.models.credits import CREDIT_COLUMNS, credits_of_deals, recruiter_totals
 from splitbook.models.invoices import invoices_of
 from splitbook.models.roles import ROLES
-from splitbook.models.staging import clean_form_payment, clean_form_response
+from splitbook.models.staging import DEAL_COLUMNS, clean_form_payment, clean_form_response
 from splitbook.operators.joins import lookup, stack
 from splitbook.periods import REPORTING_YEAR
 from splitbook.sources.workspace import materialize
@@ -37,7 +37,7 @@ def stream_recruiter_credit_totals(
     """
     runner = StreamRunner(spark, f"recruiter_totals_{year}", source, target, every)
     splits = [name for role in ROLES for name in (role.share, role.recruiter)]
-    submissions = clean_form_response(runner.read("form_response")).select(
+    submissions = clean_form_response(runner.read("form_response", CREDIT_COLUMNS)).select(
         *_BILLING, "offer_signature_date", *splits
     )
 
@@ -74,7 +74,8 @@ def stream_payment_matching(
     A stored match is revised when its deal arrives later, is corrected or is withdrawn.
     """
     runner = StreamRunner(spark, "payment_matching", source, target, every)
-    submissions = clean_form_response(runner.read("form_response")).select(*_BILLING, "client_name")
+    responses = runner.read("form_response", [*DEAL_COLUMNS, "client_name"])
+    submissions = clean_form_response(responses).select(*_BILLING, "client_name")
     receipts = clean_form_payment(runner.read("form_payment")).selectExpr(
         "source_order as payment_source_order", *_JOB, "payment_received_date as date_received"
     )

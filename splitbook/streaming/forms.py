@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from splitbook.functions.dates import to_day
 from splitbook.functions.money import round_money, total_money
 from splitbook.models.bonuses import activity_mentions
+from splitbook.models.credits import CREDIT_COLUMNS
 from splitbook.models.roles import with_active_roles
 from splitbook.models.staging import SUBMISSION_ORDER, clean_form_response
 from splitbook.periods import ACTIVITY_CUTOFF
@@ -22,7 +23,7 @@ def stream_latest_submissions(
     runner = StreamRunner(spark, "latest_submissions", source, target, every)
     details = ("client_name", "billing_percentage_rate", "candidate_s_base_salary")
     jobs = (
-        runner.read("form_response")
+        runner.read("form_response", ["job_order_number", *SUBMISSION_ORDER, *details])
         .groupBy("job_order_number")
         .agg(
             F.max(F.struct(*SUBMISSION_ORDER, *details)).alias("latest"),
@@ -46,7 +47,7 @@ def stream_daily_intake(
     """Keep each day's count of submissions, of faulty ones, and their fees. Corrections count."""
     runner = StreamRunner(spark, "daily_intake", source, target, every)
     days = (
-        with_active_roles(clean_form_response(runner.read("form_response")))
+        with_active_roles(clean_form_response(runner.read("form_response", CREDIT_COLUMNS)))
         .groupBy(to_day("last_modified").alias("submission_day"))
         .agg(
             F.count("*").alias("submissions"),

@@ -9,14 +9,15 @@ from pyspark.sql.types import StructType
 
 from splitbook.sources.files import MARK_SUCCESS, SUCCESS_FILE, find_files
 from splitbook.sources.keyed_table import KeyedTable
-from splitbook.sources.schemas import SHEETS
 from splitbook.sources.tables import read_source, table_path
 from splitbook.sources.workspace import new_folder
 
-# A backlog of files is worked off in at least this many batches, each with at most so many files.
+# A backlog of files is worked off in about this many batches, each with at most so many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
+_LANDED_FILES_PER_BATCH = 4
+
 
 class StreamRunner:
     """Runs one streaming job, keeping all that it stores in the folder `<target>/<name>`."""
@@ -30,15 +31,15 @@ class StreamRunner:
         self.folder = f"{target or new_folder(spark, 'streams')}/{name}"
         self.trigger = {"processingTime": every} if every else {"availableNow": True}
 
-    def read(self, sheet: str) -> DataFrame:
-        """A raw sheet as a stream of the files that land in its folder."""
+    def read(self, sheet: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """A raw sheet, or some of its columns, as a stream of the files that land in its folder."""
         path = table_path(self.source, sheet)
-        rows = read_source(self.spark, self.source, sheet)
+        rows = read_source(self.spark, self.source, sheet).select(*columns or ["*"])
         if find_files(self.spark, path):
             path = self._land(rows, sheet)
-        backlog = len(self.spark.read.schema(SHEETS[sheet]).parquet(path).inputFiles())
+        backlog = len(self.spark.read.schema(rows.schema).parquet(path).inputFiles())
         per_batch = min(math.ceil(backlog / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.schema(SHEETS[sheet])
+        reader = self.spark.readStream.schema(rows.schema)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
     def table(self, name: str, keys: Sequence[str], schema: StructType) -> KeyedTable:
@@ -69,9 +70,10 @@ class StreamRunner:
         return table.read()
 
     def _land(self, rows: DataFrame, sheet: str) -> str:
-        """Spark streams folders only, so a sheet in a single file is dealt into one, once."""
+        """Spark streams folders only, so a sheet in a single file is cut up into one, once."""
         path = table_path(f"{self.folder}/landing", sheet)
         if not find_files(self.spark, f"{path}/{SUCCESS_FILE}"):
-            dealt = rows.repartition(2 * BACKLOG_BATCHES, "source_order")
-            dealt.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite")
+            per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * _LANDED_FILES_PER_BATCH))
+            writer = rows.write.options(**MARK_SUCCESS, maxRecordsPerFile=per_file)
+            writer.parquet(path, mode="overwrite")
         return path
