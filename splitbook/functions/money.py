@@ -4,6 +4,8 @@ Spark silently drops decimal places from a product that would need more than 38
 are therefore kept narrow enough to multiply exactly, and each amount is rounded once.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ def round_money(amount: ColumnOrName) -> Column:
     return F.round(amount, 2).cast(MONEY)
 
 
+def to_cents(amount: ColumnOrName) -> Column:
+    """Money as a whole number of cents."""
+    return (column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """A whole number of cents as money."""
+    return (column(cents) * Decimal("0.01")).cast(MONEY)
+
+
 def money_or_zero(amount: ColumnOrName) -> Column:
     """The amount as money, with null counted as 0."""
     return F.coalesce(amount, F.lit(0)).cast(MONEY)

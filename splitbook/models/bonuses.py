@@ -10,7 +10,7 @@ from splitbook.functions.dates import month_start, pay_date
 from splitbook.models.staging import after_cutoff, explode_recipients
 from splitbook.operators.joins import lookup
 from splitbook.operators.latest import latest_per_key
-from splitbook.operators.running import totals_to_date
+from splitbook.operators.running import accumulate_days
 
 _PLAN_NAMES = {"employee_name": "recruiter_name", "source_order": "plan_source_order"}
 
@@ -82,20 +82,13 @@ def threshold_bonuses(
     It stays earned if sales later fall. Columns of both inputs named in `within` keep separate
     books.
     """
-    plan = [
-        *within,
-        "plan_source_order",
-        "recruiter_name",
-        "bonus_plan",
-        "bonus_start_date",
-        "bonus_threshold",
-        "bonus_amount",
-    ]
+    plan = [*within, "plan_source_order"]
+    terms = ["recruiter_name", "bonus_plan", "bonus_start_date", "bonus_threshold", "bonus_amount"]
     sales = plan_sales(credits, sales_plans(plans, within), within)
     return (
-        totals_to_date(sales, plan, "inv_date", {"sales_to_date": "day_sales"})
+        accumulate_days(sales, plan, "inv_date", {"sales_to_date": "day_sales"})
         .where("sales_to_date >= bonus_threshold")
-        .groupBy(*plan)
+        .groupBy(*plan, *terms)
         .agg(
             F.min("inv_date").alias("reached_date"),
             F.min_by("sales_to_date", "inv_date").alias("sales_at_reach"),

@@ -19,6 +19,19 @@ from splitbook.operators.joins import lookup
 from splitbook.operators.running import with_totals_to_date
 from splitbook.sources.workspace import materialize
 
+# The columns of the staged deals that the detail and the fact are made from.
+FACT_INPUTS = (
+    "form_response_pk",
+    "last_modified",
+    "job_order_number",
+    "client_name",
+    "candidate_name",
+    "invoice_amount",
+    "payment_term_date",
+    "payment_term_number",
+    *(name for role in ROLES for name in (role.share, role.recruiter)),
+)
+
 
 def attach_recruiter_email(rows: DataFrame, relationships: DataFrame) -> DataFrame:
     """Add `recruiter_email` by exact name: null without a match, one row for each of several."""

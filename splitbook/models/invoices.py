@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from splitbook.functions import ColumnOrName
 from splitbook.functions.dates import shift_date
 from splitbook.functions.money import round_money
-from splitbook.models.staging import clean_form_response, in_reporting_year, latest_submissions
+from splitbook.models.staging import clean_form_response, latest_submissions
 
 
 def invoices_of(deals: DataFrame) -> DataFrame:
@@ -28,8 +28,7 @@ def invoices_of(deals: DataFrame) -> DataFrame:
 
 def current_invoices(responses: DataFrame, year: int | None = None) -> DataFrame:
     """The invoice of each job's latest raw submission, optionally for one reporting year."""
-    deals = latest_submissions(responses).where(in_reporting_year(year))
-    return invoices_of(clean_form_response(deals))
+    return invoices_of(clean_form_response(latest_submissions(responses, year)))
 
 
 def with_first_receipt(invoices: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -1,14 +1,12 @@
 """The payout ledger: every commission and bonus, with the payroll date on which it is paid."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitbook.functions.dates import pay_date
 from splitbook.models.credits import with_running_credit
 from splitbook.models.relationships import with_hold_period
-from splitbook.models.tiers import flat_commission
+from splitbook.models.tiers import RateTable, flat_commission
 from splitbook.operators.joins import stack
 
 LEDGER_KEY = ("payout_type", "recruiter_name", "source_order", "event_date")
@@ -23,37 +21,31 @@ LEDGER_COLUMNS = (
 )
 
 
-def with_pay_dates(
-    credits: DataFrame, relationships: DataFrame, receipts: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
+def with_pay_dates(credits: DataFrame, relationships: DataFrame, receipts: DataFrame) -> DataFrame:
     """Add when each credit's commission falls due and is paid, given the cleaned sheets.
 
-    It falls due when its hold ends or when the client's last receipt for that job and recruiter
-    came, whichever is later, and is paid with the first payroll on or after that day.
+    `date_received` is the day of the client's last receipt for that job and recruiter.
     """
-    credit = [*within, "job_order_number", "recruiter_name"]
+    credit = ["job_order_number", "recruiter_name"]
     received = receipts.groupBy(*credit).agg(F.max("payment_received_date").alias("date_received"))
-    return (
-        with_hold_period(credits, relationships)
-        .join(received, credit, "left")
-        .withColumn("commission_pay_date", F.greatest("guarantee_period_end", "date_received"))
-        .withColumn("date_paid", pay_date("commission_pay_date"))
-    )
+    return with_date_paid(with_hold_period(credits, relationships).join(received, credit, "left"))
 
 
-def payable_commissions(
-    credits: DataFrame,
-    tiers: DataFrame,
-    relationships: DataFrame,
-    receipts: DataFrame,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Credits with their flat commission and its pay dates.
+def with_date_paid(held: DataFrame) -> DataFrame:
+    """Add `commission_pay_date`, when a commission falls due, and its payroll date, `date_paid`.
 
-    Columns of `credits` and `receipts` named in `within` keep separate books.
+    It falls due when its hold ends or when the client's money came, whichever is later.
     """
-    dated = with_pay_dates(with_running_credit(credits, within), relationships, receipts, within)
-    return flat_commission(dated, tiers).drop("effective_from")
+    due = F.greatest("guarantee_period_end", "date_received")
+    return held.withColumns({"commission_pay_date": due, "date_paid": pay_date(due)})
+
+
+def payable_commissions(
+    credits: DataFrame, rates: RateTable, relationships: DataFrame, receipts: DataFrame
+) -> DataFrame:
+    """Credits with their flat commission and its pay dates. Materialize the credits first."""
+    dated = with_pay_dates(with_running_credit(credits), relationships, receipts)
+    return flat_commission(dated, rates).drop("effective_from")
 
 
 def payout_events(

@@ -14,12 +14,7 @@ from splitbook.functions.money import apply_rate, round_money
 from splitbook.functions.text import has_text
 from splitbook.operators.joins import lookup
 from splitbook.operators.latest import latest_per_key
-from splitbook.operators.versions import (
-    effective_config,
-    in_force,
-    rows_in_force,
-    validity_periods,
-)
+from splitbook.operators.versions import effective_config, rows_in_force
 
 _VERSION = ("recruiter_name", "effective_from")
 
@@ -37,9 +32,9 @@ def with_hold_period(credits: DataFrame, relationships: DataFrame) -> DataFrame:
     The longest hold of the version in force on the invoice date applies; without one, none does.
     """
     longest = F.max("commission_hold_days").alias("hold_days")
-    holds = validity_periods(_by_recruiter(relationships), ["recruiter_name"], longest)
+    rules = _by_recruiter(relationships)
     return (
-        effective_config(credits, holds, "recruiter_name", "inv_date")
+        effective_config(credits, rules, "recruiter_name", "inv_date", longest)
         .drop("effective_from")
         .fillna(0, subset="hold_days")
         .withColumn("guarantee_period_end", shift_date("inv_date", "hold_days"))
@@ -57,10 +52,10 @@ def overrides_on(credits: DataFrame, relationships: DataFrame) -> DataFrame:
         [*_VERSION, "secondary_recruiter_name"],
         ["source_order"],
     ).select(*_VERSION, "secondary_recruiter_name", "commission_rate")
-    # Periods come from all rules: a version without a secondary still ends the one before it.
-    dated = lookup(rates, validity_periods(rules, ["recruiter_name"]), _VERSION, how="inner")
-    earning = lookup(credits, dated, ["recruiter_name"], in_force("inv_date"), how="inner")
-    return earning.drop("effective_from", "valid_through", "row_count").withColumn(
+    # Versions come from all rules: one without a secondary still ends the one before it.
+    dated = effective_config(credits, rules, "recruiter_name", "inv_date")
+    earning = lookup(dated.dropna(subset="effective_from"), rates, _VERSION, how="inner")
+    return earning.drop("effective_from").withColumn(
         "override_amount", round_money(apply_rate("credited_amount", "commission_rate"))
     )
 

@@ -55,13 +55,14 @@ _SHOWN_AFTER = {
 }
 
 
-def latest_submissions(responses: DataFrame) -> DataFrame:
-    """Each job's latest raw submission. Null job numbers count as one job.
+def latest_submissions(responses: DataFrame, year: int | None = None) -> DataFrame:
+    """Each job's latest raw submission, optionally only if it was signed in a reporting year.
 
-    Filter only after this step: a correction that moves a deal to another year or removes its
-    price must still replace the earlier submission.
+    Null job numbers count as one job. Never filter before this step: a correction that moves a
+    deal to another year or removes its price must still replace the earlier submission.
     """
-    return latest_per_key(responses, ["job_order_number"], SUBMISSION_ORDER)
+    in_year = None if year is None else in_reporting_year(year)
+    return latest_per_key(responses, ["job_order_number"], SUBMISSION_ORDER, keep=in_year)
 
 
 def in_reporting_year(year: int | None) -> Column:
@@ -132,7 +133,7 @@ def staged_responses(responses: DataFrame, year: int | None) -> DataFrame:
     """Stage the year's current deals, numbered among all submissions of all years."""
     # Only positions are numbered; superseded rows are never shuffled whole for that.
     numbers = number_rows(responses.selectExpr("source_order", "source_order as number"), "number")
-    deals = clean_form_response(latest_submissions(responses).where(in_reporting_year(year)))
+    deals = clean_form_response(latest_submissions(responses, year))
     columns = [
         name
         for raw in responses.columns

@@ -6,14 +6,15 @@ by hand, so tiers leave gaps and overlap: where several hold a level, the one th
 wins, and then the one entered last.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitbook.functions.money import MONEY, apply_rate, round_money
-from splitbook.operators.joins import lookup
-from splitbook.operators.latest import latest_per_key
+from splitbook.functions.money import MONEY, apply_rate, from_cents, round_money, to_cents
 from splitbook.operators.ordered import along_groups
-from splitbook.operators.versions import in_force, validity_periods
+from splitbook.operators.ranges import RangeIndex, flatten_ranges
+from splitbook.operators.skew import largest_group
+from splitbook.operators.versions import effective_config
+from splitbook.sources.schemas import AMOUNT
 
 SCHEDULE = ("recruiter_name", "effective_from")
 TIER_PRECEDENCE = ("lower_amount", "source_order")
@@ -30,68 +31,75 @@ def holds(level: str) -> Column:
     return F.expr(f"lower_amount <= {level} and (higher_amount is null or {level} < higher_amount)")
 
 
-def rate_bands(tiers: DataFrame) -> DataFrame:
-    """Flatten each schedule into bands that hold every sales level exactly once.
+class RateTable:
+    """The tier sheet, with each schedule flattened into bands that hold every sales level once.
 
     A band runs from `band_from` up to `band_to`, either of which is null if unlimited, and shows
     the winning tier, null in a gap. `earned_below` is the commission on all sales below the band.
-    Settling overlaps here, once per schedule, lets credits join bands without being repeated.
+    Settling overlaps once per schedule lets credits join bands without being repeated.
     """
-    # Past this point a schedule has one row per distinct range, and stays in one partition.
-    ranges = latest_per_key(
-        tier_ranges(tiers), [*SCHEDULE, "lower_amount", "higher_amount"], ["source_order"]
-    ).repartition(*SCHEDULE)
-    bounds = F.explode(F.array(F.lit(None), "lower_amount", "higher_amount")).alias("band_from")
-    starts = ranges.select(*SCHEDULE, bounds).distinct().toDF("name", "version", "band_from")
-    in_schedule = F.expr("name = recruiter_name and version = effective_from")
-    contenders = (
-        starts.join(ranges, in_schedule & holds("band_from"), "left")
-        .drop(*SCHEDULE)
-        .withColumnsRenamed({"name": "recruiter_name", "version": "effective_from"})
-    )
-    winners = latest_per_key(contenders, [*SCHEDULE, "band_from"], TIER_PRECEDENCE)
-    upwards = Window.partitionBy(*SCHEDULE).orderBy("band_from")
-    below = upwards.rowsBetween(Window.unboundedPreceding, -1)
-    bands = winners.withColumn("band_to", F.lead("band_from").over(upwards)).select(
-        *SCHEDULE,
-        "band_from",
-        "band_to",
-        "commission_tier",
-        "commission_percentage",
-        F.zeroifnull(F.sum(_earned_in_band("band_to")).over(below))
-        .cast("decimal(36,8)")
-        .alias("earned_below"),
-    )
-    periods = validity_periods(tier_ranges(tiers), ["recruiter_name"]).drop("row_count")
-    return lookup(bands, periods, SCHEDULE)
 
+    def __init__(self, tiers: DataFrame) -> None:
+        self._tiers = tier_ranges(tiers)
+        self._most_tiers = largest_group(self._tiers, ["recruiter_name"])
+        most_bands = 2 * self._most_tiers + 1
+        bands = _bands(self._winners(), most_bands)
+        self._bands = RangeIndex(bands, SCHEDULE, "band_from", "band_to", most_bands)
+
+    def with_schedule(self, credits: DataFrame) -> DataFrame:
+        """Add `effective_from`, the recruiter's schedule on the invoice date, null without one."""
+        return effective_config(
+            credits, self._tiers, "recruiter_name", "inv_date", most_per_key=self._most_tiers
+        )
 
-def with_band(rows: DataFrame, bands: DataFrame, day: str, level: str) -> DataFrame:
-    """Add the band that holds a sales level under the recruiter's schedule on a day, if any."""
-    holds_level = F.expr(
-        f"(band_from is null or band_from <= {level}) and (band_to is null or {level} < band_to)"
-    )
-    found = lookup(rows, bands, ["recruiter_name"], in_force(day) & holds_level)
-    return found.drop("valid_through")
+    def with_band(self, scheduled: DataFrame, level: str) -> DataFrame:
+        """Add to rows of `with_schedule` the band that holds the sales level in a column."""
+        above_start = F.expr(f"band_from is null or band_from <= {level}")
+        below_end = F.expr(f"band_to is null or {level} < band_to")
+        return self._bands.find(scheduled, above_start & below_end)
+
+    def _winners(self) -> DataFrame:
+        offers = self._tiers.select(
+            *SCHEDULE,
+            to_cents("lower_amount").alias("low"),
+            to_cents("higher_amount").alias("high"),
+            F.struct(*TIER_PRECEDENCE, "commission_tier", "commission_percentage").alias("offer"),
+        )
+        return flatten_ranges(offers, SCHEDULE, self._most_tiers).select(
+            *SCHEDULE,
+            from_cents("low").cast(AMOUNT).alias("band_from"),
+            "offer.commission_tier",
+            "offer.commission_percentage",
+        )
 
 
-def flat_commission(credits: DataFrame, tiers: DataFrame) -> DataFrame:
+def _bands(winners: DataFrame, most: int) -> DataFrame:
+    order = ["band_from"]
+    ended = along_groups(winners, SCHEDULE, order, following=order, most_per_key=most)
+    bands = ended.withColumn("band_to", F.col("following.band_from")).drop("following")
+    earned = {"earned_below": _earned_in_band("band_to")}
+    totalled = along_groups(bands, SCHEDULE, order, totals_before=earned, most_per_key=most)
+    return totalled.withColumn("earned_below", F.col("earned_below").cast("decimal(36,8)"))
+
+
+def flat_commission(credits: DataFrame, rates: RateTable) -> DataFrame:
     """Pay each whole credit at the rate of the tier that its `running_credited` has reached.
 
     A credit without a schedule, tier or rate stays, with a null `commission_amount`.
     """
-    rated = with_band(credits, rate_bands(tiers), "inv_date", "running_credited")
+    rated = rates.with_band(rates.with_schedule(credits), "running_credited")
     commission = round_money(apply_rate("credited_amount", "commission_percentage"))
     return rated.drop("band_from", "band_to", "earned_below").withColumn(
         "commission_amount", commission
     )
 
 
-def marginal_commission(credits: DataFrame, tiers: DataFrame) -> DataFrame:
+def marginal_commission(credits: DataFrame, rates: RateTable) -> DataFrame:
     """Pay each slice of a credit at the rate of the tier that the slice falls in.
 
     A credit moves its recruiter's sales from `sales_before` to `sales_after`, and earns the
     difference between what the schedule pays up to either level; null without a schedule.
+    Reads the credits more than once, so materialize them first.
     """
     ordered = along_groups(
         credits,
@@ -99,20 +107,20 @@ def marginal_commission(credits: DataFrame, tiers: DataFrame) -> DataFrame:
         ["inv_date", "source_order"],
         totals_before={"credits_before": F.lit(1), "sales_before": "credited_amount"},
     )
-    rows = ordered.withColumns(
+    placed = ordered.withColumns(
         {
             "commission_number": F.col("credits_before") + 1,
             "sales_after": F.expr("sales_before + credited_amount").cast(MONEY),
         }
-    ).drop("credits_before")
-    bands = rate_bands(tiers)
+    )
+    rows = rates.with_schedule(placed.drop("credits_before"))
     for level in ("sales_before", "sales_after"):
         earned = F.col("earned_below") + F.zeroifnull(_earned_in_band(level))
-        rows = with_band(rows, bands, "inv_date", level).select(
-            *rows.columns, earned.alias(f"earned_at_{level}")
-        )
-    commission = round_money(F.expr("earned_at_sales_after - earned_at_sales_before"))
-    return rows.withColumn("commission_amount", commission)
+        rows = rates.with_band(rows, level).select(*rows.columns, earned.alias(f"up_to_{level}"))
+    commission = round_money(F.expr("up_to_sales_after - up_to_sales_before"))
+    return rows.withColumn("commission_amount", commission).drop(
+        "up_to_sales_before", "up_to_sales_after"
+    )
 
 
 def _earned_in_band(level: str) -> Column:

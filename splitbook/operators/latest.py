@@ -2,16 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], keep: Column | None = None
+) -> DataFrame:
     """Keep each key's row with the greatest `order_by`. Null is a key, and is the oldest value.
 
+    With `keep`, a key whose latest row doesn't meet it has no row. Such rows still compete, but
+    are shuffled without their other cells.
+
     Spark plans this as a group limit on both sides of the shuffle: each map task sends one row
     per key, so a key with a third of the table costs no more than any other.
     """
+    if keep is not None:
+        cells = (
+            f"`{name}`" if name in (*keys, *order_by) else f"if(_keep, `{name}`, null) as `{name}`"
+            for name in df.columns
+        )
+        emptied = df.withColumn("_keep", keep).selectExpr(*cells, "_keep")
+        return latest_per_key(emptied, keys, order_by).where("_keep").drop("_keep")
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order_by))
     ranked = df.withColumn("_recency", F.row_number().over(newest_first))
     return ranked.where("_recency = 1").drop("_recency")

@@ -27,7 +27,8 @@ def _with_offset(df: DataFrame, position: str, level_bits: Sequence[int]) -> Dat
     if not level_bits:
         return df.withColumn("_offset", F.sum("_size").over(so_far) - F.col("_size"))
     block = f"_block_{len(level_bits)}"
-    rows = df.withColumn(block, F.shiftright(position, level_bits[0]))
+    # Told that no position is null, Spark adds no filters that would keep it from reusing counts.
+    rows = df.withColumn(block, F.shiftright(F.coalesce(position, F.lit(0)), level_bits[0]))
     blocks = rows.groupBy(block).agg(F.sum("_size").alias("_size"))
     starts = _with_offset(blocks, block, level_bits[1:]).selectExpr(block, "_offset as _start")
     inside = F.sum("_size").over(so_far.partitionBy(block)) - F.col("_size")

@@ -23,6 +23,7 @@ def along_groups(
     totals_before: Mapping[str, ColumnOrName] | None = None,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
+    most_per_key: int | None = None,
 ) -> DataFrame:
     """Tell every row what comes before and after it in its group.
 
@@ -32,6 +33,7 @@ def along_groups(
         totals_before: Result names and the values to sum over the earlier rows, 0 on the first.
         previous: Columns to copy from the row before into the struct `previous`, null on the first.
         following: The same for the row after and the struct `following`.
+        most_per_key: A proven bound on group size. A small one spares measuring the groups.
 
     Group sizes are measured at once, so materialize `df` first if it is costly to compute.
     """
@@ -39,7 +41,7 @@ def along_groups(
     neighbours = {"previous": previous, "following": following}
     values = totals | {side: F.struct(*names) for side, names in neighbours.items() if names}
 
-    ordinary, heavy = split_heavy(df, keys)
+    ordinary, heavy = split_heavy(df, keys, most_per_key)
     result = ordinary.withColumns(_over(Window.partitionBy(*keys).orderBy(*order_by), values))
     if heavy is not None:
         result = result.unionByName(_in_slices(heavy, keys, order_by, values))

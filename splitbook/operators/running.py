@@ -12,14 +12,6 @@ from splitbook.operators.joins import lookup
 from splitbook.operators.skew import split_heavy
 
 
-def totals_to_date(
-    df: DataFrame, keys: Sequence[str], day: str, totals: Mapping[str, str]
-) -> DataFrame:
-    """One row per key and day. The window sees one row per date, however many the key has."""
-    daily = df.groupBy(*keys, day).agg(*(F.sum(of).alias(name) for name, of in totals.items()))
-    return _accumulate(daily, keys, day, {name: name for name in totals})
-
-
 def with_totals_to_date(
     df: DataFrame, keys: Sequence[str], day: str, totals: Mapping[str, str]
 ) -> DataFrame:
@@ -28,15 +20,18 @@ def with_totals_to_date(
     Ordinary keys take a single shuffle. Heavy ones are totalled by day and joined back.
     """
     ordinary, heavy = split_heavy(df, keys)
-    result = _accumulate(ordinary, keys, day, totals)
+    result = accumulate_days(ordinary, keys, day, totals)
     if heavy is None:
         return result
-    return result.unionByName(lookup(heavy, totals_to_date(heavy, keys, day, totals), [*keys, day]))
+    daily = heavy.groupBy(*keys, day).agg(*(F.sum(of).alias(name) for name, of in totals.items()))
+    to_date = accumulate_days(daily, keys, day, {name: name for name in totals})
+    return result.unionByName(lookup(heavy, to_date, [*keys, day]))
 
 
-def _accumulate(
+def accumulate_days(
     df: DataFrame, keys: Sequence[str], day: str, totals: Mapping[str, str]
 ) -> DataFrame:
+    """Add the totals with a plain window. For keys with few rows, such as one for each date."""
     so_far = (
         Window.partitionBy(*keys)
         .orderBy(day)

@@ -21,18 +21,29 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def split_heavy(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows in the largest group, 0 if there is none."""
+    largest = df.groupBy(*keys).count().orderBy(F.desc("count")).first()
+    return largest["count"] if largest else 0
+
+
+def split_heavy(
+    df: DataFrame, keys: Sequence[str], most_per_key: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of groups that outweigh an average task, if any.
 
-    This counts the rows at once, so materialize `df` first if it is costly to compute. Counting
-    hash buckets instead of keys bounds both the shuffle and the collected counts. Small groups
-    that share a bucket with a heavy one go with it, which does no harm.
+    Unless `most_per_key`, a proven bound on group size, rules those out, this counts the rows at
+    once, so materialize `df` first if it is costly to compute. Counting hash buckets instead of
+    keys bounds both the shuffle and the collected counts. Small groups that share a bucket with a
+    heavy one go with it, which does no harm.
     """
+    min_rows = int(df.sparkSession.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
+    if most_per_key is not None and most_per_key <= min_rows:
+        return df, None
     partitions = shuffle_partitions(df)
     bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
     sizes = dict(df.groupBy(bucket.alias("bucket")).count().collect())
-    min_rows = df.sparkSession.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS))
-    limit = max(int(min_rows), sum(sizes.values()) / partitions)
+    limit = max(min_rows, sum(sizes.values()) / partitions)
     heavy = [number for number, size in sizes.items() if size > limit]
     if not heavy:
         return df, None

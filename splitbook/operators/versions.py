@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from splitbook.functions import ColumnOrName, column
 from splitbook.operators.joins import lookup
+from splitbook.operators.ranges import RangeIndex
+from splitbook.operators.skew import largest_group
 
 
 def validity_periods(config: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame:
     """One row per version, with the given aggregates of its rows and `valid_through`.
 
     `valid_through` is the day before the next version, null for the last. Rows without a key or an
-    effective date belong to no version.
+    effective date belong to no version. The window sees one row per date, however many a key has.
     """
     version = [*keys, "effective_from"]
     dated = config.dropna(subset=version)
@@ -28,12 +30,24 @@ def in_force(day: ColumnOrName) -> Column:
     return day.between(F.col("effective_from"), F.coalesce("valid_through", day))
 
 
-def effective_config(events: DataFrame, periods: DataFrame, key: str, day: str) -> DataFrame:
-    """As-of join: add to each event the row of `validity_periods` in force on its day, if any.
+def effective_config(
+    events: DataFrame,
+    config: DataFrame,
+    key: str,
+    day: str,
+    *summaries: Column,
+    most_per_key: int | None = None,
+) -> DataFrame:
+    """As-of join: add to each event the version of its key's rules in force on its day, if any.
 
-    A key's periods never overlap, so no event is repeated.
+    Adds `effective_from` and the given aggregates of the version's rows; no event is repeated.
+    `config` is measured at once, unless `most_per_key` says how many rows a key has at most.
     """
-    return lookup(events, periods, [key], in_force(day)).drop("valid_through", "row_count")
+    if most_per_key is None:
+        most_per_key = largest_group(config.dropna(subset=key), [key])
+    periods = validity_periods(config, [key], *summaries).drop("row_count")
+    index = RangeIndex(periods, [key], "effective_from", "valid_through", most_per_key)
+    return index.find(events, in_force(day)).drop("valid_through")
 
 
 def rows_in_force(config: DataFrame, key: str, day: Column) -> DataFrame:

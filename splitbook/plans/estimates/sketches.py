@@ -1,11 +1,9 @@
 """Quantiles, distinct counts and frequent values, each in a bounded amount of memory."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitbook.functions.money import MONEY
+from splitbook.functions.money import from_cents, to_cents
 from splitbook.operators.subtotals import rollup_with_total
 from splitbook.plans.inputs import read_invoices
 from splitbook.sources.tables import read_source, write_table
@@ -21,11 +19,11 @@ _DISTINCT_SKETCH_BITS = 14
 def approx_fee_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The quartiles and 95th percentile of fees for each position, within 1% in rank."""
     # Whole cents, unlike doubles, come back from the sketch as amounts that were really invoiced.
-    cents = (F.col("invoice_amount") * 100).cast("bigint")
+    cents = to_cents("invoice_amount")
 
     def fee_at(percent: int) -> Column:
         estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
-        return (estimate * Decimal("0.01")).cast(MONEY).alias(f"fee_p{percent}")
+        return from_cents(estimate).alias(f"fee_p{percent}")
 
     return (
         read_invoices(spark, source)

@@ -6,6 +6,7 @@ from splitbook.functions import ColumnOrName
 from splitbook.models.credits import current_credits
 from splitbook.models.invoices import current_invoices
 from splitbook.models.staging import clean_form_payment, clean_relationships
+from splitbook.models.tiers import RateTable
 from splitbook.sources.tables import read_source
 from splitbook.sources.workspace import materialize
 
@@ -37,3 +38,8 @@ def read_receipts(spark: SparkSession, source: str) -> DataFrame:
 def read_relationships(spark: SparkSession, source: str) -> DataFrame:
     """The cleaned relationship sheet."""
     return clean_relationships(read_source(spark, source, "config_commission_relationship"))
+
+
+def read_rates(spark: SparkSession, source: str) -> RateTable:
+    """The tier sheet, ready for rating credits."""
+    return RateTable(read_source(spark, source, "config_commission"))

@@ -3,14 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from splitbook.models.calendar import dim_date
+from splitbook.models.fact import FACT_INPUTS, role_detail, sales_fact
 from splitbook.periods import CALENDAR_END, CALENDAR_START
-from splitbook.plans.marts.fact import commission_summary, invoice_detail
+from splitbook.plans.inputs import read_relationships
 from splitbook.plans.staging import views
 from splitbook.session import concurrently
+from splitbook.sources.workspace import materialize
 
 MATERIALIZATIONS = {"staging": "view", "intermediate": "ephemeral", "marts": "table"}
 
@@ -43,19 +46,27 @@ MODELS = (
 def define_models(
     spark: SparkSession, source: str, year: int, cutoff: datetime
 ) -> dict[str, DataFrame]:
-    """Check the seven sources, publish the staging views, and give the rows of every model."""
+    """Check the seven sources, publish the staging views, and give the rows of every model.
+
+    Three models rest on the staged deals, so these are computed once, in `FACT_INPUTS`.
+    """
+    stages: dict[str, Callable[..., DataFrame]] = {
+        "stage_form_response": partial(views.stage_form_response, year=year),
+        "stage_form_activity": partial(views.stage_form_activity, cutoff=cutoff),
+        "stage_form_payment": views.stage_form_payment,
+        "stage_config_bonus": views.stage_config_bonus,
+        "stage_config_commission": views.stage_config_commission,
+        "stage_config_relationship": views.stage_config_relationship,
+        "stage_config_draw": views.stage_config_draw,
+    }
+    staged = concurrently(spark, lambda name: stages[name](spark, source), stages)
+    deals = materialize(staged["stage_form_response"].select(*FACT_INPUTS), "staged_deals")
+    relationships = read_relationships(spark, source)
     calendar_span = min(CALENDAR_START, date(year, 1, 1)), max(CALENDAR_END, date(year, 12, 31))
-    recipes: dict[str, Callable[[], DataFrame]] = {
-        "stage_form_response": lambda: views.stage_form_response(spark, source, year=year),
-        "stage_form_activity": lambda: views.stage_form_activity(spark, source, cutoff=cutoff),
-        "stage_form_payment": lambda: views.stage_form_payment(spark, source),
-        "stage_config_bonus": lambda: views.stage_config_bonus(spark, source),
-        "stage_config_commission": lambda: views.stage_config_commission(spark, source),
-        "stage_config_relationship": lambda: views.stage_config_relationship(spark, source),
-        "stage_config_draw": lambda: views.stage_config_draw(spark, source),
-        "invoice_detail": lambda: invoice_detail(spark, source, year=year),
-        "commission_summary": lambda: commission_summary(spark, source, year=year),
-        "dim_date": lambda: dim_date(spark, *calendar_span),
+    derived: dict[str, Callable[[], DataFrame]] = {
+        "invoice_detail": partial(role_detail, deals, relationships),
+        "commission_summary": partial(sales_fact, deals, relationships),
+        "dim_date": partial(dim_date, spark, *calendar_span),
     }
-    rows = concurrently(spark, lambda name: recipes[name](), recipes)
-    return {**rows, "fact_commission_payout": rows["commission_summary"]}
+    rows = staged | concurrently(spark, lambda name: derived[name](), derived)
+    return rows | {"stage_form_response": deals, "fact_commission_payout": rows["commission_summary"]}

@@ -13,11 +13,11 @@ from splitbook.periods import REPORTING_YEAR
 from splitbook.plans.inputs import (
     read_credits,
     read_invoices,
+    read_rates,
     read_receipts,
     read_relationships,
     stored_credits,
 )
-from splitbook.sources.tables import read_source
 
 _CREDIT = ("source_order", "recruiter_name", "job_order_number")
 
@@ -27,7 +27,7 @@ def tiered_commission_flat(
 ) -> DataFrame:
     """Each credit paid whole at the rate of the tier that the recruiter's sales have reached."""
     credits = with_running_credit(stored_credits(spark, source, year))
-    return flat_commission(credits, read_source(spark, source, "config_commission")).select(
+    return flat_commission(credits, read_rates(spark, source)).select(
         *_CREDIT,
         "inv_date",
         "credited_amount",
@@ -44,7 +44,7 @@ def tiered_commission_marginal(
 ) -> DataFrame:
     """Each credit paid slice by slice where it carries the recruiter across tier bounds."""
     credits = stored_credits(spark, source, year)
-    return marginal_commission(credits, read_source(spark, source, "config_commission")).select(
+    return marginal_commission(credits, read_rates(spark, source)).select(
         *_CREDIT,
         "inv_date",
         "commission_number",
@@ -97,8 +97,8 @@ def deal_margin(spark: SparkSession, source: str, *, year: int = REPORTING_YEAR)
     `unrated_credits` counts credits without a rate, whose cost is still to come.
     """
     credits = stored_credits(spark, source, year)
-    tiers = read_source(spark, source, "config_commission")
-    commissions = flat_commission(with_running_credit(credits), tiers).selectExpr(
+    rates = read_rates(spark, source)
+    commissions = flat_commission(with_running_credit(credits), rates).selectExpr(
         "source_order", "commission_amount", "commission_amount is null as is_unrated"
     )
     overrides = overrides_on(credits, read_relationships(spark, source))

@@ -12,7 +12,7 @@ from splitbook.models.ledger import LEDGER_COLUMNS, LEDGER_KEY, payable_commissi
 from splitbook.models.roles import role_notes
 from splitbook.operators.checks import check_not_null, check_unique, require_none
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.inputs import read_receipts, read_relationships, stored_credits
+from splitbook.plans.inputs import read_rates, read_receipts, read_relationships, stored_credits
 from splitbook.plans.payouts.bonuses import activity_bonus
 from splitbook.sources.tables import read_source, write_table
 from splitbook.sources.workspace import new_folder
@@ -131,7 +131,7 @@ def read_commissions(credits: DataFrame, source: str) -> DataFrame:
     spark = credits.sparkSession
     return payable_commissions(
         credits,
-        read_source(spark, source, "config_commission"),
+        read_rates(spark, source),
         read_relationships(spark, source),
         read_receipts(spark, source),
     )

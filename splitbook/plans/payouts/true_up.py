@@ -14,12 +14,14 @@ from splitbook.functions.dates import (
 )
 from splitbook.functions.money import MONEY, money_or_zero, total_money
 from splitbook.models.bonuses import activity_bonuses, activity_mentions, threshold_bonuses
-from splitbook.models.ledger import payable_commissions, payout_events
+from splitbook.models.credits import with_running_credit
+from splitbook.models.ledger import payout_events, with_date_paid
 from splitbook.models.payroll import net_draws, payroll_lines
-from splitbook.models.relationships import overrides_on
+from splitbook.models.relationships import overrides_on, with_hold_period
 from splitbook.models.revisions import at_each_close, credits_of_versions, versions_at_closes
+from splitbook.models.tiers import flat_commission
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.inputs import read_receipts, read_relationships
+from splitbook.plans.inputs import read_rates, read_receipts, read_relationships
 from splitbook.sources.tables import read_source
 from splitbook.sources.workspace import materialize
 
@@ -59,35 +61,20 @@ def payroll_true_up(
 
 def _ledger_at_each_run(spark: SparkSession, source: str, year: int, cutoff: datetime) -> DataFrame:
     """For each `run_date`, the payouts that it knows to have fallen due."""
-    runs = pay_dates_of(year)
-    first_run = F.greatest(
-        pay_date(to_day("form_timestamp")), F.lit(date(year, 1, MID_MONTH_PAY_DAY))
-    )
-    versions = versions_at_closes(read_source(spark, source, "form_response"), first_run)
-    spans = credits_of_versions(versions, year).select(
-        "known_from",
-        "replaced_at",
-        "source_order",
-        "recruiter_name",
-        "job_order_number",
-        "inv_date",
-        "credited_amount",
-        "is_valid_split",
-    )
-    credits = at_each_close(materialize(spans, "credit_versions"), runs, "run_date")
+    runs, run = pay_dates_of(year), F.col("run_date")
+    spans = materialize(_credit_versions(spark, source, year), "credit_versions")
+    last_receipt = F.array_max(F.filter("receipt_days", lambda day: day <= run))
+    known = at_each_close(spans, runs, "run_date").withColumn("date_received", last_receipt)
+    credits = with_date_paid(known)
+    due = with_running_credit(credits, _RUN).where("date_paid <= run_date")
 
     plans = read_source(spark, source, "config_bonus")
     mentions = activity_mentions(read_source(spark, source, "form_activity"), cutoff)
+    begun = _known_at(plans, "effective_from", runs).where("bonus_start_date <= run_date")
     events = payout_events(
-        payable_commissions(
-            credits,
-            read_source(spark, source, "config_commission"),
-            read_relationships(spark, source),
-            _known_at(read_receipts(spark, source), "payment_received_date", runs),
-            _RUN,
-        ),
+        flat_commission(due, read_rates(spark, source)),
         _known_at(activity_bonuses(mentions, plans), "first_listed", runs),
-        threshold_bonuses(credits, _known_at(plans, "effective_from", runs), _RUN),
+        threshold_bonuses(credits.where("inv_date <= run_date"), begun, _RUN),
     )
     return events.where("date_paid <= run_date").selectExpr(
         "run_date",
@@ -101,6 +88,41 @@ def _ledger_at_each_run(spark: SparkSession, source: str, year: int, cutoff: dat
     )
 
 
+def _credit_versions(spark: SparkSession, source: str, year: int) -> DataFrame:
+    """Each credit that some run knows, with the end of its hold and its `receipt_days`."""
+
+    def first_run(moment: str) -> Column:
+        return F.greatest(pay_date(to_day(moment)), F.lit(date(year, 1, MID_MONTH_PAY_DAY)))
+
+    responses = read_source(spark, source, "form_response")
+    credits = credits_of_versions(versions_at_closes(responses, first_run("form_timestamp")), year)
+    # Only the last receipt before each run matters, so a credit has at most 24 of these days.
+    credit = ["job_order_number", "recruiter_name"]
+    receipts = (
+        read_receipts(spark, source)
+        .where(F.year("payment_received_date") <= year)
+        .groupBy(*credit, first_run("payment_received_date"))
+        .agg(F.max("payment_received_date").alias("day"))
+        .groupBy(*credit)
+        .agg(F.collect_list("day").alias("receipt_days"))
+    )
+    return (
+        with_hold_period(credits, read_relationships(spark, source))
+        .join(receipts, credit, "left")
+        .select(
+            *credit,
+            "known_from",
+            "replaced_at",
+            "source_order",
+            "inv_date",
+            "credited_amount",
+            "is_valid_split",
+            "guarantee_period_end",
+            "receipt_days",
+        )
+    )
+
+
 def _known_at(rows: DataFrame, since: str, runs: Column) -> DataFrame:
     """Repeat each row for every `run_date` that knows it."""
     is_known = F.isnull(since) | (to_day(since) <= F.col("run_date"))
