@@ -63,35 +63,36 @@ def sales_plans(plans: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return latest_per_key(complete, plan, ["effective_from", "plan_source_order"])
 
 
-def plan_sales(credits: DataFrame, plans: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One row per row of `sales_plans` and day in its dates with sales, as `day_sales`.
+def plan_progress(credits: DataFrame, plans: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The rows of `sales_plans` that have sales in their dates, with that total as `plan_sales`.
 
-    Credits are summed per day first, so a plan meets one row per date, not one per invoice.
+    `reached_date` is the first day that ends with the total at or above the threshold, and
+    `sales_at_reach` the total then; both are null if there is none. Credits are summed per day
+    first, so a plan meets one row per date, not one per invoice.
     """
-    account = [*within, "recruiter_name"]
+    account, plan = [*within, "recruiter_name"], [*within, "plan_source_order"]
+    terms = ["recruiter_name", "bonus_plan", "bonus_start_date", "bonus_threshold", "bonus_amount"]
     daily = credits.groupBy(*account, "inv_date").agg(F.sum("credited_amount").alias("day_sales"))
     in_plan = F.expr("inv_date between bonus_start_date and coalesce(bonus_end_date, inv_date)")
-    return lookup(daily, plans, account, in_plan, how="inner")
+    days = lookup(daily, plans, account, in_plan, how="inner")
+    reached = F.when(F.col("sales_to_date") >= F.col("bonus_threshold"), F.col("inv_date"))
+    return (
+        accumulate_days(days, plan, "inv_date", {"sales_to_date": "day_sales"})
+        .groupBy(*plan, *terms)
+        .agg(
+            F.sum("day_sales").alias("plan_sales"),
+            F.min(reached).alias("reached_date"),
+            F.min_by("sales_to_date", reached).alias("sales_at_reach"),
+        )
+    )
 
 
 def threshold_bonuses(
     credits: DataFrame, plans: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
-    """One bonus per plan, on the first day that ends with its sales at or above the threshold.
+    """One bonus per plan whose sales reach its threshold. It stays earned if they later fall.
 
-    It stays earned if sales later fall. Columns of both inputs named in `within` keep separate
-    books.
+    Columns of both inputs named in `within` keep separate books.
     """
-    plan = [*within, "plan_source_order"]
-    terms = ["recruiter_name", "bonus_plan", "bonus_start_date", "bonus_threshold", "bonus_amount"]
-    sales = plan_sales(credits, sales_plans(plans, within), within)
-    return (
-        accumulate_days(sales, plan, "inv_date", {"sales_to_date": "day_sales"})
-        .where("sales_to_date >= bonus_threshold")
-        .groupBy(*plan, *terms)
-        .agg(
-            F.min("inv_date").alias("reached_date"),
-            F.min_by("sales_to_date", "inv_date").alias("sales_at_reach"),
-        )
-        .withColumn("pay_date", pay_date("reached_date"))
-    )
+    progress = plan_progress(credits, sales_plans(plans, within), within).drop("plan_sales")
+    return progress.dropna(subset="reached_date").withColumn("pay_date", pay_date("reached_date"))

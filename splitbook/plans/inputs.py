@@ -1,10 +1,14 @@
 """The inputs that many jobs start from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from splitbook.functions import ColumnOrName
+from splitbook.models.bonuses import activity_bonuses, activity_mentions, threshold_bonuses
 from splitbook.models.credits import current_credits
 from splitbook.models.invoices import current_invoices
+from splitbook.models.ledger import payable_commissions, payout_events
 from splitbook.models.staging import clean_form_payment, clean_relationships
 from splitbook.models.tiers import RateTable
 from splitbook.sources.tables import read_source
@@ -43,3 +47,26 @@ def read_relationships(spark: SparkSession, source: str) -> DataFrame:
 def read_rates(spark: SparkSession, source: str) -> RateTable:
     """The tier sheet, ready for rating credits."""
     return RateTable(read_source(spark, source, "config_commission"))
+
+
+def read_commissions(credits: DataFrame, source: str) -> DataFrame:
+    """Stored credits with their commissions and pay dates, under the sheets at `source`."""
+    spark = credits.sparkSession
+    return payable_commissions(
+        credits,
+        read_rates(spark, source),
+        read_relationships(spark, source),
+        read_receipts(spark, source),
+    )
+
+
+def read_payouts(credits: DataFrame, source: str, cutoff: datetime) -> DataFrame:
+    """The commissions on stored credits, and all bonuses, under the sheets at `source`."""
+    spark = credits.sparkSession
+    plans = read_source(spark, source, "config_bonus")
+    mentions = activity_mentions(read_source(spark, source, "form_activity"), cutoff)
+    return payout_events(
+        read_commissions(credits, source),
+        activity_bonuses(mentions, plans),
+        threshold_bonuses(credits, plans),
+    )

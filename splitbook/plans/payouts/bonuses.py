@@ -1,11 +1,19 @@
 """Bonus jobs."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from splitbook.models.bonuses import activity_bonuses, activity_mentions, threshold_bonuses
-from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
+from splitbook.functions.money import money_or_zero
+from splitbook.models.bonuses import (
+    activity_bonuses,
+    activity_mentions,
+    plan_progress,
+    sales_plans,
+    threshold_bonuses,
+)
+from splitbook.periods import ACTIVITY_CUTOFF, AS_OF, REPORTING_YEAR
 from splitbook.plans.inputs import read_credits
 from splitbook.sources.tables import read_source
 
@@ -29,3 +37,35 @@ def threshold_bonus(spark: SparkSession, source: str, *, year: int = REPORTING_Y
     """Each sales bonus, once, when credited sales within the plan's dates first reach its bar."""
     plans = read_source(spark, source, "config_bonus")
     return threshold_bonuses(read_credits(spark, source, year), plans)
+
+
+def bonus_plan_progress(
+    spark: SparkSession, source: str, *, year: int = REPORTING_YEAR, as_of: date = AS_OF
+) -> DataFrame:
+    """How far each sales bonus plan that is running `as_of` a day has come.
+
+    `sales_needed` is 0 once the threshold has been reached, and `days_left` null for an open plan.
+    """
+    day = F.lit(as_of)
+    plans = sales_plans(read_source(spark, source, "config_bonus")).where(
+        day.between(F.col("bonus_start_date"), F.coalesce("bonus_end_date", day))
+    )
+    credits = read_credits(spark, source, year).where(F.col("inv_date") <= day)
+    progress = plan_progress(credits, plans).select(
+        "plan_source_order", "plan_sales", "reached_date"
+    )
+    sales = money_or_zero("plan_sales")
+    missing = F.when(F.isnull("reached_date"), F.col("bonus_threshold") - sales)
+    return plans.join(progress, "plan_source_order", "left").select(
+        "plan_source_order",
+        "recruiter_name",
+        "bonus_plan",
+        "bonus_start_date",
+        "bonus_end_date",
+        "bonus_threshold",
+        "bonus_amount",
+        sales.alias("sales_to_date"),
+        "reached_date",
+        money_or_zero(F.greatest(missing, F.lit(0))).alias("sales_needed"),
+        F.datediff("bonus_end_date", day).alias("days_left"),
+    )

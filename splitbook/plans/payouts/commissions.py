@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitbook.functions.money import MONEY, money_or_zero
+from splitbook.functions.money import MONEY, money_or_zero, total_money
 from splitbook.models.credits import with_running_credit
 from splitbook.models.ledger import with_pay_dates
 from splitbook.models.relationships import overrides_on, with_hold_period
@@ -55,6 +55,32 @@ def tiered_commission_marginal(
     )
 
 
+def commission_method_comparison(
+    spark: SparkSession, source: str, *, year: int = REPORTING_YEAR
+) -> DataFrame:
+    """What each recruiter's year costs under flat tiers and under marginal ones.
+
+    `difference` is what the agency would save by changing from flat to marginal.
+    """
+    credits, rates = stored_credits(spark, source, year), read_rates(spark, source)
+    flat = flat_commission(with_running_credit(credits), rates)
+    marginal = marginal_commission(credits, rates)
+    both = [
+        flat.selectExpr("recruiter_name", "credited_amount", "commission_amount as flat"),
+        marginal.selectExpr("recruiter_name", "commission_amount as marginal"),
+    ]
+    return (
+        stack(both)
+        .groupBy("recruiter_name")
+        .agg(
+            total_money("credited_amount").alias("credited_total"),
+            total_money("flat").alias("flat_total"),
+            total_money("marginal").alias("marginal_total"),
+        )
+        .withColumn("difference", F.expr("flat_total - marginal_total").cast(MONEY))
+    )
+
+
 def guarantee_period_end(
     spark: SparkSession, source: str, *, year: int = REPORTING_YEAR
 ) -> DataFrame:

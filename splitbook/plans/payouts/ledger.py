@@ -1,20 +1,18 @@
 """The payout ledger, and the report and accruals that the books take from it."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitbook.functions.dates import month_ends_of
-from splitbook.functions.money import MONEY, apply_rate, credit_amount, round_money, total_money
-from splitbook.models.bonuses import threshold_bonuses
-from splitbook.models.ledger import LEDGER_COLUMNS, LEDGER_KEY, payable_commissions, payout_events
+from splitbook.functions.money import apply_rate, credit_amount, round_money
+from splitbook.models.ledger import LEDGER_COLUMNS, LEDGER_KEY
 from splitbook.models.roles import role_notes
+from splitbook.operators.balances import roll_forward
 from splitbook.operators.checks import check_not_null, check_unique, require_none
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.inputs import read_rates, read_receipts, read_relationships, stored_credits
-from splitbook.plans.payouts.bonuses import activity_bonus
-from splitbook.sources.tables import read_source, write_table
+from splitbook.plans.inputs import read_commissions, read_payouts, stored_credits
+from splitbook.sources.tables import write_table
 from splitbook.sources.workspace import new_folder
 
 
@@ -93,55 +91,15 @@ def commission_accrual(
 ) -> DataFrame:
     """Each recruiter's earned but unpaid commission, rolled forward through the year's months."""
     commissions = read_commissions(stored_credits(spark, source, year), source)
-    # Only the side of the year matters for dates outside it, which keeps the groups below few.
-    before, after = F.lit(date(year - 1, 12, 31)), F.lit(date(year + 1, 1, 31))
-
-    def book_month(day: str) -> Column:
-        return F.least(F.greatest(F.last_day(F.coalesce(day, after)), before), after)
-
-    flows = (
-        commissions.dropna(subset="commission_amount")
-        .groupBy(
-            "recruiter_name",
-            book_month("inv_date").alias("earned_in"),
-            book_month("date_paid").alias("paid_in"),
-        )
-        .agg(F.sum("commission_amount").alias("amount"))
-    )
-
-    def booked(condition: str) -> Column:
-        return total_money("amount", F.expr(condition))
-
-    return (
-        flows.withColumn("month_end", F.explode(month_ends_of(year)))
-        .groupBy("recruiter_name", "month_end")
-        .agg(
-            (booked("earned_in < month_end") - booked("paid_in < month_end")).alias(
-                "opening_liability"
-            ),
-            booked("earned_in = month_end").alias("earned"),
-            booked("paid_in = month_end").alias("paid"),
-        )
-        .withColumn("closing_liability", F.expr("opening_liability + earned - paid").cast(MONEY))
+    rated = commissions.dropna(subset="commission_amount")
+    months = roll_forward(
+        rated, ["recruiter_name"], "commission_amount", "inv_date", "date_paid", year
     )
-
-
-def read_commissions(credits: DataFrame, source: str) -> DataFrame:
-    """The credits with their commissions and pay dates, under the sheets at `source`."""
-    spark = credits.sparkSession
-    return payable_commissions(
-        credits,
-        read_rates(spark, source),
-        read_relationships(spark, source),
-        read_receipts(spark, source),
-    )
-
-
-def read_payouts(credits: DataFrame, source: str, cutoff: datetime) -> DataFrame:
-    """The commissions on the credits, and all bonuses, under the sheets at `source`."""
-    spark = credits.sparkSession
-    return payout_events(
-        read_commissions(credits, source),
-        activity_bonus(spark, source, cutoff=cutoff),
-        threshold_bonuses(credits, read_source(spark, source, "config_bonus")),
+    return months.withColumnsRenamed(
+        {
+            "opening": "opening_liability",
+            "added": "earned",
+            "settled": "paid",
+            "closing": "closing_liability",
+        }
     )

@@ -9,8 +9,7 @@ from splitbook.models.ledger import LEDGER_COLUMNS
 from splitbook.models.payroll import net_draws, payroll_lines
 from splitbook.models.relationships import latest_relationships, overrides_on
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.inputs import read_relationships, stored_credits
-from splitbook.plans.payouts.ledger import read_payouts
+from splitbook.plans.inputs import read_payouts, read_relationships, stored_credits
 from splitbook.sources.tables import read_source, write_table
 from splitbook.sources.workspace import materialize, new_folder
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from splitbook.functions.money import total_money
 from splitbook.models.invoices import with_first_receipt
+from splitbook.operators.balances import roll_forward
 from splitbook.operators.joins import lookup
-from splitbook.periods import AS_OF
+from splitbook.periods import AS_OF, REPORTING_YEAR
 from splitbook.plans.inputs import read_credits, read_invoices, read_receipts
 
 
@@ -39,6 +40,28 @@ def receivables_aging(spark: SparkSession, source: str, *, as_of: date = AS_OF)
     )
 
 
+def receivables_roll_forward(
+    spark: SparkSession, source: str, *, year: int = REPORTING_YEAR
+) -> DataFrame:
+    """What each client owes at the start and end of each month, and what was billed and collected.
+
+    Money that came before the invoice is collected on the invoice date. Each closing balance is
+    the `open_amount` of `receivables_aging` as of that day.
+    """
+    dated = read_invoices(spark, source).dropna(subset="inv_date")
+    invoices = with_first_receipt(dated, read_receipts(spark, source))
+    settled_on = F.when(F.isnotnull("paid_on"), F.greatest("paid_on", "inv_date"))
+    months = roll_forward(invoices, ["client_name"], "invoice_amount", "inv_date", settled_on, year)
+    return months.withColumnsRenamed(
+        {
+            "opening": "opening_balance",
+            "added": "invoiced",
+            "settled": "collected",
+            "closing": "closing_balance",
+        }
+    )
+
+
 def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Credits of all years and receipts, matched by job and recruiter in both directions.
 

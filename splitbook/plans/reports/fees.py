@@ -2,11 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from splitbook.functions.dates import week_start
 from splitbook.functions.money import money_or_zero, total_money
+from splitbook.functions.text import fold_text
 from splitbook.models.calendar import YEAR_OVER_YEAR_DAYS, attach_fiscal_periods, date_spine
 from splitbook.models.invoices import fee_totals
 from splitbook.operators.ordered import with_rank
@@ -79,3 +80,37 @@ def client_concentration(
         F.col("cumulative").alias("cumulative_amount"),
         F.try_divide(F.col("cumulative").cast("double"), revenue).alias("cumulative_share"),
     )
+
+
+def client_retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    """Of the clients who first signed a placement in a quarter, how many sign in each later one.
+
+    Case and spacing of client names are ignored. Quarters without a signing have no row.
+    """
+    quarters = fee_totals(
+        read_invoices(spark, source).dropna(subset="offer_signature_date"),
+        fold_text("client_name").alias("client"),
+        F.trunc("offer_signature_date", "quarter").alias("signing_quarter"),
+    ).where("client != ''")
+    # Either window sees one row per quarter, however large the client or the cohort.
+    first_quarter = F.min("signing_quarter").over(Window.partitionBy("client"))
+    cohort_clients = F.max("active_clients").over(Window.partitionBy("cohort_quarter"))
+    return (
+        quarters.withColumn("cohort_quarter", first_quarter)
+        .groupBy("cohort_quarter", "signing_quarter")
+        .agg(
+            F.count("*").alias("active_clients"),
+            *(F.sum(total).alias(total) for total in ("invoice_count", "invoiced_amount")),
+        )
+        .withColumn("cohort_clients", cohort_clients)
+        .selectExpr(
+            "cohort_quarter",
+            "signing_quarter",
+            "int(months_between(signing_quarter, cohort_quarter) / 3) as quarters_since_first",
+            "cohort_clients",
+            "active_clients",
+            "active_clients / cohort_clients as retention",
+            "invoice_count",
+            "invoiced_amount",
+        )
+    )
