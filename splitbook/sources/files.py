@@ -1,5 +1,6 @@
 """Looking at files on whatever file system Spark is set up for."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark leaves this file in a folder once all its data is written, if the writer option says so.
@@ -7,8 +8,13 @@ SUCCESS_FILE = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a location, and the location as its path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def find_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files, not folders, that match a path with wildcards."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or [] if match.isFile()]
+    files, path = file_system(spark, pattern)
+    return [match.getPath().toString() for match in files.globStatus(path) or [] if match.isFile()]

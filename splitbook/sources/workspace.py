@@ -4,17 +4,25 @@ import atexit
 import re
 import shutil
 import tempfile
+import threading
 import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from splitbook.sources.files import file_system
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Everything that this process keeps in the checkpoint folder lies in a subfolder of this name.
+_RUN_FOLDER = f"splitbook-{uuid.uuid4().hex}"
+
+_choosing_root = threading.Lock()
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, inside the session's checkpoint folder."""
-    return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -28,6 +36,20 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard_intermediates(spark: SparkSession) -> None:
+    """Remove the folders that `new_folder` gave this process, and nothing else.
+
+    DataFrames that jobs have returned may read from them, so call this once those are stored.
+    """
+    files, path = file_system(spark, _run_folder(spark))
+    files.delete(path, True)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    with _choosing_root:
+        return f"{_shared_root(spark).rstrip('/')}/{_RUN_FOLDER}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,4 +1,7 @@
-"""Sheets made up for the tests, full of ties, boundaries, odd text and the extremes of each type."""
+"""Sheets made up for the tests, full of ties, boundaries, odd text and each type's extremes.
+
+One job number and one recruiter each hold about a third of the rows.
+"""
 
 import random
 from collections.abc import Sequence
@@ -8,12 +11,13 @@ from splitbook.sources.schemas import SHEETS
 NBSP, EM_SPACE, NEXT_LINE = "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\x85"
 STAFF = ["Ana Li", "Ben Oz", "Cy Wu", "Dee Ng", "Eli Ba", "Fay Ko", "Gus Ek", "Zoé Ray"]
 NAMES = [
-    *STAFF * 4,
+    *STAFF * 3,
+    *["House Account"] * 20,
     *(None, "", " ", NBSP + "\t", NEXT_LINE, "\N{ZERO WIDTH SPACE}", "\x1f"),
     *("ana li", "Ana Li ", f"Ana{NBSP} Li", "Ana Lee", "Bn Oz", "Zoe\N{COMBINING ACUTE ACCENT} Ray"),
     *("\N{GRINNING FACE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "Cy W\N{GRINNING FACE}"),
 ]
-JOBS = [*map(str, range(260)), *[None, "", "TBD", "tbd", " 1"] * 4]
+JOBS = [*map(str, range(260)), *[None, "", "tbd", " 1"] * 4, *["TBD"] * 130]
 CLIENTS = ["Acme", "acme", f" ACME{EM_SPACE}", "Bolt Co", "Bolt  Co", "Cog", "Dyn", "", " ", None]
 TEXTS = [None, "", " ", 'say "hi", \\ twice\\', "two\nlines", "cr\rlf\r\n", '""', "#REF!", "null"]
 DAYS_2026 = [
@@ -65,11 +69,11 @@ _CHOICES = {
     "effective_from": VERSIONS,
 }
 _ROW_COUNTS = {
-    "form_response": 420,
+    "form_response": 600,
     "form_activity": 60,
     "form_payment": 900,
     "config_bonus": 120,
-    "config_commission": 160,
+    "config_commission": 260,
     "config_commission_relationship": 36,
     "config_draw": 30,
 }

@@ -51,6 +51,44 @@ def write_sheets(folder: Path, **sheets: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deal(job: str | None, fee: str | None = "1000", day: str | None = "2026-01-10", **cells) -> dict:
+    """A submission signed in 2026 that bills `fee` on `day` and credits Ana, unless `cells` differ."""
+    return {
+        "form_timestamp": "2026-01-05 09:00:00",
+        "job_order_number": job,
+        "client_name": "Acme",
+        "billing_percentage_rate": "1",
+        "candidate_s_base_salary": fee,
+        "offer_signature_date": "2026-01-05",
+        "work_start_date": day,
+        "invoice_payment_terms": "Net 30",
+        "reference_date_for_terms": "Work Start Date",
+        "agreement_job_order_percentage": "1",
+        "agreement_job_order_recruiter": "Ana",
+    } | cells
+
+
+def tier(lower: str | None, higher: str | None, rate: str | None, **cells) -> dict:
+    """A tier of Ana's schedule from 2025 on, unless `cells` differ."""
+    return {
+        "employee_name": "Ana",
+        "lower_amount": lower,
+        "higher_amount": higher,
+        "commission_percentage": rate,
+        "effective_from": "2025-01-01",
+    } | cells
+
+
+def rule(name: str | None, **cells) -> dict:
+    """A row of the relationship sheet from 2025 on, unless `cells` differ."""
+    return {"primary_employee__name": name, "effective_from": "2025-01-01"} | cells
+
+
+def receipt(job: str | None, moment: str | None, name: str | None = "Ana") -> dict:
+    """A row of the payment form."""
+    return {"job_order_number": job, "payment_received_date": moment, "employee__name": name}
+
+
 def run_sql(sql: str, source: str) -> pa.Table:
     """Run DuckDB SQL over the sheets in a folder."""
     with duckdb.connect() as connection:
@@ -65,17 +103,17 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> Counter:
     """The rows as a multiset of tuples, with doubles cut to twelve digits."""
     if columns:
         result = result.select(list(columns))
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    cells = (
-        [float(f"{cell:.12g}") if isinstance(cell, float) else cell for cell in column.to_pylist()]
-        for column in table.columns
-    )
-    return Counter(zip(*cells, strict=True))
+    return Counter(zip(*map(_cells, _arrow(result).columns), strict=True))
+
+
+def texts_of(result: DataFrame, *columns: str) -> list[str]:
+    """The rows as sorted lines of cells joined by ` | `, to compare with figures worked by hand."""
+    return sorted(" | ".join(map(str, row)) for row in rows_of(result, *columns).elements())
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal column names, types and rows, in any row order."""
-    tables = [each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected)]
+    tables = _arrow(actual), _arrow(expected)
     found_columns, wanted_columns = ([(f.name, f.type) for f in table.schema] for table in tables)
     assert found_columns == wanted_columns, f"{found_columns} != {wanted_columns}"
     found, wanted = map(rows_of, tables)
@@ -86,14 +124,29 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     )
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def _cells(column: pa.ChunkedArray) -> list:
+    if pa.types.is_date(column.type):
+        # As text, because Python's dates end with the year 9999.
+        column = column.cast(pa.string())
+    cells = column.to_pylist()
+    return [float(f"{cell:.12g}") if isinstance(cell, float) else cell for cell in cells]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
