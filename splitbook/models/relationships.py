@@ -26,15 +26,17 @@ def latest_relationships(relationships: DataFrame) -> DataFrame:
     )
 
 
-def with_hold_period(credits: DataFrame, relationships: DataFrame) -> DataFrame:
+def with_hold_period(
+    credits: DataFrame, relationships: DataFrame, rule_day: str = "inv_date"
+) -> DataFrame:
     """Add `hold_days` and `guarantee_period_end`, until which a commission is held back.
 
-    The longest hold of the version in force on the invoice date applies; without one, none does.
+    The longest hold of the version in force on `rule_day` applies; without one, none does.
     """
     longest = F.max("commission_hold_days").alias("hold_days")
     rules = _by_recruiter(relationships)
     return (
-        effective_config(credits, rules, "recruiter_name", "inv_date", longest)
+        effective_config(credits, rules, "recruiter_name", rule_day, longest)
         .drop("effective_from")
         .fillna(0, subset="hold_days")
         .withColumn("guarantee_period_end", shift_date("inv_date", "hold_days"))

@@ -60,19 +60,28 @@ def payroll_true_up(
 
 
 def _ledger_at_each_run(spark: SparkSession, source: str, year: int, cutoff: datetime) -> DataFrame:
-    """For each `run_date`, the payouts that it knows to have fallen due."""
+    """For each `run_date`, the payouts that it knows to have fallen due.
+
+    On commissions, `inv_date` is the day whose rules apply.
+    """
     runs, run = pay_dates_of(year), F.col("run_date")
     spans = materialize(_credit_versions(spark, source, year), "credit_versions")
-    last_receipt = F.array_max(F.filter("receipt_days", lambda day: day <= run))
-    known = at_each_close(spans, runs, "run_date").withColumn("date_received", last_receipt)
-    credits = with_date_paid(known)
-    due = with_running_credit(credits, _RUN).where("date_paid <= run_date")
+    credits = at_each_close(spans, runs, "run_date").withColumns(
+        {
+            "date_received": F.array_max(F.filter("receipt_days", lambda day: day <= run)),
+            # For an invoice dated after it, a run can only go by the rules that it knows.
+            "rule_day": F.expr("if(inv_date > run_date, run_date, inv_date)"),
+        }
+    )
+    relationships = read_relationships(spark, source)
+    held = with_hold_period(with_running_credit(credits, _RUN), relationships, "rule_day")
+    due = with_date_paid(held).where("date_paid <= run_date")
 
     plans = read_source(spark, source, "config_bonus")
     mentions = activity_mentions(read_source(spark, source, "form_activity"), cutoff)
     begun = _known_at(plans, "effective_from", runs).where("bonus_start_date <= run_date")
     events = payout_events(
-        flat_commission(due, read_rates(spark, source)),
+        flat_commission(due.withColumn("inv_date", F.col("rule_day")), read_rates(spark, source)),
         _known_at(activity_bonuses(mentions, plans), "first_listed", runs),
         threshold_bonuses(credits.where("inv_date <= run_date"), begun, _RUN),
     )
@@ -89,7 +98,7 @@ def _ledger_at_each_run(spark: SparkSession, source: str, year: int, cutoff: dat
 
 
 def _credit_versions(spark: SparkSession, source: str, year: int) -> DataFrame:
-    """Each credit that some run knows, with the end of its hold and its `receipt_days`."""
+    """Each credit that some run knows, with its `receipt_days`."""
 
     def first_run(moment: str) -> Column:
         return F.greatest(pay_date(to_day(moment)), F.lit(date(year, 1, MID_MONTH_PAY_DAY)))
@@ -106,20 +115,15 @@ def _credit_versions(spark: SparkSession, source: str, year: int) -> DataFrame:
         .groupBy(*credit)
         .agg(F.collect_list("day").alias("receipt_days"))
     )
-    return (
-        with_hold_period(credits, read_relationships(spark, source))
-        .join(receipts, credit, "left")
-        .select(
-            *credit,
-            "known_from",
-            "replaced_at",
-            "source_order",
-            "inv_date",
-            "credited_amount",
-            "is_valid_split",
-            "guarantee_period_end",
-            "receipt_days",
-        )
+    return credits.join(receipts, credit, "left").select(
+        *credit,
+        "known_from",
+        "replaced_at",
+        "source_order",
+        "inv_date",
+        "credited_amount",
+        "is_valid_split",
+        "receipt_days",
     )
 
 
