@@ -24,79 +24,90 @@ def net_draws(
     the recruiter's cycles, which are at most 24.
     """
     account = [*within, "recruiter_name"]
-    pay_dates = pay_dates_of(year)
+    agreements = latest_per_key(
+        draws.withColumnRenamed("employee_name", "recruiter_name").dropna(subset="recruiter_name"),
+        account,
+        ["effective_from", "source_order"],
+    )
     earnings = (
         ledger.where(F.year("date_paid") == year)
         .groupBy(*account, "date_paid")
-        .agg((total_money("commission_amount") + total_money("bonus_amount")).alias("earned"))
+        .agg(F.sum(F.coalesce("commission_amount", "bonus_amount")).alias("earned"))
         .groupBy(*account)
         .agg(F.map_from_entries(F.collect_list(F.struct("date_paid", "earned"))).alias("earnings"))
     )
-    agreements = latest_per_key(
-        draws.withColumnRenamed("employee_name", "recruiter_name").dropna(subset="recruiter_name"),
-        account,
-        ["effective_from", "source_order"],
-    )
     covered = F.filter(
-        pay_dates,
+        pay_dates_of(year),
         lambda day: day.between(F.col("draw_start_date"), F.coalesce("draw_end_date", day)),
     )
-    no_cycles = F.array().cast(
-        f"array<struct<pay_date date, earned {MONEY},"
-        f" opening_balance {MONEY}, closing_balance {MONEY}>>"
-    )
+    earned = F.transform("pay_dates", lambda day: money_or_zero(F.try_element_at("earnings", day)))
+    balances = F.aggregate("earned", F.array(money_or_zero("balance_owed")), _add_balance)
     return (
         agreements.join(earnings, account, "left")
-        .select(*account, F.inline(F.aggregate(covered, no_cycles, _add_cycle)))
+        .withColumn("pay_dates", covered)
+        .withColumn("earned", earned)
+        .select(*account, "pay_dates", "earned", balances.alias("balances"))
+        .select("*", F.posexplode("pay_dates").alias("cycle", "pay_date"))
+        .selectExpr(
+            *account,
+            "pay_date",
+            "earned[cycle] as earned",
+            "balances[cycle] as opening_balance",
+            "balances[cycle + 1] as closing_balance",
+        )
         .withColumn("net_pay", F.expr("earned + closing_balance - opening_balance").cast(MONEY))
     )
 
 
-def _add_cycle(cycles: Column, day: Column) -> Column:
-    last_cycle = F.try_element_at(cycles, F.lit(-1))
-    opening = money_or_zero(F.coalesce(last_cycle["closing_balance"], "balance_owed"))
-    earned = money_or_zero(F.try_element_at("earnings", day))
-    owed = F.greatest(opening + money_or_zero("draw_amount") - earned, F.lit(0))
+def _add_balance(balances: Column, earned: Column) -> Column:
+    opening = F.element_at(balances, -1)
+    owed = F.greatest(opening + F.zeroifnull("draw_amount") - earned, F.lit(0))
     # Debt that is over the cap already is not forgiven; it just cannot grow.
     cap = F.when(F.isnotnull("draw_max"), F.greatest("draw_max", opening))
-    cycle = F.struct(
-        day.alias("pay_date"),
-        earned.alias("earned"),
-        opening.alias("opening_balance"),
-        F.least(owed, cap).cast(MONEY).alias("closing_balance"),
-    )
-    return F.concat(cycles, F.array(cycle))
+    return F.array_append(balances, F.least(owed, cap).cast(MONEY))
 
 
-def payroll_lines(
+def pay_items(
     ledger: DataFrame, overrides: DataFrame, netting: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per recruiter and pay date, with each kind of pay and their sum, `net_pay`.
+    """Every dated `amount` that goes to a recruiter, with its `pay_date` and its `kind`.
 
     `overrides` need the `date_paid` of the credit they are earned on. They repay no draw.
     """
-    parts = [
-        ledger.select(*within, "recruiter_name", "date_paid", "commission_amount", "bonus_amount"),
+    items = [
+        ledger.selectExpr(
+            *within,
+            "recruiter_name",
+            "date_paid as pay_date",
+            "if(payout_type = 'commission', 'commission', 'bonus') as kind",
+            "coalesce(commission_amount, bonus_amount) as amount",
+        ),
         overrides.selectExpr(
-            *within, "secondary_recruiter_name as recruiter_name", "date_paid", "override_amount"
+            *within,
+            "secondary_recruiter_name as recruiter_name",
+            "date_paid as pay_date",
+            "'override' as kind",
+            "override_amount as amount",
         ),
         netting.selectExpr(
             *within,
             "recruiter_name",
-            "pay_date as date_paid",
-            "closing_balance - opening_balance as advanced",
+            "pay_date",
+            "'draw' as kind",
+            "closing_balance - opening_balance as amount",
         ),
     ]
-    net_pay = F.expr("commission_total + bonus_total + override_total + draw_adjustment")
-    return (
-        stack(parts)
-        .dropna(subset="date_paid")
-        .groupBy(*within, "recruiter_name", F.col("date_paid").alias("pay_date"))
-        .agg(
-            total_money("commission_amount").alias("commission_total"),
-            total_money("bonus_amount").alias("bonus_total"),
-            total_money("override_amount").alias("override_total"),
-            total_money("advanced").alias("draw_adjustment"),
-        )
-        .withColumn("net_pay", net_pay.cast(MONEY))
-    )
+    return stack(items).dropna(subset="pay_date")
+
+
+def payroll_lines(items: DataFrame) -> DataFrame:
+    """One row per recruiter and pay date of `pay_items`, with each kind of pay and their sum."""
+    totals = {
+        "commission": "commission_total",
+        "bonus": "bonus_total",
+        "override": "override_total",
+        "draw": "draw_adjustment",
+    }
+    sums = (total_money("amount", F.col("kind") == kind).alias(totals[kind]) for kind in totals)
+    net_pay = F.expr(" + ".join(totals.values())).cast(MONEY)
+    return items.groupBy("recruiter_name", "pay_date").agg(*sums).withColumn("net_pay", net_pay)

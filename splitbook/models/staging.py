@@ -139,8 +139,10 @@ def staged_responses(responses: DataFrame, year: int | None) -> DataFrame:
         for raw in responses.columns
         for name in (_RESPONSE_NAMES.get(raw, raw), *_SHOWN_AFTER.get(raw, ()))
     ]
-    numbered = deals.join(numbers, "source_order").withColumn("source_order", F.col("number"))
-    return tag_source(numbered.select(*columns), "form_response")
+    # Positions compress so well on disk that Spark would take them for small and broadcast them.
+    joined = deals.join(numbers.hint("merge"), "source_order")
+    numbered = joined.withColumn("source_order", F.col("number")).select(*columns)
+    return tag_source(numbered, "form_response")
 
 
 def staged_activity(activity: DataFrame, cutoff: datetime) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitbook.functions.money import MONEY, apply_rate, from_cents, round_money, to_cents
+from splitbook.operators.latest import latest_per_key
 from splitbook.operators.ordered import along_groups
-from splitbook.operators.ranges import RangeIndex, flatten_ranges
+from splitbook.operators.ranges import PAGE_SIZE, RangeIndex, flatten_ranges
 from splitbook.operators.skew import largest_group
 from splitbook.operators.versions import effective_config
 from splitbook.sources.schemas import AMOUNT
+from splitbook.sources.workspace import materialize
 
 SCHEDULE = ("recruiter_name", "effective_from")
 TIER_PRECEDENCE = ("lower_amount", "source_order")
@@ -41,15 +43,21 @@ class RateTable:
 
     def __init__(self, tiers: DataFrame) -> None:
         self._tiers = tier_ranges(tiers)
-        self._most_tiers = largest_group(self._tiers, ["recruiter_name"])
-        most_bands = 2 * self._most_tiers + 1
-        bands = _bands(self._winners(), most_bands)
+        self._most_rows = longest_schedule = largest_group(self._tiers, ["recruiter_name"])
+        if longest_schedule > PAGE_SIZE:
+            # Of rows with the same range only the last can win, and that usually leaves few.
+            same_range = [*SCHEDULE, "lower_amount", "higher_amount"]
+            distinct = latest_per_key(self._tiers, same_range, ["source_order"])
+            self._tiers = materialize(distinct, "distinct_tiers")
+            longest_schedule = largest_group(self._tiers, SCHEDULE)
+        most_bands = 2 * longest_schedule + 1
+        bands = _bands(_winners(self._tiers, longest_schedule), most_bands)
         self._bands = RangeIndex(bands, SCHEDULE, "band_from", "band_to", most_bands)
 
     def with_schedule(self, credits: DataFrame) -> DataFrame:
         """Add `effective_from`, the recruiter's schedule on the invoice date, null without one."""
         return effective_config(
-            credits, self._tiers, "recruiter_name", "inv_date", most_per_key=self._most_tiers
+            credits, self._tiers, "recruiter_name", "inv_date", most_per_key=self._most_rows
         )
 
     def with_band(self, scheduled: DataFrame, level: str) -> DataFrame:
@@ -58,19 +66,20 @@ class RateTable:
         below_end = F.expr(f"band_to is null or {level} < band_to")
         return self._bands.find(scheduled, above_start & below_end)
 
-    def _winners(self) -> DataFrame:
-        offers = self._tiers.select(
-            *SCHEDULE,
-            to_cents("lower_amount").alias("low"),
-            to_cents("higher_amount").alias("high"),
-            F.struct(*TIER_PRECEDENCE, "commission_tier", "commission_percentage").alias("offer"),
-        )
-        return flatten_ranges(offers, SCHEDULE, self._most_tiers).select(
-            *SCHEDULE,
-            from_cents("low").cast(AMOUNT).alias("band_from"),
-            "offer.commission_tier",
-            "offer.commission_percentage",
-        )
+
+def _winners(tiers: DataFrame, most: int) -> DataFrame:
+    offers = tiers.select(
+        *SCHEDULE,
+        to_cents("lower_amount").alias("low"),
+        to_cents("higher_amount").alias("high"),
+        F.struct(*TIER_PRECEDENCE, "commission_tier", "commission_percentage").alias("offer"),
+    )
+    return flatten_ranges(offers, SCHEDULE, most).select(
+        *SCHEDULE,
+        from_cents("low").cast(AMOUNT).alias("band_from"),
+        "offer.commission_tier",
+        "offer.commission_percentage",
+    )
 
 
 def _bands(winners: DataFrame, most: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rolling a balance forward through the months of a year."""
+"""Figures for every period of a year, also for those in which nothing happened."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -11,6 +11,21 @@ from splitbook.functions.dates import month_ends_of
 from splitbook.functions.money import MONEY, total_money
 
 
+def fill_periods(totals: DataFrame, keys: Sequence[str], period: str, periods: Column) -> DataFrame:
+    """Give each key a row for each value of the array `periods`, with 0 where it had no totals.
+
+    `totals` has at most one row per key and period, and no other periods than those. So a key's
+    totals fit in one small map, and the gaps are filled without a second pass or a join.
+    """
+    figures = totals.drop(*keys, period).columns
+    entry = F.struct(period, F.struct(*figures))
+    known = totals.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
+    found = F.try_element_at("known", period)
+    return known.withColumn(period, F.explode(periods)).select(
+        *keys, period, *(F.zeroifnull(found[name]).alias(name) for name in figures)
+    )
+
+
 def roll_forward(
     items: DataFrame,
     keys: Sequence[str],

@@ -38,13 +38,12 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add `component`, a label shared by all rows whose nodes a chain of links connects.
 
     `links` has two non-null columns, and their direction is ignored. In each step every node joins
-    its lowest-hashed neighbour, if that is lower than itself, and the graph shrinks to the links
-    between these groups. A new hash per step keeps any naming of a long chain from slowing it.
+    a leader up to two links away, and the graph shrinks to the links between these groups.
     """
     edges = _simple_graph(links.toDF("node", "other"))
     merges = []
     while not edges.isEmpty():
-        leaders = _lowest_neighbours(edges, seed=len(merges))
+        leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
         half_moved = lookup(edges, leaders, ["node"]).selectExpr("other as node", "leader as other")
         moved = lookup(half_moved, leaders, ["node"]).selectExpr("leader as node", "other")
@@ -66,13 +65,18 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where("node != other").distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
-        for end in ("node", "other")
-    ]
-    return (
-        edges.select(F.least(*ends).alias("lower"), F.explode(F.array("node", "other")))
-        .groupBy(F.col("col").alias("node"))
-        .agg(F.min("lower")["name"].alias("leader"))
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node picks its lowest-hashed neighbour, and follows that or that one's pick if lower.
+
+    So a star of any size merges at once. A new hash per step keeps any naming of a long chain
+    from slowing it.
+    """
+    both_ways = "inline(array((node, other), (other as node, node as other)))"
+    picks = (
+        edges.selectExpr(both_ways)
+        .groupBy("node")
+        .agg(F.expr(f"min((xxhash64({seed}, other) as hash, other as name)) as pick"))
     )
+    onward = picks.selectExpr("node as picked", "pick as next_pick")
+    followed = lookup(picks.withColumn("picked", F.col("pick.name")), onward, ["picked"])
+    return materialize(followed.selectExpr("node", "least(pick, next_pick).name as leader"), "leaders")

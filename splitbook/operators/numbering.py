@@ -32,9 +32,10 @@ def _with_offset(df: DataFrame, position: str, level_bits: Sequence[int]) -> Dat
     blocks = rows.groupBy(block).agg(F.sum("_size").alias("_size"))
     starts = _with_offset(blocks, block, level_bits[1:]).selectExpr(block, "_offset as _start")
     inside = F.sum("_size").over(so_far.partitionBy(block)) - F.col("_size")
+    # The window leaves the rows partitioned and sorted by block, as a merge join needs them.
     return (
         rows.withColumn("_offset", inside)
-        .join(starts, block)
+        .join(starts.hint("merge"), block)
         .withColumn("_offset", F.expr("_start + _offset"))
         .drop("_start")
     )

@@ -6,6 +6,7 @@ here take `most_per_key`, a proven bound such as `largest_group` gives, and use
 if it is large.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 from splitbook.operators.joins import lookup
 from splitbook.operators.ordered import along_groups
+from splitbook.operators.skew import largest_group
 from splitbook.sources.workspace import materialize
 
 # No row is compared with more ranges than this in one step.
-PAGE_SIZE = 64
+PAGE_SIZE = 256
 
 # The bounds that `flatten_ranges` takes lie between minus and plus two to this power.
 BOUND_BITS = 47
@@ -38,7 +40,8 @@ class RangeIndex:
         self.ranges = ranges
         self.levels: list[DataFrame] = []
         if most_per_key > PAGE_SIZE:
-            self._build_pages()
+            self.ranges = materialize(ranges, "ranges")
+            self._build_pages(largest_group(self.ranges, keys))
 
     def find(self, rows: DataFrame, holds: Column) -> DataFrame:
         """Add to each row the columns of the range that holds it, null without one.
@@ -46,7 +49,7 @@ class RangeIndex:
         `holds` compares a column of the rows with `start` and `end`, and with nothing else.
         """
         if not self.levels:
-            return lookup(rows, self.ranges.drop("_place"), self.keys, holds)
+            return lookup(rows, self.ranges, self.keys, holds)
         paged = [*self.keys, "_page"]
         rows = rows.withColumn("_page", F.lit(0))
         for pages in reversed(self.levels):
@@ -54,20 +57,25 @@ class RangeIndex:
             rows = found.withColumn("_page", F.zeroifnull("_place")).drop("_place", *self.bounds)
         return lookup(rows, _on_page(self.ranges), paged, holds).drop("_page", "_place")
 
-    def _build_pages(self) -> None:
+    def _build_pages(self, entries: int) -> None:
+        if entries <= PAGE_SIZE:
+            return
         start, end = self.bounds
-        stored = materialize(self.ranges, "ranges")
-        numbered = along_groups(stored, self.keys, [start], totals_before={"_place": F.lit(1)})
-        self.ranges = level = materialize(numbered, "ranges")
-        # A row that no page holds goes to page 0, which therefore needs no entry.
-        while not (overflow := level.where(F.col("_place") >= PAGE_SIZE)).isEmpty():
+        numbered = along_groups(
+            self.ranges, self.keys, [start], totals_before={"_place": F.lit(1)}, most_per_key=entries
+        )
+        self.ranges = level = materialize(numbered, "numbered_ranges")
+        while entries > PAGE_SIZE:
+            # A row that no page holds goes to page 0, which therefore needs no entry.
             pages = (
-                _on_page(overflow)
+                _on_page(level)
+                .where("_page > 0")
                 .groupBy(*self.keys, "_page")
                 .agg(F.min(start).alias(start), F.max_by(end, "_place").alias(end))
             )
             level = materialize(pages.withColumnRenamed("_page", "_place"), "range_pages")
             self.levels.append(level)
+            entries = math.ceil(entries / PAGE_SIZE)
 
 
 def _on_page(entries: DataFrame) -> DataFrame:
@@ -84,12 +92,10 @@ def flatten_ranges(ranges: DataFrame, keys: Sequence[str], most_per_key: int) ->
     ranges = ranges.select(*keys, "low", "high", "offer")
     if most_per_key <= PAGE_SIZE:
         return _flatten_few(ranges, keys)
-    best = ranges.groupBy(*keys, "low", "high").agg(F.max("offer").alias("offer"))
-    distinct = materialize(best, "offers")
-    sizes = distinct.groupBy(*keys).count()
+    sizes = ranges.groupBy(*keys).count()
     crowded = materialize(sizes.where(F.col("count") > PAGE_SIZE).select(*keys), "crowded_keys")
-    few = _flatten_few(lookup(distinct, crowded, keys, how="anti"), keys)
-    many = _flatten_many(lookup(distinct, crowded, keys, how="semi"), keys)
+    few = _flatten_few(lookup(ranges, crowded, keys, how="anti"), keys)
+    many = _flatten_many(lookup(ranges, crowded, keys, how="semi"), keys)
     return materialize(few.unionByName(many), "pieces")
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from splitbook.functions.text import fold_text
 from splitbook.operators.joins import lookup
 from splitbook.operators.skew import shuffle_partitions
+from splitbook.sources.workspace import materialize
 
 MAX_EDITS = 2
 
+# A signature that more known names share is made more selective before any pair is formed.
+MAX_NAMES_PER_SIGNATURE = 256
+
 # More segments make signatures more selective, and more numerous.
 _SEGMENTS = 8
 
@@ -20,9 +24,6 @@ def with_nearest_name(rows: DataFrame, typed: str, known: DataFrame) -> DataFram
 
     `known` has one column. Names are compared composed, lower-cased and without extra white space,
     and a tie goes to the first name in code point order. Reads `rows` twice.
-
-    Cut a known name into eight segments, and two edits leave six of them intact. So names are
-    joined on hashes of six segments, which misses no match, and only those pairs are measured.
     """
     names = (
         known.toDF("name")
@@ -30,11 +31,9 @@ def with_nearest_name(rows: DataFrame, typed: str, known: DataFrame) -> DataFram
         .agg(F.min("name").alias("suggested_name"))
     )
     comparable = rows.withColumn("typed_form", _comparable(typed))
-    candidates = lookup(
-        _with_signatures(comparable.select("typed_form").distinct(), "typed_form", [-1, 0, 1]),
-        _with_signatures(names, "known_form", [0]),
-        ["signature"],
-        how="inner",
+    candidates = _candidates(
+        _unsigned(comparable.select("typed_form").distinct(), "typed_form"),
+        _unsigned(materialize(names, "known_names"), "known_form"),
     )
     nearest = (
         candidates.withColumn("edit_distance", F.levenshtein("typed_form", "known_form", MAX_EDITS))
@@ -52,10 +51,40 @@ def _comparable(name: str) -> Column:
     return fold_text(compose(name))
 
 
-def _with_signatures(df: DataFrame, text: str, growths: list[int]) -> DataFrame:
-    """One row per `signature` that the text's original would have without two of its segments.
+def _unsigned(names: DataFrame, text: str) -> DataFrame:
+    return names.withColumns({"signature": F.lit(0), "rest": F.col(text)})
+
+
+def _candidates(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of a typed and a known name, among which are all that lie within two edits.
+
+    Cut a known name into eight segments, and two edits leave six of them intact. So names are
+    joined on hashes of six segments. Where many names share those, as serial numbers do, the two
+    other segments are cut up in turn, until no more characters are free than may be edited.
+    """
+    typed, known = _sign(typed, growths=[-1, 0, 1]), _sign(known, growths=[0])
+    sizes = known.where(F.length("rest") > MAX_EDITS).groupBy("signature").count()
+    too_many = sizes.where(F.col("count") > MAX_NAMES_PER_SIGNATURE).select("signature")
+    crowded = materialize(too_many, "crowded_signatures")
+
+    def pairs_with(names: DataFrame) -> DataFrame:
+        return lookup(typed.drop("rest"), names.drop("rest"), ["signature"], how="inner")
+
+    if crowded.isEmpty():
+        return pairs_with(known)
+    typed_again, known_again = (
+        materialize(side.join(crowded, "signature", "semi"), "crowded_names")
+        for side in (typed, known)
+    )
+    selective = pairs_with(known.join(crowded, "signature", "anti"))
+    return selective.unionByName(_candidates(typed_again, known_again))
+
+
+def _sign(names: DataFrame, growths: list[int]) -> DataFrame:
+    """For each two segments of `rest`, hash all others into `signature`, and keep these as `rest`.
 
-    `growths` are the numbers of characters by which either segment may have grown since.
+    Segments are those of the text's original. `growths` are the numbers of characters by which
+    either of the two may have grown since.
     """
     skipped = ", ".join(map(str, combinations(range(_SEGMENTS), 2)))
     grown = ", ".join(map(str, product(growths, repeat=2)))
@@ -63,16 +92,27 @@ def _with_signatures(df: DataFrame, text: str, growths: list[int]) -> DataFrame:
     def start(segment: str) -> str:
         return f"int(({segment}) * original_length div {_SEGMENTS})"
 
-    head = f"left({text}, {start('i')})"
-    middle = f"substr({text}, {start('i + 1')} + i_grown + 1, {start('j')} - {start('i + 1')})"
-    tail = f"right({text}, original_length - {start('j + 1')})"
+    def piece(first: str, end: str) -> str:
+        return f"substr(rest, {first} + 1, {end} - {first})"
+
     return (
         # Names are small but their signatures are many, so Spark must not gather them in few tasks.
-        df.repartition(shuffle_partitions(df), text)
+        names.repartition(shuffle_partitions(names), "signature", "rest")
         .selectExpr("*", f"inline(array({grown})) as (i_grown, j_grown)")
-        .selectExpr("*", f"length({text}) - i_grown - j_grown as original_length")
+        .selectExpr("*", "length(rest) - i_grown - j_grown as original_length")
         .selectExpr("*", f"inline(array({skipped})) as (i, j)")
         .selectExpr(
-            *df.columns, f"xxhash64(original_length, i, j, {head}, {middle}, {tail}) as signature"
+            "*",
+            f"{start('i')} as i_from",
+            f"{start('i + 1')} + i_grown as i_to",
+            f"{start('j')} + i_grown as j_from",
+            f"{start('j + 1')} + i_grown + j_grown as j_to",
+        )
+        .where("i_from <= i_to and j_from <= j_to")
+        .selectExpr(
+            *names.drop("signature", "rest").columns,
+            "xxhash64(signature, original_length, i, j, left(rest, i_from),"
+            f" {piece('i_to', 'j_from')}, substr(rest, j_to + 1)) as signature",
+            f"concat({piece('i_from', 'i_to')}, {piece('j_from', 'j_to')}) as rest",
         )
     )

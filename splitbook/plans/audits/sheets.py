@@ -14,6 +14,8 @@ from splitbook.sources.schemas import AMOUNT, SHEETS
 from splitbook.sources.tables import read_source
 from splitbook.sources.workspace import materialize
 
+_ALL_COLUMNS = [(sheet, name) for sheet, schema in SHEETS.items() for name in schema.names]
+
 
 def form_text_audit(spark: SparkSession, source: str) -> DataFrame:
     """How each distinct answer for terms, their starting date and the ownership share is read.
@@ -105,33 +107,44 @@ def _later_copies(rows: DataFrame) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Exact counts of missing, distinct, blank and padded values in every column of every sheet."""
-    cells = stack(_cells(read_source(spark, source, sheet), sheet) for sheet in SHEETS)
-    column = ["source_table", "column_name"]
-    value = F.col("value")
-
-    def rows_where(condition: Column) -> Column:
-        return F.when(condition, F.col("count"))
-
+    sheets = concurrently(spark, lambda sheet: _cells(read_source(spark, source, sheet), sheet), SHEETS)
+    text, rows = F.col("text"), F.col("count")
+    is_filled = F.isnotnull(text) | F.isnotnull("moment") | F.isnotnull("number")
     profile = (
-        cells.groupBy(*column, "value")
+        stack(sheets.values())
+        .groupBy("column_id", "text", "moment", "number")
         .count()
-        .groupBy(*column)
+        .groupBy("column_id")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(rows_where(value.isNull())).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(rows_where(value.isNotNull())).alias("top_value_count"),
-            F.sum(rows_where(value.isNotNull() & ~has_text(value))).alias("blank_count"),
-            F.sum(rows_where(is_padded(value) & has_text(value))).alias("padded_count"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(~is_filled, rows)).alias("null_count"),
+            F.count_if(is_filled).alias("distinct_count"),
+            F.max(F.when(is_filled, rows)).alias("top_value_count"),
+            F.sum(F.when(F.isnotnull(text) & ~has_text(text), rows)).alias("blank_count"),
+            F.sum(F.when(is_padded(text) & has_text(text), rows)).alias("padded_count"),
         )
     )
     # The columns of an empty sheet are reported too.
-    declared = [(sheet, name) for sheet, schema in SHEETS.items() for name in schema.names]
-    every_column = spark.sql(f"values {', '.join(map(str, declared))}").toDF(*column)
-    return every_column.join(profile, column, "left").fillna(0)
+    listed = ", ".join(str((number, *column)) for number, column in enumerate(_ALL_COLUMNS))
+    declared = spark.sql(f"values {listed} as declared (column_id, source_table, column_name)")
+    return declared.join(profile, "column_id", "left").drop("column_id").fillna(0)
 
 
 def _cells(rows: DataFrame, sheet: str) -> DataFrame:
-    as_text = rows.selectExpr(*(f"string({name}) as {name}" for name in rows.columns))
-    cells = as_text.unpivot([], None, "column_name", "value")
-    return cells.withColumn("source_table", F.lit(sheet))
+    """One row per cell, with its value as `text`, `moment` or `number`. Formatting would be slow."""
+    cells = ", ".join(
+        f"{_ALL_COLUMNS.index((sheet, name))}, {_cell_value(name, kind)}"
+        for name, kind in rows.dtypes
+    )
+    return rows.selectExpr(f"stack({len(rows.columns)}, {cells}) as (column_id, text, moment, number)")
+
+
+def _cell_value(name: str, kind: str) -> str:
+    if kind == "string":
+        return f"{name}, null, null"
+    if kind == "timestamp_ntz":
+        return f"null, {name}, null"
+    if kind == "date":
+        return f"null, null, bigint(unix_date({name}))"
+    # No decimal in the sheets has more than six places.
+    return f"null, null, bigint({name}{' * 1000000' if kind.startswith('decimal') else ''})"

@@ -78,7 +78,8 @@ class CreditStore:
         jobs = versions.select(*_JOB)
         replaced = self.table.read(among=jobs).select(*self._KEY)
         recruiters = stack([replaced, added]).select("recruiter_name").distinct()
-        kept = lookup(self.table.read(among=recruiters), jobs, _JOB, how="anti")
+        others = lookup(self.table.read(among=recruiters), jobs, _JOB, how="anti")
+        kept = materialize(others, "kept_credits")
         books = stack([kept.withColumnRenamed("running_credited", "stored_total"), added])
         changed = with_running_credit(books).where("running_credited is distinct from stored_total")
         self.table.apply(changed, deletes=lookup(replaced, added, self._KEY, how="anti"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from splitbook.models.fact import attach_recruiter_email
 from splitbook.models.ledger import LEDGER_COLUMNS
-from splitbook.models.payroll import net_draws, payroll_lines
+from splitbook.models.payroll import net_draws, pay_items, payroll_lines
 from splitbook.models.relationships import latest_relationships, overrides_on
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
 from splitbook.plans.inputs import read_payouts, read_relationships, stored_credits
@@ -46,11 +46,12 @@ def payroll_register(
     write_table(unpayable, target, "payroll_review")
 
     relationships = read_relationships(spark, source)
-    lines = payroll_lines(
+    items = pay_items(
         ledger,
         overrides_on(commissions.withColumnRenamed("event_date", "inv_date"), relationships),
         net_draws(ledger, read_source(spark, source, "config_draw"), year),
     )
+    lines = payroll_lines(items)
     register = attach_recruiter_email(lines, latest_relationships(relationships)).select(
         "recruiter_name",
         "pay_date",

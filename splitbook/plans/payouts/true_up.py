@@ -5,21 +5,16 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from splitbook.functions.dates import (
-    MID_MONTH_PAY_DAY,
-    next_pay_date,
-    pay_date,
-    pay_dates_of,
-    to_day,
-)
+from splitbook.functions.dates import MID_MONTH_PAY_DAY, pay_date, pay_dates_of, to_day
 from splitbook.functions.money import MONEY, money_or_zero, total_money
 from splitbook.models.bonuses import activity_bonuses, activity_mentions, threshold_bonuses
 from splitbook.models.credits import with_running_credit
 from splitbook.models.ledger import payout_events, with_date_paid
-from splitbook.models.payroll import net_draws, payroll_lines
+from splitbook.models.payroll import net_draws, pay_items
 from splitbook.models.relationships import overrides_on, with_hold_period
 from splitbook.models.revisions import at_each_close, credits_of_versions, versions_at_closes
 from splitbook.models.tiers import flat_commission
+from splitbook.operators.balances import fill_periods
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
 from splitbook.plans.inputs import read_rates, read_receipts, read_relationships
 from splitbook.sources.tables import read_source
@@ -46,17 +41,18 @@ def payroll_true_up(
     Pay that fell due before the year's first run is caught up in it. There is a row for each
     recruiter and run with something to book. All 24 runs are replayed in one plan.
     """
-    runs = pay_dates_of(year)
     ledger = materialize(_ledger_at_each_run(spark, source, year, cutoff), "replayed_ledger")
     commissions = ledger.where("payout_type = 'commission'")
-    draws = _known_at(read_source(spark, source, "config_draw"), "effective_from", runs)
-    lines = payroll_lines(
+    draws = _known_at(
+        read_source(spark, source, "config_draw"), "effective_from", pay_dates_of(year)
+    ).withColumn("draw_end_date", F.least("draw_end_date", "run_date"))
+    items = pay_items(
         ledger,
         overrides_on(commissions, read_relationships(spark, source)),
         net_draws(ledger, draws, year, _RUN),
         _RUN,
     )
-    return _book_corrections(lines.where("pay_date <= run_date"), year)
+    return _book_corrections(items, year)
 
 
 def _ledger_at_each_run(spark: SparkSession, source: str, year: int, cutoff: datetime) -> DataFrame:
@@ -133,28 +129,18 @@ def _known_at(rows: DataFrame, since: str, runs: Column) -> DataFrame:
     return rows.withColumn("run_date", F.explode(runs)).where(is_known)
 
 
-def _book_corrections(lines: DataFrame, year: int) -> DataFrame:
-    # Each line also leaves an empty one in the next run, where a clawback may be all there is.
-    this_and_next = F.inline(
-        F.array(
-            F.struct("run_date", "net_pay"),
-            F.struct(next_pay_date("run_date").alias("run_date"), F.lit(None).alias("net_pay")),
-        )
-    )
-    owed = (
-        lines.select("recruiter_name", "pay_date", this_and_next)
-        .where(F.year("run_date") == year)
-        .groupBy("recruiter_name", "run_date")
-        .agg(
-            total_money("net_pay", F.expr("pay_date = run_date")).alias("regular_pay"),
-            total_money("net_pay").alias("paid_to_date"),
-        )
+def _book_corrections(items: DataFrame, year: int) -> DataFrame:
+    owed = items.groupBy("recruiter_name", "run_date").agg(
+        total_money("amount", F.expr("pay_date = run_date")).alias("regular_pay"),
+        total_money("amount").alias("paid_to_date"),
     )
+    # A run that finds nothing owed still needs a row, since it may have all pay to claw back.
+    every_run = fill_periods(owed, ["recruiter_name"], "run_date", pay_dates_of(year))
     in_order = Window.partitionBy("recruiter_name").orderBy("run_date")
     net_pay = F.col("paid_to_date") - money_or_zero(F.lag("paid_to_date").over(in_order))
     true_up = F.col("true_up")
     return (
-        owed.withColumn("net_pay", net_pay.cast(MONEY))
+        every_run.withColumn("net_pay", net_pay.cast(MONEY))
         .withColumn("true_up", F.expr("net_pay - regular_pay").cast(MONEY))
         .where("regular_pay != 0 or true_up != 0")
         .select(

@@ -10,6 +10,7 @@ from splitbook.functions.money import MONEY, credit_amount, money_or_zero, round
 from splitbook.models.credits import recruiter_totals
 from splitbook.models.roles import ROLES
 from splitbook.models.tiers import TIER_PRECEDENCE, holds, tier_ranges
+from splitbook.operators.balances import fill_periods
 from splitbook.operators.joins import lookup
 from splitbook.operators.ordered import with_rank
 from splitbook.operators.versions import rows_in_force
@@ -24,27 +25,16 @@ def pay_cycle_sales_series(
 ) -> DataFrame:
     """Each recruiter's sales in all 24 pay cycles of the year, with trailing and running totals."""
     credits = read_credits(spark, source, year).where(F.year("inv_date") == year)
-    cycles = recruiter_totals(credits.withColumn("pay_date", pay_date("inv_date")), "pay_date")
-    # A map of at most 24 entries per recruiter fills the gaps without a second pass or a join.
-    entry = F.struct("pay_date", F.struct("invoice_count", "credited_total"))
-    sold = cycles.groupBy("recruiter_name").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("sold")
+    cycles = credits.groupBy("recruiter_name", pay_date("inv_date").alias("pay_date")).agg(
+        F.count("*").alias("invoice_count"), F.sum("credited_amount").alias("cycle_sales")
     )
-    cycle = F.try_element_at("sold", "pay_date")
     in_order = Window.partitionBy("recruiter_name").orderBy("pay_date")
     frames = {
         "trailing_sales": in_order.rowsBetween(1 - trailing_cycles, Window.currentRow),
         "cumulative_sales": in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
     }
-    return (
-        sold.withColumn("pay_date", F.explode(pay_dates_of(year)))
-        .select(
-            "recruiter_name",
-            "pay_date",
-            F.zeroifnull(cycle["invoice_count"]).alias("invoice_count"),
-            money_or_zero(cycle["credited_total"]).alias("cycle_sales"),
-        )
-        .withColumns({name: F.sum("cycle_sales").over(frame) for name, frame in frames.items()})
+    return fill_periods(cycles, ["recruiter_name"], "pay_date", pay_dates_of(year)).withColumns(
+        {name: F.sum("cycle_sales").over(frame) for name, frame in frames.items()}
     )
 
 

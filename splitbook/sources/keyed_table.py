@@ -52,12 +52,16 @@ class KeyedTable:
                 paths = [path] if path.endswith("=snapshot") else [*paths, path]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        layout = f"{self.schema.toDDL()}, is_deleted boolean, batch bigint"
-        rows = self.spark.read.schema(layout).option("basePath", self.path).parquet(*paths)
+        first, *later = paths
         if among is not None:
-            rows = lookup(rows, among, among.columns, how="semi")
-        if len(paths) > 1:
-            rows = latest_per_key(rows, self.keys, ["batch"])
+            rows = self._merged(paths, lookup(self._scan(paths), among, among.columns, how="semi"))
+        elif later:
+            # Only the changes are ranked. While they are few, the snapshot needs no shuffle.
+            changes = self._scan(later)
+            untouched = lookup(self._scan([first]), changes, self.keys, how="anti")
+            rows = untouched.unionByName(self._merged(later, changes))
+        else:
+            rows = self._scan(paths)
         return rows.where("not is_deleted").select(*self.schema.names)
 
     def newer_rows(
@@ -68,7 +72,7 @@ class KeyedTable:
         Adds the struct `replaced`: the stored row, or null for a new key.
         """
         latest = latest_per_key(batch, self.keys, order_by)
-        stored = self.read(before, among=latest.select(*self.keys))
+        stored = self.read(before, among=batch.select(*self.keys).distinct())
         replaced = stored.select(*self.keys, F.struct("*").alias("replaced"))
         is_later = F.struct(*order_by) > F.struct(*(f"replaced.{name}" for name in order_by))
         return lookup(latest, replaced, self.keys).where(F.isnull("replaced") | is_later)
@@ -92,6 +96,14 @@ class KeyedTable:
         writer = stack(parts).write.options(**MARK_SUCCESS).mode("overwrite")
         writer.parquet(f"{self.path}/batch={number}/kind={kind}")
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        layout = f"{self.schema.toDDL()}, is_deleted boolean, batch bigint"
+        return self.spark.read.schema(layout).option("basePath", self.path).parquet(*paths)
+
+    def _merged(self, paths: Sequence[str], rows: DataFrame) -> DataFrame:
+        """Each key's row from the last batch that has it, given rows from these batch folders."""
+        return latest_per_key(rows, self.keys, ["batch"]) if len(paths) > 1 else rows
+
     def _folders(self) -> dict[int, str]:
         """The folder of each complete batch, by number."""
         markers = find_files(self.spark, f"{self.path}/batch=*/kind=*/{SUCCESS_FILE}")

@@ -32,7 +32,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     gives Spark the true size when it chooses how to join.
     """
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    # Dictionaries would slow the write by a third, and make the table look smaller than it is.
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -55,7 +56,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     own_folder = tempfile.mkdtemp(prefix="splitbook-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

@@ -7,8 +7,10 @@ Every table is read as it was before the batch, so a batch that is run again cha
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from splitbook.models.credits import CREDIT_COLUMNS, credits_of_deals, recruiter_totals
+from splitbook.functions.money import MONEY
+from splitbook.models.credits import CREDIT_COLUMNS, credits_of_deals
 from splitbook.models.invoices import invoices_of
 from splitbook.models.roles import ROLES
 from splitbook.models.staging import DEAL_COLUMNS, clean_form_payment, clean_form_response
@@ -20,7 +22,7 @@ from splitbook.streaming.runner import StreamRunner
 _JOB = ["job_order_number"]
 _DEAL_ORDER = ["last_modified", "source_order"]
 _BILLING = [*_JOB, *_DEAL_ORDER, "invoice_amount", "payment_term_date", "payment_term_number"]
-_TOTALS = ["invoice_count", "gross_sales", "credited_total"]
+_TOTALS = f"recruiter_name string, invoice_count bigint, gross_sales {MONEY}, credited_total {MONEY}"
 
 
 def stream_recruiter_credit_totals(
@@ -40,30 +42,35 @@ def stream_recruiter_credit_totals(
     submissions = clean_form_response(runner.read("form_response", CREDIT_COLUMNS)).select(
         *_BILLING, "offer_signature_date", *splits
     )
-
-    def totals_of(deals: DataFrame) -> DataFrame:
-        return recruiter_totals(credits_of_deals(deals, year))
-
     deals = runner.table("deals", _JOB, submissions.schema)
-    totals = runner.table("recruiter_totals", ["recruiter_name"], totals_of(submissions).schema)
+    totals = runner.table("recruiter_totals", ["recruiter_name"], StructType.fromDDL(_TOTALS))
 
     def apply(batch: DataFrame, number: int) -> None:
         newer = materialize(deals.newer_rows(batch, _DEAL_ORDER, before=number), "newer_deals")
-        reversals = totals_of(newer.select("replaced.*")).withColumns(
-            {name: -F.col(name) for name in _TOTALS}
-        )
-        changes = _add_up(totals_of(newer), reversals)
+        changes = materialize(_credit_changes(newer, year), "credit_changes")
         stored = totals.read(before=number, among=changes.select("recruiter_name"))
-        totals.apply(_add_up(stored, changes), number=number)
+        sums = (F.sum(name).alias(name) for name in changes.columns[1:])
+        totals.apply(stack([stored, changes]).groupBy("recruiter_name").agg(*sums), number=number)
         deals.apply(newer, number=number)
 
     runner.run(submissions.writeStream.foreachBatch(apply))
     return totals.read().where("invoice_count > 0")
 
 
-def _add_up(*totals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in _TOTALS)
-    return stack(totals).groupBy("recruiter_name").agg(*sums)
+def _credit_changes(newer: DataFrame, year: int) -> DataFrame:
+    """Per recruiter, the credits of the newer deals less those of the deals that they replace."""
+    own = F.struct(*newer.drop("replaced").columns)
+    versions = newer.select(F.posexplode(F.array("replaced", own)).alias("is_new", "deal"))
+    signed = versions.selectExpr("deal.*", "if(is_new = 1, 1, -1) as sign")
+    return (
+        credits_of_deals(signed, year)
+        .groupBy("recruiter_name")
+        .agg(
+            F.sum("sign").alias("invoice_count"),
+            F.expr("sum(if(sign = 1, invoice_amount, -invoice_amount)) as gross_sales"),
+            F.expr("sum(if(sign = 1, credited_amount, -credited_amount)) as credited_total"),
+        )
+    )
 
 
 def stream_payment_matching(
@@ -88,7 +95,8 @@ def stream_payment_matching(
         deals.apply(deals.newer_rows(submitted, _DEAL_ORDER, before=number), number=number)
         arrived = batch.dropna(subset="payment_source_order")
         outdated = matches.read(before=number, among=submitted.select(*_JOB).distinct())
-        due = stack(rows.select(*receipts.columns) for rows in (arrived, outdated))
+        both = stack(rows.select(*receipts.columns) for rows in (arrived, outdated))
+        due = materialize(both, "receipts_to_match")
         current = deals.read(before=number + 1, among=due.select(*_JOB).distinct())
         matches.apply(_match(due, current), number=number)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from splitbook.sources.files import MARK_SUCCESS, SUCCESS_FILE, find_files
+from splitbook.sources.files import find_files
 from splitbook.sources.keyed_table import KeyedTable
 from splitbook.sources.tables import read_source, table_path
 from splitbook.sources.workspace import new_folder
@@ -29,7 +29,7 @@ class StreamRunner:
         self.name = name
         self.source = source
         self.folder = f"{target or new_folder(spark, 'streams')}/{name}"
-        self.trigger = {"processingTime": every} if every else {"availableNow": True}
+        self.every = every
 
     def read(self, sheet: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A raw sheet, or some of its columns, as a stream of the files that land in its folder."""
@@ -37,8 +37,10 @@ class StreamRunner:
         rows = read_source(self.spark, self.source, sheet).select(*columns or ["*"])
         if find_files(self.spark, path):
             path = self._land(rows, sheet)
-        backlog = len(self.spark.read.schema(rows.schema).parquet(path).inputFiles())
-        per_batch = min(math.ceil(backlog / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+        per_batch = MAX_FILES_PER_BATCH
+        if not self.every:
+            backlog = self.spark.read.schema(rows.schema).parquet(path).inputFiles()
+            per_batch = min(math.ceil(len(backlog) / BACKLOG_BATCHES), per_batch)
         reader = self.spark.readStream.schema(rows.schema)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
@@ -48,8 +50,8 @@ class StreamRunner:
 
     def run(self, writer: DataStreamWriter) -> None:
         """Start the stream from its checkpoint and wait until it ends."""
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        query = writer.trigger(**self.trigger).start()
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()
         finally:
@@ -70,10 +72,16 @@ class StreamRunner:
         return table.read()
 
     def _land(self, rows: DataFrame, sheet: str) -> str:
-        """Spark streams folders only, so a sheet in a single file is cut up into one, once."""
+        """Spark streams folders only, so the rows of a sheet in a single file are put in one.
+
+        A later run adds those that the sheet has gained since, known by their `source_order`.
+        """
         path = table_path(f"{self.folder}/landing", sheet)
-        if not find_files(self.spark, f"{path}/{SUCCESS_FILE}"):
-            per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * _LANDED_FILES_PER_BATCH))
-            writer = rows.write.options(**MARK_SUCCESS, maxRecordsPerFile=per_file)
-            writer.parquet(path, mode="overwrite")
+        if has_landed := find_files(self.spark, f"{path}/part-*"):
+            landed = self.spark.read.schema(rows.schema).parquet(path)
+            rows = rows.join(landed, "source_order", "anti").select(*landed.columns)
+        count = rows.count()
+        if count or not has_landed:
+            per_file = math.ceil(count / (BACKLOG_BATCHES * _LANDED_FILES_PER_BATCH))
+            rows.write.option("maxRecordsPerFile", per_file).parquet(path, mode="append")
         return path

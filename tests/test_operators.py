@@ -12,7 +12,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from splitbook.operators import ranges
+from splitbook.operators import ranges, spelling
 from splitbook.operators.checks import (
     DataQualityError,
     check_not_null,
@@ -30,7 +30,6 @@ from splitbook.operators.ordered import along_groups, with_rank
 from splitbook.operators.quantiles import exact_medians
 from splitbook.operators.running import with_totals_to_date
 from splitbook.operators.skew import largest_group, split_heavy
-from splitbook.operators.spelling import with_nearest_name
 from splitbook.operators.versions import effective_config
 from tests.support import rows_of, texts_of
 
@@ -177,7 +176,7 @@ def test_a_range_is_found_through_any_number_of_levels(spark, monkeypatch, page_
     assert rows_of(found) == Counter((*point, *span_of(*point)) for point in points)
 
 
-@pytest.mark.parametrize("hot_ranges", [20, 300])
+@pytest.mark.parametrize("hot_ranges", [20, ranges.PAGE_SIZE + 50])
 def test_overlapping_ranges_are_flattened_to_the_best_offer(spark, hot_ranges):
     rng = random.Random(hot_ranges)
     limit = 10**14 - 1
@@ -196,7 +195,7 @@ def test_overlapping_ranges_are_flattened_to_the_best_offer(spark, hot_ranges):
     assert Counter(ranges.flatten_ranges(table, ["key"], hot_ranges).collect()) == expected
 
 
-@pytest.mark.parametrize("version_count", [5, 200])
+@pytest.mark.parametrize("version_count", [5, ranges.PAGE_SIZE + 50])
 def test_an_event_finds_the_version_in_force(spark, version_count):
     days = [date(2025, 1, 1) + timedelta(n) for n in range(450)]
     starts = random.Random(2).sample(days[10:], version_count)
@@ -259,10 +258,14 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_no_name_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("names_per_signature", [2, spelling.MAX_NAMES_PER_SIGNATURE])
+def test_no_name_within_two_edits_is_missed(spark, monkeypatch, names_per_signature):
+    monkeypatch.setattr(spelling, "MAX_NAMES_PER_SIGNATURE", names_per_signature)
     rng = random.Random(11)
     letters = ["a", "b", "B", "c", " ", "é", "e\N{COMBINING ACUTE ACCENT}", "\N{GRINNING FACE}"]
     known = {"x" + "".join(rng.choices(letters, k=rng.randint(0, 24))) for _ in range(60)}
+    known |= {f"Temporary recruiter, desk number {rng.randrange(10**6):06}" for _ in range(25)}
+    known |= {"y", "yz"}
     typed = set()
     for name in sorted(known) * 8:
         characters = list(name)
@@ -278,7 +281,7 @@ def test_no_name_within_two_edits_is_missed(spark):
     typed_rows, known_rows = (
         spark.createDataFrame([(name,) for name in names], "name string") for names in (typed, known)
     )
-    found = with_nearest_name(typed_rows, "name", known_rows)
+    found = spelling.with_nearest_name(typed_rows, "name", known_rows)
     assert rows_of(found) == Counter((name, *nearest(name)) for name in typed)
 
 

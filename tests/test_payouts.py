@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from splitbook.definitions import definition
 from splitbook.functions.dates import pay_dates_of
 from splitbook.operators.checks import DataQualityError
+from splitbook.operators.ranges import PAGE_SIZE
 from splitbook.plans.payouts import ledger
 from splitbook.plans.payouts.bonuses import activity_bonus, bonus_plan_progress, threshold_bonus
 from splitbook.plans.payouts.commissions import (
@@ -75,14 +76,15 @@ def test_tiers_with_a_gap_and_an_overlap(spark, sheets):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", [tiered_commission_flat, tiered_commission_marginal])
 def test_a_recruiter_with_hundreds_of_tiers_and_versions(spark, sheets, job):
-    days = [str(date(2026, 1, 1) + timedelta(n)) for n in range(150)]
+    many = PAGE_SIZE + 20
+    days = [str(date(2026, 1, 1) + timedelta(n)) for n in range(many + 70)]
     overlapping = [
-        tier(n * 370 % 40000, n * 370 % 40000 + n % 11 * 290, f"0.{n:03}") for n in range(200)
+        tier(n * 370 % 40000, n * 370 % 40000 + n % 11 * 290, f"0.{n:03}") for n in range(many)
     ]
-    daily = [tier(0, None, f"0.{n:03}", effective_from=days[n]) for n in range(70, 150)]
+    daily = [tier(0, None, f"0.{n:03}", effective_from=day) for n, day in enumerate(days[70:])]
     source = sheets(
         form_response=[deal(day, n % 7 * 300 - 350, day) for n, day in enumerate(days)],
-        config_commission=overlapping + daily,
+        config_commission=overlapping + overlapping[:30] + daily,
     )
     assert_same(job(spark, source), run_sql(definition(job.__name__), source))
 

@@ -76,9 +76,15 @@ def test_a_stream_may_stop_between_its_two_tables(spark, arrive, hostile, target
     assert_same(JOBS[name](spark, source, target=target), run_sql(definition(name), hostile))
 
 
-def test_a_sheet_in_one_file_is_streamed_in_several_batches(spark, hostile, target):
-    JOBS["stream_daily_intake"](spark, hostile, target=target)
+def test_a_sheet_in_one_file_is_streamed_in_batches_as_it_grows(spark, sheets, target):
+    def submissions_seen(count):
+        source = sheets(form_response=[deal("A")] * count)
+        return texts_of(JOBS["stream_daily_intake"](spark, source, target=target), "submissions")
+
+    assert submissions_seen(3) == ["3"]
     assert len(list(Path(target).glob("*/checkpoint/commits/[0-9]"))) > 1
+    assert submissions_seen(3) == ["3"]
+    assert submissions_seen(4) == ["4"]
 
 
 @pytest.mark.parametrize("name", ["merge_resubmitted_deals", "refresh_credits_incrementally"])
