@@ -22,6 +22,7 @@ def activity_mentions(activity: DataFrame, cutoff: datetime) -> DataFrame:
         F.col("activity_bonus_recipient").alias("recruiter_name"),
         month_start("activity_bonus_month").alias("bonus_month"),
         "last_modified",
+        "source_order",
     ).where("recruiter_name != '' and bonus_month is not null")
 
 

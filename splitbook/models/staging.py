@@ -15,6 +15,7 @@ from splitbook.functions.forms import anchor_date, parse_percent, term_days
 from splitbook.functions.keys import surrogate_key
 from splitbook.functions.money import invoice_amount
 from splitbook.functions.text import split_list, trim_text
+from splitbook.operators.joins import never_broadcast
 from splitbook.operators.latest import latest_per_key
 from splitbook.operators.numbering import number_rows
 
@@ -139,8 +140,8 @@ def staged_responses(responses: DataFrame, year: int | None) -> DataFrame:
         for raw in responses.columns
         for name in (_RESPONSE_NAMES.get(raw, raw), *_SHOWN_AFTER.get(raw, ()))
     ]
-    # Positions compress so well on disk that Spark would take them for small and broadcast them.
-    joined = deals.join(numbers.hint("merge"), "source_order")
+    # Positions take next to no room on disk, yet there is one for every submission.
+    joined = deals.join(never_broadcast(numbers), "source_order")
     numbered = joined.withColumn("source_order", F.col("number")).select(*columns)
     return tag_source(numbered, "form_response")
 

@@ -31,6 +31,14 @@ def lookup(
     return joined.drop(*other.values())
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Have the next join of these rows shuffle both sides, whatever Spark estimates their size at.
+
+    Its estimate starts from bytes on disk, and doesn't grow when rows are exploded into many.
+    """
+    return df.hint("merge")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

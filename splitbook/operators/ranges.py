@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitbook.operators.joins import lookup
+from splitbook.operators.joins import lookup, never_broadcast
 from splitbook.operators.ordered import along_groups
 from splitbook.operators.skew import largest_group
 from splitbook.sources.workspace import materialize
@@ -128,7 +128,7 @@ def _flatten_many(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     bounds = ranges.selectExpr(*keys, "explode(array(null, low, high)) as at").distinct()
     probes = bounds.select("*", bits).withColumn("block", F.expr("shiftright(at, bits)"))
     return (
-        lookup(probes, blocks, [*keys, "bits", "block"])
+        lookup(probes, never_broadcast(blocks), [*keys, "bits", "block"])
         .groupBy(*keys, F.col("at").alias("low"))
         .agg(F.max("offer").alias("offer"))
     )

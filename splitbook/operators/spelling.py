@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitbook.functions.text import fold_text
-from splitbook.operators.joins import lookup
+from splitbook.operators.joins import lookup, never_broadcast
 from splitbook.operators.skew import shuffle_partitions
 from splitbook.sources.workspace import materialize
 
@@ -68,12 +68,13 @@ def _candidates(typed: DataFrame, known: DataFrame) -> DataFrame:
     crowded = materialize(too_many, "crowded_signatures")
 
     def pairs_with(names: DataFrame) -> DataFrame:
-        return lookup(typed.drop("rest"), names.drop("rest"), ["signature"], how="inner")
+        signed = never_broadcast(names.drop("rest"))
+        return lookup(typed.drop("rest"), signed, ["signature"], how="inner")
 
     if crowded.isEmpty():
         return pairs_with(known)
     typed_again, known_again = (
-        materialize(side.join(crowded, "signature", "semi"), "crowded_names")
+        materialize(side.join(crowded, "signature", "semi").distinct(), "crowded_names")
         for side in (typed, known)
     )
     selective = pairs_with(known.join(crowded, "signature", "anti"))

@@ -15,6 +15,7 @@ from splitbook.models.relationships import overrides_on, with_hold_period
 from splitbook.models.revisions import at_each_close, credits_of_versions, versions_at_closes
 from splitbook.models.tiers import flat_commission
 from splitbook.operators.balances import fill_periods
+from splitbook.operators.joins import never_broadcast
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
 from splitbook.plans.inputs import read_rates, read_receipts, read_relationships
 from splitbook.sources.tables import read_source
@@ -79,7 +80,7 @@ def _ledger_at_each_run(spark: SparkSession, source: str, year: int, cutoff: dat
     events = payout_events(
         flat_commission(due.withColumn("inv_date", F.col("rule_day")), read_rates(spark, source)),
         _known_at(activity_bonuses(mentions, plans), "first_listed", runs),
-        threshold_bonuses(credits.where("inv_date <= run_date"), begun, _RUN),
+        threshold_bonuses(credits.where("inv_date <= run_date"), never_broadcast(begun), _RUN),
     )
     return events.where("date_paid <= run_date").selectExpr(
         "run_date",

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from splitbook.operators.joins import lookup, stack
 from splitbook.operators.latest import latest_per_key
 from splitbook.sources.files import MARK_SUCCESS, SUCCESS_FILE, find_files
+from splitbook.sources.workspace import materialize
+
+SNAPSHOT_EVERY = 16
 
 
 class KeyedTable:
@@ -18,23 +21,17 @@ class KeyedTable:
     marked that folder as complete. Readers take each key from the last batch that has it. So a
     write costs what it changes, and a stop halfway leaves the table as it was.
 
-    To keep reads short, every `snapshot_every`-th batch writes the whole table. The folders before
+    To keep reads short, every `SNAPSHOT_EVERY`-th batch writes the whole table. The folders before
     it may be expired once a further batch is complete. There must be one writer at a time.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType,
-        snapshot_every: int = 16,
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = keys
         self.schema = schema.toNullable()
-        self.snapshot_every = snapshot_every
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
@@ -88,12 +85,14 @@ class KeyedTable:
         parts = [upserts.to(self.schema).withColumn("is_deleted", F.lit(False))]
         if deletes is not None:
             parts.append(deletes.select(*self.keys, F.lit(True).alias("is_deleted")))
-        kind = "changes" if number % self.snapshot_every else "snapshot"
+        rows = stack(parts)
+        kind = "changes" if number % SNAPSHOT_EVERY else "snapshot"
         if kind == "snapshot" and expected:
-            untouched = lookup(self.read(), stack(parts), self.keys, how="anti")
-            parts.append(untouched.withColumn("is_deleted", F.lit(False)))
+            changes = materialize(rows, "changes")
+            untouched = lookup(self.read(), changes, self.keys, how="anti")
+            rows = stack([changes, untouched.withColumn("is_deleted", F.lit(False))])
         # Overwriting only ever meets the unfinished files of an earlier attempt at this batch.
-        writer = stack(parts).write.options(**MARK_SUCCESS).mode("overwrite")
+        writer = rows.write.options(**MARK_SUCCESS).mode("overwrite")
         writer.parquet(f"{self.path}/batch={number}/kind={kind}")
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:

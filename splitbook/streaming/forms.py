@@ -15,6 +15,8 @@ from splitbook.periods import ACTIVITY_CUTOFF
 from splitbook.sources.tables import read_table, table_path
 from splitbook.streaming.runner import StreamRunner
 
+_SALTS = 256
+
 
 def stream_latest_submissions(
     spark: SparkSession, source: str, *, target: str | None = None, every: str | None = None
@@ -70,7 +72,10 @@ def stream_activity_recipients(
     """Append each recipient's monthly activity award exactly once, however often it is listed."""
     runner = StreamRunner(spark, "activity_awards", source, target, every)
     mentions = activity_mentions(runner.read("form_activity"), cutoff)
-    awards = mentions.select("recruiter_name", "bonus_month").dropDuplicates()
+    # Spark drops duplicates only after the shuffle, so a much listed name is first spread out.
+    salt = F.pmod(F.xxhash64("source_order"), F.lit(_SALTS)).alias("salt")
+    spread = mentions.select("recruiter_name", "bonus_month", salt).dropDuplicates()
+    awards = spread.drop("salt").dropDuplicates()
     path = table_path(runner.folder, runner.name)
     runner.run(awards.writeStream.format("parquet").option("path", path))
     return read_table(spark, runner.folder, runner.name, awards.schema.toNullable())

@@ -10,8 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from splitbook.plans.marts.fact import commission_summary, fact_commission_payout
+from splitbook.sources import keyed_table
 from splitbook.sources.csv_exports import export_sheet, load_exports
-from splitbook.sources.keyed_table import KeyedTable
 from splitbook.sources.schemas import SHEETS
 from splitbook.sources.tables import read_source, read_table, write_table
 from splitbook.sources.workspace import (
@@ -95,9 +95,9 @@ def test_sheets_and_marts_may_live_in_the_catalog(spark, hostile):
 
 
 @pytest.fixture
-def table(spark, target):
-    schema = StructType.fromDDL("key string, value int")
-    return KeyedTable(spark, target, ["key"], schema, snapshot_every=3)
+def table(spark, target, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
+    return keyed_table.KeyedTable(spark, target, ["key"], StructType.fromDDL("key string, n int"))
 
 
 def change(table, upserts, deletes=(), **options):

@@ -59,7 +59,8 @@ def arrive(tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_with_the_files_that_arrived_since(spark, arrive, hostile, target, name):
+def test_a_stream_resumes_with_new_files(spark, arrive, hostile, target, monkeypatch, name):
+    monkeypatch.setattr("splitbook.sources.keyed_table.SNAPSHOT_EVERY", 2)
     for third in range(3):
         JOBS[name](spark, arrive(third), target=target)
     # Without its last commit, Spark runs the last batch again, as it would after a stop.
