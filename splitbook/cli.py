@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from typing import get_args
@@ -11,32 +12,31 @@ from pyspark.sql import SparkSession
 from splitbook.jobs import JOBS, Job
 from splitbook.session import build_session
 from splitbook.sources.tables import write_table
-from splitbook.sources.workspace import discard_intermediates
+from splitbook.sources.workspace import discarding_intermediates
 
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _LOCATION = "a folder, or catalog:<database>"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name in a session of its own, and leave only its results."""
+    """Run the job that the arguments name in a session of its own."""
     arguments = parse_arguments(argv)
-    spark = build_session()
-    try:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("splitbook").setLevel(logging.INFO)
+    with build_session() as spark:
         run(spark, arguments)
-    finally:
-        discard_intermediates(spark)
-        spark.stop()
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a job, then store the rows that it returns or show the first of them."""
+    """Run a job, store the rows that it returns or show the first of them, and tidy up."""
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    result = job(spark, arguments.source, **options)
-    if arguments.output:
-        write_table(result, arguments.output, arguments.job)
-    else:
-        result.show(arguments.rows, truncate=40)
+    with discarding_intermediates(spark):
+        result = job(spark, arguments.source, **options)
+        if arguments.output:
+            write_table(result, arguments.output, arguments.job)
+        else:
+            result.show(arguments.rows, truncate=40)
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -74,7 +74,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     flag = "--" + option.name.replace("_", "-")
     kind, *_ = get_args(option.annotation) or [option.annotation]
     if option.name == "target":
-        # The default would be a scratch folder, which is gone when the command ends.
+        # The default would be a new scratch folder, which the next run could not find.
         command.add_argument(flag, required=True, help="where the job keeps its tables")
     elif kind is bool:
         command.add_argument(flag, action="store_true")

@@ -57,11 +57,6 @@ def next_pay_date(day: ColumnOrName) -> Column:
     return pay_date(F.date_add(day, 1))
 
 
-def months_between_days(first: date, last: date) -> Column:
-    """Array of the first days of all months from that of `first` through that of `last`."""
-    return F.sequence(F.lit(first.replace(day=1)), F.lit(last), F.expr("interval 1 month"))
-
-
 def month_ends_of(year: int) -> Column:
     """Array of the year's twelve month ends, in order."""
     return F.array(*(F.last_day(F.lit(f"{year:04}-{month}")) for month in range(1, 13)))

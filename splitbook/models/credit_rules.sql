@@ -6,4 +6,6 @@ SELECT
 FROM credited_sales AS credit
 LEFT JOIN config_commission_relationship AS rule
     ON primary_employee__name = recruiter_name AND effective_from <= inv_date
-QUALIFY rank() OVER (PARTITION BY credit.source_order, recruiter_name ORDER BY effective_from DESC) = 1
+QUALIFY rank() OVER (
+    PARTITION BY credit.source_order, recruiter_name ORDER BY effective_from DESC
+) = 1

@@ -21,6 +21,8 @@ WITH parsed AS (
 SELECT
     *,
     round(fee, 2)::DECIMAL(38, 2) AS invoice_amount,
-    CASE WHEN term_days <= DATE '9999-12-31' - inv_date THEN inv_date + term_days END AS inv_due_date,
-    try_cast(try_cast(ownership_number AS DECIMAL(20, 4)) * 0.01 AS DECIMAL(9, 6)) AS ownership_share
+    CASE WHEN term_days <= DATE '9999-12-31' - inv_date
+        THEN inv_date + term_days END AS inv_due_date,
+    try_cast(try_cast(ownership_number AS DECIMAL(20, 4)) * 0.01 AS DECIMAL(9, 6))
+        AS ownership_share
 FROM parsed

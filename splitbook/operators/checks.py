@@ -53,10 +53,10 @@ def failing_values(df: DataFrame, key: str, required: Sequence[str] = ()) -> Dat
         return F.struct(*_check_names(name, check), text, occurrences.alias("occurrences"))
 
     repeats = F.when(F.col(key).isNotNull() & (F.col("_rows") > 1), F.col("_rows"))
-    findings = F.array(
-        finding(key, "unique", F.col(key), repeats),
-        *(finding(name, "not_null", F.lit(None), F.col(f"_no_{name}")) for name in (key, *required)),
+    nulls = (
+        finding(name, "not_null", F.lit(None), F.col(f"_no_{name}")) for name in (key, *required)
     )
+    findings = F.array(finding(key, "unique", F.col(key), repeats), *nulls)
     return (
         _counts_per_key(df, key, required)
         .select(F.inline(findings))

@@ -47,8 +47,6 @@ def distance(point: str, other: Column) -> Column:
 
 
 def _nearest(point: str, centers: Sequence[Point]) -> Column:
-    options = (
-        F.struct(distance(point, F.lit(list(center))).alias("distance"), F.lit(index).alias("label"))
-        for index, center in enumerate(centers)
-    )
+    distances = (distance(point, F.lit(list(center))).alias("distance") for center in centers)
+    options = (F.struct(each, F.lit(index).alias("label")) for index, each in enumerate(distances))
     return F.array_min(F.array(*options))

@@ -79,4 +79,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
     onward = picks.selectExpr("node as picked", "pick as next_pick")
     followed = lookup(picks.withColumn("picked", F.col("pick.name")), onward, ["picked"])
-    return materialize(followed.selectExpr("node", "least(pick, next_pick).name as leader"), "leaders")
+    leaders = followed.selectExpr("node", "least(pick, next_pick).name as leader")
+    return materialize(leaders, "leaders")

@@ -61,8 +61,9 @@ class RangeIndex:
         if entries <= PAGE_SIZE:
             return
         start, end = self.bounds
+        place = {"_place": F.lit(1)}
         numbered = along_groups(
-            self.ranges, self.keys, [start], totals_before={"_place": F.lit(1)}, most_per_key=entries
+            self.ranges, self.keys, [start], totals_before=place, most_per_key=entries
         )
         self.ranges = level = materialize(numbered, "numbered_ranges")
         while entries > PAGE_SIZE:

@@ -4,6 +4,7 @@ Adaptive execution splits a hot join key, but never a hot window partition. Wind
 therefore measure their groups first, and give the heavy ones a plan that spreads them out.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ DEFAULT_MIN_HEAVY_ROWS = 50_000
 
 _BUCKETS_PER_PARTITION = 16
 
+_log = logging.getLogger(__name__)
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of tasks among which the session spreads a shuffle."""
@@ -47,4 +50,5 @@ def split_heavy(
     heavy = [number for number, size in sizes.items() if size > limit]
     if not heavy:
         return df, None
+    _log.info("Spreading out %d rows of heavy groups by %s", sum(map(sizes.get, heavy)), keys)
     return df.where(~bucket.isin(heavy)), df.where(bucket.isin(heavy))

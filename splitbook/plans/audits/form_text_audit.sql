@@ -1,5 +1,6 @@
 -- uses: parsed_submissions
-SELECT column_name, raw_value, count(*) AS submissions, days AS term_days, parsed_share, is_understood
+SELECT column_name, raw_value, count(*) AS submissions, days AS term_days, parsed_share,
+    is_understood
 FROM parsed_submissions, LATERAL (VALUES
     ('invoice_payment_terms', invoice_payment_terms, term_days, NULL, term_days IS NOT NULL),
     (

@@ -1,5 +1,7 @@
 """Audits of the raw sheets themselves."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from splitbook.operators.checks import check_unique
 from splitbook.operators.joins import lookup, stack
 from splitbook.operators.ordered import along_groups
 from splitbook.session import concurrently
-from splitbook.sources.schemas import AMOUNT, SHEETS
+from splitbook.sources.schemas import AMOUNT, RATE, SHEETS
 from splitbook.sources.tables import read_source
 from splitbook.sources.workspace import materialize
 
@@ -84,13 +86,19 @@ def repeated_sheet_rows(spark: SparkSession, source: str) -> DataFrame:
 
     Staging keys come from a row's position, so the checks on them can never see these.
     """
-    sheets = concurrently(spark, lambda sheet: _later_copies(read_source(spark, source, sheet)), SHEETS)
-    return stack(
-        rows.select(F.lit(sheet).alias("source_table"), "*") for sheet, rows in sheets.items()
-    )
+    return _of_all_sheets(spark, source, _later_copies)
+
+
+def _of_all_sheets(
+    spark: SparkSession, source: str, audit: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    def audit_sheet(sheet: str) -> DataFrame:
+        return audit(read_source(spark, source, sheet), sheet)
+
+    return stack(concurrently(spark, audit_sheet, SHEETS).values())
 
 
-def _later_copies(rows: DataFrame) -> DataFrame:
+def _later_copies(rows: DataFrame, sheet: str) -> DataFrame:
     cells = [name for name in rows.columns if name != "source_order"]
     # Most rows are ruled out by a hash. Only the others are shuffled whole and compared exactly.
     hashed = rows.withColumn("hash", F.xxhash64(*cells))
@@ -102,16 +110,16 @@ def _later_copies(rows: DataFrame) -> DataFrame:
         F.min("source_order").alias("first_source_order"), F.count("*").alias("copies")
     )
     is_later = F.expr("source_order > first_source_order")
-    return lookup(suspects, originals, ["cells"], is_later, how="inner").drop("cells")
+    copies = lookup(suspects, originals, ["cells"], is_later, how="inner").drop("cells")
+    return copies.select(F.lit(sheet).alias("source_table"), "*")
 
 
 def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Exact counts of missing, distinct, blank and padded values in every column of every sheet."""
-    sheets = concurrently(spark, lambda sheet: _cells(read_source(spark, source, sheet), sheet), SHEETS)
     text, rows = F.col("text"), F.col("count")
     is_filled = F.isnotnull(text) | F.isnotnull("moment") | F.isnotnull("number")
     profile = (
-        stack(sheets.values())
+        _of_all_sheets(spark, source, _cells)
         .groupBy("column_id", "text", "moment", "number")
         .count()
         .groupBy("column_id")
@@ -131,12 +139,13 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _cells(rows: DataFrame, sheet: str) -> DataFrame:
-    """One row per cell, with its value as `text`, `moment` or `number`. Formatting would be slow."""
+    """One row per cell, with its value as `text`, `moment` or `number`; none is formatted."""
     cells = ", ".join(
         f"{_ALL_COLUMNS.index((sheet, name))}, {_cell_value(name, kind)}"
         for name, kind in rows.dtypes
     )
-    return rows.selectExpr(f"stack({len(rows.columns)}, {cells}) as (column_id, text, moment, number)")
+    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {cells})")
+    return stacked.toDF("column_id", "text", "moment", "number")
 
 
 def _cell_value(name: str, kind: str) -> str:
@@ -146,5 +155,6 @@ def _cell_value(name: str, kind: str) -> str:
         return f"null, {name}, null"
     if kind == "date":
         return f"null, null, bigint(unix_date({name}))"
-    # No decimal in the sheets has more than six places.
-    return f"null, null, bigint({name}{' * 1000000' if kind.startswith('decimal') else ''})"
+    if kind.startswith("decimal"):
+        return f"null, null, bigint({name} * {10**RATE.scale})"
+    return f"null, null, bigint({name})"

@@ -8,8 +8,9 @@ WITH counts AS (
     GROUP BY ALL
 ), declared AS (
     SELECT table_name AS source_table, column_name FROM information_schema.columns
-    WHERE regexp_full_match(
-        table_name, 'form_(response|activity|payment)|config_(bonus|commission(_relationship)?|draw)'
+    WHERE table_name IN (
+        'form_response', 'form_activity', 'form_payment',
+        'config_bonus', 'config_commission', 'config_commission_relationship', 'config_draw'
     )
 )
 SELECT
@@ -20,7 +21,8 @@ SELECT
     coalesce(max(n) FILTER (cell IS NOT NULL), 0) AS top_value_count,
     coalesce(sum(n) FILTER (NOT regexp_matches(cell, '[^\pZ\t-\r\x85]')), 0)::BIGINT AS blank_count,
     coalesce(sum(n) FILTER (
-        regexp_matches(cell, '[^\pZ\t-\r\x85]') AND regexp_matches(cell, '^[\pZ\t-\r\x85]|[\pZ\t-\r\x85]$')
+        regexp_matches(cell, '[^\pZ\t-\r\x85]')
+            AND regexp_matches(cell, '^[\pZ\t-\r\x85]|[\pZ\t-\r\x85]$')
     ), 0)::BIGINT AS padded_count
 FROM declared LEFT JOIN counts USING (source_table, column_name)
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: submitted_credits
 SELECT
     source_order, job_order_number,
-    max(source_order) FILTER (is_latest) OVER (PARTITION BY job_order_number) AS latest_source_order,
+    max(source_order) FILTER (is_latest) OVER (PARTITION BY job_order_number)
+        AS latest_source_order,
     CASE
         WHEN NOT is_latest THEN 'superseded'
         WHEN offer_signature_date IS NULL THEN 'no_signature_date'

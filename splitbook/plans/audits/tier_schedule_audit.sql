@@ -5,7 +5,8 @@ WITH levels AS (
 ), coverage AS (
     SELECT
         employee_name, effective_from, level,
-        CASE count(*) FILTER (coalesce(lower_amount, 0) <= level AND coalesce(level < higher_amount, true))
+        CASE count(*) FILTER (coalesce(lower_amount, 0) <= level
+            AND coalesce(level < higher_amount, true))
             WHEN 0 THEN 'gap' WHEN 1 THEN 'sound' ELSE 'overlap'
         END AS issue
     FROM levels JOIN config_commission USING (employee_name, effective_from)

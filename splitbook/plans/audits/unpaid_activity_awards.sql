@@ -10,6 +10,8 @@ WITH awards AS (
 )
 SELECT
     *,
-    if(recruiter_name IN (SELECT employee_name FROM config_bonus), 'no_plan_for_month', 'unknown_name')
-        AS reason
+    CASE
+        WHEN recruiter_name IN (SELECT employee_name FROM config_bonus) THEN 'no_plan_for_month'
+        ELSE 'unknown_name'
+    END AS reason
 FROM awards ANTI JOIN activity_bonus USING (recruiter_name, bonus_month)

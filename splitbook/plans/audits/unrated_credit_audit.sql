@@ -5,7 +5,8 @@ SELECT
         WHEN inv_date IS NULL THEN 'no_invoice_date'
         WHEN effective_from IS NOT NULL THEN 'no_rate_at_level'
         WHEN recruiter_name IN (
-            SELECT employee_name FROM config_commission AS tier WHERE tier.effective_from IS NOT NULL
+            SELECT employee_name FROM config_commission AS tier
+            WHERE tier.effective_from IS NOT NULL
         ) THEN 'schedule_starts_later'
         ELSE 'no_schedule'
     END AS reason,

@@ -5,7 +5,8 @@ WITH closed AS (
     WHERE coalesce(form_timestamp < TIMESTAMP '2026-07-01 00:00:00', true)
     ORDER BY form_timestamp DESC NULLS LAST, source_order DESC
 ), earlier AS (
-    SELECT * FROM submitted_credits SEMI JOIN closed USING (source_order) WHERE reporting_year = 2026
+    SELECT * FROM submitted_credits SEMI JOIN closed USING (source_order)
+    WHERE reporting_year = 2026
 ), later AS (
     SELECT * FROM credited_sales AS credit
     SEMI JOIN closed ON closed.job_order_number IS NOT DISTINCT FROM credit.job_order_number

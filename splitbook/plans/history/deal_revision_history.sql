@@ -1,8 +1,10 @@
 WITH versions AS (
     SELECT
         source_order, job_order_number, form_timestamp, email_address,
-        [UNPACK(alias(COLUMNS(* EXCLUDE (source_order, form_timestamp, email_address))))] AS questions,
-        [UNPACK(COLUMNS(* EXCLUDE (source_order, form_timestamp, email_address))::VARCHAR)] AS answers
+        [UNPACK(alias(COLUMNS(* EXCLUDE (source_order, form_timestamp, email_address))))]
+            AS questions,
+        [UNPACK(COLUMNS(* EXCLUDE (source_order, form_timestamp, email_address))::VARCHAR)]
+            AS answers
     FROM form_response
 ), ordered AS (
     SELECT

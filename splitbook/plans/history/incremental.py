@@ -19,7 +19,7 @@ from splitbook.periods import REPORTING_YEAR
 from splitbook.sources.keyed_table import KeyedTable
 from splitbook.sources.schemas import SHEETS, TEXT
 from splitbook.sources.tables import read_source, table_path
-from splitbook.sources.workspace import materialize, new_folder
+from splitbook.sources.workspace import discarding_intermediates, materialize, new_folder
 
 _JOB = ["job_order_number"]
 
@@ -37,7 +37,8 @@ class DealStore:
         if self.table.next_batch() == 0:
             action = F.lit("unchanged")
         newer = self.table.newer_rows(batch, SUBMISSION_ORDER)
-        self.table.apply(newer.withColumn("merge_action", action))
+        with discarding_intermediates(self.table.spark):
+            self.table.apply(newer.withColumn("merge_action", action))
 
 
 class CreditStore:
@@ -72,10 +73,14 @@ class CreditStore:
         newer = self.versions.newer_rows(batch, SUBMISSION_ORDER)
         columns = [name for name in self.table.schema.names if name != "running_credited"]
         credits = credits_of_deals(clean_form_response(newer), self.year).select(*columns)
-        added = materialize(credits, "added_credits")
-        versions = materialize(newer.to(self.versions.schema), "newer_versions")
-
-        jobs = versions.select(*_JOB)
+        with discarding_intermediates(self.table.spark):
+            versions = materialize(newer.to(self.versions.schema), "newer_versions")
+            self._replace(versions.select(*_JOB), materialize(credits, "added_credits"))
+            # Last, so that after a stop the same submissions are still newer and are applied again.
+            self.versions.apply(versions)
+
+    def _replace(self, jobs: DataFrame, added: DataFrame) -> None:
+        """Swap the jobs' credits for `added`, and total again only the recruiters concerned."""
         replaced = self.table.read(among=jobs).select(*self._KEY)
         recruiters = stack([replaced, added]).select("recruiter_name").distinct()
         others = lookup(self.table.read(among=recruiters), jobs, _JOB, how="anti")
@@ -83,8 +88,6 @@ class CreditStore:
         books = stack([kept.withColumnRenamed("running_credited", "stored_total"), added])
         changed = with_running_credit(books).where("running_credited is distinct from stored_total")
         self.table.apply(changed, deletes=lookup(replaced, added, self._KEY, how="anti"))
-        # Last, so that after a stop the same submissions are still newer and are applied again.
-        self.versions.apply(versions)
 
 
 def merge_resubmitted_deals(

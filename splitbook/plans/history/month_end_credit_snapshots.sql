@@ -4,7 +4,8 @@ WITH standing AS (
     FROM range(1, 13) AS months (month), form_response
     WHERE coalesce(form_timestamp::DATE <= month_end, true)
     QUALIFY row_number() OVER (
-        PARTITION BY month, job_order_number ORDER BY form_timestamp DESC NULLS LAST, source_order DESC
+        PARTITION BY month, job_order_number
+        ORDER BY form_timestamp DESC NULLS LAST, source_order DESC
     ) = 1
 )
 SELECT month_end, recruiter_name, count(*) AS invoice_count, sum(credited_amount) AS credited_total

@@ -48,7 +48,7 @@ def config_validity_periods(spark: SparkSession, source: str, *, as_of: date = A
 
 
 def deal_revision_history(spark: SparkSession, source: str) -> DataFrame:
-    """Each version of each deal: who sent it, how long it was valid, and which answers it changed."""
+    """Each version of each deal: who sent it, how long it was valid, and what it changed."""
     responses = read_source(spark, source, "form_response")
     not_compared = {*SUBMISSION_ORDER, "email_address", "job_order_number"}
     answers = [name for name in responses.columns if name not in not_compared]

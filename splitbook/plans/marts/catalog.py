@@ -69,4 +69,6 @@ def define_models(
         "dim_date": partial(dim_date, spark, *calendar_span),
     }
     rows = staged | concurrently(spark, lambda name: derived[name](), derived)
-    return rows | {"stage_form_response": deals, "fact_commission_payout": rows["commission_summary"]}
+    rows["stage_form_response"] = deals
+    rows["fact_commission_payout"] = rows["commission_summary"]
+    return rows

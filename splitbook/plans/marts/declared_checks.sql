@@ -3,9 +3,11 @@
 -- uses: stage_config_commission, stage_config_relationship, stage_config_draw
 -- uses: invoice_detail, fact_commission_payout
 WITH model_keys (model, column_name, cells) AS (
-    SELECT 'stage_form_response', 'form_response_pk', list(form_response_pk) FROM stage_form_response
+    SELECT 'stage_form_response', 'form_response_pk', list(form_response_pk)
+    FROM stage_form_response
     UNION ALL
-    SELECT 'stage_form_activity', 'form_activity_pk', list(form_activity_pk) FROM stage_form_activity
+    SELECT 'stage_form_activity', 'form_activity_pk', list(form_activity_pk)
+    FROM stage_form_activity
     UNION ALL
     SELECT 'stage_form_payment', 'form_payment_pk', list(form_payment_pk) FROM stage_form_payment
     UNION ALL
@@ -25,7 +27,8 @@ WITH model_keys (model, column_name, cells) AS (
     UNION ALL
     SELECT 'commission_summary', 'commission_pk', list(commission_pk) FROM commission_summary
     UNION ALL
-    SELECT 'fact_commission_payout', 'commission_pk', list(commission_pk) FROM fact_commission_payout
+    SELECT 'fact_commission_payout', 'commission_pk', list(commission_pk)
+    FROM fact_commission_payout
     UNION ALL
     SELECT 'dim_date', 'date_day', list(strftime(day, '%Y-%m-%d'))
     FROM generate_series(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY) AS days (day)

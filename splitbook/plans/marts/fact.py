@@ -13,7 +13,20 @@ from splitbook.models.staging import staged_responses
 from splitbook.periods import REPORTING_YEAR
 from splitbook.plans.inputs import read_relationships
 from splitbook.sources.tables import read_source, replace_partition, write_table
-from splitbook.sources.workspace import new_folder
+from splitbook.sources.workspace import discarding_intermediates, new_folder
+
+_YEARLY_COLUMNS = (
+    "commission_pk",
+    "reporting_year",
+    "recruiter_name",
+    "job_order_number",
+    "inv_date",
+    "commissionable_sales",
+    "invoice_split_commissions_percent",
+    "invoice_split_commissions_amount",
+    "total_sales_ytd",
+    "total_commission_ytd",
+)
 
 
 def invoice_detail(
@@ -39,8 +52,9 @@ def fact_commission_payout(
     dedupe: bool = False,
 ) -> DataFrame:
     """Store `commission_summary` as the main fact table, and return it as stored."""
-    fact = commission_summary(spark, source, year=year, dedupe=dedupe)
-    return write_table(fact, target or new_folder(spark, "marts"), "fact_commission_payout")
+    with discarding_intermediates(spark):
+        fact = commission_summary(spark, source, year=year, dedupe=dedupe)
+        return write_table(fact, target or new_folder(spark, "marts"), "fact_commission_payout")
 
 
 def backfill_fact_by_year(
@@ -56,27 +70,17 @@ def backfill_fact_by_year(
     All years are built in one pass. With `year`, only that year's folder is rebuilt. Returns the
     whole table as stored.
     """
-    deals = _deals(spark, source, year).withColumn("reporting_year", F.year("offer_signature_date"))
-    fact = sales_fact(
-        deals.dropna(subset="reporting_year"),
-        _relationships(spark, source, dedupe),
-        within=["reporting_year"],
-    ).select(
-        "commission_pk",
-        "reporting_year",
-        "recruiter_name",
-        "job_order_number",
-        "inv_date",
-        "commissionable_sales",
-        "invoice_split_commissions_percent",
-        "invoice_split_commissions_amount",
-        "total_sales_ytd",
-        "total_commission_ytd",
-    )
     target = target or new_folder(spark, "marts")
-    if year is None:
-        return write_table(fact, target, "fact_by_year", partition_by="reporting_year")
-    return replace_partition(fact, target, "fact_by_year", "reporting_year", year)
+    deals = _deals(spark, source, year).withColumn("reporting_year", F.year("offer_signature_date"))
+    with discarding_intermediates(spark):
+        fact = sales_fact(
+            deals.dropna(subset="reporting_year"),
+            _relationships(spark, source, dedupe),
+            within=["reporting_year"],
+        ).select(*_YEARLY_COLUMNS)
+        if year is None:
+            return write_table(fact, target, "fact_by_year", partition_by="reporting_year")
+        return replace_partition(fact, target, "fact_by_year", "reporting_year", year)
 
 
 def _deals(spark: SparkSession, source: str, year: int | None) -> DataFrame:

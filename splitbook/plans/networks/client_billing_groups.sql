@@ -9,11 +9,13 @@ WITH RECURSIVE uses AS (
     WHERE company <> ''
     GROUP BY ALL
 ), spellings AS (
-    SELECT client_name, sum(n) AS total, row_number() OVER (ORDER BY total DESC, client_name) AS place
+    SELECT client_name, sum(n) AS total,
+        row_number() OVER (ORDER BY total DESC, client_name) AS place
     FROM uses
     GROUP BY client_name
 ), links AS MATERIALIZED (
-    SELECT a.client_name AS here, b.client_name AS there FROM uses AS a JOIN uses AS b USING (company)
+    SELECT a.client_name AS here, b.client_name AS there FROM uses AS a
+    JOIN uses AS b USING (company)
     UNION
     SELECT a.client_name, b.client_name FROM uses AS a JOIN uses AS b USING (email)
     WHERE contains(email, '@')

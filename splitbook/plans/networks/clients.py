@@ -40,4 +40,4 @@ def client_billing_groups(spark: SparkSession, source: str) -> DataFrame:
         F.count("*").alias("spelling_count"),
         F.sum("submissions").alias("group_submissions"),
     )
-    return lookup(members.select("client_name", "component"), groups, ["component"]).drop("component")
+    return lookup(members, groups, ["component"]).drop("component", "company", "submissions")

@@ -1,5 +1,7 @@
 -- uses: override_chains, credited_sales
-WITH sales AS (SELECT recruiter_name, sum(credited_amount) AS total FROM credited_sales GROUP BY ALL)
+WITH sales AS (
+    SELECT recruiter_name, sum(credited_amount) AS total FROM credited_sales GROUP BY ALL
+)
 SELECT
     upline_name AS recruiter_name, count(*) FILTER (distance = 1) AS direct_count,
     count(*) AS downline_count, max(distance) AS max_depth,

@@ -12,10 +12,12 @@ WITH RECURSIVE sales AS (
     SELECT there, min(moved.team_name)
     FROM teams AS moved
     JOIN links ON here = moved.recruiter_name
-    JOIN recurring.teams AS known ON known.recruiter_name = there AND known.team_name > moved.team_name
+    JOIN recurring.teams AS known ON known.recruiter_name = there
+        AND known.team_name > moved.team_name
     GROUP BY there
 )
 SELECT
-    recruiter_name, team_name, count(*) OVER team AS team_size, sum(total) OVER team AS team_credited
+    recruiter_name, team_name, count(*) OVER team AS team_size,
+    sum(total) OVER team AS team_credited
 FROM teams JOIN sales USING (recruiter_name)
 WINDOW team AS (PARTITION BY team_name)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitbook.models.credits import recruiter_totals
 from splitbook.operators.graphs import with_component
 from splitbook.operators.joins import lookup
 from splitbook.periods import REPORTING_YEAR
@@ -15,27 +14,7 @@ def recruiter_split_partners(
     spark: SparkSession, source: str, *, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Each pair of recruiters who share invoices: how many, and what each is credited on them."""
-    # An invoice has five roles, so its list has at most five credits and gives at most ten pairs.
-    credit = F.struct("recruiter_name", "credited_amount")
-    invoices = (
-        read_credits(spark, source, year)
-        .groupBy("job_order_number", "invoice_amount")
-        .agg(F.sort_array(F.collect_list(credit)).alias("credits"))
-    )
-    return (
-        invoices.selectExpr("*", "posexplode(credits) as (place, a)")
-        .selectExpr("*", "explode(slice(credits, place + 2, size(credits))) as b")
-        .groupBy(
-            F.col("a.recruiter_name").alias("recruiter_a"),
-            F.col("b.recruiter_name").alias("recruiter_b"),
-        )
-        .agg(
-            F.count("*").alias("shared_invoices"),
-            F.sum("invoice_amount").alias("shared_fees"),
-            F.sum("a.credited_amount").alias("credited_a"),
-            F.sum("b.credited_amount").alias("credited_b"),
-        )
-    )
+    return _shared_credit(read_credits(spark, source, year), with_self=False)
 
 
 def recruiter_teams(
@@ -45,20 +24,39 @@ def recruiter_teams(
 
     A team is named after its first member in code point order.
     """
-    partners = recruiter_split_partners(spark, source, year=year)
-    links = partners.where(F.col("shared_invoices") >= min_shared)
-    recruiters = recruiter_totals(read_credits(spark, source, year))
-    members = materialize(
-        with_component(
-            recruiters.select("recruiter_name", "credited_total"),
-            "recruiter_name",
-            links.select("recruiter_a", "recruiter_b"),
-        ),
-        "team_members",
+    # Paired with themselves, recruiters show their own totals, so the form is read only once.
+    pairs = materialize(_shared_credit(read_credits(spark, source, year), with_self=True), "pairs")
+    links = pairs.where(F.col("shared_invoices") >= min_shared).select("recruiter_a", "recruiter_b")
+    recruiters = pairs.where("recruiter_a = recruiter_b").selectExpr(
+        "recruiter_a as recruiter_name", "credited_a as credited_total"
     )
+    members = materialize(with_component(recruiters, "recruiter_name", links), "team_members")
     teams = members.groupBy("component").agg(
         F.min("recruiter_name").alias("team_name"),
         F.count("*").alias("team_size"),
         F.sum("credited_total").alias("team_credited"),
     )
     return lookup(members, teams, ["component"]).drop("component", "credited_total")
+
+
+def _shared_credit(credits: DataFrame, with_self: bool) -> DataFrame:
+    # An invoice has five roles, so its list has at most five credits and gives at most ten pairs.
+    credit = F.struct("recruiter_name", "credited_amount")
+    invoices = credits.groupBy("job_order_number", "invoice_amount").agg(
+        F.sort_array(F.collect_list(credit)).alias("credits")
+    )
+    first_partner = "place + 1" if with_self else "place + 2"
+    return (
+        invoices.selectExpr("*", "posexplode(credits) as (place, a)")
+        .selectExpr("*", f"explode(slice(credits, {first_partner}, size(credits))) as b")
+        .groupBy(
+            F.col("a.recruiter_name").alias("recruiter_a"),
+            F.col("b.recruiter_name").alias("recruiter_b"),
+        )
+        .agg(
+            F.count("*").alias("shared_invoices"),
+            F.sum("invoice_amount").alias("shared_fees"),
+            F.sum("a.credited_amount").alias("credited_a"),
+            F.sum("b.credited_amount").alias("credited_b"),
+        )
+    )

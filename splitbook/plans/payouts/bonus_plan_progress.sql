@@ -9,9 +9,11 @@ WITH running_plans AS (
                 AND inv_date BETWEEN bonus_start_date AND DATE '2026-06-30'
         ) AS sales_to_date
     FROM current_sales_plans AS plan
-    WHERE bonus_start_date <= DATE '2026-06-30' AND coalesce(bonus_end_date >= DATE '2026-06-30', true)
+    WHERE bonus_start_date <= DATE '2026-06-30'
+        AND coalesce(bonus_end_date >= DATE '2026-06-30', true)
 ), reached AS (
-    SELECT plan_source_order, reached_date FROM threshold_bonus WHERE reached_date <= DATE '2026-06-30'
+    SELECT plan_source_order, reached_date FROM threshold_bonus
+    WHERE reached_date <= DATE '2026-06-30'
 )
 SELECT
     *,

@@ -1,6 +1,7 @@
 -- uses: invoice_register, tiered_commission_flat, secondary_override
 WITH commissions AS (
-    SELECT source_order, sum(commission_amount) AS cost, count(*) - count(commission_amount) AS unrated
+    SELECT source_order, sum(commission_amount) AS cost,
+        count(*) - count(commission_amount) AS unrated
     FROM tiered_commission_flat
     GROUP BY ALL
 ), overrides AS (

@@ -13,7 +13,28 @@ from splitbook.operators.checks import check_not_null, check_unique, require_non
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
 from splitbook.plans.inputs import read_commissions, read_payouts, stored_credits
 from splitbook.sources.tables import write_table
-from splitbook.sources.workspace import new_folder
+from splitbook.sources.workspace import discarding_intermediates, new_folder
+
+_REPORT_LAYOUT = (
+    "event_date",
+    "job_order_number",
+    "client_name as company",
+    "candidate_name",
+    "recruiter_name",
+    "inv_due_date as due_date",
+    "invoice_amount",
+    "split_share as deal_split_percent",
+    "credited_amount as commissionable_sales",
+    "running_credited as total_sales_ytd",
+    "commission_percentage as comm_percent",
+    "commission_amount",
+    "bonus_amount",
+    "date_received",
+    "guarantee_period_end",
+    "date_paid",
+    "coalesce(role_notes, bonus_plan) as notes",
+    "is_valid_split",
+)
 
 
 def payout_ledger(
@@ -28,9 +49,10 @@ def payout_ledger(
 
     Raises `DataQualityError` if the stored ledger has an event twice or one without a recruiter.
     """
-    credits = stored_credits(spark, source, year, "is_valid_split")
-    events = read_payouts(credits, source, cutoff).select(*LEDGER_COLUMNS)
-    ledger = write_table(events, target or new_folder(spark, "payouts"), "payout_ledger")
+    with discarding_intermediates(spark):
+        credits = stored_credits(spark, source, year, "is_valid_split")
+        events = read_payouts(credits, source, cutoff).select(*LEDGER_COLUMNS)
+        ledger = write_table(events, target or new_folder(spark, "payouts"), "payout_ledger")
     require_none(check_unique(ledger, *LEDGER_KEY), "each payout event occurs once")
     require_none(check_not_null(ledger, "recruiter_name"), "each payout names a recruiter")
     return ledger
@@ -49,30 +71,12 @@ def commission_report(
     Raises `DataQualityError` if the amounts on a stored line don't follow from one another.
     """
     details = ("client_name", "candidate_name", "inv_due_date", "invoice_amount", "split_share")
-    credits = stored_credits(
-        spark, source, year, *details, "is_valid_split", role_notes().alias("role_notes")
-    )
-    lines = read_payouts(credits, source, cutoff).selectExpr(
-        "event_date",
-        "job_order_number",
-        "client_name as company",
-        "candidate_name",
-        "recruiter_name",
-        "inv_due_date as due_date",
-        "invoice_amount",
-        "split_share as deal_split_percent",
-        "credited_amount as commissionable_sales",
-        "running_credited as total_sales_ytd",
-        "commission_percentage as comm_percent",
-        "commission_amount",
-        "bonus_amount",
-        "date_received",
-        "guarantee_period_end",
-        "date_paid",
-        "coalesce(role_notes, bonus_plan) as notes",
-        "is_valid_split",
-    )
-    report = write_table(lines, target or new_folder(spark, "payouts"), "commission_report")
+    with discarding_intermediates(spark):
+        credits = stored_credits(
+            spark, source, year, *details, "is_valid_split", role_notes().alias("role_notes")
+        )
+        lines = read_payouts(credits, source, cutoff).selectExpr(*_REPORT_LAYOUT)
+        report = write_table(lines, target or new_folder(spark, "payouts"), "commission_report")
     require_none(report.where(breaks_report_arithmetic()), "each report line adds up")
     return report
 
@@ -81,7 +85,8 @@ def breaks_report_arithmetic() -> Column:
     """Whether a report line breaks invoice x split = sales, or sales x rate = commission."""
     sales, share = F.col("commissionable_sales"), F.col("deal_split_percent")
     # Sales come from the unrounded fee, so they and the invoice may each be half a cent off.
-    half_cents_off = F.abs(credit_amount(share, "invoice_amount") - sales.cast("decimal(22,2)")) * 200
+    off = credit_amount(share, "invoice_amount") - sales.cast("decimal(22,2)")
+    half_cents_off = F.abs(off) * 200
     commission = round_money(apply_rate(sales, "comm_percent"))
     return (half_cents_off > share + 1) | ~commission.eqNullSafe(F.col("commission_amount"))
 

@@ -11,7 +11,7 @@ from splitbook.models.relationships import latest_relationships, overrides_on
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
 from splitbook.plans.inputs import read_payouts, read_relationships, stored_credits
 from splitbook.sources.tables import read_source, write_table
-from splitbook.sources.workspace import materialize, new_folder
+from splitbook.sources.workspace import discarding_intermediates, materialize, new_folder
 
 
 def draw_netting(
@@ -39,20 +39,27 @@ def payroll_register(
     Commissions that cannot be paid for want of a date or a rate go to the table `payroll_review`.
     """
     target = target or new_folder(spark, "payroll")
-    events = read_payouts(stored_credits(spark, source, year, "is_valid_split"), source, cutoff)
-    ledger = materialize(events.select(*LEDGER_COLUMNS, "credited_amount"), "ledger")
-    commissions = ledger.where("payout_type = 'commission'")
-    unpayable = commissions.where("date_paid is null or commission_amount is null")
-    write_table(unpayable, target, "payroll_review")
+    with discarding_intermediates(spark):
+        credits = stored_credits(spark, source, year, "is_valid_split")
+        events = read_payouts(credits, source, cutoff).select(*LEDGER_COLUMNS, "credited_amount")
+        ledger = materialize(events, "ledger")
+        commissions = ledger.where("payout_type = 'commission'")
+        unpayable = commissions.where("date_paid is null or commission_amount is null")
+        write_table(unpayable, target, "payroll_review")
+        register = _register(ledger, source, year)
+        return write_table(register, target, "payroll_register", partition_by="pay_date")
+
 
+def _register(ledger: DataFrame, source: str, year: int) -> DataFrame:
+    spark = ledger.sparkSession
     relationships = read_relationships(spark, source)
+    commissions = ledger.where("payout_type = 'commission'")
     items = pay_items(
         ledger,
         overrides_on(commissions.withColumnRenamed("event_date", "inv_date"), relationships),
         net_draws(ledger, read_source(spark, source, "config_draw"), year),
     )
-    lines = payroll_lines(items)
-    register = attach_recruiter_email(lines, latest_relationships(relationships)).select(
+    return attach_recruiter_email(payroll_lines(items), latest_relationships(relationships)).select(
         "recruiter_name",
         "pay_date",
         "recruiter_email",
@@ -62,4 +69,3 @@ def payroll_register(
         "draw_adjustment",
         "net_pay",
     )
-    return write_table(register, target, "payroll_register", partition_by="pay_date")

@@ -17,7 +17,8 @@ WITH credits AS (
 ), stretches AS (
     SELECT
         *,
-        lead(level) OVER (PARTITION BY source_order, recruiter_name ORDER BY level) - level AS width,
+        lead(level) OVER (PARTITION BY source_order, recruiter_name ORDER BY level) - level
+            AS width,
         (
             SELECT commission_percentage FROM config_commission AS tier
             WHERE employee_name = recruiter_name AND effective_from = schedule_date

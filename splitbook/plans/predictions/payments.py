@@ -44,7 +44,7 @@ def predict_days_to_payment(
 def predict_late_payment(
     spark: SparkSession, source: str, *, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """For each invoice dated after `as_of` and due that year, the risk that it is unpaid when due."""
+    """For each invoice dated after `as_of` and due that year, the risk that it is paid late."""
     due = F.col("inv_due_date")
     invoices = _invoice_features(spark, source).withColumn(
         "is_late", F.isnull("paid_on") | (F.col("paid_on") > due)

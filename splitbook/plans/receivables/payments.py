@@ -78,7 +78,8 @@ def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     jobs = read_invoices(spark, source).selectExpr("job_order_number", "true as is_invoiced")
-    both = read_credits(spark, source).join(receipts, ["job_order_number", "recruiter_name"], "full")
+    credits = read_credits(spark, source)
+    both = credits.join(receipts, ["job_order_number", "recruiter_name"], "full")
     status = (
         F.when(F.isnull("receipts"), "unpaid")
         .when(F.isnotnull("credited_amount"), "matched")

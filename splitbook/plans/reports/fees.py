@@ -20,7 +20,8 @@ from splitbook.sources.workspace import materialize
 def fiscal_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Fees and clients per fiscal period, with subtotals per quarter and year and a grand total."""
     calendar = ["fiscal_year", "fiscal_quarter_number", "fiscal_period_number"]
-    dated = attach_fiscal_periods(read_invoices(spark, source).dropna(subset="inv_date"), "inv_date")
+    invoices = read_invoices(spark, source).dropna(subset="inv_date")
+    dated = attach_fiscal_periods(invoices, "inv_date")
     level = (
         F.when(F.isnotnull("fiscal_period_number"), "period")
         .when(F.isnotnull("fiscal_quarter_number"), "quarter")
@@ -40,7 +41,7 @@ def fiscal_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
 def weekly_sales_year_over_year(
     spark: SparkSession, source: str, *, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
-    """The fees of every Sunday-to-Saturday week with a day in the span, and those 52 weeks before."""
+    """The fees of each Sunday-to-Saturday week with a day in the span, and 52 weeks before."""
     weeks = date_spine(spark, start - timedelta(days=6), end).where("dayofweek(date_day) = 1")
     sales = fee_totals(read_invoices(spark, source), week_start("inv_date").alias("date_day"))
     year_before = sales.select(

@@ -1,7 +1,8 @@
 -- uses: credited_sales, payroll_dates
 WITH placed AS (
     SELECT
-        *, month(inv_date) = month(pay_date) AND (day(inv_date) > 15) = (day(pay_date) > 15) AS in_cycle
+        *, month(inv_date) = month(pay_date)
+            AND (day(inv_date) > 15) = (day(pay_date) > 15) AS in_cycle
     FROM credited_sales, payroll_dates
     WHERE year(inv_date) = 2026
 ), cycles AS (

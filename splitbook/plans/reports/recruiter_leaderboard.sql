@@ -1,7 +1,8 @@
 -- uses: credited_sales
 WITH ranked AS (
     SELECT
-        date_trunc('month', inv_date)::DATE AS sales_month, recruiter_name, count(*) AS invoice_count,
+        date_trunc('month', inv_date)::DATE AS sales_month, recruiter_name,
+        count(*) AS invoice_count,
         sum(credited_amount) AS credited_total,
         rank() OVER (PARTITION BY sales_month ORDER BY credited_total DESC) AS sales_rank
     FROM credited_sales

@@ -1,6 +1,7 @@
 -- uses: submitted_roles
 WITH held AS (
-    SELECT *, share * fee AS credit, count(*) OVER (PARTITION BY source_order, recruiter_name) AS roles
+    SELECT *, share * fee AS credit,
+        count(*) OVER (PARTITION BY source_order, recruiter_name) AS roles
     FROM submitted_roles
     WHERE is_latest AND is_active AND fee IS NOT NULL AND year(offer_signature_date) = 2026
 )

@@ -5,7 +5,8 @@ WITH weeks AS (
 )
 SELECT
     *,
-    CASE WHEN prior_year_amount > 0 THEN (invoiced_amount - prior_year_amount) / prior_year_amount END
+    CASE WHEN prior_year_amount > 0
+        THEN (invoiced_amount - prior_year_amount) / prior_year_amount END
         AS growth
 FROM weeks, LATERAL (
     SELECT count(*) AS invoice_count, coalesce(sum(invoice_amount), 0) AS invoiced_amount

@@ -29,7 +29,8 @@ SELECT
     date_trunc('month', day)::DATE AS month_start_date, last_day(day) AS month_end_date,
     date_trunc('month', year_ago)::DATE AS prior_year_month_start_date,
     last_day(year_ago) AS prior_year_month_end_date,
-    quarter(day)::INTEGER AS quarter_of_year, date_trunc('quarter', day)::DATE AS quarter_start_date,
+    quarter(day)::INTEGER AS quarter_of_year,
+    date_trunc('quarter', day)::DATE AS quarter_start_date,
     (quarter_start_date + INTERVAL 3 MONTH)::DATE - 1 AS quarter_end_date,
     year(day)::INTEGER AS year_number, make_date(year(day), 1, 1) AS year_start_date,
     make_date(year(day), 12, 31) AS year_end_date,

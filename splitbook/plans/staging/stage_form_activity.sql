@@ -1,7 +1,8 @@
 WITH entries AS (
     SELECT *, row_number() OVER (ORDER BY source_order, place) AS source_row_number
     FROM form_activity,
-        unnest(string_split(activity_bonus_recipient_s__, ',')) WITH ORDINALITY AS list (entry, place)
+        unnest(string_split(activity_bonus_recipient_s__, ','))
+            WITH ORDINALITY AS list (entry, place)
 )
 SELECT
     md5('form_activity-' || source_row_number) AS form_activity_pk,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,5 +42,6 @@ def concurrently(
 ) -> dict[Item, Result]:
     """Submit a step for a few tables at once, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(len(items)) as pool:
-        jobs = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
+        inheriting = inheritable_thread_target(spark)
+        jobs = {item: pool.submit(copy_context().run, inheriting(step), item) for item in items}
         return {item: job.result() for item, job in jobs.items()}

@@ -15,7 +15,7 @@ from splitbook.operators.joins import stack
 from splitbook.session import concurrently
 from splitbook.sources.schemas import SHEETS, TEXT
 from splitbook.sources.tables import write_table
-from splitbook.sources.workspace import materialize, new_folder
+from splitbook.sources.workspace import discarding_intermediates, materialize, new_folder
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -40,10 +40,13 @@ def load_exports(spark: SparkSession, source: str, *, target: str | None = None)
     is replaced. `target` can then serve as the source of every other job.
     """
     target = target or new_folder(spark, "sheets")
-    parsed = concurrently(
-        spark, lambda sheet: materialize(_parse(spark, source, sheet), f"parsed_{sheet}"), SHEETS
-    )
-    summaries = concurrently(spark, lambda sheet: _store(parsed[sheet], target, sheet), SHEETS)
+
+    def parse(sheet: str) -> DataFrame:
+        return materialize(_parse(spark, source, sheet), f"parsed_{sheet}")
+
+    with discarding_intermediates(spark):
+        parsed = concurrently(spark, parse, SHEETS)
+        summaries = concurrently(spark, lambda sheet: _store(parsed[sheet], target, sheet), SHEETS)
     return stack(summaries.values())
 
 

@@ -1,5 +1,6 @@
 """Upserts and deletes on plain Parquet, safe to repeat after a stop."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from splitbook.sources.workspace import materialize
 
 SNAPSHOT_EVERY = 16
 
+_log = logging.getLogger(__name__)
+
 
 class KeyedTable:
     """A table with one row per key that changes one numbered batch at a time.
@@ -94,6 +97,7 @@ class KeyedTable:
         # Overwriting only ever meets the unfinished files of an earlier attempt at this batch.
         writer = rows.write.options(**MARK_SUCCESS).mode("overwrite")
         writer.parquet(f"{self.path}/batch={number}/kind={kind}")
+        _log.info("Stored batch %d of %s as %s", number, self.path, kind)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         layout = f"{self.schema.toDDL()}, is_deleted boolean, batch bigint"

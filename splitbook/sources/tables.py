@@ -4,6 +4,8 @@ A location is either a folder on any file system that Spark can reach, where tab
 file or folder `name.parquet`, or `catalog:database`, where it is the table `database.name`.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,6 +13,8 @@ from splitbook.sources.schemas import SHEETS, SchemaError
 
 CATALOG_PREFIX = "catalog:"
 
+_log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the files of a table lie."""
@@ -61,6 +65,7 @@ def write_table(
         writer.saveAsTable(_catalog_name(target, name))
     else:
         writer.parquet(table_path(target, name))
+    _log.info("Replaced table %s in %s", name, target)
     return read_table(df.sparkSession, target, name, df.schema.toNullable())
 
 
@@ -71,6 +76,7 @@ def replace_partition(df: DataFrame, folder: str, name: str, column: str, value:
     """
     rows = df.where(df[column] == value).drop(column)
     rows.write.parquet(f"{table_path(folder, name)}/{column}={value:d}", mode="overwrite")
+    _log.info("Replaced %s=%d of table %s in %s", column, value, name, folder)
     return read_table(df.sparkSession, folder, name, df.schema.toNullable())
 
 

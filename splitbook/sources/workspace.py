@@ -1,11 +1,15 @@
 """Room on shared storage for intermediate results, so that jobs survive lost executors."""
 
 import atexit
+import logging
 import re
 import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,41 +18,48 @@ from splitbook.sources.files import file_system
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Everything that this process keeps in the checkpoint folder lies in a subfolder of this name.
-_RUN_FOLDER = f"splitbook-{uuid.uuid4().hex}"
-
+_log = logging.getLogger(__name__)
 _choosing_root = threading.Lock()
+_to_discard: ContextVar[list[str] | None] = ContextVar("to_discard", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, inside the session's checkpoint folder."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    with _choosing_root:
+        return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and return them as a stored table without lineage.
 
     This is for results that several steps read. Parquet gives each reader column pruning, and
-    gives Spark the true size when it chooses how to join.
+    gives Spark the true size when it chooses how to join. Like a checkpoint, the table stays
+    until someone removes it, unless it is made under `discarding_intermediates`.
     """
     path = new_folder(df.sparkSession, label)
+    if (made := _to_discard.get()) is not None:
+        made.append(path)
+    _log.debug("Materializing %s", path)
     # Dictionaries would slow the write by a third, and make the table look smaller than it is.
     df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def discard_intermediates(spark: SparkSession) -> None:
-    """Remove the folders that `new_folder` gave this process, and nothing else.
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove what `materialize` stored in it, and nothing else.
 
-    DataFrames that jobs have returned may read from them, so call this once those are stored.
+    DataFrames made in the block may read those tables, so store or collect them inside it.
     """
-    files, path = file_system(spark, _run_folder(spark))
-    files.delete(path, True)
-
-
-def _run_folder(spark: SparkSession) -> str:
-    with _choosing_root:
-        return f"{_shared_root(spark).rstrip('/')}/{_RUN_FOLDER}"
+    made: list[str] = []
+    token = _to_discard.set(made)
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+        for folder in made:
+            files, path = file_system(spark, folder)
+            files.delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

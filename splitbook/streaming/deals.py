@@ -22,7 +22,9 @@ from splitbook.streaming.runner import StreamRunner
 _JOB = ["job_order_number"]
 _DEAL_ORDER = ["last_modified", "source_order"]
 _BILLING = [*_JOB, *_DEAL_ORDER, "invoice_amount", "payment_term_date", "payment_term_number"]
-_TOTALS = f"recruiter_name string, invoice_count bigint, gross_sales {MONEY}, credited_total {MONEY}"
+_TOTALS = (
+    f"recruiter_name string, invoice_count bigint, gross_sales {MONEY}, credited_total {MONEY}"
+)
 
 
 def stream_recruiter_credit_totals(
@@ -53,7 +55,7 @@ def stream_recruiter_credit_totals(
         totals.apply(stack([stored, changes]).groupBy("recruiter_name").agg(*sums), number=number)
         deals.apply(newer, number=number)
 
-    runner.run(submissions.writeStream.foreachBatch(apply))
+    runner.run_batches(submissions, apply)
     return totals.read().where("invoice_count > 0")
 
 
@@ -101,7 +103,7 @@ def stream_payment_matching(
         matches.apply(_match(due, current), number=number)
 
     # One query reads both sheets, so that they share batch numbers and a checkpoint.
-    runner.run(stack([submissions, receipts]).writeStream.foreachBatch(apply))
+    runner.run_batches(stack([submissions, receipts]), apply)
     return matches.read()
 
 

@@ -1,7 +1,7 @@
 """What all streaming jobs share: their inputs, checkpoint and tables."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from splitbook.sources.files import find_files
 from splitbook.sources.keyed_table import KeyedTable
 from splitbook.sources.tables import read_source, table_path
-from splitbook.sources.workspace import new_folder
+from splitbook.sources.workspace import discarding_intermediates, new_folder
 
 # A backlog of files is worked off in about this many batches, each with at most so many files.
 BACKLOG_BATCHES = 3
@@ -57,6 +57,15 @@ class StreamRunner:
         finally:
             query.stop()
 
+    def run_batches(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+        """Run a function on each batch and its number. A stop may make it see a batch again."""
+
+        def apply_and_tidy_up(batch: DataFrame, number: int) -> None:
+            with discarding_intermediates(self.spark):
+                apply(batch, number)
+
+        self.run(stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy_up))
+
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run a streaming aggregate, storing the groups that each batch changes."""
         table = self.table(self.name, keys, aggregate.schema)
@@ -68,7 +77,7 @@ class StreamRunner:
             else:
                 table.apply(changed, number=number)
 
-        self.run(aggregate.writeStream.outputMode("update").foreachBatch(store))
+        self.run_batches(aggregate, store)
         return table.read()
 
     def _land(self, rows: DataFrame, sheet: str) -> str:

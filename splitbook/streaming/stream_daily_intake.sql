@@ -1,6 +1,7 @@
 -- uses: submitted_roles
 WITH forms AS (
-    SELECT source_order, form_timestamp, invoice_amount, sum(if(is_active, share, 0)) AS active_share
+    SELECT source_order, form_timestamp, invoice_amount,
+        sum(if(is_active, share, 0)) AS active_share
     FROM submitted_roles
     GROUP BY ALL
 )

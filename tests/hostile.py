@@ -14,7 +14,8 @@ NAMES = [
     *STAFF * 3,
     *["House Account"] * 20,
     *(None, "", " ", NBSP + "\t", NEXT_LINE, "\N{ZERO WIDTH SPACE}", "\x1f"),
-    *("ana li", "Ana Li ", f"Ana{NBSP} Li", "Ana Lee", "Bn Oz", "Zoe\N{COMBINING ACUTE ACCENT} Ray"),
+    *("ana li", "Ana Li ", f"Ana{NBSP} Li", "Ana Lee", "Bn Oz"),
+    "Zoe\N{COMBINING ACUTE ACCENT} Ray",
     *("\N{GRINNING FACE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "Cy W\N{GRINNING FACE}"),
 ]
 JOBS = [*map(str, range(260)), *[None, "", "tbd", " 1"] * 4, *["TBD"] * 130]
@@ -34,8 +35,9 @@ MOMENTS = [
 RATES = [*["0.2", "0.25", "0.333333", "0.125"] * 3, "0", "-0.1", "0.000001", "999.999999", None]
 SHARES = [*["0.25"] * 6, "0.5", "0.1225", "0", "-0.25", "50", "0.000001", "999.999999", None, None]
 SALARIES = [*["80000.10", "100000", "55555.55", "0.02"] * 5, "0", "-70000.01", "300000.01", None]
-BOUNDS = [None, "0", "0", "-5000", "5000", "20000", "20000.01", "100000", "1000000", "999999999999.99"]
-AMOUNTS = [None, "0", "500", "2500.55", "20000", "-100", "999999999999.99"]
+MOST_MONEY = "999999999999.99"
+BOUNDS = [None, "0", "0", "-5000", "5000", "20000", "20000.01", "100000", "1000000", MOST_MONEY]
+AMOUNTS = [None, "0", "500", "2500.55", "20000", "-100", MOST_MONEY]
 TERMS = [
     *["Net 30", "Net 15", "60 days"] * 3,
     *("Net30", "2/10 Net 30", "Due on receipt", "NET_45", "1st 45", "é30", "Net 030", "Net 0", ""),
@@ -43,7 +45,8 @@ TERMS = [
 ]
 PERCENTS = [
     *["25%"] * 8,
-    *(" 12.5 % ", "0.25", "12,5%", "n/a", "", "-", ".", "-10%", "10-20%", "1.2.3", ".5", "5.", None),
+    *(" 12.5 % ", "0.25", "12,5%", "n/a", "", "-", ".", "-10%", "10-20%", "1.2.3", ".5", "5."),
+    None,
     *("0.00005", "0.000049999999999999999", "99999.9999", "99999.99995", "9" * 50, "0" * 50 + "25"),
 ]
 EMAILS = [None, "", "ap@a.example", f"AP@a.example{NBSP}", "Portal", "portal"]
@@ -56,7 +59,7 @@ _CHOICES = {
     "invoice_payment_terms": TERMS,
     "reference_date_for_terms": [*["Work Start Date", "Offer Signature Date"] * 5, "other", None],
     "candidate_ownership_percentage_": PERCENTS,
-    "candidate_s_base_salary": [*SALARIES * 4, "999999999999.99", "-999999999999.99"],
+    "candidate_s_base_salary": [*SALARIES * 4, MOST_MONEY, f"-{MOST_MONEY}"],
     "billing_percentage_rate": RATES,
     "commission_percentage": RATES,
     "commission_rate": RATES,
@@ -84,11 +87,11 @@ def hostile_sheets(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     sheets = {}
     for sheet, count in _ROW_COUNTS.items():
-        fields = SHEETS[sheet].fields[1:]
-        rows = [{f.name: _cell(rng, f.name, f.dataType.simpleString()) for f in fields} for _ in range(count)]
+        kinds = {field.name: field.dataType.simpleString() for field in SHEETS[sheet].fields[1:]}
+        rows = [{name: _cell(rng, name, kinds[name]) for name in kinds} for _ in range(count)]
         rows += rng.choices(rows, k=count // 8)
-        positions = _positions(rng, len(rows))
-        sheets[sheet] = [row | {"source_order": at} for row, at in zip(rows, positions, strict=True)]
+        placed = zip(rows, _positions(rng, len(rows)), strict=True)
+        sheets[sheet] = [row | {"source_order": position} for row, position in placed]
     return sheets
 
 

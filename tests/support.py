@@ -51,8 +51,8 @@ def write_sheets(folder: Path, **sheets: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def deal(job: str | None, fee: str | None = "1000", day: str | None = "2026-01-10", **cells) -> dict:
-    """A submission signed in 2026 that bills `fee` on `day` and credits Ana, unless `cells` differ."""
+def deal(job: str | None, fee: object = "1000", day: str | None = "2026-01-10", **cells) -> dict:
+    """A submission of 2026 that bills `fee` on `day` and credits Ana, unless `cells` differ."""
     return {
         "form_timestamp": "2026-01-05 09:00:00",
         "job_order_number": job,

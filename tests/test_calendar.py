@@ -63,7 +63,8 @@ def test_fiscal_years_end_on_the_week_end_nearest_the_month_end(spark, fiscal):
     def year_end(year):
         month_end = (date(year, fiscal.year_end_month, 28) + 4 * DAY).replace(day=1) - DAY
         nearby = (month_end + n * DAY for n in range(-3, 4))
-        return next(day for day in nearby if (day + DAY).isoweekday() % 7 + 1 == fiscal.week_start_day)
+        first_weekday = fiscal.week_start_day - 1
+        return next(day for day in nearby if (day + DAY).isoweekday() % 7 == first_weekday)
 
     weeks = [
         (week, period, (period + 2) // 3, (period - 1) % 3 + 1)

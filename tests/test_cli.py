@@ -21,7 +21,8 @@ def test_options_take_the_types_of_the_parameters():
     command = "build_commission_marts in --target out --year 2025 --cutoff 2025-01-01T08:00"
     arguments = parse_arguments(command.split())
     assert (arguments.year, arguments.cutoff) == (2025, datetime(2025, 1, 1, 8))
-    assert parse_arguments("receivables_aging in --as-of 2026-03-31".split()).as_of == date(2026, 3, 31)
+    aging = parse_arguments("receivables_aging in --as-of 2026-03-31".split())
+    assert aging.as_of == date(2026, 3, 31)
     assert parse_arguments("invoice_detail in --dedupe".split()).dedupe is True
 
 

@@ -1,6 +1,7 @@
 """Estimates against exact answers, and learned models against what happened later."""
 
 import math
+import shutil
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -49,7 +50,8 @@ def test_fee_quantiles_are_real_fees_near_their_rank(spark, source):
 def test_distinct_names_are_within_five_percent(spark, source, target):
     exact = records(
         """
-        SELECT year(form_timestamp) AS year, month(form_timestamp) AS month, count(*) AS submissions,
+        SELECT
+            year(form_timestamp) AS year, month(form_timestamp) AS month, count(*) AS submissions,
             count(DISTINCT client_name) AS clients, count(DISTINCT candidate_name) AS candidates
         FROM form_response WHERE form_timestamp IS NOT NULL GROUP BY ROLLUP (year, month)
         """,
@@ -107,7 +109,7 @@ def test_late_invoices_get_higher_risks(spark, scale):
 def test_later_receipts_do_not_reach_a_model(spark, hostile, tmp_path, job, column):
     earlier = tmp_path / "earlier"
     earlier.mkdir()
-    pq.write_table(pq.read_table(f"{hostile}/form_response.parquet"), earlier / "form_response.parquet")
+    shutil.copy(f"{hostile}/form_response.parquet", earlier)
     receipts = pq.read_table(f"{hostile}/form_payment.parquet")
     known = receipts.filter(pc.field("payment_received_date") < datetime(2026, 7, 1))
     pq.write_table(known, earlier / "form_payment.parquet")
@@ -135,7 +137,8 @@ def test_every_recruiter_with_history_gets_six_forecasts(spark, source):
     recruiters = {name for name, month in sales if month < "2026-07"}
     months = [f"2026-{month:02}" for month in range(7, 13)]
     rows = forecast_recruiter_sales(spark, source).collect()
-    assert Counter((r.recruiter_name, f"{r.sales_month:%Y-%m}", r.actual_sales) for r in rows) == Counter(
+    found = ((row.recruiter_name, f"{row.sales_month:%Y-%m}", row.actual_sales) for row in rows)
+    assert Counter(found) == Counter(
         (name, month, sales.get((name, month), 0)) for name in recruiters for month in months
     )
     assert all(0 <= row.forecast_sales < math.inf for row in rows)
@@ -145,7 +148,8 @@ def test_every_recruiter_with_history_gets_six_forecasts(spark, source):
 def test_forecasts_beat_one_flat_figure(spark, scale):
     source = data_folder(scale)
     rows = forecast_recruiter_sales(spark, source).toPandas()
-    first_half = (r["sales"] for r in monthly_credits(source) if "2026-01" <= r["month"] <= "2026-06")
+    months = monthly_credits(source)
+    first_half = (row["sales"] for row in months if "2026-01" <= row["month"] <= "2026-06")
     flat, actual = float(sum(first_half)) / len(rows), rows.actual_sales.astype(float)
     assert (actual - rows.forecast_sales).abs().sum() <= 0.8 * (actual - flat).abs().sum()
 

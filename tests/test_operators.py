@@ -67,7 +67,7 @@ def by_key(entries):
 @few_examples
 @given(st.dictionaries(st.integers(-(2**63), 2**63 - 1), st.integers(0, 9), max_size=200))
 def test_rows_are_numbered_in_order_however_positions_are_spread(spark, sizes):
-    rows = spark.createDataFrame([(at, at, n) for at, n in sizes.items()], "at long, was long, n int")
+    rows = spark.createDataFrame(list(sizes.items()), "at long, n int").selectExpr("*", "at as was")
     ordered = sorted(sizes)
     starts = accumulate((sizes[at] for at in ordered), initial=1)
     numbered = number_rows(rows.repartition(5), "at", size=F.col("n"))
@@ -135,7 +135,8 @@ def test_totals_to_date_count_undated_rows_first_and_whole_days(frame, entries):
 def test_ties_share_their_rank(frame, entries):
     values = [value for *_, value in entries if value is not None]
     expected = Counter(
-        (own, 1 + sum(v > own for v in values), sum(v for v in values if v >= own)) for own in values
+        (own, 1 + sum(v > own for v in values), sum(v for v in values if v >= own))
+        for own in values
     )
     ranked = with_rank(frame.dropna(subset="value"), [], "value")
     assert rows_of(ranked, "value", "rank", "cumulative") == expected
@@ -204,7 +205,8 @@ def test_an_event_finds_the_version_in_force(spark, version_count):
         "key string, effective_from date",
     )
     events = [(key, day) for key in ("a", "b", None) for day in [None, *days]]
-    found = effective_config(spark.createDataFrame(events, "key string, day date"), config, "key", "day")
+    dated = spark.createDataFrame(events, "key string, day date")
+    found = effective_config(dated, config, "key", "day")
     assert Counter(found.collect()) == Counter(
         (key, day, max((s for s in starts if key == "a" and day and s <= day), default=None))
         for key, day in events
@@ -279,7 +281,8 @@ def test_no_name_within_two_edits_is_missed(spark, monkeypatch, names_per_signat
         return (best, distance) if distance <= 2 else (None, None)
 
     typed_rows, known_rows = (
-        spark.createDataFrame([(name,) for name in names], "name string") for names in (typed, known)
+        spark.createDataFrame([(name,) for name in names], "name string")
+        for names in (typed, known)
     )
     found = spelling.with_nearest_name(typed_rows, "name", known_rows)
     assert rows_of(found) == Counter((name, *nearest(name)) for name in typed)

@@ -150,11 +150,10 @@ def test_each_bonus_is_paid_once(spark, sheets):
             plan("1200", "400", bonus_plan="Stretch", bonus_end_date="2026-07-10"),
         ],
     )
-    assert texts_of(activity_bonus(spark, source), "recruiter_name", "bonus_amount", "pay_date") == [
-        "Ana | 50.00 | 2026-02-28"
-    ]
-    assert texts_of(threshold_bonus(spark, source), "bonus_amount", "sales_at_reach", "pay_date") == [
-        "300.00 | 1100.00 | 2026-01-31"
+    paid = ("recruiter_name", "bonus_amount", "pay_date")
+    assert texts_of(activity_bonus(spark, source), *paid) == ["Ana | 50.00 | 2026-02-28"]
+    assert texts_of(threshold_bonus(spark, source), *paid, "sales_at_reach") == [
+        "Ana | 300.00 | 2026-01-31 | 1100.00"
     ]
     progress = bonus_plan_progress(spark, source)
     assert texts_of(progress, "bonus_plan", "sales_to_date", "sales_needed", "days_left") == [
@@ -257,7 +256,8 @@ def test_true_up_equals_running_the_payroll_anew_on_each_pay_date(spark, tmp_pat
             sheet: [row for row in rows if (row[dated_by[sheet]] or "")[:10] <= str(run)]
             for sheet, rows in sheets.items()
         }
-        register = run_sql(definition("payroll_register"), write_sheets(tmp_path / str(run), **known))
+        source = write_sheets(tmp_path / str(run), **known)
+        register = run_sql(definition("payroll_register"), source)
         owed, regular = Counter(), Counter()
         for line in register.to_pylist():
             owed[line["recruiter_name"]] += line["net_pay"] * (line["pay_date"] <= run)

@@ -9,14 +9,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from splitbook.jobs import JOBS
 from splitbook.plans.marts.fact import commission_summary, fact_commission_payout
+from splitbook.session import concurrently
 from splitbook.sources import keyed_table
 from splitbook.sources.csv_exports import export_sheet, load_exports
 from splitbook.sources.schemas import SHEETS
 from splitbook.sources.tables import read_source, read_table, write_table
 from splitbook.sources.workspace import (
     CHECKPOINT_SETTING,
-    discard_intermediates,
+    discarding_intermediates,
     materialize,
     new_folder,
 )
@@ -131,14 +133,24 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_batches(table, target):
     assert texts_of(table.read()) == ["a | 3"]
 
 
-def test_intermediates_lie_in_the_shared_folder_and_only_they_are_discarded(spark):
+def test_intermediates_lie_in_the_shared_folder_until_their_block_ends(spark):
+    def stored(rows):
+        return Path(urlparse(materialize(spark.range(rows), "numbers").inputFiles()[0]).path)
+
+    earlier = stored(1)
+    with discarding_intermediates(spark):
+        files = [stored(2), *concurrently(spark, stored, [3, 4]).values()]
+        assert all(file.exists() for file in files)
+    assert not any(file.parent.exists() for file in files)
+    assert earlier.exists() and earlier.is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
+
+
+@pytest.mark.parametrize("name", ["fact_commission_payout", "stream_recruiter_credit_totals"])
+def test_a_job_with_a_target_leaves_nothing_else_behind(spark, hostile, target, name):
     shared = Path(spark.conf.get(CHECKPOINT_SETTING))
-    (shared / "of-someone-else").mkdir()
-    (file, *_) = materialize(spark.range(3), "numbers").inputFiles()
-    stored = Path(urlparse(file).path)
-    assert stored.exists() and stored.is_relative_to(shared)
-    discard_intermediates(spark)
-    assert not stored.exists() and (shared / "of-someone-else").exists()
+    before = set(shared.iterdir())
+    assert JOBS[name](spark, hostile, target=target).count() > 0
+    assert set(shared.iterdir()) == before
 
 
 def test_a_cluster_must_name_a_shared_folder():
