@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from splitbook.operators.skew import MIN_HEAVY_ROWS_SETTING
 from splitbook.session import build_session
 from splitbook.sources.workspace import CHECKPOINT_SETTING
 from tests.hostile import hostile_sheets
-from tests.support import settings, write_sheets
+from tests.support import AS_IF_LARGE, settings, write_sheets
 
 
 @pytest.fixture(scope="session")
@@ -34,9 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan small inputs as large ones are: no broadcasts, and heavy groups are spread out."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HEAVY_ROWS_SETTING: "0"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

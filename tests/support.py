@@ -14,8 +14,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from splitbook.operators.skew import MIN_HEAVY_ROWS_SETTING
 from splitbook.sources.schemas import SHEETS
 
+# Plans small inputs as large ones are planned: no broadcasts, and heavy groups are spread out.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HEAVY_ROWS_SETTING: "0"}
+
 
 def data_folder(name: str) -> str:
     """One of the delivered sets of sheets."""

@@ -1,32 +1,50 @@
 """Every job whose result SQL can state, against that SQL run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from splitbook.definitions import definition, has_definition
 from splitbook.jobs import JOBS
-from tests.support import assert_same, data_folder, run_sql
+from tests.support import AS_IF_LARGE, assert_same, data_folder, run_sql
 
 STATED = [name for name in JOBS if has_definition(name)]
+LOOK_AHEAD = 4
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_delivered_sheets(spark, name):
-    source = data_folder("sf0.01")
-    expected = run_sql(definition(name), source)
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, source), expected)
+@pytest.fixture(scope="module", params=["sf0.01", "hostile", "empty"])
+def source(request, hostile, empty):
+    return {"hostile": hostile, "empty": empty}.get(request.param) or data_folder(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, source, hostile):
+    """Gives a job's rows. The next jobs run meanwhile, as one alone leaves most cores idle."""
+    session, results = spark.newSession(), {}
+    for key, value in AS_IF_LARGE.items() if source == hostile else ():
+        session.conf.set(key, value)
+
+    def run(name):
+        return JOBS[name](session, source).toArrow()
+
+    def result(name):
+        for upcoming in STATED[STATED.index(name) :][:LOOK_AHEAD]:
+            if upcoming not in results:
+                results[upcoming] = pool.submit(run, upcoming)
+        return results[name].result()
+
+    with ThreadPoolExecutor(LOOK_AHEAD) as pool:
+        yield result
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_on_hostile_sheets(spark, hostile, name):
-    assert_same(JOBS[name](spark, hostile), run_sql(definition(name), hostile))
+def test_a_job_returns_what_its_sql_states(result_of, source, empty, name):
+    expected = run_sql(definition(name), source)
+    assert expected.num_rows > 0 or source == empty
+    assert_same(result_of(name), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "load_exports"])
-def test_on_empty_sheets(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in STATED:
-        assert_same(result, run_sql(definition(name), empty))
-    else:
-        assert result.count() == (1 if name == "approx_distinct_clients" else 0)
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*STATED, "load_exports"}))
+def test_the_other_jobs_accept_empty_sheets(spark, empty, name):
+    rows = JOBS[name](spark, empty).collect()
+    assert rows == ([("total", None, None, 0, 0, 0)] if name == "approx_distinct_clients" else [])
