@@ -10,9 +10,15 @@ from splitbook.functions.dates import month_start, pay_date
 from splitbook.models.staging import after_cutoff, explode_recipients
 from splitbook.operators.joins import lookup
 from splitbook.operators.latest import latest_per_key
-from splitbook.operators.running import accumulate_days
+from splitbook.operators.skew import largest_group
+from splitbook.operators.targets import progress_to_target
 
 _PLAN_NAMES = {"employee_name": "recruiter_name", "source_order": "plan_source_order"}
+_AS_PERIOD = {
+    "bonus_start_date": "first_day",
+    "bonus_end_date": "last_day",
+    "bonus_threshold": "target",
+}
 
 
 def activity_mentions(activity: DataFrame, cutoff: datetime) -> DataFrame:
@@ -68,23 +74,19 @@ def plan_progress(credits: DataFrame, plans: DataFrame, within: Sequence[str] =
     """The rows of `sales_plans` that have sales in their dates, with that total as `plan_sales`.
 
     `reached_date` is the first day that ends with the total at or above the threshold, and
-    `sales_at_reach` the total then; both are null if there is none. Credits are summed per day
-    first, so a plan meets one row per date, not one per invoice.
+    `sales_at_reach` the total then; both are null if there is none. Plans are counted at once.
     """
-    account, plan = [*within, "recruiter_name"], [*within, "plan_source_order"]
+    account = [*within, "recruiter_name"]
     terms = ["recruiter_name", "bonus_plan", "bonus_start_date", "bonus_threshold", "bonus_amount"]
-    daily = credits.groupBy(*account, "inv_date").agg(F.sum("credited_amount").alias("day_sales"))
-    in_plan = F.expr("inv_date between bonus_start_date and coalesce(bonus_end_date, inv_date)")
-    days = lookup(daily, plans, account, in_plan, how="inner")
-    reached = F.when(F.col("sales_to_date") >= F.col("bonus_threshold"), F.col("inv_date"))
-    return (
-        accumulate_days(days, plan, "inv_date", {"sales_to_date": "day_sales"})
-        .groupBy(*plan, *terms)
-        .agg(
-            F.sum("day_sales").alias("plan_sales"),
-            F.min(reached).alias("reached_date"),
-            F.min_by("sales_to_date", reached).alias("sales_at_reach"),
-        )
+    shown = [*within, "plan_source_order", *terms]
+    sales = credits.selectExpr(*account, "inv_date as day", "credited_amount as amount")
+    periods = plans.select(*shown, "bonus_end_date").withColumnsRenamed(_AS_PERIOD)
+    progress = progress_to_target(sales, periods, account, largest_group(plans, account))
+    return progress.withColumnsRenamed({new: old for old, new in _AS_PERIOD.items()}).selectExpr(
+        *shown,
+        "total as plan_sales",
+        "reached_on as reached_date",
+        "total_at_reach as sales_at_reach",
     )
 
 

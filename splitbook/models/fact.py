@@ -41,13 +41,27 @@ def attach_recruiter_email(rows: DataFrame, relationships: DataFrame) -> DataFra
     return lookup(rows, emails.dropna(subset="recruiter_name"), ["recruiter_name"])
 
 
+def _with_times_counted(rows: DataFrame, relationships: DataFrame) -> DataFrame:
+    """Add `times_counted`, the number of rows that `attach_recruiter_email` makes of each."""
+    matches = relationships.groupBy(F.col("primary_recruiter_name").alias("recruiter_name")).agg(
+        F.count("*").cast("int").alias("times_counted")
+    )
+    return lookup(rows, matches, ["recruiter_name"]).fillna(1, subset="times_counted")
+
+
 def role_detail(
     deals: DataFrame, relationships: DataFrame, roles: Sequence[Role] = ROLES
 ) -> DataFrame:
-    """One row per invoice and active role of the staged deals, with unrounded amounts."""
-    splits = attach_recruiter_email(active_splits(invoices_of(deals), roles), relationships)
-    invoice_share = F.sum("credit_percentage").over(Window.partitionBy("form_response_pk"))
-    return splits.withColumn("is_valid_split", invoice_share == 1).select(
+    """One row per invoice and active role of the staged deals, with unrounded amounts.
+
+    Splits are checked before roles are repeated for each relationship row. So the window sees one
+    row per role, however often a recruiter is listed, and the repeats are never shuffled.
+    """
+    splits = _with_times_counted(active_splits(invoices_of(deals), roles), relationships)
+    counted_share = F.col("credit_percentage") * F.col("times_counted")
+    invoice_share = F.sum(counted_share).over(Window.partitionBy("form_response_pk"))
+    checked = splits.withColumn("is_valid_split", invoice_share == 1)
+    return attach_recruiter_email(checked, relationships).select(
         surrogate_key("form_response_pk", "recruiter_email", "credit_role").alias(
             "invoice_detail_pk"
         ),
@@ -75,18 +89,12 @@ def reported_credits(credits: DataFrame, relationships: DataFrame) -> DataFrame:
     Multiplying by `times_counted` gives what summing `role_detail` would, without first making a
     row for every role and every relationship row.
     """
-    matches = relationships.groupBy(F.col("primary_recruiter_name").alias("recruiter_name")).count()
     share = (F.col("split_share") * F.col("times_counted")).cast(SHARE_TOTAL)
-    return (
-        lookup(credits, matches, ["recruiter_name"])
-        .withColumn("times_counted", F.coalesce("count", F.lit(1)).cast("int"))
-        .drop("count")
-        .withColumns(
-            {
-                "invoice_split_commissions_percent": share,
-                "invoice_split_commissions_amount": round_money(credit_amount(share, "fee")),
-            }
-        )
+    return _with_times_counted(credits, relationships).withColumns(
+        {
+            "invoice_split_commissions_percent": share,
+            "invoice_split_commissions_amount": round_money(credit_amount(share, "fee")),
+        }
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 class DataQualityError(ValueError):
-    """Rows break a rule that a job must not publish its result without."""
+    """Rows break a rule that must hold before anyone relies on them."""
 
 
 def check_unique(df: DataFrame, *columns: str) -> DataFrame:

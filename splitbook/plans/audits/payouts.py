@@ -11,7 +11,7 @@ from splitbook.models.invoices import with_first_receipt
 from splitbook.models.tiers import flat_commission, tier_ranges
 from splitbook.operators.joins import lookup
 from splitbook.periods import ACTIVITY_CUTOFF, AS_OF, REPORTING_YEAR
-from splitbook.plans.inputs import read_commissions, read_rates, read_receipts, stored_credits
+from splitbook.plans.inputs import credits_and_rates, read_commissions, read_receipts
 from splitbook.sources.tables import read_source
 
 
@@ -23,8 +23,8 @@ def unrated_credit_audit(
     The `reason` is the first that applies: `no_invoice_date`; `no_schedule`, if the tier sheet has
     none for the name; `schedule_starts_later`; or `no_rate_at_level`, in a gap of the schedule.
     """
-    credits = with_running_credit(stored_credits(spark, source, year))
-    unrated = flat_commission(credits, read_rates(spark, source)).where("commission_amount is null")
+    credits, rates = credits_and_rates(spark, source, year)
+    unrated = flat_commission(with_running_credit(credits), rates).where("commission_amount is null")
     scheduled = (
         tier_ranges(read_source(spark, source, "config_commission"))
         .selectExpr("recruiter_name", "true as has_schedule")
@@ -78,9 +78,8 @@ def commissions_paid_before_cash(
     A commission without a receipt falls due when its hold ends, so this is money at risk.
     """
     invoice = ("source_order", "job_order_number", "client_name", "invoice_amount", "inv_due_date")
-    credits = stored_credits(spark, source, year, *invoice[2:])
     paid = (
-        read_commissions(credits, source)
+        read_commissions(spark, source, year, *invoice[2:])
         .where((F.col("date_paid") <= as_of) & F.isnotnull("commission_amount"))
         .groupBy(*invoice)
         .agg(

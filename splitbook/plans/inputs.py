@@ -11,6 +11,7 @@ from splitbook.models.invoices import current_invoices
 from splitbook.models.ledger import payable_commissions, payout_events
 from splitbook.models.staging import clean_form_payment, clean_relationships
 from splitbook.models.tiers import RateTable
+from splitbook.session import together
 from splitbook.sources.tables import read_source
 from splitbook.sources.workspace import materialize
 
@@ -49,24 +50,44 @@ def read_rates(spark: SparkSession, source: str) -> RateTable:
     return RateTable(read_source(spark, source, "config_commission"))
 
 
-def read_commissions(credits: DataFrame, source: str) -> DataFrame:
-    """Stored credits with their commissions and pay dates, under the sheets at `source`."""
-    spark = credits.sparkSession
-    return payable_commissions(
-        credits,
-        read_rates(spark, source),
-        read_relationships(spark, source),
-        read_receipts(spark, source),
+def credits_and_rates(spark: SparkSession, source: str, year: int) -> tuple[DataFrame, RateTable]:
+    """`stored_credits` and `read_rates`, the tiers being prepared while the credits are stored."""
+    credits, rates = together(
+        spark, lambda: stored_credits(spark, source, year), lambda: read_rates(spark, source)
     )
+    return credits, rates
 
 
-def read_payouts(credits: DataFrame, source: str, cutoff: datetime) -> DataFrame:
-    """The commissions on stored credits, and all bonuses, under the sheets at `source`."""
-    spark = credits.sparkSession
-    plans = read_source(spark, source, "config_bonus")
-    mentions = activity_mentions(read_source(spark, source, "form_activity"), cutoff)
-    return payout_events(
-        read_commissions(credits, source),
-        activity_bonuses(mentions, plans),
-        threshold_bonuses(credits, plans),
+def read_commissions(spark: SparkSession, source: str, year: int, *more: ColumnOrName) -> DataFrame:
+    """`stored_credits` with their commissions and pay dates."""
+    return payable_commissions(*_commission_inputs(spark, source, year, *more))
+
+
+def read_payouts(
+    spark: SparkSession, source: str, year: int, cutoff: datetime, *more: ColumnOrName
+) -> DataFrame:
+    """The commissions on the year's credits, with any `more` of their columns, and all bonuses."""
+    (credits, *rules), plans, activity = together(
+        spark,
+        lambda: _commission_inputs(spark, source, year, "is_valid_split", *more),
+        lambda: read_source(spark, source, "config_bonus"),
+        lambda: read_source(spark, source, "form_activity"),
+    )
+    kinds = together(
+        spark,
+        lambda: payable_commissions(credits, *rules),
+        lambda: activity_bonuses(activity_mentions(activity, cutoff), plans),
+        lambda: threshold_bonuses(credits, plans),
+    )
+    return payout_events(*kinds)
+
+
+def _commission_inputs(spark: SparkSession, source: str, year: int, *more: ColumnOrName) -> list:
+    """The arguments of `payable_commissions`."""
+    return together(
+        spark,
+        lambda: stored_credits(spark, source, year, *more),
+        lambda: read_rates(spark, source),
+        lambda: read_relationships(spark, source),
+        lambda: read_receipts(spark, source),
     )

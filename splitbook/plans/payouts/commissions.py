@@ -11,12 +11,11 @@ from splitbook.models.tiers import flat_commission, marginal_commission
 from splitbook.operators.joins import stack
 from splitbook.periods import REPORTING_YEAR
 from splitbook.plans.inputs import (
+    credits_and_rates,
     read_credits,
     read_invoices,
-    read_rates,
     read_receipts,
     read_relationships,
-    stored_credits,
 )
 
 _CREDIT = ("source_order", "recruiter_name", "job_order_number")
@@ -26,8 +25,8 @@ def tiered_commission_flat(
     spark: SparkSession, source: str, *, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Each credit paid whole at the rate of the tier that the recruiter's sales have reached."""
-    credits = with_running_credit(stored_credits(spark, source, year))
-    return flat_commission(credits, read_rates(spark, source)).select(
+    credits, rates = credits_and_rates(spark, source, year)
+    return flat_commission(with_running_credit(credits), rates).select(
         *_CREDIT,
         "inv_date",
         "credited_amount",
@@ -43,8 +42,8 @@ def tiered_commission_marginal(
     spark: SparkSession, source: str, *, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Each credit paid slice by slice where it carries the recruiter across tier bounds."""
-    credits = stored_credits(spark, source, year)
-    return marginal_commission(credits, read_rates(spark, source)).select(
+    credits, rates = credits_and_rates(spark, source, year)
+    return marginal_commission(credits, rates).select(
         *_CREDIT,
         "inv_date",
         "commission_number",
@@ -62,7 +61,7 @@ def commission_method_comparison(
 
     `difference` is what the agency would save by changing from flat to marginal.
     """
-    credits, rates = stored_credits(spark, source, year), read_rates(spark, source)
+    credits, rates = credits_and_rates(spark, source, year)
     flat = flat_commission(with_running_credit(credits), rates)
     marginal = marginal_commission(credits, rates)
     both = [
@@ -122,8 +121,7 @@ def deal_margin(spark: SparkSession, source: str, *, year: int = REPORTING_YEAR)
 
     `unrated_credits` counts credits without a rate, whose cost is still to come.
     """
-    credits = stored_credits(spark, source, year)
-    rates = read_rates(spark, source)
+    credits, rates = credits_and_rates(spark, source, year)
     commissions = flat_commission(with_running_credit(credits), rates).selectExpr(
         "source_order", "commission_amount", "commission_amount is null as is_unrated"
     )

@@ -11,7 +11,8 @@ from splitbook.models.roles import role_notes
 from splitbook.operators.balances import roll_forward
 from splitbook.operators.checks import check_not_null, check_unique, require_none
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.inputs import read_commissions, read_payouts, stored_credits
+from splitbook.plans.inputs import read_commissions, read_payouts
+from splitbook.session import together
 from splitbook.sources.tables import write_table
 from splitbook.sources.workspace import discarding_intermediates, new_folder
 
@@ -50,11 +51,14 @@ def payout_ledger(
     Raises `DataQualityError` if the stored ledger has an event twice or one without a recruiter.
     """
     with discarding_intermediates(spark):
-        credits = stored_credits(spark, source, year, "is_valid_split")
-        events = read_payouts(credits, source, cutoff).select(*LEDGER_COLUMNS)
+        events = read_payouts(spark, source, year, cutoff).select(*LEDGER_COLUMNS)
         ledger = write_table(events, target or new_folder(spark, "payouts"), "payout_ledger")
-    require_none(check_unique(ledger, *LEDGER_KEY), "each payout event occurs once")
-    require_none(check_not_null(ledger, "recruiter_name"), "each payout names a recruiter")
+    doubled, unnamed = check_unique(ledger, *LEDGER_KEY), check_not_null(ledger, "recruiter_name")
+    together(
+        spark,
+        lambda: require_none(doubled, "each payout event occurs once"),
+        lambda: require_none(unnamed, "each payout names a recruiter"),
+    )
     return ledger
 
 
@@ -72,10 +76,9 @@ def commission_report(
     """
     details = ("client_name", "candidate_name", "inv_due_date", "invoice_amount", "split_share")
     with discarding_intermediates(spark):
-        credits = stored_credits(
-            spark, source, year, *details, "is_valid_split", role_notes().alias("role_notes")
-        )
-        lines = read_payouts(credits, source, cutoff).selectExpr(*_REPORT_LAYOUT)
+        notes = role_notes().alias("role_notes")
+        events = read_payouts(spark, source, year, cutoff, *details, notes)
+        lines = events.selectExpr(*_REPORT_LAYOUT)
         report = write_table(lines, target or new_folder(spark, "payouts"), "commission_report")
     require_none(report.where(breaks_report_arithmetic()), "each report line adds up")
     return report
@@ -95,8 +98,7 @@ def commission_accrual(
     spark: SparkSession, source: str, *, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Each recruiter's earned but unpaid commission, rolled forward through the year's months."""
-    commissions = read_commissions(stored_credits(spark, source, year), source)
-    rated = commissions.dropna(subset="commission_amount")
+    rated = read_commissions(spark, source, year).dropna(subset="commission_amount")
     months = roll_forward(
         rated, ["recruiter_name"], "commission_amount", "inv_date", "date_paid", year
     )

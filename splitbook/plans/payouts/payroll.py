@@ -9,7 +9,8 @@ from splitbook.models.ledger import LEDGER_COLUMNS
 from splitbook.models.payroll import net_draws, pay_items, payroll_lines
 from splitbook.models.relationships import latest_relationships, overrides_on
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.inputs import read_payouts, read_relationships, stored_credits
+from splitbook.plans.inputs import read_payouts, read_relationships
+from splitbook.session import together
 from splitbook.sources.tables import read_source, write_table
 from splitbook.sources.workspace import discarding_intermediates, materialize, new_folder
 
@@ -22,7 +23,7 @@ def draw_netting(
     cutoff: datetime = ACTIVITY_CUTOFF,
 ) -> DataFrame:
     """Pay advances netted against earnings, with each recruiter's balance in each pay cycle."""
-    ledger = read_payouts(stored_credits(spark, source, year, "is_valid_split"), source, cutoff)
+    ledger = read_payouts(spark, source, year, cutoff)
     return net_draws(ledger, read_source(spark, source, "config_draw"), year)
 
 
@@ -40,26 +41,39 @@ def payroll_register(
     """
     target = target or new_folder(spark, "payroll")
     with discarding_intermediates(spark):
-        credits = stored_credits(spark, source, year, "is_valid_split")
-        events = read_payouts(credits, source, cutoff).select(*LEDGER_COLUMNS, "credited_amount")
-        ledger = materialize(events, "ledger")
+        ledger = stored_ledger(spark, source, year, cutoff)
         commissions = ledger.where("payout_type = 'commission'")
         unpayable = commissions.where("date_paid is null or commission_amount is null")
-        write_table(unpayable, target, "payroll_review")
-        register = _register(ledger, source, year)
+        register, _ = together(
+            spark,
+            lambda: _register(ledger, source, year),
+            lambda: write_table(unpayable, target, "payroll_review"),
+        )
         return write_table(register, target, "payroll_register", partition_by="pay_date")
 
 
-def _register(ledger: DataFrame, source: str, year: int) -> DataFrame:
+def stored_ledger(spark: SparkSession, source: str, year: int, cutoff: datetime) -> DataFrame:
+    """All payouts and the credit behind each commission, computed only once."""
+    events = read_payouts(spark, source, year, cutoff)
+    return materialize(events.select(*LEDGER_COLUMNS, "credited_amount"), "ledger")
+
+
+def read_pay_items(ledger: DataFrame, source: str, year: int) -> DataFrame:
+    """The amounts in a `stored_ledger`, with the overrides and draws that follow from them."""
     spark = ledger.sparkSession
-    relationships = read_relationships(spark, source)
-    commissions = ledger.where("payout_type = 'commission'")
-    items = pay_items(
-        ledger,
-        overrides_on(commissions.withColumnRenamed("event_date", "inv_date"), relationships),
-        net_draws(ledger, read_source(spark, source, "config_draw"), year),
+    credits = ledger.where("payout_type = 'commission'").withColumnRenamed("event_date", "inv_date")
+    overrides, netting = together(
+        spark,
+        lambda: overrides_on(credits, read_relationships(spark, source)),
+        lambda: net_draws(ledger, read_source(spark, source, "config_draw"), year),
     )
-    return attach_recruiter_email(payroll_lines(items), latest_relationships(relationships)).select(
+    return pay_items(ledger, overrides, netting)
+
+
+def _register(ledger: DataFrame, source: str, year: int) -> DataFrame:
+    lines = payroll_lines(read_pay_items(ledger, source, year))
+    relationships = latest_relationships(read_relationships(ledger.sparkSession, source))
+    return attach_recruiter_email(lines, relationships).select(
         "recruiter_name",
         "pay_date",
         "recruiter_email",

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -45,3 +45,8 @@ def concurrently(
         inheriting = inheritable_thread_target(spark)
         jobs = {item: pool.submit(copy_context().run, inheriting(step), item) for item in items}
         return {item: job.result() for item, job in jobs.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run a few steps that don't depend on each other at once, and give their results in order."""
+    return list(concurrently(spark, lambda place: steps[place](), range(len(steps))).values())

@@ -30,6 +30,7 @@ from splitbook.operators.ordered import along_groups, with_rank
 from splitbook.operators.quantiles import exact_medians
 from splitbook.operators.running import with_totals_to_date
 from splitbook.operators.skew import largest_group, split_heavy
+from splitbook.operators.targets import FEW_PERIODS, progress_to_target
 from splitbook.operators.versions import effective_config
 from tests.support import rows_of, texts_of
 
@@ -315,3 +316,44 @@ def test_checks_find_repeated_and_missing_values(spark):
     ]
     with pytest.raises(DataQualityError, match="keys are unique.*'key': 'a'"):
         require_none(check_unique(rows, "key"), "keys are unique")
+
+
+@pytest.mark.parametrize("most_per_key", [FEW_PERIODS, FEW_PERIODS + 1], ids=["days", "months"])
+def test_a_target_is_reached_on_the_first_day_that_ends_at_or_above_it(spark, most_per_key):
+    rng = random.Random(5)
+    days = [date(2025, 12, 1) + timedelta(n) for n in range(150)] + [date.min, date.max] * 3
+    amounts = [
+        (rng.choice(["hot"] * 9 + ["rare", None]), rng.choice([*days, None]), rng.randint(-9, 10))
+        for _ in range(400)
+    ]
+    periods = [
+        (
+            number,
+            rng.choice(["hot", "hot", "rare", "idle", None]),
+            rng.choice(days),
+            rng.choice(days + [None] * 50),
+            rng.randint(-5, 40),
+        )
+        for number in range(900)
+    ]
+    expected = Counter()
+    for number, key, first_day, last_day, target in periods:
+        daily = defaultdict(int)
+        for owner, day, amount in amounts:
+            if owner == key and day and first_day <= day <= (last_day or day):
+                daily[day] += amount
+        totals = zip(sorted(daily), accumulate(daily[day] for day in sorted(daily)), strict=True)
+        hit = next(((str(day), total) for day, total in totals if total >= target), (None, None))
+        if daily:
+            period = (number, key, str(first_day), last_day and str(last_day), target)
+            expected[(*period, sum(daily.values()), *hit)] += 1
+
+    result = progress_to_target(
+        spark.createDataFrame(amounts, "key string, day date, amount bigint"),
+        spark.createDataFrame(
+            periods, "number int, key string, first_day date, last_day date, target bigint"
+        ),
+        ["key"],
+        most_per_key,
+    )
+    assert rows_of(result) == expected

@@ -11,6 +11,7 @@ from splitbook.definitions import definition
 from splitbook.functions.dates import pay_dates_of
 from splitbook.operators.checks import DataQualityError
 from splitbook.operators.ranges import PAGE_SIZE
+from splitbook.operators.targets import FEW_PERIODS
 from splitbook.plans.payouts import ledger
 from splitbook.plans.payouts.bonuses import activity_bonus, bonus_plan_progress, threshold_bonus
 from splitbook.plans.payouts.commissions import (
@@ -162,6 +163,25 @@ def test_each_bonus_is_paid_once(spark, sheets):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", [threshold_bonus, bonus_plan_progress])
+def test_a_recruiter_with_hundreds_of_bonus_plans(spark, sheets, job):
+    days = [str(date(2026, 1, 1) + timedelta(n)) for n in range(250)]
+    plans = [
+        plan(
+            n * 130 % 9000,
+            "100",
+            bonus_plan=f"Plan {n}",
+            bonus_start_date=days[n * 7 % 190],
+            bonus_end_date=days[n * 11 % 250] if n % 2 else None,
+        )
+        for n in range(4 * FEW_PERIODS)
+    ]
+    deals = [deal(day, f"{n * n % 13 * 150 - 800}.25", day) for n, day in enumerate(days)]
+    source = sheets(form_response=deals, config_bonus=plans)
+    assert_same(job(spark, source), run_sql(definition(job.__name__), source))
+
+
 def test_a_draw_is_advanced_up_to_its_cap_and_then_repaid(spark, sheets):
     draw = {
         "employee_name": "Ana",
