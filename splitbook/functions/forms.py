@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from splitbook.functions import ColumnOrName, column
 from splitbook.functions.money import FRACTION
+from splitbook.functions.text import fold_text
 
 # The form's choices for the day that payment terms count from, and the column each one means.
 TERM_ANCHORS = {
@@ -39,3 +40,8 @@ def anchor_date(choice: ColumnOrName) -> Column:
     """The date named by the choice; null unless it is exactly one of `TERM_ANCHORS`."""
     choice = column(choice)
     return F.coalesce(*(F.when(choice == text, F.col(day)) for text, day in TERM_ANCHORS.items()))
+
+
+def is_yes(answer: ColumnOrName) -> Column:
+    """Whether the answer is `Yes`, in any case or padding; false for null."""
+    return fold_text(answer).eqNullSafe("yes")

@@ -1,6 +1,7 @@
 """Cleaning and comparing text that people typed into sheets."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,3 +36,8 @@ def fold_text(text: ColumnOrName) -> Column:
 def split_list(text: ColumnOrName, separator: str = ",") -> Column:
     """Split at every literal `separator`, keeping empty pieces."""
     return F.split(text, re.escape(separator))
+
+
+def names_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """Array of the names whose condition is true, in the order given."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -10,34 +10,18 @@ from splitbook.functions.money import money_or_zero
 from splitbook.models.credits import recruiter_totals
 from splitbook.models.revisions import at_each_close, credits_of_versions, versions_at_closes
 from splitbook.models.staging import SUBMISSION_ORDER
-from splitbook.operators.joins import stack
 from splitbook.operators.ordered import along_groups
 from splitbook.operators.versions import in_force, validity_periods
 from splitbook.periods import AS_OF, REPORTING_YEAR
+from splitbook.plans.inputs import read_plan_rows
 from splitbook.sources.tables import read_source
 
-# The plan sheets, and the column that names whom each row is for.
-_PLAN_OWNERS = {
-    "config_bonus": "employee_name",
-    "config_commission": "employee_name",
-    "config_commission_relationship": "primary_employee__name",
-    "config_draw": "employee_name",
-}
-
 
 def config_validity_periods(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each version in the four plan sheets, with the period in which it is in force."""
-    rows = stack(
-        read_source(spark, source, sheet).select(
-            F.lit(sheet).alias("source_table"),
-            F.col(owner).alias("employee_name"),
-            "effective_from",
-        )
-        for sheet, owner in _PLAN_OWNERS.items()
-    )
     owner = ["source_table", "employee_name"]
     in_order = Window.partitionBy(*owner).orderBy("effective_from")
-    return validity_periods(rows, owner).select(
+    return validity_periods(read_plan_rows(spark, source), owner).select(
         *owner,
         "effective_from",
         "valid_through",

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitbook.functions import ColumnOrName
 from splitbook.models.bonuses import activity_bonuses, activity_mentions, threshold_bonuses
@@ -11,10 +12,13 @@ from splitbook.models.invoices import current_invoices
 from splitbook.models.ledger import payable_commissions, payout_events
 from splitbook.models.staging import clean_form_payment, clean_relationships
 from splitbook.models.tiers import RateTable
-from splitbook.session import together
+from splitbook.operators.joins import stack
+from splitbook.session import concurrently, together
 from splitbook.sources.tables import read_source
 from splitbook.sources.workspace import materialize
 
+PLAN_SHEETS = ("config_bonus", "config_commission", "config_commission_relationship", "config_draw")
+
 
 def read_invoices(spark: SparkSession, source: str, year: int | None = None) -> DataFrame:
     """Each job's current invoice, of all years or of one reporting year."""
@@ -45,6 +49,19 @@ def read_relationships(spark: SparkSession, source: str) -> DataFrame:
     return clean_relationships(read_source(spark, source, "config_commission_relationship"))
 
 
+def read_plan_rows(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of all four plan sheets, with their `source_table` and the columns of each.
+
+    A relationship's primary is its `employee_name`, with the `employee_email`.
+    """
+    owner = {"primary_employee__name": "employee_name", "primary_employee_email": "employee_email"}
+    sheets = concurrently(spark, lambda sheet: read_source(spark, source, sheet), PLAN_SHEETS)
+    return stack(
+        rows.withColumnsRenamed(owner).withColumn("source_table", F.lit(sheet))
+        for sheet, rows in sheets.items()
+    )
+
+
 def read_rates(spark: SparkSession, source: str) -> RateTable:
     """The tier sheet, ready for rating credits."""
     return RateTable(read_source(spark, source, "config_commission"))
