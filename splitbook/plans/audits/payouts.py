@@ -24,7 +24,8 @@ def unrated_credit_audit(
     none for the name; `schedule_starts_later`; or `no_rate_at_level`, in a gap of the schedule.
     """
     credits, rates = credits_and_rates(spark, source, year)
-    unrated = flat_commission(with_running_credit(credits), rates).where("commission_amount is null")
+    commissions = flat_commission(with_running_credit(credits), rates)
+    unrated = commissions.where("commission_amount is null")
     scheduled = (
         tier_ranges(read_source(spark, source, "config_commission"))
         .selectExpr("recruiter_name", "true as has_schedule")
