@@ -41,6 +41,7 @@ ROLES = (
     Role("candidate_ownership", "Candidate Ownership"),
     Role("researcher", "Researcher"),
 )
+ROLE_COLUMNS = tuple(name for role in ROLES for name in (role.share, role.recruiter))
 
 
 def is_active(share: ColumnOrName, recruiter: ColumnOrName) -> Column:

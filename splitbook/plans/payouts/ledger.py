@@ -48,18 +48,22 @@ def payout_ledger(
 ) -> DataFrame:
     """Store one row per commission or bonus with its payroll date, and return it as stored.
 
-    Raises `DataQualityError` if the stored ledger has an event twice or one without a recruiter.
+    Raises `DataQualityError`, and keeps the earlier ledger, if the new one has an event twice or
+    one without a recruiter.
     """
+    target = target or new_folder(spark, "payouts")
     with discarding_intermediates(spark):
         events = read_payouts(spark, source, year, cutoff).select(*LEDGER_COLUMNS)
-        ledger = write_table(events, target or new_folder(spark, "payouts"), "payout_ledger")
+        return write_table(events, target, "payout_ledger", check=_check_ledger)
+
+
+def _check_ledger(ledger: DataFrame) -> None:
     doubled, unnamed = check_unique(ledger, *LEDGER_KEY), check_not_null(ledger, "recruiter_name")
     together(
-        spark,
+        ledger.sparkSession,
         lambda: require_none(doubled, "each payout event occurs once"),
         lambda: require_none(unnamed, "each payout names a recruiter"),
     )
-    return ledger
 
 
 def commission_report(
@@ -72,16 +76,20 @@ def commission_report(
 ) -> DataFrame:
     """Store the yearly commission report, one line per commission or bonus, and return it.
 
-    Raises `DataQualityError` if the amounts on a stored line don't follow from one another.
+    Raises `DataQualityError`, and keeps the earlier report, if the amounts on a new line don't
+    follow from one another.
     """
+    target = target or new_folder(spark, "payouts")
     details = ("client_name", "candidate_name", "inv_due_date", "invoice_amount", "split_share")
     with discarding_intermediates(spark):
         notes = role_notes().alias("role_notes")
         events = read_payouts(spark, source, year, cutoff, *details, notes)
         lines = events.selectExpr(*_REPORT_LAYOUT)
-        report = write_table(lines, target or new_folder(spark, "payouts"), "commission_report")
+        return write_table(lines, target, "commission_report", check=_check_report)
+
+
+def _check_report(report: DataFrame) -> None:
     require_none(report.where(breaks_report_arithmetic()), "each report line adds up")
-    return report
 
 
 def breaks_report_arithmetic() -> Column:

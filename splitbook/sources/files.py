@@ -1,4 +1,4 @@
-"""Looking at files on whatever file system Spark is set up for."""
+"""Handling files on whatever file system Spark is set up for."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,3 +18,29 @@ def find_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files, not folders, that match a path with wildcards."""
     files, path = file_system(spark, pattern)
     return [match.getPath().toString() for match in files.globStatus(path) or [] if match.isFile()]
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from its root, so that it means the same anywhere."""
+    files, path = file_system(spark, location)
+    return files.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    files, path = file_system(spark, location)
+    return files.exists(path)
+
+
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    (files, path), (_, new_path) = file_system(spark, location), file_system(spark, destination)
+    files.mkdirs(new_path.getParent())
+    if files.exists(new_path) or not files.rename(path, new_path):
+        raise OSError(f"Could not move {location} to {destination}.")
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run has made, if it is there."""
+    files, path = file_system(spark, location)
+    files.delete(path, True)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from splitbook.operators.joins import lookup, stack
 from splitbook.operators.latest import latest_per_key
-from splitbook.sources.files import MARK_SUCCESS, SUCCESS_FILE, find_files
+from splitbook.sources.files import MARK_SUCCESS, SUCCESS_FILE, find_files, remove
 from splitbook.sources.workspace import materialize
 
 SNAPSHOT_EVERY = 16
@@ -24,8 +24,10 @@ class KeyedTable:
     marked that folder as complete. Readers take each key from the last batch that has it. So a
     write costs what it changes, and a stop halfway leaves the table as it was.
 
-    To keep reads short, every `SNAPSHOT_EVERY`-th batch writes the whole table. The folders before
-    it may be expired once a further batch is complete. There must be one writer at a time.
+    To keep reads short, every `SNAPSHOT_EVERY`-th batch writes the whole table. Once a further
+    batch is complete, the folders before it are obsolete. The object removes those that it wrote
+    itself, so a running stream takes bounded room, and lists the rest in `obsolete_folders`. There
+    must be one writer at a time.
     """
 
     def __init__(
@@ -35,6 +37,7 @@ class KeyedTable:
         self.path = path
         self.keys = keys
         self.schema = schema.toNullable()
+        self._written: set[str] = set()
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
@@ -98,6 +101,17 @@ class KeyedTable:
         writer = rows.write.options(**MARK_SUCCESS).mode("overwrite")
         writer.parquet(f"{self.path}/batch={number}/kind={kind}")
         _log.info("Stored batch %d of %s as %s", number, self.path, kind)
+        self._written.add(f"{self.path}/batch={number}")
+        if number > SNAPSHOT_EVERY and number % SNAPSHOT_EVERY == 1:
+            for folder in self._written.intersection(self.obsolete_folders()):
+                remove(self.spark, folder)
+                self._written.remove(folder)
+
+    def obsolete_folders(self) -> list[str]:
+        """The batches that neither a reader nor a repeat of the last batch needs any more."""
+        earlier = sorted(self._folders().items())[:-1]
+        base = max((number for number, path in earlier if path.endswith("=snapshot")), default=0)
+        return [f"{self.path}/batch={number}" for number, _ in earlier if number < base]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         layout = f"{self.schema.toDDL()}, is_deleted boolean, batch bigint"

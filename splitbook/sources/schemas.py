@@ -1,4 +1,4 @@
-"""The declared schemas of the seven raw sheets.
+"""The declared schemas of the seven raw sheets and their entry logs.
 
 Column names are the sheets' sanitised headers, stray underscores included. Each sheet starts with
 `source_order`, the row's position: never null, never repeated, with gaps. Any other cell may be
@@ -103,6 +103,21 @@ SHEETS = {
     ),
 }
 
+# The column that says when each row of a sheet happened or takes effect.
+DATED_BY = dict.fromkeys(SHEETS, "effective_from") | {
+    "form_response": "form_timestamp",
+    "form_activity": "form_timestamp",
+    "form_payment": "payment_received_date",
+}
+
+# A sheet without a timestamp of its own may have a log of when each of its rows was entered.
+ENTRY_LOGS = {
+    f"{sheet}_log": _sheet(entered_at=MOMENT)
+    for sheet, schema in SHEETS.items()
+    if "form_timestamp" not in schema.names
+}
+SOURCES = SHEETS | ENTRY_LOGS
+
 
 class SchemaError(ValueError):
     """A source does not have the columns that its schema declares."""

@@ -2,33 +2,56 @@
 
 A location is either a folder on any file system that Spark can reach, where table `name` is the
 file or folder `name.parquet`, or `catalog:database`, where it is the table `database.name`.
+
+A table is never rewritten in place. Its successor is written beside it and takes its name only when
+it is complete and checked. The earlier table is set aside, not removed: in a folder as
+`_replaced/<name>_<time>`, and in a database as `<name>_replaced_<time>`.
 """
 
 import logging
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from splitbook.sources.schemas import SHEETS, SchemaError
+from splitbook.sources import files
+from splitbook.sources.schemas import SOURCES, SchemaError
 
 CATALOG_PREFIX = "catalog:"
+REPLACED_FOLDER = "_replaced"
 
 _log = logging.getLogger(__name__)
 
 
+def in_catalog(location: str) -> bool:
+    """Whether a location is a database rather than a folder."""
+    return location.startswith(CATALOG_PREFIX)
+
+
 def table_path(folder: str, name: str) -> str:
     """Where the files of a table lie."""
-    if folder.startswith(CATALOG_PREFIX):
+    if in_catalog(folder):
         raise ValueError(f"Table {name} needs a folder, not the database {folder}.")
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def sql_name(spark: SparkSession, location: str, name: str) -> str:
+    """How the SQL of any session refers to a table."""
+    if in_catalog(location):
+        return f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
+    path = files.full_path(spark, table_path(location, name))
+    return f"parquet.`{path.replace('`', '``')}`"
+
+
 def read_table(
     spark: SparkSession, location: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
     """Read a table, with exactly the columns of `schema` if one is given."""
-    if location.startswith(CATALOG_PREFIX):
-        table = spark.read.table(_catalog_name(location, name))
+    if in_catalog(location):
+        table = spark.read.table(sql_name(spark, location, name))
         return table.to(schema) if schema else table
     if schema:
         # Without the projection, a partition column would come last.
@@ -37,12 +60,12 @@ def read_table(
 
 
 def read_source(spark: SparkSession, source: str, sheet: str) -> DataFrame:
-    """Read a raw sheet with its declared schema.
+    """Read a raw sheet or an entry log with its declared schema.
 
     Spark would fill a missing column with nulls, which here would silently cost someone their
     pay, so it raises `SchemaError` instead. Extra columns are ignored.
     """
-    schema = SHEETS[sheet]
+    schema = SOURCES[sheet]
     found = {name.lower() for name in read_table(spark, source, sheet).columns}
     if missing := [name for name in schema.names if name not in found]:
         raise SchemaError(f"Sheet {sheet} in {source} lacks the columns {', '.join(missing)}.")
@@ -50,41 +73,109 @@ def read_source(spark: SparkSession, source: str, sheet: str) -> DataFrame:
 
 
 def write_table(
-    df: DataFrame, target: str, name: str, partition_by: str | None = None
+    df: DataFrame,
+    target: str,
+    name: str,
+    partition_by: str | None = None,
+    check: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Replace the contents of a table and return its rows as stored.
+    """Replace a table and return its rows as stored. If anything fails, the earlier table stays.
 
     With `partition_by`, each value of that column gets a folder. Rows are rebalanced first, so a
-    small value makes one file and a large one is written by many tasks.
+    small value makes one file and a large one is written by many tasks. `check` is given the
+    written rows before they replace anything, and may raise.
     """
-    writer = df.write
+    spark, schema, writer = df.sparkSession, df.schema.toNullable(), df.write
     if partition_by:
         writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-    if target.startswith(CATALOG_PREFIX):
-        writer.saveAsTable(_catalog_name(target, name))
-    else:
-        writer.parquet(table_path(target, name))
+    with _draft_of(spark, target, name) as draft:
+        if in_catalog(target):
+            writer.saveAsTable(sql_name(spark, target, draft))
+        else:
+            writer.parquet(table_path(target, draft))
+        if check:
+            check(read_table(spark, target, draft, schema))
+        if in_catalog(target):
+            _swap_tables(spark, sql_name(spark, target, draft), sql_name(spark, target, name))
+        else:
+            _swap_folders(spark, target, draft, table_path(target, name), name)
     _log.info("Replaced table %s in %s", name, target)
-    return read_table(df.sparkSession, target, name, df.schema.toNullable())
+    return read_table(spark, target, name, schema)
 
 
 def replace_partition(df: DataFrame, folder: str, name: str, column: str, value: int) -> DataFrame:
     """Replace one partition of a table with the rows that have its value, even if there are none.
 
-    Returns the whole table as stored.
+    Returns the whole table as stored. If anything fails, the earlier partition stays.
     """
-    rows = df.where(df[column] == value).drop(column)
-    rows.write.parquet(f"{table_path(folder, name)}/{column}={value:d}", mode="overwrite")
+    spark, partition = df.sparkSession, f"{table_path(folder, name)}/{column}={value:d}"
+    with _draft_of(spark, folder, name) as draft:
+        df.where(df[column] == value).drop(column).write.parquet(table_path(folder, draft))
+        _swap_folders(spark, folder, draft, partition, f"{name}_{value:d}")
     _log.info("Replaced %s=%d of table %s in %s", column, value, name, folder)
-    return read_table(df.sparkSession, folder, name, df.schema.toNullable())
+    return read_table(spark, folder, name, df.schema.toNullable())
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Make the rows available to `spark.sql` under a name, without storing them."""
+    """Make the rows available to this session's `spark.sql` under a name, without storing them."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
-def _catalog_name(location: str, name: str) -> str:
-    return f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
+def publish_lasting_view(spark: SparkSession, query: str, target: str, name: str) -> str:
+    """Keep a query as a view in a database, for all sessions on the catalog. Returns its name."""
+    if not in_catalog(target):
+        raise ValueError(f"View {name} needs {CATALOG_PREFIX}<database>, not the folder {target}.")
+    view = sql_name(spark, target, name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.removeprefix(CATALOG_PREFIX)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    return view
+
+
+@contextmanager
+def _draft_of(spark: SparkSession, target: str, name: str) -> Iterator[str]:
+    """A new name for a table's successor. Whatever still has it after the block is removed."""
+    draft = f"{name}_draft_{uuid.uuid4().hex}"
+    try:
+        yield draft
+    finally:
+        if in_catalog(target):
+            spark.sql(f"DROP TABLE IF EXISTS {sql_name(spark, target, draft)}")
+            database = spark.catalog.getDatabase(target.removeprefix(CATALOG_PREFIX))
+            if database.locationUri:
+                files.remove(spark, f"{database.locationUri}/{draft}")
+        else:
+            files.remove(spark, table_path(target, draft))
+
+
+def _swap_tables(spark: SparkSession, draft: str, table: str) -> None:
+    def rename(old: str, new: str) -> None:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+        # Some catalogs move a table's files but keep the old paths of its partitions.
+        if any(column.isPartition for column in spark.catalog.listColumns(new)):
+            spark.sql(f"MSCK REPAIR TABLE {new} SYNC PARTITIONS")
+
+    aside = f"{table}_replaced_{_now()}" if spark.catalog.tableExists(table) else None
+    _swap(rename, draft, table, aside)
+    spark.catalog.refreshTable(table)
+
+
+def _swap_folders(spark: SparkSession, folder: str, draft: str, path: str, label: str) -> None:
+    aside = f"{folder}/{REPLACED_FOLDER}/{label}_{_now()}" if files.exists(spark, path) else None
+    _swap(lambda old, new: files.move(spark, old, new), table_path(folder, draft), path, aside)
+    spark.catalog.refreshByPath(path)
+
+
+def _swap(rename: Callable[[str, str], None], draft: str, name: str, aside: str | None) -> None:
+    if aside:
+        rename(name, aside)
+    try:
+        rename(draft, name)
+    except BaseException:
+        if aside:
+            rename(aside, name)
+        raise
+
+
+def _now() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}"

@@ -7,14 +7,14 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitbook.sources.files import file_system
+from splitbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,13 +36,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     gives Spark the true size when it chooses how to join. Like a checkpoint, the table stays
     until someone removes it, unless it is made under `discarding_intermediates`.
     """
-    path = new_folder(df.sparkSession, label)
-    if (made := _to_discard.get()) is not None:
-        made.append(path)
-    _log.debug("Materializing %s", path)
-    # Dictionaries would slow the write by a third, and make the table look smaller than it is.
-    df.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, _intermediate_folder(df.sparkSession, label))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what `build` returns, and remove all that it materialized on the way."""
+    path = _intermediate_folder(spark, label)
+    with discarding_intermediates(spark):
+        return _store(build(), path)
 
 
 @contextmanager
@@ -58,8 +59,21 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _to_discard.reset(token)
         for folder in made:
-            files, path = file_system(spark, folder)
-            files.delete(path, True)
+            files.remove(spark, folder)
+
+
+def _intermediate_folder(spark: SparkSession, label: str) -> str:
+    path = new_folder(spark, label)
+    if (made := _to_discard.get()) is not None:
+        made.append(path)
+    return path
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    _log.debug("Materializing %s", path)
+    # Dictionaries would slow the write by a third, and make the table look smaller than it is.
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

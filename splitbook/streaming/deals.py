@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from splitbook.functions.money import MONEY
 from splitbook.models.credits import CREDIT_COLUMNS, credits_of_deals
 from splitbook.models.invoices import invoices_of
-from splitbook.models.roles import ROLES
+from splitbook.models.roles import ROLE_COLUMNS
 from splitbook.models.staging import DEAL_COLUMNS, clean_form_payment, clean_form_response
 from splitbook.operators.joins import lookup, stack
 from splitbook.periods import REPORTING_YEAR
@@ -40,9 +40,8 @@ def stream_recruiter_credit_totals(
     A newer submission adds its own credits and reverses those of the one it replaces.
     """
     runner = StreamRunner(spark, f"recruiter_totals_{year}", source, target, every)
-    splits = [name for role in ROLES for name in (role.share, role.recruiter)]
     submissions = clean_form_response(runner.read("form_response", CREDIT_COLUMNS)).select(
-        *_BILLING, "offer_signature_date", *splits
+        *_BILLING, "offer_signature_date", *ROLE_COLUMNS
     )
     deals = runner.table("deals", _JOB, submissions.schema)
     totals = runner.table("recruiter_totals", ["recruiter_name"], StructType.fromDDL(_TOTALS))

@@ -3,13 +3,15 @@
 import math
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from splitbook.sources.files import find_files
 from splitbook.sources.keyed_table import KeyedTable
-from splitbook.sources.tables import read_source, table_path
+from splitbook.sources.schemas import SHEETS
+from splitbook.sources.tables import read_source, read_table, table_path
 from splitbook.sources.workspace import discarding_intermediates, new_folder
 
 # A backlog of files is worked off in about this many batches, each with at most so many files.
@@ -34,13 +36,13 @@ class StreamRunner:
     def read(self, sheet: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A raw sheet, or some of its columns, as a stream of the files that land in its folder."""
         path = table_path(self.source, sheet)
-        rows = read_source(self.spark, self.source, sheet).select(*columns or ["*"])
+        rows = self._rows_so_far(sheet).select(*columns or ["*"])
         if find_files(self.spark, path):
             path = self._land(rows, sheet)
         per_batch = MAX_FILES_PER_BATCH
         if not self.every:
             backlog = self.spark.read.schema(rows.schema).parquet(path).inputFiles()
-            per_batch = min(math.ceil(len(backlog) / BACKLOG_BATCHES), per_batch)
+            per_batch = min(math.ceil(len(backlog) / BACKLOG_BATCHES) or 1, per_batch)
         reader = self.spark.readStream.schema(rows.schema)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
@@ -80,6 +82,15 @@ class StreamRunner:
         self.run_batches(aggregate, store)
         return table.read()
 
+    def _rows_so_far(self, sheet: str) -> DataFrame:
+        """The checked sheet. A folder in which no file has landed yet has no columns to check."""
+        try:
+            return read_source(self.spark, self.source, sheet)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return read_table(self.spark, self.source, sheet, SHEETS[sheet])
+
     def _land(self, rows: DataFrame, sheet: str) -> str:
         """Spark streams folders only, so the rows of a sheet in a single file are put in one.
 
