@@ -20,12 +20,16 @@ CREDIT_COLUMNS = tuple(
 )
 
 
-def rollup_credits(invoices: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
+def rollup_credits(
+    invoices: DataFrame, roles: Sequence[Role] = ROLES, keep_uncredited: bool = False
+) -> DataFrame:
     """One row per invoice and credited recruiter, however many roles they hold on it.
 
     Adds `recruiter_name`, `split_share`, `credited_amount` and `is_valid_split`. A role's share
     column stays filled only where the role is this recruiter's. All of an invoice's roles lie in
     one row, so they are rolled up there and nothing is shuffled.
+
+    With `keep_uncredited`, an invoice that credits nobody has one row, with a null recruiter.
     """
     holders = F.array(*(F.when(F.isnotnull(role.share), F.col(role.recruiter)) for role in roles))
     recruiter = F.col("recruiter_name")
@@ -35,7 +39,7 @@ def rollup_credits(invoices: DataFrame, roles: Sequence[Role] = ROLES) -> DataFr
     return (
         with_active_roles(invoices, roles)
         .withColumn("recruiter_name", F.explode(F.array_distinct(holders)))
-        .where(recruiter.isNotNull())
+        .where(recruiter.isNotNull() | (F.col("active_share") == 0) & F.lit(keep_uncredited))
         .withColumns(own_shares)
         .withColumn("split_share", sum_shares(own_shares))
         .withColumns(

@@ -14,7 +14,14 @@ from splitbook.functions.keys import surrogate_key
 from splitbook.functions.money import SHARE_TOTAL, credit_amount, round_money
 from splitbook.models.credits import rollup_credits
 from splitbook.models.invoices import invoices_of
-from splitbook.models.roles import ROLES, Role, active_splits, role_notes, split_description
+from splitbook.models.roles import (
+    ROLE_COLUMNS,
+    ROLES,
+    Role,
+    active_splits,
+    role_notes,
+    split_description,
+)
 from splitbook.operators.joins import lookup
 from splitbook.operators.running import with_totals_to_date
 from splitbook.sources.workspace import materialize
@@ -29,7 +36,7 @@ FACT_INPUTS = (
     "invoice_amount",
     "payment_term_date",
     "payment_term_number",
-    *(name for role in ROLES for name in (role.share, role.recruiter)),
+    *ROLE_COLUMNS,
 )
 
 
@@ -109,24 +116,33 @@ def sales_fact(
     `commissionable_sales` is the whole invoice, and no commission rate is applied. The totals run
     on past New Year; columns of `deals` named in `within` restart them and are kept in the result.
     """
-    credits = reported_credits(rollup_credits(invoices_of(deals), roles), relationships).select(
+    credits = reported_credits(rollup_credits(invoices_of(deals), roles), relationships)
+    shown = (
         "form_response_pk",
         "recruiter_name",
         "inv_date",
         "job_order_number",
-        F.col("client_name").alias("company"),
+        "company",
         "candidate_name",
         "inv_due_date",
-        F.col("invoice_amount").alias("commissionable_sales"),
+        "commissionable_sales",
         "invoice_split_commissions_percent",
         "invoice_split_commissions_amount",
-        role_notes(roles, times=F.col("times_counted")).alias("notes"),
-        *within,
     )
     totals = {
         "total_sales_ytd": "commissionable_sales",
         "total_commission_ytd": "invoice_split_commissions_amount",
     }
+    # Notes grow with a recruiter's relationship rows, so they are neither stored here nor shuffled.
+    narrow = credits.withColumnsRenamed(
+        {"client_name": "company", "invoice_amount": "commissionable_sales"}
+    ).select(*shown, *within, *(role.share for role in roles), "times_counted")
     return with_totals_to_date(
-        materialize(credits, "reported_credits"), [*within, "recruiter_name"], "inv_date", totals
-    ).select(surrogate_key("form_response_pk", "recruiter_name").alias("commission_pk"), "*")
+        materialize(narrow, "reported_credits"), [*within, "recruiter_name"], "inv_date", totals
+    ).select(
+        surrogate_key("form_response_pk", "recruiter_name").alias("commission_pk"),
+        *shown,
+        role_notes(roles, times=F.col("times_counted")).alias("notes"),
+        *within,
+        *totals,
+    )

@@ -1,12 +1,14 @@
 """The payout ledger: every commission and bonus, with the payroll date on which it is paid."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitbook.functions.dates import pay_date
 from splitbook.models.credits import with_running_credit
-from splitbook.models.relationships import with_hold_period
-from splitbook.models.tiers import RateTable, flat_commission
+from splitbook.models.relationships import with_hold_and_schedule, with_hold_period
+from splitbook.models.tiers import RateTable, at_flat_rate
 from splitbook.operators.joins import stack
 
 LEDGER_KEY = ("payout_type", "recruiter_name", "source_order", "event_date")
@@ -26,9 +28,7 @@ def with_pay_dates(credits: DataFrame, relationships: DataFrame, receipts: DataF
 
     `date_received` is the day of the client's last receipt for that job and recruiter.
     """
-    credit = ["job_order_number", "recruiter_name"]
-    received = receipts.groupBy(*credit).agg(F.max("payment_received_date").alias("date_received"))
-    return with_date_paid(with_hold_period(credits, relationships).join(received, credit, "left"))
+    return with_date_paid(_with_last_receipt(with_hold_period(credits, relationships), receipts))
 
 
 def with_date_paid(held: DataFrame) -> DataFrame:
@@ -41,11 +41,19 @@ def with_date_paid(held: DataFrame) -> DataFrame:
 
 
 def payable_commissions(
-    credits: DataFrame, rates: RateTable, relationships: DataFrame, receipts: DataFrame
+    credits: DataFrame,
+    rates: RateTable,
+    relationships: DataFrame,
+    receipts: DataFrame,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Credits with their flat commission and its pay dates. Materialize the credits first."""
-    dated = with_pay_dates(with_running_credit(credits), relationships, receipts)
-    return flat_commission(dated, rates).drop("effective_from")
+    """Credits with their flat commission and its pay dates. Materialize the credits first.
+
+    Columns named in `within` keep separate running totals.
+    """
+    totalled = with_running_credit(credits, within)
+    rated = at_flat_rate(with_hold_and_schedule(totalled, relationships, rates.schedules()), rates)
+    return with_date_paid(_with_last_receipt(rated.drop("effective_from"), receipts))
 
 
 def payout_events(
@@ -65,3 +73,9 @@ def payout_events(
     events = stack(rows.withColumn("payout_type", F.lit(kind)) for kind, rows in kinds.items())
     others = [name for name in events.columns if name not in LEDGER_COLUMNS]
     return events.select(*LEDGER_COLUMNS, *others)
+
+
+def _with_last_receipt(credits: DataFrame, receipts: DataFrame) -> DataFrame:
+    credit = ["job_order_number", "recruiter_name"]
+    received = receipts.groupBy(*credit).agg(F.max("payment_received_date").alias("date_received"))
+    return credits.join(received, credit, "left")

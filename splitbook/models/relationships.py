@@ -6,14 +6,15 @@ date, and replaces the earlier ones whole.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitbook.functions.dates import shift_date
 from splitbook.functions.money import apply_rate, round_money
 from splitbook.functions.text import has_text
-from splitbook.operators.joins import lookup
+from splitbook.operators.joins import lookup, stack
 from splitbook.operators.latest import latest_per_key
+from splitbook.operators.skew import largest_group
 from splitbook.operators.versions import effective_config, rows_in_force
 
 _VERSION = ("recruiter_name", "effective_from")
@@ -26,21 +27,45 @@ def latest_relationships(relationships: DataFrame) -> DataFrame:
     )
 
 
-def with_hold_period(
-    credits: DataFrame, relationships: DataFrame, rule_day: str = "inv_date"
-) -> DataFrame:
+def with_hold_period(credits: DataFrame, relationships: DataFrame) -> DataFrame:
     """Add `hold_days` and `guarantee_period_end`, until which a commission is held back.
 
-    The longest hold of the version in force on `rule_day` applies; without one, none does.
+    The longest hold of the version in force on the invoice date applies; without one, none does.
     """
     longest = F.max("commission_hold_days").alias("hold_days")
     rules = _by_recruiter(relationships)
-    return (
-        effective_config(credits, rules, "recruiter_name", rule_day, longest)
-        .drop("effective_from")
-        .fillna(0, subset="hold_days")
-        .withColumn("guarantee_period_end", shift_date("inv_date", "hold_days"))
+    held = effective_config(credits, rules, "recruiter_name", "inv_date", longest)
+    return _with_hold_end(held.drop("effective_from"))
+
+
+def with_hold_and_schedule(
+    credits: DataFrame, relationships: DataFrame, schedules: DataFrame, rule_day: str = "inv_date"
+) -> DataFrame:
+    """Add the hold period and the schedule's `effective_from` on `rule_day`, with a single join.
+
+    The versions of both sheets are merged into one timeline, with a row per recruiter and date.
+    """
+    rules = _by_recruiter(relationships).select(*_VERSION, "commission_hold_days")
+    changes = stack([rules, schedules.withColumn("schedule", F.col("effective_from"))])
+    changes = changes.dropna(subset=_VERSION)
+    hold = F.when(F.bool_or(F.isnull("schedule")), F.zeroifnull(F.max("commission_hold_days")))
+    so_far = Window.partitionBy("recruiter_name").orderBy("effective_from")
+    terms = ("hold_days", "schedule")
+    timeline = (
+        changes.groupBy(*_VERSION)
+        .agg(hold.alias("hold_days"), F.max("schedule").alias("schedule"))
+        .withColumns({term: F.last(term, ignorenulls=True).over(so_far) for term in terms})
+    )
+    found = effective_config(
+        credits,
+        timeline,
+        "recruiter_name",
+        rule_day,
+        *(F.max(term).alias(term) for term in terms),
+        most_per_key=largest_group(changes, ["recruiter_name"]),
     )
+    scheduled = found.drop("effective_from").withColumnRenamed("schedule", "effective_from")
+    return _with_hold_end(scheduled)
 
 
 def overrides_on(credits: DataFrame, relationships: DataFrame) -> DataFrame:
@@ -69,6 +94,11 @@ def upline_links(relationships: DataFrame, day: date) -> DataFrame:
     return links.selectExpr("recruiter_name", "secondary_recruiter_name as upline_name")
 
 
+def _with_hold_end(held: DataFrame) -> DataFrame:
+    ends = shift_date("inv_date", "hold_days")
+    return held.fillna(0, subset="hold_days").withColumn("guarantee_period_end", ends)
+
+
 def _by_recruiter(relationships: DataFrame) -> DataFrame:
     return relationships.withColumnRenamed("primary_recruiter_name", "recruiter_name")
 

@@ -54,6 +54,10 @@ class RateTable:
         bands = _bands(_winners(self._tiers, longest_schedule), most_bands)
         self._bands = RangeIndex(bands, SCHEDULE, "band_from", "band_to", most_bands)
 
+    def schedules(self) -> DataFrame:
+        """The recruiter and effective date of every schedule, with repeats."""
+        return self._tiers.select(*SCHEDULE)
+
     def with_schedule(self, credits: DataFrame) -> DataFrame:
         """Add `effective_from`, the recruiter's schedule on the invoice date, null without one."""
         return effective_config(
@@ -96,7 +100,12 @@ def flat_commission(credits: DataFrame, rates: RateTable) -> DataFrame:
 
     A credit without a schedule, tier or rate stays, with a null `commission_amount`.
     """
-    rated = rates.with_band(rates.with_schedule(credits), "running_credited")
+    return at_flat_rate(rates.with_schedule(credits), rates)
+
+
+def at_flat_rate(scheduled: DataFrame, rates: RateTable) -> DataFrame:
+    """`flat_commission` for credits that have the `effective_from` of their schedule already."""
+    rated = rates.with_band(scheduled, "running_credited")
     commission = round_money(apply_rate("credited_amount", "commission_percentage"))
     return rated.drop("band_from", "band_to", "earned_below").withColumn(
         "commission_amount", commission
@@ -123,13 +132,12 @@ def marginal_commission(credits: DataFrame, rates: RateTable) -> DataFrame:
         }
     )
     rows = rates.with_schedule(placed.drop("credits_before"))
-    for level in ("sales_before", "sales_after"):
-        earned = F.col("earned_below") + F.zeroifnull(_earned_in_band(level))
-        rows = rates.with_band(rows, level).select(*rows.columns, earned.alias(f"up_to_{level}"))
-    commission = round_money(F.expr("up_to_sales_after - up_to_sales_before"))
-    return rows.withColumn("commission_amount", commission).drop(
-        "up_to_sales_before", "up_to_sales_after"
-    )
+    # Both levels go through one join: Spark can't split a hot key across two like joins in a row.
+    both = "stack(2, false, sales_before, true, sales_after) as (is_after, level)"
+    earned = F.col("earned_below") + F.zeroifnull(_earned_in_band("level"))
+    commission = round_money(F.sum(F.when(F.col("is_after"), earned).otherwise(-earned)))
+    banded = rates.with_band(rows.selectExpr("*", both), "level")
+    return banded.groupBy(*rows.columns).agg(commission.alias("commission_amount"))
 
 
 def _earned_in_band(level: str) -> Column:
