@@ -1,17 +1,27 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect.
 
 Each lies in a `.sql` file beside its job and is written to be read, not to scale. The jobs never
-run them; the tests compare the two. A line `-- uses: a, b` names the files that it builds on.
+run them; the tests compare the two. A line `-- uses: a, b` names the files that it builds on. A
+line `-- as of: <day>` hides later receipts and plan versions from it and from all those.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+from splitbook.sources.schemas import DATED_BY
+
 
 def definition(name: str) -> str:
     """One self-contained query over the raw sheets, which must exist as tables or views."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_inputs(name))
+    sheets = {
+        sheet: f"FROM main.{sheet} WHERE coalesce({dated}::DATE <= DATE '{day}', true)"
+        for day in re.findall(r"^-- as of: (.+)$", _statements()[name], re.MULTILINE)
+        for sheet, dated in DATED_BY.items()
+        if dated != "form_timestamp"
+    }
+    statements = sheets | {step: _statements()[step] for step in _with_inputs(name)}
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in statements.items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 

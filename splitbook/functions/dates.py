@@ -23,6 +23,11 @@ def to_day(moment: ColumnOrName) -> Column:
     return column(moment).cast("date")
 
 
+def not_after(moment: ColumnOrName, day: date | Column | None) -> Column:
+    """Whether something is undated, or dated on or before the day. Without a day, it always is."""
+    return F.lit(True) if day is None else F.isnull(moment) | (to_day(moment) <= day)
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")
@@ -57,6 +62,16 @@ def next_pay_date(day: ColumnOrName) -> Column:
     return pay_date(F.date_add(day, 1))
 
 
+def pay_dates_between(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The number of payroll dates from the first day through the last."""
+
+    def cycle_number(day: ColumnOrName) -> Column:
+        second_half = (F.dayofmonth(day) > MID_MONTH_PAY_DAY).cast("bigint")
+        return (F.year(day) * 12 + F.month(day)) * 2 + second_half
+
+    return cycle_number(F.date_add(last, 1)) - cycle_number(first)
+
+
 def month_ends_of(year: int) -> Column:
     """Array of the year's twelve month ends, in order."""
     return F.array(*(F.last_day(F.lit(f"{year:04}-{month}")) for month in range(1, 13)))

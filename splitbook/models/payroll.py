@@ -14,21 +14,26 @@ from splitbook.operators.joins import stack
 from splitbook.operators.latest import latest_per_key
 
 
+def latest_draws(draws: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The latest row of the draw sheet for each `recruiter_name`."""
+    named = draws.withColumnRenamed("employee_name", "recruiter_name")
+    return latest_per_key(
+        named.dropna(subset="recruiter_name"),
+        [*within, "recruiter_name"],
+        ["effective_from", "source_order"],
+    )
+
+
 def net_draws(
-    ledger: DataFrame, draws: DataFrame, year: int, within: Sequence[str] = ()
+    ledger: DataFrame, agreements: DataFrame, year: int, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Carry each recruiter's draw balance through the year's pay cycles that the draw covers.
+    """Carry the balance of each row of `latest_draws` through the year's pay cycles that it covers.
 
     A draw assures a minimum pay per cycle. A shortfall is advanced, up to a cap, and repaid from
     later earnings. The balance is clamped on both sides, so it is no running sum: it is folded over
     the recruiter's cycles, which are at most 24.
     """
     account = [*within, "recruiter_name"]
-    agreements = latest_per_key(
-        draws.withColumnRenamed("employee_name", "recruiter_name").dropna(subset="recruiter_name"),
-        account,
-        ["effective_from", "source_order"],
-    )
     earnings = (
         ledger.where(F.year("date_paid") == year)
         .groupBy(*account, "date_paid")

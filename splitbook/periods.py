@@ -7,7 +7,8 @@ from datetime import date, datetime
 
 REPORTING_YEAR = 2026
 
-# The last closed day: reports are "as of" it, and models learn only from what was known by then.
+# The last closed day. A job that works "as of" a day ignores the receipts dated and the plan
+# versions effective after it, and keeps undated ones. Deals count as they were last corrected.
 AS_OF = date(2026, 6, 30)
 
 # Activity forms count if they were sent strictly after this moment.

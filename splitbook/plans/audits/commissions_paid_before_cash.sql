@@ -1,3 +1,4 @@
+-- as of: 2026-06-30
 -- uses: payout_ledger, paid_invoices
 SELECT
     source_order, invoice.job_order_number, client_name, invoice_amount, inv_due_date,

@@ -76,11 +76,12 @@ def commissions_paid_before_cash(
 ) -> DataFrame:
     """Invoices on which commission had been paid `as_of` a day although the client had not paid.
 
-    A commission without a receipt falls due when its hold ends, so this is money at risk.
+    A commission without a receipt falls due when its hold ends, so this is money at risk. A
+    receipt after that day can neither have delayed the commission nor excuse it.
     """
     invoice = ("source_order", "job_order_number", "client_name", "invoice_amount", "inv_due_date")
     paid = (
-        read_commissions(spark, source, year, *invoice[2:])
+        read_commissions(spark, source, year, *invoice[2:], as_of=as_of)
         .where((F.col("date_paid") <= as_of) & F.isnotnull("commission_amount"))
         .groupBy(*invoice)
         .agg(
@@ -89,8 +90,5 @@ def commissions_paid_before_cash(
             F.min("date_paid").alias("first_paid"),
         )
     )
-    return (
-        with_first_receipt(paid, read_receipts(spark, source))
-        .where(F.isnull("paid_on") | (F.col("paid_on") > as_of))
-        .select(*paid.columns)
-    )
+    unsettled = with_first_receipt(paid, read_receipts(spark, source, as_of))
+    return unsettled.where("paid_on is null").select(*paid.columns)

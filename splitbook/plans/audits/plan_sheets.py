@@ -1,11 +1,20 @@
 """Audits of the four hand-kept plan sheets, taken together."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from splitbook.functions.dates import not_after, pay_dates_between, to_day
+from splitbook.functions.money import total_money
 from splitbook.functions.text import fold_text, has_text, names_that_hold
-from splitbook.operators.joins import lookup
-from splitbook.plans.inputs import PLAN_SHEETS, read_plan_rows
+from splitbook.models.credits import recruiter_totals
+from splitbook.operators.joins import lookup, stack
+from splitbook.operators.running import accumulate_days
+from splitbook.operators.versions import validity_periods
+from splitbook.periods import AS_OF
+from splitbook.plans.inputs import PLAN_SHEETS, read_credits, read_plan_rows
+from splitbook.sources.tables import read_source
 from splitbook.sources.workspace import materialize
 
 
@@ -41,19 +50,28 @@ def plan_row_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def employee_directory(spark: SparkSession, source: str) -> DataFrame:
-    """Everyone in the plan sheets, with their rows in each and their current email address.
+def employee_directory(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Everyone whom the plan sheets name, secondaries too, with their email address `as_of` a day.
 
-    That is the one with the latest effective date, in lower case and without padding; a tie goes
-    to the last in code point order. Several `distinct_emails` suggest a typo or two people with one
-    name. Several `names_with_email` suggest one person whose plans are split between spellings.
+    That is the one with the latest effective date up to the day, in lower case and without padding;
+    a tie goes to the last in code point order. Later rows are counted, but give no address. Several
+    `distinct_emails` suggest a typo or two people with one name. Several `names_with_email` suggest
+    one person whose plans are split between spellings.
     """
-    rows = read_plan_rows(spark, source).where(has_text("employee_name"))
-    counts = {f"{sheet}_rows": F.col("source_table") == sheet for sheet in PLAN_SHEETS}
-    email = F.nullif(fold_text("employee_email"), F.lit(""))
-    addresses = rows.groupBy("employee_name", email.alias("email")).agg(
-        F.max("effective_from").alias("last_used"),
-        *(F.count_if(in_sheet).alias(name) for name, in_sheet in counts.items()),
+    rows = read_plan_rows(spark, source).selectExpr(
+        "effective_from",
+        "stack(2, source_table, employee_name, employee_email, 'secondary',"
+        " secondary_employee_name, secondary__employee_email) as (place, employee_name, email)",
+    )
+    counts = {f"{place}_rows": F.col("place") == place for place in (*PLAN_SHEETS, "secondary")}
+    email = F.when(not_after("effective_from", as_of), F.nullif(fold_text("email"), F.lit("")))
+    addresses = (
+        rows.where(has_text("employee_name"))
+        .groupBy("employee_name", email.alias("email"))
+        .agg(
+            F.max("effective_from").alias("last_used"),
+            *(F.count_if(in_place).alias(name) for name, in_place in counts.items()),
+        )
     )
     current = F.max(F.when(F.isnotnull("email"), F.struct("last_used", "email")))
     people = addresses.groupBy("employee_name").agg(
@@ -66,3 +84,42 @@ def employee_directory(spark: SparkSession, source: str) -> DataFrame:
         F.count("employee_email").alias("names_with_email")
     )
     return lookup(people, users, ["employee_email"])
+
+
+def backdated_plan_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Plan versions that were entered after they took effect, and what went by in the meantime.
+
+    A version was entered when its sheet's log first saw any of its rows. It was missed from its
+    effective date until then, or until the next version. The result counts the payroll runs on
+    those days, and the employee's credits of any year that are invoiced on them.
+    """
+    logs = stack(
+        read_source(spark, source, f"{sheet}_log").withColumn("source_table", F.lit(sheet))
+        for sheet in PLAN_SHEETS
+    )
+    rows = read_plan_rows(spark, source).join(logs, ["source_table", "source_order"], "left")
+    entered_on = to_day(F.min("entered_at")).alias("entered_on")
+    late = (
+        validity_periods(rows, ["source_table", "employee_name"], entered_on)
+        .where("entered_on > effective_from")
+        .withColumn("missed_through", F.least(F.date_sub("entered_on", 1), "valid_through"))
+        .drop("row_count", "valid_through")
+    )
+    # A period's sales are the running total at its end less that before its start. So versions and
+    # sales are never joined, and the window sees only a few rows per employee and date.
+    ends = late.selectExpr(
+        "*", "stack(2, -1, effective_from - 1, 1, missed_through) as (sign, inv_date)"
+    )
+    daily = recruiter_totals(read_credits(spark, source), "inv_date")
+    timeline = stack([ends, daily.withColumnRenamed("recruiter_name", "employee_name")])
+    so_far = {"invoices": "invoice_count", "credited": "credited_total"}
+    return (
+        accumulate_days(timeline, ["employee_name"], "inv_date", so_far)
+        .dropna(subset="sign")
+        .withColumn("runs_missed", pay_dates_between("effective_from", "missed_through"))
+        .groupBy(*late.columns, "runs_missed")
+        .agg(
+            F.zeroifnull(F.expr("sum(sign * invoices)")).alias("invoice_count"),
+            total_money(F.expr("sign * credited")).alias("credited_total"),
+        )
+    )

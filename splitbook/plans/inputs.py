@@ -1,11 +1,12 @@
 """The inputs that many jobs start from."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitbook.functions import ColumnOrName
+from splitbook.functions.dates import not_after
 from splitbook.models.bonuses import activity_bonuses, activity_mentions, threshold_bonuses
 from splitbook.models.credits import current_credits
 from splitbook.models.invoices import current_invoices
@@ -18,6 +19,14 @@ from splitbook.sources.tables import read_source
 from splitbook.sources.workspace import materialize
 
 PLAN_SHEETS = ("config_bonus", "config_commission", "config_commission_relationship", "config_draw")
+# The columns of a credit that payouts need.
+CREDIT_FIELDS = (
+    "source_order",
+    "recruiter_name",
+    "job_order_number",
+    "inv_date",
+    "credited_amount",
+)
 
 
 def read_invoices(spark: SparkSession, source: str, year: int | None = None) -> DataFrame:
@@ -35,18 +44,26 @@ def stored_credits(spark: SparkSession, source: str, year: int, *more: ColumnOrN
 
     For jobs that read the credits in several places.
     """
-    needed = ("source_order", "recruiter_name", "job_order_number", "inv_date", "credited_amount")
-    return materialize(read_credits(spark, source, year).select(*needed, *more), "credits")
+    return materialize(read_credits(spark, source, year).select(*CREDIT_FIELDS, *more), "credits")
 
 
-def read_receipts(spark: SparkSession, source: str) -> DataFrame:
-    """The cleaned payment form."""
-    return clean_form_payment(read_source(spark, source, "form_payment"))
+def read_receipts(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
+    """The cleaned payment form, optionally without the receipts dated after a day."""
+    receipts = clean_form_payment(read_source(spark, source, "form_payment"))
+    return receipts.where(not_after("payment_received_date", as_of))
 
 
-def read_relationships(spark: SparkSession, source: str) -> DataFrame:
+def read_plan_sheet(
+    spark: SparkSession, source: str, sheet: str, as_of: date | None = None
+) -> DataFrame:
+    """A raw plan sheet, optionally without the versions that take effect after a day."""
+    return read_source(spark, source, sheet).where(not_after("effective_from", as_of))
+
+
+def read_relationships(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The cleaned relationship sheet."""
-    return clean_relationships(read_source(spark, source, "config_commission_relationship"))
+    sheet = read_plan_sheet(spark, source, "config_commission_relationship", as_of)
+    return clean_relationships(sheet)
 
 
 def read_plan_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -62,9 +79,9 @@ def read_plan_rows(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def read_rates(spark: SparkSession, source: str) -> RateTable:
+def read_rates(spark: SparkSession, source: str, as_of: date | None = None) -> RateTable:
     """The tier sheet, ready for rating credits."""
-    return RateTable(read_source(spark, source, "config_commission"))
+    return RateTable(read_plan_sheet(spark, source, "config_commission", as_of))
 
 
 def credits_and_rates(spark: SparkSession, source: str, year: int) -> tuple[DataFrame, RateTable]:
@@ -75,19 +92,32 @@ def credits_and_rates(spark: SparkSession, source: str, year: int) -> tuple[Data
     return credits, rates
 
 
-def read_commissions(spark: SparkSession, source: str, year: int, *more: ColumnOrName) -> DataFrame:
+def read_commissions(
+    spark: SparkSession, source: str, year: int, *more: ColumnOrName, as_of: date | None = None
+) -> DataFrame:
     """`stored_credits` with their commissions and pay dates."""
-    return payable_commissions(*_commission_inputs(spark, source, year, *more))
+    credits, rules = together(
+        spark,
+        lambda: stored_credits(spark, source, year, *more),
+        lambda: read_commission_rules(spark, source, as_of),
+    )
+    return payable_commissions(credits, *rules)
 
 
 def read_payouts(
-    spark: SparkSession, source: str, year: int, cutoff: datetime, *more: ColumnOrName
+    spark: SparkSession,
+    source: str,
+    year: int,
+    cutoff: datetime,
+    *more: ColumnOrName,
+    as_of: date | None = None,
 ) -> DataFrame:
     """The commissions on the year's credits, with any `more` of their columns, and all bonuses."""
-    (credits, *rules), plans, activity = together(
+    credits, rules, plans, activity = together(
         spark,
-        lambda: _commission_inputs(spark, source, year, "is_valid_split", *more),
-        lambda: read_source(spark, source, "config_bonus"),
+        lambda: stored_credits(spark, source, year, "is_valid_split", *more),
+        lambda: read_commission_rules(spark, source, as_of),
+        lambda: read_plan_sheet(spark, source, "config_bonus", as_of),
         lambda: read_source(spark, source, "form_activity"),
     )
     kinds = together(
@@ -99,12 +129,11 @@ def read_payouts(
     return payout_events(*kinds)
 
 
-def _commission_inputs(spark: SparkSession, source: str, year: int, *more: ColumnOrName) -> list:
-    """The arguments of `payable_commissions`."""
+def read_commission_rules(spark: SparkSession, source: str, as_of: date | None = None) -> list:
+    """What `payable_commissions` needs beside the credits: rates, relationships and receipts."""
     return together(
         spark,
-        lambda: stored_credits(spark, source, year, *more),
-        lambda: read_rates(spark, source),
-        lambda: read_relationships(spark, source),
-        lambda: read_receipts(spark, source),
+        lambda: read_rates(spark, source, as_of),
+        lambda: read_relationships(spark, source, as_of),
+        lambda: read_receipts(spark, source, as_of),
     )

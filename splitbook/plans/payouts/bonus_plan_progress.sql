@@ -1,3 +1,4 @@
+-- as of: 2026-06-30
 -- uses: threshold_bonus
 WITH running_plans AS (
     SELECT

@@ -14,7 +14,7 @@ from splitbook.models.bonuses import (
     threshold_bonuses,
 )
 from splitbook.periods import ACTIVITY_CUTOFF, AS_OF, REPORTING_YEAR
-from splitbook.plans.inputs import read_credits
+from splitbook.plans.inputs import read_credits, read_plan_sheet
 from splitbook.sources.tables import read_source
 
 
@@ -44,10 +44,11 @@ def bonus_plan_progress(
 ) -> DataFrame:
     """How far each sales bonus plan that is running `as_of` a day has come.
 
+    A plan has the terms of its version in force on that day, and is left out if it has none yet.
     `sales_needed` is 0 once the threshold has been reached, and `days_left` null for an open plan.
     """
     day = F.lit(as_of)
-    plans = sales_plans(read_source(spark, source, "config_bonus")).where(
+    plans = sales_plans(read_plan_sheet(spark, source, "config_bonus", as_of)).where(
         day.between(F.col("bonus_start_date"), F.coalesce("bonus_end_date", day))
     )
     credits = read_credits(spark, source, year).where(F.col("inv_date") <= day)

@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitbook.functions.money import MONEY, money_or_zero, total_money
-from splitbook.models.credits import with_running_credit
+from splitbook.functions.money import MONEY, total_money
+from splitbook.models.credits import rollup_credits, with_running_credit
 from splitbook.models.ledger import with_pay_dates
 from splitbook.models.relationships import overrides_on, with_hold_period
 from splitbook.models.tiers import flat_commission, marginal_commission
 from splitbook.operators.joins import stack
 from splitbook.periods import REPORTING_YEAR
 from splitbook.plans.inputs import (
+    CREDIT_FIELDS,
     credits_and_rates,
     read_credits,
     read_invoices,
+    read_rates,
     read_receipts,
     read_relationships,
 )
+from splitbook.sources.workspace import materialize
 
 _CREDIT = ("source_order", "recruiter_name", "job_order_number")
 
@@ -121,32 +124,25 @@ def deal_margin(spark: SparkSession, source: str, *, year: int = REPORTING_YEAR)
 
     `unrated_credits` counts credits without a rate, whose cost is still to come.
     """
-    credits, rates = credits_and_rates(spark, source, year)
-    commissions = flat_commission(with_running_credit(credits), rates).selectExpr(
-        "source_order", "commission_amount", "commission_amount is null as is_unrated"
-    )
+    invoice = ("source_order", "job_order_number", "client_name", "invoice_amount")
+    parts = rollup_credits(read_invoices(spark, source, year), keep_uncredited=True)
+    parts = materialize(parts.select(*CREDIT_FIELDS, *invoice[2:]), "credits")
+    credits = parts.dropna(subset="recruiter_name")
+    commissions = flat_commission(with_running_credit(credits), read_rates(spark, source))
     overrides = overrides_on(credits, read_relationships(spark, source))
-    costs = (
-        stack([commissions, overrides.select("source_order", "override_amount")])
-        .groupBy("source_order")
-        .agg(
-            F.sum("commission_amount").alias("commissions"),
-            F.sum("override_amount").alias("overrides"),
-            F.count_if("is_unrated").alias("unrated"),
-        )
-    )
+    costs = [
+        commissions.selectExpr(*invoice, "commission_amount", "true as is_credit"),
+        overrides.select(*invoice, "override_amount"),
+        parts.where("recruiter_name is null").select(*invoice),
+    ]
     margin = F.expr("invoice_amount - commission_cost - override_cost").cast(MONEY)
     return (
-        read_invoices(spark, source, year)
-        .join(costs, "source_order", "left")
-        .select(
-            "source_order",
-            "job_order_number",
-            "client_name",
-            "invoice_amount",
-            money_or_zero("commissions").alias("commission_cost"),
-            money_or_zero("overrides").alias("override_cost"),
-            F.zeroifnull("unrated").alias("unrated_credits"),
+        stack(costs)
+        .groupBy(*invoice)
+        .agg(
+            total_money("commission_amount").alias("commission_cost"),
+            total_money("override_amount").alias("override_cost"),
+            F.expr("count_if(is_credit and commission_amount is null) as unrated_credits"),
         )
         .withColumn("margin", margin)
     )

@@ -1,14 +1,20 @@
+-- as of: 2026-06-30
 -- uses: draw_netting
-WITH owed AS (
+WITH in_force AS (
+    SELECT DISTINCT ON (employee_name) employee_name, balance_owed
+    FROM config_draw
+    WHERE employee_name IS NOT NULL
+    ORDER BY effective_from DESC NULLS LAST, source_order DESC
+), owed AS (
     SELECT
-        recruiter_name,
+        employee_name AS recruiter_name,
         max(pay_date) AS last_pay_date,
         sum(greatest(closing_balance - opening_balance, 0)) AS advanced,
         sum(greatest(opening_balance - closing_balance, 0)) AS repaid,
-        last(closing_balance ORDER BY pay_date) AS balance
-    FROM draw_netting
-    WHERE pay_date <= DATE '2026-06-30'
-    GROUP BY recruiter_name
+        coalesce(last(closing_balance ORDER BY pay_date), balance_owed, 0) AS balance
+    FROM in_force LEFT JOIN draw_netting
+        ON recruiter_name = employee_name AND pay_date <= DATE '2026-06-30'
+    GROUP BY employee_name, balance_owed
 ), covered AS (
     SELECT
         *,

@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 
 from splitbook.functions.dates import pay_date, pay_dates_of
 from splitbook.functions.money import MONEY, money_or_zero, total_money
+from splitbook.models.credits import rollup_credits
 from splitbook.models.invoices import with_first_receipt
-from splitbook.models.payroll import net_draws
+from splitbook.models.ledger import payable_commissions
+from splitbook.models.payroll import latest_draws, net_draws
+from splitbook.models.relationships import overrides_on
+from splitbook.models.roles import ROLE_COLUMNS
 from splitbook.operators.balances import fill_periods
 from splitbook.operators.joins import stack
 from splitbook.operators.running import accumulate_days
 from splitbook.periods import ACTIVITY_CUTOFF, AS_OF, REPORTING_YEAR
-from splitbook.plans.inputs import read_invoices, read_receipts
+from splitbook.plans.inputs import (
+    CREDIT_FIELDS,
+    read_commission_rules,
+    read_invoices,
+    read_plan_sheet,
+    read_receipts,
+)
 from splitbook.plans.payouts.payroll import read_pay_items, stored_ledger
-from splitbook.sources.tables import read_source
+from splitbook.session import together
+from splitbook.sources.workspace import materialize
 
 
 def draw_exposure(
@@ -28,20 +39,23 @@ def draw_exposure(
 ) -> DataFrame:
     """What each recruiter owes on their draw `as_of` a day, and how much of it nothing covers.
 
+    There is a row for everyone with a version of a draw in force on that day. If it covers none of
+    the year's pay cycles so far, because it has ended or not begun, `balance` is its stated debt.
+
     `held_pay` was earned by that day but is paid later, so it could repay the draw. `uncovered` is
     the rest of the balance: what the agency stands to lose if the recruiter leaves.
     """
-    ledger = stored_ledger(spark, source, year, cutoff)
+    ledger = stored_ledger(spark, source, year, cutoff, as_of)
+    agreements = latest_draws(read_plan_sheet(spark, source, "config_draw", as_of))
     change = F.expr("closing_balance - opening_balance")
-    balances = (
-        net_draws(ledger, read_source(spark, source, "config_draw"), year)
+    cycles = (
+        net_draws(ledger, agreements, year)
         .where(F.col("pay_date") <= as_of)
         .groupBy("recruiter_name")
         .agg(
             F.max("pay_date").alias("last_pay_date"),
             total_money(change, change > 0).alias("advanced"),
             total_money(-change, change < 0).alias("repaid"),
-            F.max_by("closing_balance", "pay_date").alias("balance"),
         )
     )
     held = (
@@ -49,9 +63,18 @@ def draw_exposure(
         .groupBy("recruiter_name")
         .agg(F.sum(F.coalesce("commission_amount", "bonus_amount")).alias("held_pay"))
     )
+    advanced, repaid = money_or_zero("advanced"), money_or_zero("repaid")
     return (
-        balances.join(held, "recruiter_name", "left")
-        .withColumn("held_pay", money_or_zero("held_pay"))
+        agreements.join(cycles, "recruiter_name", "left")
+        .join(held, "recruiter_name", "left")
+        .select(
+            "recruiter_name",
+            "last_pay_date",
+            advanced.alias("advanced"),
+            repaid.alias("repaid"),
+            (money_or_zero("balance_owed") + advanced - repaid).cast(MONEY).alias("balance"),
+            money_or_zero("held_pay").alias("held_pay"),
+        )
         .withColumn("uncovered", F.expr("greatest(balance - greatest(held_pay, 0), 0)").cast(MONEY))
     )
 
@@ -65,18 +88,55 @@ def payroll_cash_cover(
 ) -> DataFrame:
     """Whether the fees collected in each of the year's 24 pay cycles cover its payroll.
 
-    Both sides rest on the year's deals. An invoice is collected whole with its first receipt.
+    `collected` has the invoices of all years, each whole with its first receipt. `payroll` is the
+    net pay in the year's `payroll_register`, plus the commissions and overrides that the deals of
+    other years pay in the cycle, each rated on the sales of its own year. The last two columns show
+    how much of either comes from deals that were not signed in the year.
     """
-    invoices = with_first_receipt(read_invoices(spark, source, year), read_receipts(spark, source))
-    fees = invoices.select(pay_date("paid_on").alias("pay_date"), "invoice_amount")
-    pay = read_pay_items(stored_ledger(spark, source, year, cutoff), source, year)
+    invoices = with_first_receipt(read_invoices(spark, source), read_receipts(spark, source))
+    deal = ("source_order", "job_order_number", "inv_date", "fee", "invoice_amount", "paid_on")
+    signed = F.year("offer_signature_date").alias("reporting_year")
+    invoices = materialize(invoices.select(*deal, *ROLE_COLUMNS, signed), "invoices")
+    other_year = ~F.col("reporting_year").eqNullSafe(year)
+    fees = invoices.select(pay_date("paid_on"), "invoice_amount", other_year)
+    pay = together(
+        spark,
+        lambda: read_pay_items(stored_ledger(spark, source, year, cutoff), source, year),
+        lambda: _pay_on_other_years(invoices.where(F.col("reporting_year") != year), source),
+    )
     cycles = (
-        stack([fees, pay])
+        stack([fees.toDF("pay_date", "invoice_amount", "other_year"), *pay])
         .where(F.year("pay_date") == year)
         .groupBy("pay_date")
-        .agg(F.sum("invoice_amount").alias("collected"), F.sum("amount").alias("payroll"))
+        .agg(
+            total_money("invoice_amount").alias("collected"),
+            total_money("amount").alias("payroll"),
+            total_money("invoice_amount", F.col("other_year")).alias("collected_on_other_years"),
+            total_money("amount", F.col("other_year")).alias("paid_on_other_years"),
+        )
     )
     every_cycle = fill_periods(cycles, [], "pay_date", pay_dates_of(year)).withColumn(
         "surplus", F.expr("collected - payroll").cast(MONEY)
     )
-    return accumulate_days(every_cycle, [], "pay_date", {"surplus_to_date": "surplus"})
+    return accumulate_days(every_cycle, [], "pay_date", {"surplus_to_date": "surplus"}).select(
+        "pay_date",
+        "collected",
+        "payroll",
+        "surplus",
+        "surplus_to_date",
+        "collected_on_other_years",
+        "paid_on_other_years",
+    )
+
+
+def _pay_on_other_years(invoices: DataFrame, source: str) -> DataFrame:
+    credits = rollup_credits(invoices).select(*CREDIT_FIELDS, "reporting_year")
+    rates, relationships, receipts = read_commission_rules(invoices.sparkSession, source)
+    commissions = payable_commissions(
+        materialize(credits, "credits"), rates, relationships, receipts, ["reporting_year"]
+    )
+    paid = materialize(commissions.select(*CREDIT_FIELDS, "commission_amount", "date_paid"), "paid")
+    amounts = paid.select("date_paid", "commission_amount").union(
+        overrides_on(paid, relationships).select("date_paid", "override_amount")
+    )
+    return amounts.toDF("pay_date", "amount").withColumn("other_year", F.lit(True))

@@ -1,12 +1,12 @@
 """The payroll register."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from splitbook.models.fact import attach_recruiter_email
 from splitbook.models.ledger import LEDGER_COLUMNS
-from splitbook.models.payroll import net_draws, pay_items, payroll_lines
+from splitbook.models.payroll import latest_draws, net_draws, pay_items, payroll_lines
 from splitbook.models.relationships import latest_relationships, overrides_on
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
 from splitbook.plans.inputs import read_payouts, read_relationships
@@ -24,7 +24,7 @@ def draw_netting(
 ) -> DataFrame:
     """Pay advances netted against earnings, with each recruiter's balance in each pay cycle."""
     ledger = read_payouts(spark, source, year, cutoff)
-    return net_draws(ledger, read_source(spark, source, "config_draw"), year)
+    return net_draws(ledger, latest_draws(read_source(spark, source, "config_draw")), year)
 
 
 def payroll_register(
@@ -52,9 +52,11 @@ def payroll_register(
         return write_table(register, target, "payroll_register", partition_by="pay_date")
 
 
-def stored_ledger(spark: SparkSession, source: str, year: int, cutoff: datetime) -> DataFrame:
+def stored_ledger(
+    spark: SparkSession, source: str, year: int, cutoff: datetime, as_of: date | None = None
+) -> DataFrame:
     """All payouts and the credit behind each commission, computed only once."""
-    events = read_payouts(spark, source, year, cutoff)
+    events = read_payouts(spark, source, year, cutoff, as_of=as_of)
     return materialize(events.select(*LEDGER_COLUMNS, "credited_amount"), "ledger")
 
 
@@ -65,7 +67,7 @@ def read_pay_items(ledger: DataFrame, source: str, year: int) -> DataFrame:
     overrides, netting = together(
         spark,
         lambda: overrides_on(credits, read_relationships(spark, source)),
-        lambda: net_draws(ledger, read_source(spark, source, "config_draw"), year),
+        lambda: net_draws(ledger, latest_draws(read_source(spark, source, "config_draw")), year),
     )
     return pay_items(ledger, overrides, netting)
 

@@ -1,27 +1,33 @@
-"""Payroll as it was really run: closed runs stay closed, and corrections go into the next one."""
+"""Payroll as it was really run: closed runs stay closed, and corrections go into the next one.
+
+Most of what one run knows is unchanged in the next. So a payout is not replayed for every run, but
+once for each span of runs that see it alike: from `known_from` until, but not at, `replaced_at`.
+"""
 
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from splitbook.functions.dates import MID_MONTH_PAY_DAY, pay_date, pay_dates_of, to_day
-from splitbook.functions.money import MONEY, money_or_zero, total_money
+from splitbook.functions import ColumnOrName
+from splitbook.functions.dates import MID_MONTH_PAY_DAY, not_after, pay_date, pay_dates_of, to_day
+from splitbook.functions.money import MONEY, total_money
 from splitbook.models.bonuses import activity_bonuses, activity_mentions, threshold_bonuses
-from splitbook.models.credits import with_running_credit
 from splitbook.models.ledger import payout_events, with_date_paid
-from splitbook.models.payroll import net_draws, pay_items
-from splitbook.models.relationships import overrides_on, with_hold_period
+from splitbook.models.payroll import latest_draws, net_draws, pay_items
+from splitbook.models.relationships import overrides_on, with_hold_and_schedule
 from splitbook.models.revisions import at_each_close, credits_of_versions, versions_at_closes
-from splitbook.models.tiers import flat_commission
-from splitbook.operators.balances import fill_periods
-from splitbook.operators.joins import never_broadcast
+from splitbook.models.tiers import RateTable, at_flat_rate
+from splitbook.operators.joins import lookup, stack
+from splitbook.operators.running import accumulate_days
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.inputs import read_rates, read_receipts, read_relationships
+from splitbook.plans.inputs import CREDIT_FIELDS, read_rates, read_receipts, read_relationships
+from splitbook.session import together
 from splitbook.sources.tables import read_source
 from splitbook.sources.workspace import materialize
 
-_RUN = ["run_date"]
+_RUNS = 24
+_SPAN = ["known_from", "replaced_at"]
 
 
 def payroll_true_up(
@@ -39,118 +45,225 @@ def payroll_true_up(
     have paid too little (`catch_up`) or too much (`clawback`). `net_pay` is their sum, and
     `paid_to_date` the sum of `net_pay` so far, which always equals what is known to be owed.
 
+    A newer draw replaces the older ones only from its own start date on, and opens with its own
+    stated debt. So a new agreement claws back nothing, while one dated back restates those runs.
+
     Pay that fell due before the year's first run is caught up in it. There is a row for each
-    recruiter and run with something to book. All 24 runs are replayed in one plan.
+    recruiter and run with something to book.
     """
-    ledger = materialize(_ledger_at_each_run(spark, source, year, cutoff), "replayed_ledger")
-    commissions = ledger.where("payout_type = 'commission'")
-    draws = _known_at(
-        read_source(spark, source, "config_draw"), "effective_from", pay_dates_of(year)
-    ).withColumn("draw_end_date", F.least("draw_end_date", "run_date"))
-    items = pay_items(
-        ledger,
-        overrides_on(commissions, read_relationships(spark, source)),
-        net_draws(ledger, draws, year, _RUN),
-        _RUN,
+    versions, rates, relationships = together(
+        spark,
+        lambda: materialize(_credit_versions(spark, source, year), "credit_versions"),
+        lambda: read_rates(spark, source),
+        lambda: read_relationships(spark, source),
     )
-    return _book_corrections(items, year)
-
-
-def _ledger_at_each_run(spark: SparkSession, source: str, year: int, cutoff: datetime) -> DataFrame:
-    """For each `run_date`, the payouts that it knows to have fallen due.
-
-    On commissions, `inv_date` is the day whose rules apply.
-    """
-    runs, run = pay_dates_of(year), F.col("run_date")
-    spans = materialize(_credit_versions(spark, source, year), "credit_versions")
-    credits = at_each_close(spans, runs, "run_date").withColumns(
-        {
-            "date_received": F.array_max(F.filter("receipt_days", lambda day: day <= run)),
-            # For an invoice dated after it, a run can only go by the rules that it knows.
-            "rule_day": F.expr("if(inv_date > run_date, run_date, inv_date)"),
-        }
-    )
-    relationships = read_relationships(spark, source)
-    held = with_hold_period(with_running_credit(credits, _RUN), relationships, "rule_day")
-    due = with_date_paid(held).where("date_paid <= run_date")
-
     plans = read_source(spark, source, "config_bonus")
     mentions = activity_mentions(read_source(spark, source, "form_activity"), cutoff)
-    begun = _known_at(plans, "effective_from", runs).where("bonus_start_date <= run_date")
+    awards = activity_bonuses(mentions, plans)
     events = payout_events(
-        flat_commission(due.withColumn("inv_date", F.col("rule_day")), read_rates(spark, source)),
-        _known_at(activity_bonuses(mentions, plans), "first_listed", runs),
-        threshold_bonuses(credits.where("inv_date <= run_date"), never_broadcast(begun), _RUN),
-    )
-    return events.where("date_paid <= run_date").selectExpr(
-        "run_date",
-        "payout_type",
-        "recruiter_name",
-        "event_date as inv_date",
-        "credited_amount",
-        "commission_amount",
-        "bonus_amount",
-        "date_paid",
+        _commission_spans(versions, rates, relationships, year),
+        awards.withColumn("known_from", _first_run("first_listed", year)),
+        _threshold_spans(versions, plans, year),
     )
+    ledger = materialize(_once_due(events, year), "replayed_ledger")
+    overrides = overrides_on(ledger.where("payout_type = 'commission'"), relationships)
+    netting = _draws_at_each_run(ledger, read_source(spark, source, "config_draw"), year)
+    return _book_corrections(pay_items(ledger, overrides, netting, _SPAN), year)
 
 
-def _credit_versions(spark: SparkSession, source: str, year: int) -> DataFrame:
-    """Each credit that some run knows, with its `receipt_days`."""
+def _first_run(moment: ColumnOrName, year: int) -> Column:
+    """The first run that knows of something. It may lie after the year."""
+    return F.greatest(pay_date(to_day(moment)), F.lit(date(year, 1, MID_MONTH_PAY_DAY)))
+
+
+def _holds_at(run: Column) -> Column:
+    return (F.col("known_from") <= run) & F.coalesce(run < F.col("replaced_at"), F.lit(True))
 
-    def first_run(moment: str) -> Column:
-        return F.greatest(pay_date(to_day(moment)), F.lit(date(year, 1, MID_MONTH_PAY_DAY)))
 
+def _credit_versions(spark: SparkSession, source: str, year: int) -> DataFrame:
+    """Each credit that some run knows, with its `receipt_days`."""
     responses = read_source(spark, source, "form_response")
-    credits = credits_of_versions(versions_at_closes(responses, first_run("form_timestamp")), year)
+    deals = versions_at_closes(responses, _first_run("form_timestamp", year))
     # Only the last receipt before each run matters, so a credit has at most 24 of these days.
     credit = ["job_order_number", "recruiter_name"]
     receipts = (
         read_receipts(spark, source)
         .where(F.year("payment_received_date") <= year)
-        .groupBy(*credit, first_run("payment_received_date"))
+        .groupBy(*credit, _first_run("payment_received_date", year))
         .agg(F.max("payment_received_date").alias("day"))
         .groupBy(*credit)
         .agg(F.collect_list("day").alias("receipt_days"))
     )
-    return credits.join(receipts, credit, "left").select(
-        *credit,
-        "known_from",
-        "replaced_at",
-        "source_order",
-        "inv_date",
-        "credited_amount",
-        "is_valid_split",
-        "receipt_days",
+    return (
+        credits_of_versions(deals, year)
+        .where(F.year("known_from") == year)
+        .join(receipts, credit, "left")
+        .select(*CREDIT_FIELDS, *_SPAN, "is_valid_split", "receipt_days")
     )
 
 
-def _known_at(rows: DataFrame, since: str, runs: Column) -> DataFrame:
-    """Repeat each row for every `run_date` that knows it."""
-    is_known = F.isnull(since) | (to_day(since) <= F.col("run_date"))
-    return rows.withColumn("run_date", F.explode(runs)).where(is_known)
+def _commission_spans(
+    versions: DataFrame, rates: RateTable, relationships: DataFrame, year: int
+) -> DataFrame:
+    """Rate and date each credit once for every span of runs that agree on all that decides it."""
 
+    def state(run: Column, number: Column) -> Column:
+        received = F.array_max(F.filter("receipt_days", lambda day: day <= run))
+        hold_may_be_over = F.datediff(run, "inv_date") >= F.col("shortest_hold")
+        # For an invoice dated after it, a run can only go by the rules that it knows.
+        rule_day = F.when(F.col("inv_date") > run, run).otherwise(F.col("inv_date"))
+        decisive = F.struct(
+            F.get("running_totals", number).alias("running_credited"),
+            received.alias("date_received"),
+            rule_day.alias("rule_day"),
+        )
+        return F.when(_holds_at(run) & (hold_may_be_over | received.isNotNull()), decisive)
 
-def _book_corrections(items: DataFrame, year: int) -> DataFrame:
-    owed = items.groupBy("recruiter_name", "run_date").agg(
-        total_money("amount", F.expr("pay_date = run_date")).alias("regular_pay"),
-        total_money("amount").alias("paid_to_date"),
-    )
-    # A run that finds nothing owed still needs a row, since it may have all pay to claw back.
-    every_run = fill_periods(owed, ["recruiter_name"], "run_date", pay_dates_of(year))
-    in_order = Window.partitionBy("recruiter_name").orderBy("run_date")
-    net_pay = F.col("paid_to_date") - money_or_zero(F.lag("paid_to_date").over(in_order))
-    true_up = F.col("true_up")
+    changes = f"filter(sequence(0, {_RUNS - 1}), n -> not states[n] <=> get(states, n - 1))"
+    spans = """transform(
+        changes,
+        (n, i) -> (runs[n] as known_from, runs[get(changes, i + 1)] as replaced_at, states[n] as at)
+    )"""
+    states = (
+        lookup(versions, _sales_days(versions, relationships, year), ["recruiter_name", "inv_date"])
+        .withColumns({"runs": pay_dates_of(year), "states": F.transform(pay_dates_of(year), state)})
+        .withColumn("changes", F.expr(changes))
+        .selectExpr(*CREDIT_FIELDS, "is_valid_split", f"inline({spans})")
+        .where("at is not null")
+        .select("*", "at.*")
+        .drop("at")
+    )
+    held = with_hold_and_schedule(states, relationships, rates.schedules(), "rule_day")
+    due = with_date_paid(held).where("date_paid < replaced_at or replaced_at is null")
+    return at_flat_rate(due, rates)
+
+
+def _sales_days(versions: DataFrame, relationships: DataFrame, year: int) -> DataFrame:
+    """A row per recruiter and invoice date, with the `running_totals` that the 24 runs see there.
+
+    `shortest_hold` is the least hold that any of the recruiter's credits can have.
+    """
+    runs, day = pay_dates_of(year), ["recruiter_name", "inv_date"]
+    amounts = F.transform(runs, lambda run: F.when(_holds_at(run), F.col("credited_amount")))
+    names = [f"run_{number}" for number in range(_RUNS)]
+    daily = (
+        versions.select(*day, amounts.alias("amounts"))
+        .groupBy(*day)
+        .agg(*(F.expr(f"sum(amounts[{number}]) as {name}") for number, name in enumerate(names)))
+    )
+    holds = relationships.groupBy(F.col("primary_recruiter_name").alias("recruiter_name")).agg(
+        F.min("commission_hold_days").alias("hold")
+    )
+    totals = F.array(*names).alias("running_totals")
     return (
-        every_run.withColumn("net_pay", net_pay.cast(MONEY))
-        .withColumn("true_up", F.expr("net_pay - regular_pay").cast(MONEY))
-        .where("regular_pay != 0 or true_up != 0")
-        .select(
+        accumulate_days(daily, ["recruiter_name"], "inv_date", {name: name for name in names})
+        .join(holds, "recruiter_name", "left")
+        .select(*day, totals, F.expr("least(hold, 0) as shortest_hold"))
+    )
+
+
+def _threshold_spans(versions: DataFrame, plans: DataFrame, year: int) -> DataFrame:
+    """Work out a recruiter's sales bonuses once for each span of runs, as its last run sees them.
+
+    New sales cannot change when a bonus was reached. So a span ends only at a run that learns of a
+    plan, or of a change to sales dated in an earlier cycle.
+    """
+    plans = plans.withColumnRenamed("employee_name", "recruiter_name")
+    plans = plans.dropna(subset=["recruiter_name", "bonus_threshold"])
+    edges = versions.select("recruiter_name", "inv_date", F.explode(F.array(*_SPAN)).alias("run"))
+    breaks = [
+        edges.where(pay_date("inv_date") < F.col("run")),
+        plans.select("recruiter_name", _first_run("effective_from", year).alias("run")),
+    ]
+    spans = (
+        stack(breaks)
+        .where(F.year("run") == year)
+        .groupBy("recruiter_name")
+        .agg(F.sort_array(F.collect_set("run")).alias("runs"))
+        .select("*", F.posexplode("runs").alias("place", "first_run"))
+        .selectExpr("recruiter_name", "first_run", "get(runs, place + 1) as next_run")
+    )
+    before_next = F.filter(pay_dates_of(year), lambda run: run < F.col("next_run"))
+    last_run = F.coalesce(F.array_max(before_next), F.lit(date(year, 12, 31)))
+    spans = materialize(spans.withColumn("last_run", last_run), "bonus_spans")
+
+    run = F.col("last_run")
+    sold = _holds_at(run) & (F.col("inv_date") <= run)
+    begun = not_after("effective_from", run) & (F.col("bonus_start_date") <= run)
+    bonuses = threshold_bonuses(
+        lookup(versions, spans, ["recruiter_name"], sold, how="inner"),
+        lookup(plans, spans, ["recruiter_name"], begun, how="inner"),
+        ["first_run", "next_run"],
+    )
+    return bonuses.withColumnsRenamed({"first_run": "known_from", "next_run": "replaced_at"})
+
+
+def _once_due(events: DataFrame, year: int) -> DataFrame:
+    """Shorten each span to the year's runs for which its payout has fallen due.
+
+    On commissions, `inv_date` is the day whose rules apply.
+    """
+    return (
+        events.dropna(subset="date_paid")
+        .withColumn("known_from", F.greatest("known_from", "date_paid"))
+        .where((F.year("known_from") == year) & _holds_at(F.col("known_from")))
+        .selectExpr(
+            *_SPAN,
+            "payout_type",
             "recruiter_name",
-            F.col("run_date").alias("pay_date"),
-            "regular_pay",
-            "true_up",
-            F.when(true_up > 0, "catch_up").when(true_up < 0, "clawback").alias("true_up_type"),
-            "net_pay",
-            "paid_to_date",
+            "rule_day as inv_date",
+            "credited_amount",
+            "commission_amount",
+            "bonus_amount",
+            "date_paid",
+        )
+    )
+
+
+def _draws_at_each_run(ledger: DataFrame, draws: DataFrame, year: int) -> DataFrame:
+    """The draw cycles so far, as each run nets them. That is at most 300 rows per recruiter."""
+    runs, run = pay_dates_of(year), F.col("run_date")
+    # Of the rows that start in one cycle only the newest counts, so the window sees 24 at most.
+    starting = (
+        draws.withColumn("run_date", F.explode(runs))
+        .withColumn("starts", _first_run(F.coalesce("draw_start_date", "effective_from"), year))
+        .where(not_after("effective_from", run) & (F.col("starts") <= run))
+    )
+    newer = (
+        Window.partitionBy("run_date", "recruiter_name")
+        .orderBy("effective_from", "source_order")
+        .rowsBetween(1, Window.unboundedFollowing)
+    )
+    last_day = F.least("draw_end_date", run, F.date_sub(F.min("starts").over(newer), 1))
+    newest = latest_draws(starting, ["run_date", "starts"])
+    agreements = newest.withColumn("draw_end_date", last_day)
+
+    earnings = ledger.groupBy("recruiter_name", "date_paid", *_SPAN).agg(
+        F.sum(F.coalesce("commission_amount", "bonus_amount")).alias("commission_amount"),
+        F.lit(None).alias("bonus_amount"),
+    )
+    netting = net_draws(at_each_close(earnings, runs, "run_date"), agreements, year, ["run_date"])
+    return netting.withColumns({"known_from": run, "replaced_at": pay_date(F.date_add(run, 1))})
+
+
+def _book_corrections(items: DataFrame, year: int) -> DataFrame:
+    """Book each amount in the first run of its span, and take it back in the run after the last."""
+    entries = items.selectExpr(
+        "recruiter_name",
+        "pay_date as due",
+        "stack(2, known_from, amount, replaced_at, -amount) as (pay_date, amount)",
+    )
+    booked = (
+        entries.where(F.year("pay_date") == year)
+        .groupBy("recruiter_name", "pay_date")
+        .agg(
+            total_money("amount", F.expr("due = pay_date")).alias("regular_pay"),
+            total_money("amount", F.expr("due < pay_date")).alias("true_up"),
         )
+        .where("regular_pay != 0 or true_up != 0")
     )
+    true_up = F.col("true_up")
+    kind = F.when(true_up > 0, "catch_up").when(true_up < 0, "clawback")
+    net_pay = (F.col("regular_pay") + true_up).cast(MONEY)
+    runs = booked.withColumns({"true_up_type": kind, "net_pay": net_pay})
+    return accumulate_days(runs, ["recruiter_name"], "pay_date", {"paid_to_date": "net_pay"})

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitbook.functions.forms import is_yes
-from splitbook.functions.text import has_text, names_that_hold, trim_text
+from splitbook.functions.text import fold_text, has_text, names_that_hold, trim_text
 from splitbook.periods import REPORTING_YEAR
 from splitbook.plans.inputs import read_invoices
 
@@ -12,17 +12,18 @@ from splitbook.plans.inputs import read_invoices
 def invoice_dispatch(spark: SparkSession, source: str, *, year: int = REPORTING_YEAR) -> DataFrame:
     """Where each of the year's invoices goes, what goes with it, and what holds it up.
 
-    The `channel` is `email` or `instructions` if the form says where to send the invoice, and else
-    `post` to the billing address. The `fee_calculation` discloses the candidate's salary, so it is
-    filled only after a plain yes. `blockers` is empty once an invoice is ready to send.
+    The `channel` is `email` or `instructions` if the form says where to send the invoice. If it
+    says nothing, or refers to the billing address, it is `post`, and `send_to` is that address. The
+    `fee_calculation` discloses the candidate's salary, so it is filled only after a plain yes.
+    `blockers` is empty once an invoice is ready to send.
     """
     remit, address = F.col("remit_client_billing"), F.col("client_billing_address")
+    by_email = remit.contains("@")
+    instructed = has_text(remit) & ~fold_text(remit).contains("billing address")
     channel = (
-        F.when(remit.contains("@"), "email")
-        .when(has_text(remit), "instructions")
-        .when(has_text(address), "post")
+        F.when(by_email, "email").when(instructed, "instructions").when(has_text(address), "post")
     )
-    send_to = F.when(has_text(remit), remit).when(has_text(address), address)
+    send_to = F.when(by_email | instructed, remit).when(has_text(address), address)
     blockers = {
         "no_client": ~has_text("client_name"),
         "no_recipient": send_to.isNull(),

@@ -13,10 +13,11 @@ SELECT
     source_order, job_order_number, client_name, invoice_amount, inv_date, inv_due_date,
     CASE
         WHEN trimmed_remit_client_billing LIKE '%@%' THEN 'email'
-        WHEN trimmed_remit_client_billing IS NOT NULL THEN 'instructions'
+        WHEN NOT regexp_matches(lower(trimmed_remit_client_billing), 'billing[\pZ\t-\r\x85]+address')
+            THEN 'instructions'
         WHEN trimmed_client_billing_address IS NOT NULL THEN 'post'
     END AS channel,
-    coalesce(trimmed_remit_client_billing, trimmed_client_billing_address) AS send_to,
+    if(channel <> 'post', trimmed_remit_client_billing, trimmed_client_billing_address) AS send_to,
     coalesce(lower(trimmed_new_client) = 'yes', false) AS attach_tax_form,
     CASE WHEN lower(trimmed_include_fee) = 'yes' THEN
         rtrim(rtrim((billing_percentage_rate * 100)::VARCHAR, '0'), '.')

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitbook.functions.money import total_money
+from splitbook.models.credits import rollup_credits
 from splitbook.models.invoices import with_first_receipt
 from splitbook.operators.balances import roll_forward
 from splitbook.operators.joins import lookup
 from splitbook.periods import AS_OF, REPORTING_YEAR
-from splitbook.plans.inputs import read_credits, read_invoices, read_receipts
+from splitbook.plans.inputs import read_invoices, read_receipts
+from splitbook.sources.workspace import materialize
 
 
 def receivables_aging(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -77,9 +79,11 @@ def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
             F.max("payment_received_date").alias("last_received"),
         )
     )
-    jobs = read_invoices(spark, source).selectExpr("job_order_number", "true as is_invoiced")
-    credits = read_credits(spark, source)
-    both = credits.join(receipts, ["job_order_number", "recruiter_name"], "full")
+    credit = ["job_order_number", "recruiter_name"]
+    parts = rollup_credits(read_invoices(spark, source), keep_uncredited=True)
+    parts = materialize(parts.select(*credit, "credited_amount"), "credits")
+    jobs = parts.selectExpr("job_order_number", "true as is_invoiced").distinct()
+    both = parts.dropna(subset="recruiter_name").join(receipts, credit, "full")
     status = (
         F.when(F.isnull("receipts"), "unpaid")
         .when(F.isnotnull("credited_amount"), "matched")
