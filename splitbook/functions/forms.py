@@ -16,13 +16,13 @@ TERM_ANCHORS = {
 }
 
 # Java's \w is ASCII only, whereas its \b also looks at other scripts.
-_FREE_STANDING_DIGITS = r"(?<!\w)[0-9]++(?!\w)"
-_PLAIN_NUMBER = r"^-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)$"
+FREE_STANDING_DIGITS = r"(?<!\w)[0-9]++(?!\w)"
+PLAIN_NUMBER = r"^-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)$"
 
 
 def term_days(terms: ColumnOrName) -> Column:
     """The first free-standing number in the terms: 30 for `Net 30`, null for `Net30`."""
-    return F.regexp_substr(terms, F.lit(_FREE_STANDING_DIGITS)).try_cast("int")
+    return F.regexp_substr(terms, F.lit(FREE_STANDING_DIGITS)).try_cast("int")
 
 
 def parse_percent(text: ColumnOrName) -> Column:
@@ -32,7 +32,7 @@ def parse_percent(text: ColumnOrName) -> Column:
     percent: `0.25` is a quarter of one percent.
     """
     # Matching first spares the cast an exception for every empty or `n/a` answer.
-    number = F.regexp_substr(F.regexp_replace(text, "[^0-9.-]", ""), F.lit(_PLAIN_NUMBER))
+    number = F.regexp_substr(F.regexp_replace(text, "[^0-9.-]", ""), F.lit(PLAIN_NUMBER))
     return (number.try_cast("decimal(9,4)") * Decimal("0.01")).cast(FRACTION)
 
 

@@ -10,12 +10,13 @@ from splitbook.functions import ColumnOrName
 
 # Unicode white space, with tabs, line breaks and no-break spaces. Spark's `trim` knows only blanks.
 _SPACE = r"\p{IsWhite_Space}"
+# The look-behind keeps a long run of inner white space from being rescanned at each position.
+PADDING = rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 
 
 def trim_text(text: ColumnOrName) -> Column:
     """Strip white space from both ends."""
-    # The look-behind keeps a long run of inner white space from being rescanned at each position.
-    return F.regexp_replace(text, rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.regexp_replace(text, PADDING, "")
 
 
 def has_text(text: ColumnOrName) -> Column:

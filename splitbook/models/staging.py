@@ -15,7 +15,6 @@ from splitbook.functions.forms import anchor_date, parse_percent, term_days
 from splitbook.functions.keys import surrogate_key
 from splitbook.functions.money import invoice_amount
 from splitbook.functions.text import split_list, trim_text
-from splitbook.operators.joins import never_broadcast
 from splitbook.operators.latest import latest_per_key
 from splitbook.operators.numbering import number_rows
 
@@ -38,7 +37,7 @@ DEAL_COLUMNS = (
 )
 
 # Raw headers of the placement form, and the names that its staged view has for them.
-_RESPONSE_NAMES = {
+RESPONSE_NAMES = {
     "form_timestamp": "last_modified",
     "new_client_needing_w9_": "is_new_w9",
     "include_fee_calculation": "is_fee_calculation",
@@ -49,8 +48,15 @@ _RESPONSE_NAMES = {
     "candidate_ownership_percentage_": "candidate_ownership_percentage",
 }
 
+RELATIONSHIP_NAMES = {
+    "primary_employee__name": "primary_recruiter_name",
+    "primary_employee_email": "primary_recruiter_email",
+    "secondary_employee_name": "secondary_recruiter_name",
+    "secondary__employee_email": "secondary_recruiter_email",
+}
+
 # The staged view shows derived columns right after the raw answer that they come from.
-_SHOWN_AFTER = {
+SHOWN_AFTER = {
     "candidate_s_base_salary": ("invoice_amount",),
     "invoice_payment_terms": ("payment_term_number", "payment_term_date"),
 }
@@ -87,7 +93,7 @@ def clean_form_response(responses: DataFrame) -> DataFrame:
         # The only share that the form takes as text, and in percent.
         "candidate_ownership_percentage_": parse_percent("candidate_ownership_percentage_"),
     }
-    return responses.withColumns(derived).withColumnsRenamed(_RESPONSE_NAMES)
+    return responses.withColumns(derived).withColumnsRenamed(RESPONSE_NAMES)
 
 
 def explode_recipients(activity: DataFrame) -> DataFrame:
@@ -115,14 +121,7 @@ def clean_form_payment(payments: DataFrame) -> DataFrame:
 
 def clean_relationships(relationships: DataFrame) -> DataFrame:
     """The relationship sheet, speaking of recruiters as the forms do."""
-    return relationships.withColumnsRenamed(
-        {
-            "primary_employee__name": "primary_recruiter_name",
-            "primary_employee_email": "primary_recruiter_email",
-            "secondary_employee_name": "secondary_recruiter_name",
-            "secondary__employee_email": "secondary_recruiter_email",
-        }
-    )
+    return relationships.withColumnsRenamed(RELATIONSHIP_NAMES)
 
 
 def staged_sheet(cleaned: DataFrame, sheet: str) -> DataFrame:
@@ -132,17 +131,13 @@ def staged_sheet(cleaned: DataFrame, sheet: str) -> DataFrame:
 
 def staged_responses(responses: DataFrame, year: int | None) -> DataFrame:
     """Stage the year's current deals, numbered among all submissions of all years."""
-    # Only positions are numbered; superseded rows are never shuffled whole for that.
-    numbers = number_rows(responses.selectExpr("source_order", "source_order as number"), "number")
     deals = clean_form_response(latest_submissions(responses, year))
     columns = [
         name
         for raw in responses.columns
-        for name in (_RESPONSE_NAMES.get(raw, raw), *_SHOWN_AFTER.get(raw, ()))
+        for name in (RESPONSE_NAMES.get(raw, raw), *SHOWN_AFTER.get(raw, ()))
     ]
-    # Positions take next to no room on disk, yet there is one for every submission.
-    joined = deals.join(never_broadcast(numbers), "source_order")
-    numbered = joined.withColumn("source_order", F.col("number")).select(*columns)
+    numbered = number_rows(deals.select(*columns), "source_order", among=responses)
     return tag_source(numbered, "form_response")
 
 

@@ -1,41 +1,58 @@
 """Gap-free row numbers for a whole table, without sorting it in one task."""
 
-from collections.abc import Sequence
-
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A position is cut into its low 20 bits, the next 22 and the remaining 22. Positions are unique,
-# so no window sees more than 2**20 rows or 2**22 counts, however the positions are spread.
-_LEVEL_BITS = (20, 22)
+from splitbook.operators.joins import stack
+from splitbook.operators.ordered import along_groups
+from splitbook.sources.workspace import materialize
+
+# Positions are unique, so a block of those that differ only in so many low bits has few rows.
+BLOCK_BITS = 16
+# The starts of up to so many blocks, 16 bytes each, are broadcast.
+MAX_BROADCAST_BLOCKS = 1 << 18
 
 
-def number_rows(df: DataFrame, position: str, size: Column | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame, position: str, size: Column | None = None, among: DataFrame | None = None
+) -> DataFrame:
     """Replace the unique integers in column `position` with 1, 2, 3, ... in the same order.
 
-    With `size`, a row takes up that many numbers and gets the first of them. The result is lazy
-    and does not depend on how the rows are partitioned.
+    With `size`, a row takes up that many numbers and gets the first of them. With `among`, a table
+    that has the positions of `df` and others, rows get the numbers that they have there.
+
+    The blocks are counted at once. The rows then take one shuffle, however they are partitioned.
     """
-    sized = df.withColumn("_size", F.lit(1) if size is None else size)
-    numbered = _with_offset(sized, position, _LEVEL_BITS)
-    return numbered.withColumn(position, F.expr("_offset + 1")).select(*df.columns)
-
-
-def _with_offset(df: DataFrame, position: str, level_bits: Sequence[int]) -> DataFrame:
-    """Add `_offset`, the total `_size` at smaller positions: in the row's block and before it."""
-    so_far = Window.orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if not level_bits:
-        return df.withColumn("_offset", F.sum("_size").over(so_far) - F.col("_size"))
-    block = f"_block_{len(level_bits)}"
-    # Told that no position is null, Spark adds no filters that would keep it from reusing counts.
-    rows = df.withColumn(block, F.shiftright(F.coalesce(position, F.lit(0)), level_bits[0]))
-    blocks = rows.groupBy(block).agg(F.sum("_size").alias("_size"))
-    starts = _with_offset(blocks, block, level_bits[1:]).selectExpr(block, "_offset as _start")
-    inside = F.sum("_size").over(so_far.partitionBy(block)) - F.col("_size")
-    # The window leaves the rows partitioned and sorted by block, as a merge join needs them.
+    block = F.shiftright(position, BLOCK_BITS).alias("_block")
+    sized = (df if among is None else among).withColumn("_size", F.lit(1) if size is None else size)
+    starts = _block_starts(sized.groupBy(block).agg(F.sum("_size").alias("_size")))
+    if among is None:
+        rows = sized.withColumn("_wanted", F.lit(True))
+    else:
+        rows = stack([df.withColumn("_wanted", F.lit(True)), sized.select(position, "_size")])
+    earlier = (
+        Window.partitionBy("_block")
+        .orderBy(position, F.desc("_wanted"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
-        rows.withColumn("_offset", inside)
-        .join(starts.hint("merge"), block)
-        .withColumn("_offset", F.expr("_start + _offset"))
-        .drop("_start")
+        rows.select("*", block)
+        .withColumn("_before", F.sum("_size").over(earlier))
+        .where("_wanted")
+        .join(starts, "_block")
+        .withColumn(position, F.expr("_start + zeroifnull(_before) + 1"))
+        .select(*df.columns)
     )
+
+
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """Each `_block` with `_start`, the total `_size` of the blocks before it."""
+    few = blocks.limit(MAX_BROADCAST_BLOCKS + 1).toArrow().sort_by("_block")
+    if few.num_rows > MAX_BROADCAST_BLOCKS:
+        stored = materialize(blocks, "blocks")
+        return along_groups(stored, [], ["_block"], totals_before={"_start": "_size"}).drop("_size")
+    starts = pc.subtract(pc.cumulative_sum(few["_size"]), few["_size"])
+    table = pa.table({"_block": few["_block"], "_start": starts})
+    return F.broadcast(blocks.sparkSession.createDataFrame(table))

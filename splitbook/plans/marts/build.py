@@ -1,17 +1,19 @@
 """The whole build from one entry point."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitbook.operators.checks import count_failures
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.marts.catalog import MATERIALIZATIONS, MODELS, Model, define_models
+from splitbook.plans.marts.catalog import MATERIALIZATIONS, MODELS, define_models, stage_all
 from splitbook.plans.marts.quality import check_models
+from splitbook.plans.staging.views import publish_staging_views
 from splitbook.session import concurrently
-from splitbook.sources.tables import write_table
-from splitbook.sources.workspace import new_folder
+from splitbook.sources.tables import in_catalog, write_table
+from splitbook.sources.workspace import materialize_alone, new_folder
 
 
 def build_commission_marts(
@@ -24,22 +26,35 @@ def build_commission_marts(
 ) -> DataFrame:
     """Publish the staging views, store both marts, and report each model's rows and checks.
 
-    Nothing is written unless all seven sources have their columns. Marts are replaced whole, so a
-    stopped build is completed by running it again. They are checked as stored, and a failed check
-    is reported but stops nothing.
+    Nothing is written unless all seven sources have their columns. A mart is replaced whole or not
+    at all, so a stopped build is completed by running it again. Marts are checked as stored, and a
+    failed check is reported but stops nothing. If the target is a database, it also gets the views,
+    where they outlive the session.
     """
     target = target or new_folder(spark, "marts")
-    rows = define_models(spark, source, year, cutoff)
-    marts = [model.name for model in MODELS if model.layer == "marts"]
-    rows |= concurrently(spark, lambda mart: write_table(rows[mart], target, mart), marts)
-    return check_models(spark, lambda model: _outcome(model, rows[model.name]))
-
-
-def _outcome(model: Model, rows: DataFrame) -> DataFrame:
-    return count_failures(rows, model.key, model.required).agg(
-        F.lit(model.layer).alias("layer"),
-        F.lit(MATERIALIZATIONS[model.layer]).alias("materialization"),
-        F.max("row_count").alias("row_count"),
-        F.count("*").alias("checks_run"),
-        F.count_if(F.col("failures") > 0).alias("checks_failed"),
+    staged = stage_all(spark, source, year, cutoff)
+    if in_catalog(target):
+        publish_staging_views(spark, source, target=target, year=year, cutoff=cutoff)
+
+    def store_and_check() -> DataFrame:
+        rows = define_models(spark, source, year, staged)
+        marts = [model.name for model in MODELS if model.layer == "marts"]
+        rows |= concurrently(spark, lambda mart: write_table(rows[mart], target, mart), marts)
+        return check_models(spark, rows, count_failures)
+
+    layer = _translated("model", {model.name: model.layer for model in MODELS})
+    return (
+        materialize_alone(spark, store_and_check, "findings")
+        .withColumn("layer", layer)
+        .withColumn("materialization", _translated("layer", MATERIALIZATIONS))
+        .groupBy("model", "layer", "materialization")
+        .agg(
+            F.max("row_count").alias("row_count"),
+            F.count("*").alias("checks_run"),
+            F.count_if(F.col("failures") > 0).alias("checks_failed"),
+        )
     )
+
+
+def _translated(name: str, words: Mapping[str, str]) -> Column:
+    return F.map_from_arrays(F.lit(list(words)), F.lit(list(words.values())))[F.col(name)]

@@ -11,7 +11,7 @@ from splitbook.models.calendar import dim_date
 from splitbook.models.fact import FACT_INPUTS, role_detail, sales_fact
 from splitbook.periods import CALENDAR_END, CALENDAR_START
 from splitbook.plans.inputs import read_relationships
-from splitbook.plans.staging import views
+from splitbook.plans.staging.views import VIEW_SHEETS, stage
 from splitbook.session import concurrently
 from splitbook.sources.workspace import materialize
 
@@ -43,23 +43,20 @@ MODELS = (
 )
 
 
-def define_models(
+def stage_all(
     spark: SparkSession, source: str, year: int, cutoff: datetime
 ) -> dict[str, DataFrame]:
-    """Check the seven sources, publish the staging views, and give the rows of every model.
+    """Check the seven sources, publish the session's staging views, and give the rows of each."""
+    return concurrently(spark, lambda view: stage(spark, source, view, year, cutoff), VIEW_SHEETS)
+
+
+def define_models(
+    spark: SparkSession, source: str, year: int, staged: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """The rows of every model, given those of `stage_all`.
 
     Three models rest on the staged deals, so these are computed once, in `FACT_INPUTS`.
     """
-    stages: dict[str, Callable[..., DataFrame]] = {
-        "stage_form_response": partial(views.stage_form_response, year=year),
-        "stage_form_activity": partial(views.stage_form_activity, cutoff=cutoff),
-        "stage_form_payment": views.stage_form_payment,
-        "stage_config_bonus": views.stage_config_bonus,
-        "stage_config_commission": views.stage_config_commission,
-        "stage_config_relationship": views.stage_config_relationship,
-        "stage_config_draw": views.stage_config_draw,
-    }
-    staged = concurrently(spark, lambda name: stages[name](spark, source), stages)
     deals = materialize(staged["stage_form_response"].select(*FACT_INPUTS), "staged_deals")
     relationships = read_relationships(spark, source)
     calendar_span = min(CALENDAR_START, date(year, 1, 1)), max(CALENDAR_END, date(year, 12, 31))

@@ -1,6 +1,6 @@
 """Running the declared uniqueness and not-null checks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from splitbook.operators.checks import count_failures, failing_values
 from splitbook.operators.joins import stack
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.marts.catalog import MODELS, Model, define_models
+from splitbook.plans.marts.catalog import MODELS, Model, define_models, stage_all
 from splitbook.session import concurrently
-from splitbook.sources.workspace import materialize
+from splitbook.sources.workspace import materialize_alone
+
+# Takes a model's rows, its key and its other required columns.
+Check = Callable[[DataFrame, str, Sequence[str]], DataFrame]
 
 
 def quality_report(
@@ -22,10 +25,7 @@ def quality_report(
     cutoff: datetime = ACTIVITY_CUTOFF,
 ) -> DataFrame:
     """One row per declared check, with its number of failures and whether it passed."""
-    rows = define_models(spark, source, year, cutoff)
-    results = check_models(
-        spark, lambda model: count_failures(rows[model.name], model.key, model.required)
-    )
+    results = _findings(spark, source, year, cutoff, count_failures)
     return results.drop("row_count").withColumn("passed", F.col("failures") == 0)
 
 
@@ -37,15 +37,25 @@ def quality_failures(
     cutoff: datetime = ACTIVITY_CUTOFF,
 ) -> DataFrame:
     """The values behind the failed checks, so that someone can correct the sheets."""
-    rows = define_models(spark, source, year, cutoff)
-    return check_models(
-        spark, lambda model: failing_values(rows[model.name], model.key, model.required)
-    )
-
-
-def check_models(spark: SparkSession, check: Callable[[Model], DataFrame]) -> DataFrame:
-    """Run a check on all models now, side by side, and give its findings with their `model`."""
-    findings = concurrently(spark, lambda model: materialize(check(model), "findings"), MODELS)
-    return stack(
-        rows.select(F.lit(model.name).alias("model"), "*") for model, rows in findings.items()
-    )
+    return _findings(spark, source, year, cutoff, failing_values)
+
+
+def check_models(spark: SparkSession, rows: dict[str, DataFrame], check: Check) -> DataFrame:
+    """What a check finds in the rows of all models, with the `model` of each finding."""
+
+    def findings(model: Model) -> DataFrame:
+        found = check(rows[model.name], model.key, model.required)
+        return found.select(F.lit(model.name).alias("model"), "*")
+
+    return stack(concurrently(spark, findings, MODELS).values())
+
+
+def _findings(
+    spark: SparkSession, source: str, year: int, cutoff: datetime, check: Check
+) -> DataFrame:
+    staged = stage_all(spark, source, year, cutoff)
+
+    def find() -> DataFrame:
+        return check_models(spark, define_models(spark, source, year, staged), check)
+
+    return materialize_alone(spark, find, "findings")

@@ -1,57 +1,125 @@
-"""Staging jobs. Each publishes its result as a temporary view with the job's own name."""
+"""Staging jobs. Each publishes its result as a view with the job's own name.
+
+On their own they publish views of the session. `publish_staging_views` publishes lasting ones.
+"""
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from splitbook.models.staging import staged_activity, staged_responses, staged_sheet
+from splitbook.models.staging import (
+    clean_form_payment,
+    clean_relationships,
+    staged_activity,
+    staged_responses,
+    staged_sheet,
+)
+from splitbook.models.staging_sql import staging_sql
 from splitbook.periods import ACTIVITY_CUTOFF, REPORTING_YEAR
-from splitbook.plans.inputs import read_receipts, read_relationships
-from splitbook.sources.tables import publish_view, read_source
+from splitbook.session import concurrently
+from splitbook.sources.tables import (
+    in_catalog,
+    publish_lasting_view,
+    publish_view,
+    read_source,
+    sql_name,
+)
+
+VIEW_SHEETS = {
+    "stage_form_response": "form_response",
+    "stage_form_activity": "form_activity",
+    "stage_form_payment": "form_payment",
+    "stage_config_bonus": "config_bonus",
+    "stage_config_commission": "config_commission",
+    "stage_config_relationship": "config_commission_relationship",
+    "stage_config_draw": "config_draw",
+}
+_CLEANERS = {
+    "form_payment": clean_form_payment,
+    "config_commission_relationship": clean_relationships,
+}
 
 
 def stage_form_response(
     spark: SparkSession, source: str, *, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """The latest submission of each job signed in the year, priced and parsed."""
-    responses = read_source(spark, source, "form_response")
-    return publish_view(staged_responses(responses, year), "stage_form_response")
+    return stage(spark, source, "stage_form_response", year=year)
 
 
 def stage_form_activity(
     spark: SparkSession, source: str, *, cutoff: datetime = ACTIVITY_CUTOFF
 ) -> DataFrame:
     """One row per bonus recipient listed on an activity form sent after the cutoff."""
-    activity = read_source(spark, source, "form_activity")
-    return publish_view(staged_activity(activity, cutoff), "stage_form_activity")
+    return stage(spark, source, "stage_form_activity", cutoff=cutoff)
 
 
 def stage_form_payment(spark: SparkSession, source: str) -> DataFrame:
     """Every payment receipt, dated by day."""
-    receipts = read_receipts(spark, source)
-    return publish_view(staged_sheet(receipts, "form_payment"), "stage_form_payment")
+    return stage(spark, source, "stage_form_payment")
 
 
 def stage_config_bonus(spark: SparkSession, source: str) -> DataFrame:
     """Every version of every bonus plan."""
-    return _stage_unchanged(spark, source, "config_bonus")
+    return stage(spark, source, "stage_config_bonus")
 
 
 def stage_config_commission(spark: SparkSession, source: str) -> DataFrame:
     """Every commission tier of every schedule."""
-    return _stage_unchanged(spark, source, "config_commission")
+    return stage(spark, source, "stage_config_commission")
 
 
 def stage_config_relationship(spark: SparkSession, source: str) -> DataFrame:
     """Every row that gives a recruiter's email, hold period or secondary recruiter."""
-    staged = staged_sheet(read_relationships(spark, source), "config_commission_relationship")
-    return publish_view(staged, "stage_config_relationship")
+    return stage(spark, source, "stage_config_relationship")
 
 
 def stage_config_draw(spark: SparkSession, source: str) -> DataFrame:
     """Every version of every pay advance."""
-    return _stage_unchanged(spark, source, "config_draw")
+    return stage(spark, source, "stage_config_draw")
 
 
-def _stage_unchanged(spark: SparkSession, source: str, sheet: str) -> DataFrame:
-    return publish_view(staged_sheet(read_source(spark, source, sheet), sheet), f"stage_{sheet}")
+def publish_staging_views(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str = "catalog:staging",
+    year: int = REPORTING_YEAR,
+    cutoff: datetime = ACTIVITY_CUTOFF,
+) -> DataFrame:
+    """Publish the seven staged sheets as catalog views that outlive the session, and list them.
+
+    The views store no rows and follow their sheets as these change. `target` is a database, which
+    is created if need be. Nothing is published unless all seven sources have their columns.
+    """
+    concurrently(spark, lambda sheet: read_source(spark, source, sheet), VIEW_SHEETS.values())
+    published = []
+    for view, sheet in VIEW_SHEETS.items():
+        query = staging_sql(sheet, sql_name(spark, source, sheet), year, cutoff)
+        published.append({"model": view, "view": publish_lasting_view(spark, query, target, view)})
+    return spark.createDataFrame(pa.Table.from_pylist(published))
+
+
+def stage(
+    spark: SparkSession,
+    source: str,
+    view: str,
+    year: int = REPORTING_YEAR,
+    cutoff: datetime = ACTIVITY_CUTOFF,
+) -> DataFrame:
+    """Publish one of `VIEW_SHEETS` for this session, and give its rows.
+
+    A view of a folder shows the files that are there now. One of a catalog table follows the table.
+    """
+    sheet = VIEW_SHEETS[view]
+    raw = read_source(spark, source, sheet)
+    if in_catalog(source):
+        rows = spark.sql(staging_sql(sheet, sql_name(spark, source, sheet), year, cutoff))
+    elif sheet == "form_response":
+        rows = staged_responses(raw, year)
+    elif sheet == "form_activity":
+        rows = staged_activity(raw, cutoff)
+    else:
+        rows = staged_sheet(_CLEANERS[sheet](raw) if sheet in _CLEANERS else raw, sheet)
+    return publish_view(rows, view)
