@@ -1,6 +1,6 @@
 """An additive model over categories with any number of values, such as clients.
 
-A row's score is the sum of one effect per feature value. The model is a table, fitted with
+A row's score is an intercept plus one effect per feature value. The model is a table, fitted with
 aggregations and applied with joins, so unlike a vector of coefficients it need not fit in one
 process. A value that was not seen in training has no effect.
 """
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from splitbook.operators.joins import lookup, stack
 from splitbook.sources.workspace import materialize
 
+INTERCEPT = "intercept"
+
 
 def median_step(label: str) -> Column:
     """Fit whole numbers by absolute error: move to the median residual, less far on few rows."""
@@ -34,13 +36,15 @@ def probability() -> Column:
 
 
 def fit_effects(rows: DataFrame, features: Sequence[str], step: Column) -> DataFrame:
-    """Fit the text columns `features` in turn, each to what those before it left unexplained.
+    """Fit the intercept and then the text columns `features`, each to what is still unexplained.
 
     `step` is the aggregate that gives a value's effect from its rows' `score`. Naming a feature
-    again refines it. Reads `rows` once per feature, and returns `feature`, `value` and `effect`.
+    again refines it. Reads `rows` once per step, and returns `feature`, `value` and `effect`.
     """
-    scored = rows.withColumn("score", F.lit(0.0))
-    fitted = []
+    intercept = F.lit(float(rows.withColumn("score", F.lit(0.0)).agg(step).first()[0] or 0))
+    scored = rows.withColumn("score", intercept)
+    overall = F.lit(INTERCEPT), F.lit(None).cast("string"), intercept
+    fitted = [rows.sparkSession.range(1).select(*overall).toDF("feature", "value", "effect")]
     for feature in features:
         effects = scored.groupBy(F.col(feature).alias("value")).agg(step.alias("effect"))
         effects = materialize(effects, "effects")
@@ -50,10 +54,15 @@ def fit_effects(rows: DataFrame, features: Sequence[str], step: Column) -> DataF
 
 
 def with_score(rows: DataFrame, features: Sequence[str], model: DataFrame) -> DataFrame:
-    """Add `score`, the sum of the model's effects for the row's values; never null."""
-    scored = rows.withColumn("score", F.lit(0.0))
+    """Add `score`, the sum of the model's intercept and effects for the row's values; never null.
+
+    Each feature's effects are stored apart, so that Spark joins them by their own size.
+    """
+    intercept = model.where(F.col("feature") == INTERCEPT).first()["effect"]
+    scored = rows.withColumn("score", F.lit(intercept))
     for feature in dict.fromkeys(features):
-        scored = _add_effects(scored, feature, model.where(F.col("feature") == feature))
+        effects = materialize(model.where(F.col("feature") == feature), "effects")
+        scored = _add_effects(scored, feature, effects)
     return scored
 
 

@@ -3,10 +3,10 @@
 Each step's result is stored, so plans stay short and a lost executor costs one step at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitbook.operators.joins import lookup
+from splitbook.operators.joins import lookup, stack
 from splitbook.sources.workspace import materialize
 
 
@@ -34,6 +34,37 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     return paths.toDF(*links.columns, "distance")
 
 
+def totals_below(links: DataFrame, values: DataFrame) -> DataFrame:
+    """For each `node` that a path leads to, a summary of all other nodes from which one does.
+
+    `links` has two non-null columns, from and to, and `values` a node and its number. The result
+    has the `count` of those nodes, the `total` of their numbers, their greatest distance as
+    `depth`, and how many of them are `direct`.
+
+    Trees are folded into the node above them, whatever their size and depth. Paths are listed only
+    within the core that remains: the nodes on loops or with several ways up, and those above them.
+    """
+    direct = materialize(links.toDF("node", "up").where("node != up").distinct(), "links")
+    ways = direct.groupBy("node").agg(F.max("up").alias("up"), F.expr("count(*) > 1 as forks"))
+    above_forks = lookup(direct, ways.where("forks").select("node"), ["node"], how="semi")
+    facts = [
+        ways.selectExpr("node", "if(forks, null, up) as up", "forks as in_core"),
+        above_forks.selectExpr("up as node", "true as in_core"),
+        direct.selectExpr("up as node", "false as in_core", "true as is_direct"),
+    ]
+    summaries = "max(up) as up", "max(in_core) as in_core", "count(is_direct) as direct"
+    nodes = stack(facts).groupBy("node").agg(*map(F.expr, summaries))
+    trees = _fold_trees(nodes.join(values.toDF("node", "value"), "node", "left"))
+
+    hanging = _summed(trees.where("not in_core").dropna(subset="up"), "up", F.lit(1))
+    core = trees.where("in_core").selectExpr("node", "1L as count", "value as total", "0 as depth")
+    weights = _summed(stack([core, hanging]), "node", F.lit(0))
+    paths = shortest_paths(lookup(direct, core.select("node"), ["node"], how="semi"))
+    passed_up = _summed(lookup(paths, weights, ["node"]), "up", F.col("distance"))
+    below = _summed(stack([hanging, passed_up]), "node", F.lit(0))
+    return below.join(trees.select("node", "direct"), "node")
+
+
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add `component`, a label shared by all rows whose nodes a chain of links connects.
 
@@ -60,6 +91,44 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def _fold_trees(nodes: DataFrame) -> DataFrame:
+    """Sum up each node with all that reach it along single ways `up`, and pass `in_core` upwards.
+
+    In each step a node hands what it has to the node `reach` links above it, and `reach` doubles.
+    Once the set of receivers stops shrinking, it is exactly the nodes on loops.
+    """
+    own = "up as far", "1L as count", "value as total", "0 as depth"
+    state = materialize(nodes.selectExpr("*", *own), "subtrees")
+    reach, receivers = 1, 0
+    while (left := state.agg(F.count_distinct("far")).first()[0]) not in (0, receivers):
+        further = lookup(state, state.selectExpr("node as far", "far as further"), ["far"])
+        handed = state.dropna(subset="far").selectExpr(
+            "far as node", "count", "total", f"depth + {reach} as depth", "in_core"
+        )
+        kept = ("depth", "in_core", "up", "value", "direct")
+        merged = (
+            stack([further, handed])
+            .groupBy("node")
+            .agg(
+                F.max("further").alias("far"),
+                *(F.sum(name).alias(name) for name in ("count", "total")),
+                *(F.max(name).alias(name) for name in kept),
+            )
+        )
+        state, reach, receivers = materialize(merged, "subtrees"), 2 * reach, left
+    looping = state.selectExpr("far as node", "true as loops").distinct()
+    in_core = F.expr("in_core or loops is not null")
+    return materialize(state.join(looping, "node", "left").withColumn("in_core", in_core), "trees")
+
+
+def _summed(parts: DataFrame, node: str, distance: Column) -> DataFrame:
+    return parts.groupBy(F.col(node).alias("node")).agg(
+        F.sum("count").alias("count"),
+        F.sum("total").alias("total"),
+        F.max(F.col("depth") + distance).alias("depth"),
+    )
+
+
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("least(node, other) as node", "greatest(node, other) as other")
     return materialize(ordered.where("node != other").distinct(), "edges")

@@ -5,18 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitbook.functions.money import money_or_zero, total_money
+from splitbook.functions.money import money_or_zero
 from splitbook.models.credits import recruiter_totals
 from splitbook.models.relationships import upline_links
-from splitbook.operators.graphs import shortest_paths
-from splitbook.operators.joins import lookup
+from splitbook.operators.graphs import shortest_paths, totals_below
 from splitbook.periods import AS_OF, REPORTING_YEAR
 from splitbook.plans.inputs import read_credits, read_relationships
+from splitbook.sources.workspace import materialize
 
 
 def override_chains(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> DataFrame:
     """Everyone above each recruiter at any depth, how far up, and whether the two lie on a loop."""
-    chains = _chains(spark, source, as_of)
+    chains = shortest_paths(_links(spark, source, as_of))
     back = chains.selectExpr("upline_name", "recruiter_name", "true").toDF(
         "recruiter_name", "upline_name", "in_loop"
     )
@@ -27,26 +27,18 @@ def downline_sales(
     spark: SparkSession, source: str, *, year: int = REPORTING_YEAR, as_of: date = AS_OF
 ) -> DataFrame:
     """Credited sales rolled up the hierarchy, counting everyone below each person once."""
-    sales = recruiter_totals(read_credits(spark, source, year))
-    downlines = (
-        lookup(_chains(spark, source, as_of), sales, ["recruiter_name"])
-        .groupBy(F.col("upline_name").alias("recruiter_name"))
-        .agg(
-            F.count_if(F.col("distance") == 1).alias("direct_count"),
-            F.count("*").alias("downline_count"),
-            F.max("distance").alias("max_depth"),
-            total_money("credited_total").alias("downline_credited"),
-        )
-    )
-    return lookup(downlines, sales, ["recruiter_name"]).select(
-        "recruiter_name",
-        "direct_count",
-        "downline_count",
-        "max_depth",
+    totals = recruiter_totals(read_credits(spark, source, year))
+    sales = materialize(totals.selectExpr("recruiter_name as node", "credited_total"), "sales")
+    downlines = totals_below(_links(spark, source, as_of), sales)
+    return downlines.join(sales, "node", "left").select(
+        F.col("node").alias("recruiter_name"),
+        F.col("direct").alias("direct_count"),
+        F.col("count").alias("downline_count"),
+        F.col("depth").alias("max_depth"),
         money_or_zero("credited_total").alias("own_credited"),
-        "downline_credited",
+        money_or_zero("total").alias("downline_credited"),
     )
 
 
-def _chains(spark: SparkSession, source: str, as_of: date) -> DataFrame:
-    return shortest_paths(upline_links(read_relationships(spark, source), as_of))
+def _links(spark: SparkSession, source: str, as_of: date) -> DataFrame:
+    return upline_links(read_relationships(spark, source), as_of)

@@ -24,7 +24,7 @@ from splitbook.sources.tables import write_table
 from splitbook.sources.workspace import materialize, new_folder
 
 # Terms count as written, not as parsed: clients pay `Net30` and `2/10 Net 30` after 30 days.
-_FEATURES = ("baseline", "terms", "client")
+_FEATURES = ("terms", "client")
 
 
 def predict_days_to_payment(
@@ -69,7 +69,6 @@ def _invoice_features(spark: SparkSession, source: str) -> DataFrame:
         "inv_date",
         "inv_due_date",
         "paid_on",
-        F.lit("all").alias("baseline"),
         fold_text("invoice_payment_terms").alias("terms"),
         fold_text("client_name").alias("client"),
     )
