@@ -6,7 +6,7 @@ One job number and one recruiter each hold about a third of the rows.
 import random
 from collections.abc import Sequence
 
-from splitbook.sources.schemas import SHEETS
+from splitbook.sources.schemas import ENTRY_LOGS, SHEETS
 
 NBSP, EM_SPACE, NEXT_LINE = "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\x85"
 STAFF = ["Ana Li", "Ben Oz", "Cy Wu", "Dee Ng", "Eli Ba", "Fay Ko", "Gus Ek", "Zoé Ray"]
@@ -83,7 +83,7 @@ _ROW_COUNTS = {
 
 
 def hostile_sheets(seed: int) -> dict[str, list[dict]]:
-    """All seven sheets. Positions span the whole bigint range, and some rows are entered twice."""
+    """All sheets and logs. Positions span the whole bigint range; some rows are entered twice."""
     rng = random.Random(seed)
     sheets = {}
     for sheet, count in _ROW_COUNTS.items():
@@ -92,6 +92,10 @@ def hostile_sheets(seed: int) -> dict[str, list[dict]]:
         rows += rng.choices(rows, k=count // 8)
         placed = zip(rows, _positions(rng, len(rows)), strict=True)
         sheets[sheet] = [row | {"source_order": position} for row, position in placed]
+    for log in ENTRY_LOGS:
+        logged = {row["source_order"] for row in sheets[log.removesuffix("_log")][3:]} | {2**50}
+        entries = zip(sorted(logged), rng.choices(MOMENTS, k=len(logged)), strict=True)
+        sheets[log] = [{"source_order": place, "entered_at": moment} for place, moment in entries]
     return sheets
 
 

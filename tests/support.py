@@ -1,7 +1,7 @@
 """Writing small sheets, and comparing results."""
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from splitbook.operators.skew import MIN_HEAVY_ROWS_SETTING
-from splitbook.sources.schemas import SHEETS
+from splitbook.sources.schemas import SOURCES
+from splitbook.sources.workspace import CHECKPOINT_SETTING
 
 # Plans small inputs as large ones are planned: no broadcasts, and heavy groups are spread out.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HEAVY_ROWS_SETTING: "0"}
@@ -28,7 +29,7 @@ def data_folder(name: str) -> str:
 
 def sheet_table(sheet: str, rows: Iterable[Mapping]) -> pa.Table:
     """A sheet from the cells that matter. Dates and decimals may be given as text."""
-    schema = to_arrow_schema(SHEETS[sheet])
+    schema = to_arrow_schema(SOURCES[sheet])
     typed = [
         {"source_order": position}
         | {name: _typed(value, schema.field(name).type) for name, value in row.items()}
@@ -48,9 +49,9 @@ def _typed(value: object, kind: pa.DataType) -> object:
 
 
 def write_sheets(folder: Path, **sheets: Iterable[Mapping]) -> str:
-    """Write all seven sheets, empty unless given, and return the folder as a source."""
+    """Write all sheets and entry logs, empty unless given, and return the folder as a source."""
     folder.mkdir(parents=True, exist_ok=True)
-    for sheet in SHEETS:
+    for sheet in SOURCES:
         pq.write_table(sheet_table(sheet, sheets.get(sheet, ())), folder / f"{sheet}.parquet")
     return str(folder)
 
@@ -72,6 +73,39 @@ def deal(job: str | None, fee: object = "1000", day: str | None = "2026-01-10",
     } | cells
 
 
+def shared_deal(job: str | None, fee: object, one: str, other: str, **cells) -> dict:
+    """A `deal` that two people share equally."""
+    halves = {"agreement_job_order_percentage": "0.5", "account_manager_percentage": "0.5"}
+    holders = {"agreement_job_order_recruiter": one, "account_manager_recruiter": other}
+    return deal(job, fee) | halves | holders | cells
+
+
+def plan(threshold: object, amount: str, **cells) -> dict:
+    """A bonus plan of Ana's from 2026 on, unless `cells` differ."""
+    return {
+        "employee_name": "Ana",
+        "bonus_plan": "Plan",
+        "bonus_start_date": "2026-01-01",
+        "bonus_threshold": threshold,
+        "bonus_amount": amount,
+        "effective_from": "2025-01-01",
+    } | cells
+
+
+def draw(name: str = "Ana", **cells) -> dict:
+    """An open draw of 100 per pay cycle from 2026 on, unless `cells` differ."""
+    return {"employee_name": name, "draw_start_date": "2026-01-01", "draw_amount": "100"} | cells
+
+
+def listing(names: str | None, month: str | None, sent: str | None = "2026-03-02") -> dict:
+    """A row of the activity form."""
+    return {
+        "form_timestamp": sent,
+        "activity_bonus_month": month,
+        "activity_bonus_recipient_s__": names,
+    }
+
+
 def tier(lower: str | None, higher: str | None, rate: str | None, **cells) -> dict:
     """A tier of Ana's schedule from 2025 on, unless `cells` differ."""
     return {
@@ -94,12 +128,11 @@ def receipt(job: str | None, moment: str | None, name: str | None = "Ana") -> di
 
 
 def run_sql(sql: str, source: str) -> pa.Table:
-    """Run DuckDB SQL over the sheets in a folder."""
+    """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for sheet in SHEETS:
-            path = Path(source) / f"{sheet}.parquet"
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(sheet)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -154,3 +187,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def recording_intermediates(spark: SparkSession) -> Iterator[dict[str, list[pq.FileMetaData]]]:
+    """After the block, the footers of the files that it materialized and left, by label."""
+    shared, found = Path(spark.conf.get(CHECKPOINT_SETTING)), defaultdict(list)
+    before = set(shared.iterdir())
+    yield found
+    for folder in set(shared.iterdir()) - before:
+        found[folder.name.split("-")[0]] += map(pq.read_metadata, folder.rglob("part-*.parquet"))

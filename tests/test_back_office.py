@@ -2,12 +2,14 @@
 
 from datetime import date
 
-from splitbook.plans.audits.plan_sheets import employee_directory, plan_row_audit
+from splitbook.plans.audits.plan_sheets import (
+    backdated_plan_audit,
+    employee_directory,
+    plan_row_audit,
+)
 from splitbook.plans.payouts.funding import draw_exposure, payroll_cash_cover
 from splitbook.plans.receivables.billing import invoice_dispatch
-from tests.support import deal, receipt, rule, texts_of, tier
-
-DRAW = {"employee_name": "Ana", "draw_start_date": "2026-01-01", "draw_amount": "100"}
+from tests.support import deal, draw, receipt, rule, texts_of, tier
 
 
 def test_an_invoice_goes_where_the_form_says_and_shows_the_salary_only_on_request(spark, sheets):
@@ -36,11 +38,23 @@ def test_an_invoice_goes_where_the_form_says_and_shows_the_salary_only_on_reques
     ]
 
 
+def test_a_reference_to_the_billing_address_is_replaced_by_it(spark, sheets):
+    by_post = {"remit_client_billing_": "MAIL TO THE BILLING  ADDRESS "}
+    addresses = {"A": "1 Main St ", "B": " ", "C": None}
+    deals = [deal(job, client_billing_address=text, **by_post) for job, text in addresses.items()]
+    result = invoice_dispatch(spark, sheets(form_response=deals))
+    assert texts_of(result, "job_order_number", "channel", "send_to", "blockers") == [
+        "A | post | 1 Main St | ",
+        "B | None | None | no_recipient",
+        "C | None | None | no_recipient",
+    ]
+
+
 def test_a_plan_row_is_listed_once_for_each_issue(spark, sheets):
     source = sheets(
         config_commission=[tier("0", None, "0.1"), tier("500", "500", "10")],
         config_commission_relationship=[rule("Ana"), rule("Ben", secondary_employee_name="Ben")],
-        config_draw=[DRAW | {"draw_end_date": "2025-12-31", "draw_max": "5", "balance_owed": "6"}],
+        config_draw=[draw(draw_end_date="2025-12-31", draw_max="5", balance_owed="6")],
     )
     assert texts_of(plan_row_audit(spark, source), "source_table", "source_order", "issue") == [
         "config_commission | 2 | empty_range",
@@ -65,9 +79,43 @@ def test_the_directory_shows_changed_and_shared_emails(spark, sheets):
         ],
     )
     assert texts_of(employee_directory(spark, source)) == [
-        "Ana | 0 | 1 | 2 | 0 | ana@agency.example | 2 | 2",
-        "Anna | 0 | 0 | 1 | 0 | ana@agency.example | 1 | 2",
-        "Ben | 0 | 0 | 1 | 0 | None | 0 | 0",
+        "Ana | 0 | 1 | 2 | 0 | 0 | ana@agency.example | 2 | 2",
+        "Anna | 0 | 0 | 1 | 0 | 0 | ana@agency.example | 1 | 2",
+        "Ben | 0 | 0 | 1 | 0 | 0 | None | 0 | 0",
+    ]
+
+
+def test_the_directory_has_secondaries_and_no_future_addresses(spark, sheets):
+    ben = {"secondary_employee_name": "Ben", "secondary__employee_email": "team@agency.example"}
+    source = sheets(
+        config_commission_relationship=[
+            rule("Ana", primary_employee_email="team@agency.example", **ben),
+            rule("Ana", primary_employee_email="next@agency.example", effective_from="2027-01-01"),
+        ]
+    )
+    assert texts_of(employee_directory(spark, source)) == [
+        "Ana | 0 | 0 | 2 | 0 | 0 | team@agency.example | 1 | 2",
+        "Ben | 0 | 0 | 0 | 0 | 1 | team@agency.example | 1 | 2",
+    ]
+    next_year = employee_directory(spark, source, as_of=date(2027, 1, 1))
+    assert texts_of(next_year, "employee_email") == ["next@agency.example", "team@agency.example"]
+
+
+def test_a_late_version_misses_runs_and_sales_until_it_is_entered_or_replaced(spark, sheets):
+    effective = ["2026-01-10", "2026-01-10", "2026-02-01", "2026-03-01", "2026-04-01", "2026-05-02"]
+    entered = ["2026-06-01", "2026-01-31 23:59:59", "2026-08-01", "2026-03-01 09:00", None]
+    sold = {"2026-01-09": 1, "2026-01-10": 20, "2026-01-30": -300, "2026-01-31": 4, "2026-02-28": 5}
+    source = sheets(
+        form_response=[deal(day, fee, day, offer_signature_date=None) for day, fee in sold.items()]
+        + [deal("undated", day=None)],
+        config_commission=[tier("0", None, "0.1", effective_from=day) for day in effective],
+        config_commission_log=[{"entered_at": moment} for moment in [*entered, "2026-05-03"]],
+        config_draw=[draw(effective_from="2026-01-01")],
+    )
+    assert texts_of(backdated_plan_audit(spark, source).drop("employee_name")) == [
+        "config_commission | 2026-01-10 | 2026-01-31 | 2026-01-30 | 1 | 2 | -280.00",
+        "config_commission | 2026-02-01 | 2026-08-01 | 2026-02-28 | 2 | 1 | 5.00",
+        "config_commission | 2026-05-02 | 2026-05-03 | 2026-05-02 | 0 | 0 | 0.00",
     ]
 
 
@@ -76,7 +124,8 @@ def test_a_draw_is_paid_out_while_a_commission_is_held(spark, sheets):
         form_response=[deal("A", "1500")],
         form_payment=[receipt("A", "2026-01-20"), receipt("A", "2026-02-02")],
         config_commission=[tier(None, None, "0.1")],
-        config_draw=[DRAW | {"draw_end_date": "2026-02-15"}],
+        config_commission_relationship=[rule("Ana", commission_hold_days=25)],
+        config_draw=[draw(draw_end_date="2026-02-15")],
     )
     assert texts_of(draw_exposure(spark, source, as_of=date(2026, 2, 1))) == [
         "Ana | 2026-01-31 | 200.00 | 0.00 | 200.00 | 150.00 | 50.00"
@@ -84,8 +133,51 @@ def test_a_draw_is_paid_out_while_a_commission_is_held(spark, sheets):
     cycles = texts_of(payroll_cash_cover(spark, source))
     assert len(cycles) == 24
     assert cycles[:4] == [
-        "2026-01-15 | 0.00 | 100.00 | -100.00 | -100.00",
-        "2026-01-31 | 1500.00 | 100.00 | 1400.00 | 1300.00",
-        "2026-02-15 | 0.00 | 100.00 | -100.00 | 1200.00",
-        "2026-02-28 | 0.00 | 0.00 | 0.00 | 1200.00",
+        "2026-01-15 | 0.00 | 100.00 | -100.00 | -100.00 | 0.00 | 0.00",
+        "2026-01-31 | 1500.00 | 100.00 | 1400.00 | 1300.00 | 0.00 | 0.00",
+        "2026-02-15 | 0.00 | 100.00 | -100.00 | 1200.00 | 0.00 | 0.00",
+        "2026-02-28 | 0.00 | 0.00 | 0.00 | 1200.00 | 0.00 | 0.00",
+    ]
+
+
+def test_every_debt_shows_under_the_draw_in_force_at_the_close(spark, sheets):
+    last_year = {"draw_start_date": "2025-01-01", "draw_end_date": "2025-12-31"}
+    source = sheets(
+        form_response=[deal("A", "1500", agreement_job_order_recruiter="Cy")],
+        form_payment=[receipt("A", "2026-07-01", "Cy")],
+        config_commission=[tier(None, None, "0.1", employee_name="Cy")],
+        config_draw=[
+            draw("Ana", balance_owed="5000", **last_year),
+            draw("Ben", effective_from="2026-01-01"),
+            draw("Ben", effective_from="2026-09-01", draw_start_date="2026-09-01"),
+            draw("Cy", balance_owed="80"),
+            draw("Dee", effective_from="2026-07-01", balance_owed="9"),
+            draw("Eli", draw_start_date=None),
+        ],
+    )
+    assert texts_of(draw_exposure(spark, source)) == [
+        "Ana | None | 0.00 | 0.00 | 5000.00 | 0.00 | 5000.00",
+        "Ben | 2026-06-30 | 1200.00 | 0.00 | 1200.00 | 0.00 | 1200.00",
+        "Cy | 2026-06-30 | 1100.00 | 50.00 | 1130.00 | 0.00 | 1130.00",
+        "Eli | None | 0.00 | 0.00 | 0.00 | 0.00 | 0.00",
+    ]
+
+
+def test_cash_and_pay_on_the_deals_of_other_years_count(spark, sheets):
+    source = sheets(
+        form_response=[
+            deal("old", "9000", "2025-12-22", offer_signature_date="2025-12-20"),
+            deal("unsigned", "70", offer_signature_date=None),
+            deal("new", "1000"),
+        ],
+        form_payment=[receipt(job, "2026-01-12") for job in ("old", "unsigned", "new")],
+        config_commission=[tier("0", "5000", "0.1"), tier("5000", None, "0.2")],
+        config_commission_relationship=[
+            rule("Ana", secondary_employee_name="Ben", commission_rate="0.01")
+        ],
+    )
+    # Last year's deal earns 20% and 1%. This year's sales start anew, so its deal earns 10% and 1%.
+    assert texts_of(payroll_cash_cover(spark, source))[:2] == [
+        "2026-01-15 | 10070.00 | 2000.00 | 8070.00 | 8070.00 | 9070.00 | 1890.00",
+        "2026-01-31 | 0.00 | 0.00 | 0.00 | 8070.00 | 0.00 | 0.00",
     ]

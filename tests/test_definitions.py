@@ -9,6 +9,7 @@ from splitbook.jobs import JOBS
 from tests.support import AS_IF_LARGE, assert_same, data_folder, run_sql
 
 STATED = [name for name in JOBS if has_definition(name)]
+UNSTATED = sorted(JOBS.keys() - {*STATED, "load_exports", "publish_staging_views"})
 LOOK_AHEAD = 4
 
 
@@ -44,7 +45,7 @@ def test_a_job_returns_what_its_sql_states(result_of, source, empty, name):
     assert_same(result_of(name), expected)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*STATED, "load_exports"}))
+@pytest.mark.parametrize("name", UNSTATED)
 def test_the_other_jobs_accept_empty_sheets(spark, empty, name):
     rows = JOBS[name](spark, empty).collect()
     assert rows == ([("total", None, None, 0, 0, 0)] if name == "approx_distinct_clients" else [])

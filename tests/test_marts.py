@@ -17,7 +17,7 @@ from splitbook.plans.marts.quality import quality_failures, quality_report
 from splitbook.plans.staging.views import stage_form_activity, stage_form_response
 from splitbook.sources.schemas import SchemaError
 from splitbook.sources.tables import read_table
-from tests.support import assert_same, deal, rule, texts_of
+from tests.support import assert_same, deal, recording_intermediates, rule, texts_of
 
 DEALS = [
     deal("J100", "18000", "2026-01-19"),
@@ -155,6 +155,17 @@ def test_a_second_relationship_row_doubles_the_credit_unless_deduped(spark, cy_l
     assert texts_of(detail, "is_valid_split") == ["False"] * 6
 
 
+def test_what_is_stored_on_the_way_does_not_grow_with_relationship_rows(spark, sheets):
+    def stored_bytes(times):
+        deals = [deal(str(job)) for job in range(200)]
+        source = sheets(form_response=deals, config_commission_relationship=[rule("Ana")] * times)
+        with recording_intermediates(spark) as stored:
+            assert commission_summary(spark, source).first().notes.count("credit") == times
+        return sum(file.row_group(0).total_byte_size for file in stored["reported_credits"])
+
+    assert stored_bytes(3000) < 1.1 * stored_bytes(1)
+
+
 def test_the_checks_catch_a_doubled_credit(spark, cy_listed_twice):
     report = quality_report(spark, cy_listed_twice)
     assert report.count() == 24

@@ -22,7 +22,7 @@ from splitbook.operators.checks import (
     require_none,
 )
 from splitbook.operators.clustering import cluster_centers, nearest_center
-from splitbook.operators.graphs import shortest_paths, with_component
+from splitbook.operators.graphs import shortest_paths, totals_below, with_component
 from splitbook.operators.joins import lookup
 from splitbook.operators.latest import latest_per_key
 from splitbook.operators.numbering import number_rows
@@ -75,6 +75,15 @@ def test_rows_are_numbered_in_order_however_positions_are_spread(spark, sizes):
     assert rows_of(numbered, "was", "at") == Counter(zip(ordered, starts))
 
 
+@pytest.mark.usefixtures("either_plan")
+@pytest.mark.parametrize("broadcast_blocks", [2, 1000])
+def test_rows_are_numbered_among_others(spark, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr("splitbook.operators.numbering.MAX_BROADCAST_BLOCKS", broadcast_blocks)
+    everything = spark.range(1, 301).selectExpr("id", "(id - 90) * 9973 as at")
+    numbered = number_rows(everything.where("id % 7 = 1"), "at", among=everything)
+    assert rows_of(numbered) == Counter((number, number) for number in range(1, 301, 7))
+
+
 def test_the_latest_row_wins_even_if_it_is_then_dropped(spark):
     rows = spark.createDataFrame(
         [("a", 1, 1, "old"), ("a", 2, 2, None), (None, None, 3, "x"), (None, None, 4, "y")],
@@ -237,6 +246,27 @@ def test_shortest_paths_follow_long_chains_and_loops(spark):
     assert rows_of(shortest_paths(spark.createDataFrame(links, "a int, b int"))) == expected
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_totals_below_count_each_node_once_through_trees_forks_and_loops(spark, seed):
+    rng = random.Random(seed)
+    links = [(n, n + 1) for n in range(20)] + [(20, 15), (3, 3), (0, 1)]
+    links += [(n, rng.randrange(21, 120)) for n in range(21, 115)]
+    links += [(rng.randrange(21, 120), rng.randrange(21, 120)) for _ in range(6 * seed)]
+    below = defaultdict(dict)
+    for start in range(120):
+        for end, distance in distances_from(start, links).items():
+            if distance:
+                below[end][start] = distance
+    expected = Counter(
+        (node, len(found), sum(n for n in found if n % 3), max(steps), steps.count(1))
+        for node, found in below.items()
+        for steps in [list(found.values())]
+    )
+    values = spark.range(130).where("id % 3 != 0").selectExpr("int(id) as node", "id")
+    totals = totals_below(spark.createDataFrame(links, "a int, b int"), values).fillna(0)
+    assert rows_of(totals, "node", "count", "total", "depth", "direct") == expected
+
+
 def test_components_join_chains_and_stars(spark):
     links = [(n + 1, n) for n in range(120)] + [(200, n) for n in range(201, 260)] + [(300, 300)]
     nodes = spark.range(305).selectExpr("int(id) as node")

@@ -22,24 +22,29 @@ from splitbook.plans.payouts.commissions import (
 )
 from splitbook.plans.payouts.payroll import draw_netting, payroll_register
 from splitbook.plans.payouts.true_up import payroll_true_up
+from splitbook.sources.schemas import DATED_BY
 from splitbook.sources.tables import read_table
 from tests.hostile import hostile_sheets
-from tests.support import assert_same, deal, receipt, rule, run_sql, texts_of, tier, write_sheets
+from tests.support import (
+    assert_same,
+    data_folder,
+    deal,
+    draw,
+    listing,
+    plan,
+    receipt,
+    recording_intermediates,
+    rule,
+    run_sql,
+    sheet_table,
+    texts_of,
+    tier,
+    write_sheets,
+)
 
 TEN_PERCENT = [tier(None, None, "0.1")]
 
 
-def plan(threshold, amount, **cells):
-    return {
-        "employee_name": "Ana",
-        "bonus_plan": "Plan",
-        "bonus_start_date": "2026-01-01",
-        "bonus_threshold": threshold,
-        "bonus_amount": amount,
-        "effective_from": "2025-01-01",
-    } | cells
-
-
 def test_tiers_with_a_gap_and_an_overlap(spark, sheets):
     source = sheets(
         form_response=[
@@ -131,11 +136,6 @@ def test_an_override_goes_one_level_up_while_its_version_lasts(spark, sheets):
 
 
 def test_each_bonus_is_paid_once(spark, sheets):
-    listing = {
-        "form_timestamp": "2026-03-02",
-        "activity_bonus_month": "2026-02-10",
-        "activity_bonus_recipient_s__": "Ana, Ana ,Ben",
-    }
     source = sheets(
         form_response=[
             deal("A", "900", "2026-01-10"),
@@ -143,7 +143,7 @@ def test_each_bonus_is_paid_once(spark, sheets):
             deal("C", "-500", "2026-02-01"),
             deal("D", "800", "2026-08-01"),
         ],
-        form_activity=[listing, listing],
+        form_activity=[listing("Ana, Ana ,Ben", "2026-02-10")] * 2,
         config_bonus=[
             plan(None, "50"),
             plan(None, "70", effective_from="2026-02-02"),
@@ -163,6 +163,21 @@ def test_each_bonus_is_paid_once(spark, sheets):
     ]
 
 
+def test_progress_is_measured_against_the_terms_in_force(spark, sheets):
+    source = sheets(
+        form_response=[deal("A", "600")],
+        config_bonus=[
+            plan("700", "10"),
+            plan("1000", "20", effective_from="2026-06-30"),
+            plan("500", "30", effective_from="2026-07-01"),
+            plan("500", "40", bonus_plan="Not yet agreed", effective_from="2026-07-01"),
+            plan("900", "50", bonus_plan="Undated", effective_from=None),
+        ],
+    )
+    progress = bonus_plan_progress(spark, source).select("bonus_amount", "sales_needed")
+    assert texts_of(progress) == ["20.00 | 400.00", "50.00 | 300.00"]
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", [threshold_bonus, bonus_plan_progress])
 def test_a_recruiter_with_hundreds_of_bonus_plans(spark, sheets, job):
@@ -183,18 +198,10 @@ def test_a_recruiter_with_hundreds_of_bonus_plans(spark, sheets, job):
 
 
 def test_a_draw_is_advanced_up_to_its_cap_and_then_repaid(spark, sheets):
-    draw = {
-        "employee_name": "Ana",
-        "draw_start_date": "2026-01-01",
-        "draw_end_date": "2026-03-15",
-        "draw_amount": "100",
-        "draw_max": "180",
-        "balance_owed": "20",
-    }
     source = sheets(
         form_response=[deal("A", "2000", "2026-02-20"), deal("B", "5000", "2026-03-01")],
         config_commission=TEN_PERCENT,
-        config_draw=[draw],
+        config_draw=[draw(draw_end_date="2026-03-15", draw_max="180", balance_owed="20")],
     )
     assert texts_of(draw_netting(spark, source), "pay_date", "closing_balance", "net_pay") == [
         "2026-01-15 | 120.00 | 100.00",
@@ -217,7 +224,8 @@ def test_payroll_has_a_folder_per_run_and_sets_unpayable_commissions_aside(spark
     assert [folder.name for folder in folders] == ["pay_date=2026-02-28"]
 
 
-def test_a_ledger_with_a_doubled_event_is_rejected(spark, sheets, monkeypatch):
+def test_a_ledger_with_a_doubled_event_replaces_nothing(spark, sheets, target, monkeypatch):
+    ledger.payout_ledger(spark, sheets(form_response=[deal("good")]), target=target)
     read_payouts = ledger.read_payouts
 
     def every_payout_twice(*arguments):
@@ -226,7 +234,8 @@ def test_a_ledger_with_a_doubled_event_is_rejected(spark, sheets, monkeypatch):
 
     monkeypatch.setattr(ledger, "read_payouts", every_payout_twice)
     with pytest.raises(DataQualityError, match="occurs once"):
-        ledger.payout_ledger(spark, sheets(form_response=[deal("A")]))
+        ledger.payout_ledger(spark, sheets(form_response=[deal("A")]), target=target)
+    assert texts_of(read_table(spark, target, "payout_ledger"), "job_order_number") == ["good"]
 
 
 def test_report_lines_must_add_up_to_the_cent(spark):
@@ -262,24 +271,62 @@ def test_corrections_after_a_run_are_booked_in_the_next(spark, sheets):
     ]
 
 
+@pytest.mark.parametrize(
+    ("start", "booked"),
+    [("2026-09-01", "200.00 | 0.00 | 1800.00"), ("2026-08-01", "200.00 | 200.00 | 2000.00")],
+)
+def test_a_new_draw_restates_only_the_runs_that_it_covers(spark, sheets, start, booked):
+    newer = draw(draw_amount="200", draw_start_date=start, effective_from="2026-09-01")
+    runs = payroll_true_up(spark, sheets(config_draw=[draw(), newer]))
+    september = runs.where("pay_date = '2026-09-15'")
+    assert texts_of(september, "regular_pay", "true_up", "paid_to_date") == [booked]
+
+
+def test_replaying_24_runs_stores_less_than_two_ledgers(spark):
+    source = data_folder("sf0.001")
+    with recording_intermediates(spark) as stored:
+        payroll_true_up(spark, source)
+    replayed = sum(file.num_rows for file in stored["replayed_ledger"])
+    assert 0 < replayed < 2 * run_sql(definition("payout_ledger"), source).num_rows
+
+
+def advances_under_older_draws(draws, register, runs):
+    """The register knows only each person's latest draw. This nets the runs before its start."""
+    earned = Counter()
+    for line in register.to_pylist():
+        pay = line["commission_total"] + line["bonus_total"]
+        earned[line["recruiter_name"], line["pay_date"]] = pay
+    named, replaced_from = [row for row in draws if row["employee_name"] is not None], {}
+    named.sort(key=lambda row: (row["effective_from"] or "", row["source_order"]), reverse=True)
+    for row in sheet_table("config_draw", named).to_pylist():
+        name, start = row["employee_name"], row["draw_start_date"]
+        balance = row["balance_owed"] or 0
+        for run in runs if start and name in replaced_from else ():
+            if start <= run <= (row["draw_end_date"] or run) and run < replaced_from[name]:
+                owed = max(balance + (row["draw_amount"] or 0) - earned[name, run], 0)
+                cap = owed if row["draw_max"] is None else max(row["draw_max"], balance)
+                advance = min(owed, cap) - balance
+                balance += advance
+                yield {"recruiter_name": name, "pay_date": run, "net_pay": advance}
+        begins = start or row["effective_from"] or date.min
+        replaced_from[name] = min(begins, replaced_from.get(name, date.max))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_true_up_equals_running_the_payroll_anew_on_each_pay_date(spark, tmp_path):
     sheets = hostile_sheets(seed=2)
-    dated_by = dict.fromkeys(sheets, "effective_from") | {
-        "form_response": "form_timestamp",
-        "form_activity": "form_timestamp",
-        "form_payment": "payment_received_date",
-    }
+    runs = spark.range(1).select(F.explode(pay_dates_of(2026))).toArrow()[0].to_pylist()
     expected, paid = [], Counter()
-    for run in spark.range(1).select(F.explode(pay_dates_of(2026))).toArrow()[0].to_pylist():
+    for run in runs:
         known = {
-            sheet: [row for row in rows if (row[dated_by[sheet]] or "")[:10] <= str(run)]
-            for sheet, rows in sheets.items()
+            sheet: [row for row in sheets[sheet] if (row[dated] or "")[:10] <= str(run)]
+            for sheet, dated in DATED_BY.items()
         }
         source = write_sheets(tmp_path / str(run), **known)
         register = run_sql(definition("payroll_register"), source)
         owed, regular = Counter(), Counter()
-        for line in register.to_pylist():
+        older = advances_under_older_draws(known["config_draw"], register, runs)
+        for line in [*register.to_pylist(), *older]:
             owed[line["recruiter_name"]] += line["net_pay"] * (line["pay_date"] <= run)
             regular[line["recruiter_name"]] += line["net_pay"] * (line["pay_date"] == run)
         for name in owed.keys() | paid.keys():

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,19 +11,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from splitbook.jobs import JOBS
+from splitbook.operators.checks import DataQualityError, require_none
 from splitbook.plans.marts.fact import commission_summary, fact_commission_payout
 from splitbook.session import concurrently
-from splitbook.sources import keyed_table
+from splitbook.sources import files, keyed_table
 from splitbook.sources.csv_exports import export_sheet, load_exports
 from splitbook.sources.schemas import SHEETS
-from splitbook.sources.tables import read_source, read_table, write_table
+from splitbook.sources.tables import REPLACED_FOLDER, read_source, read_table, write_table
 from splitbook.sources.workspace import (
     CHECKPOINT_SETTING,
     discarding_intermediates,
     materialize,
     new_folder,
 )
-from tests.support import assert_same, texts_of
+from tests.support import assert_same, recording_intermediates, texts_of
 
 
 @pytest.fixture
@@ -96,12 +98,66 @@ def test_sheets_and_marts_may_live_in_the_catalog(spark, hostile):
     assert_same(spark.table("agency.fact_commission_payout"), commission_summary(spark, hostile))
 
 
+@pytest.fixture(params=["folder", "catalog"])
+def location(request, spark, target):
+    if request.param == "folder":
+        return target
+    database = f"marts_{uuid4().hex}"
+    spark.sql(f"create database {database} location '{target}'")
+    return f"catalog:{database}"
+
+
+@pytest.mark.parametrize("partition_by", [None, "odd"])
+def test_only_a_complete_and_checked_table_replaces_one(spark, location, target, partition_by):
+    def write(value, **options):
+        rows = spark.range(4).selectExpr(f"{value} as value", "int(id % 2) as odd")
+        write_table(rows, location, "numbers", partition_by, **options)
+
+    def stored():
+        return "".join(texts_of(read_table(spark.newSession(), location, "numbers"), "value"))
+
+    write("id")
+    with pytest.raises((PySparkException, Py4JJavaError), match="made-up fault"):
+        write("if(id < 3, 9, raise_error('made-up fault'))")
+    with pytest.raises(DataQualityError):
+        write("9", check=lambda rows: require_none(rows.where("value = 9"), "no nines"))
+    assert stored() == "0123" and len(list(Path(target).iterdir())) == 1
+    write("id + 4")
+    assert stored() == "4567"
+
+
+def test_a_swap_that_fails_halfway_is_undone(spark, target, monkeypatch):
+    write_table(spark.range(1), target, "numbers")
+    move = files.move
+
+    def refuse_drafts(session, old, new):
+        if "_draft_" in old:
+            raise OSError("made-up fault")
+        move(session, old, new)
+
+    monkeypatch.setattr(files, "move", refuse_drafts)
+    with pytest.raises(OSError, match="made-up"):
+        write_table(spark.range(5), target, "numbers")
+    assert read_table(spark, target, "numbers").count() == 1
+
+
+def test_a_table_may_be_rebuilt_from_itself_and_is_kept_aside(spark, target):
+    first = write_table(spark.range(2), target, "numbers")
+    assert texts_of(write_table(first.union(first), target, "numbers")) == list("0011")
+    (aside,) = Path(target, REPLACED_FOLDER).iterdir()
+    assert texts_of(spark.read.parquet(str(aside))) == ["0", "1"]
+
+
 @pytest.fixture
 def table(spark, target, monkeypatch):
     monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
     return keyed_table.KeyedTable(spark, target, ["key"], StructType.fromDDL("key string, n int"))
 
 
+def reopened(table):
+    return keyed_table.KeyedTable(table.spark, table.path, table.keys, table.schema)
+
+
 def change(table, upserts, deletes=(), **options):
     rows = table.spark.createDataFrame(list(upserts.items()), table.schema)
     keys = table.spark.createDataFrame([(key,) for key in deletes], "key string")
@@ -118,11 +174,21 @@ def test_a_keyed_table_behaves_like_a_dictionary(table):
     ]
     states = [{}]
     for upserts, deletes in batches:
-        change(table, upserts, deletes)
+        change(reopened(table), upserts, deletes)
         states.append({k: v for k, v in (states[-1] | upserts).items() if k not in deletes})
     assert [dict(table.read(before=n).collect()) for n in range(len(states))] == states
 
 
+def test_a_keyed_table_removes_only_its_own_obsolete_batches(table, target):
+    change(reopened(table), {"first": 0})
+    for number in range(1, 8):
+        change(table, {"a": number})
+    kept = sorted(folder.name for folder in Path(target).iterdir())
+    assert kept == ["batch=0", "batch=6", "batch=7"]
+    assert table.obsolete_folders() == [f"{target}/batch=0"]
+    assert texts_of(table.read(before=7)) == ["a | 6", "first | 0"]
+
+
 def test_a_keyed_table_ignores_unfinished_and_repeated_batches(table, target):
     change(table, {"a": 1})
     change(table, {"a": 2, "lost": 2})
@@ -153,6 +219,12 @@ def test_a_job_with_a_target_leaves_nothing_else_behind(spark, hostile, target,
     assert set(shared.iterdir()) == before
 
 
+def test_checks_leave_only_their_findings(spark, hostile):
+    with recording_intermediates(spark) as stored:
+        assert JOBS["quality_failures"](spark, hostile).count() > 0
+    assert set(stored) == {"findings"}
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})

@@ -15,7 +15,7 @@ from splitbook.plans.history.incremental import CreditStore, merge_resubmitted_d
 from splitbook.sources.keyed_table import KeyedTable
 from splitbook.sources.tables import read_source
 from tests.hostile import hostile_sheets
-from tests.support import assert_same, deal, run_sql, sheet_table, texts_of
+from tests.support import assert_same, deal, listing, run_sql, sheet_table, texts_of
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 FORMS = ("form_response", "form_payment", "form_activity")
@@ -88,6 +88,34 @@ def test_a_sheet_in_one_file_is_streamed_in_batches_as_it_grows(spark, sheets, t
     assert submissions_seen(4) == ["4"]
 
 
+def test_a_stream_starts_on_an_empty_folder_and_keeps_each_latest_submission(spark, tmp_path):
+    def latest():
+        jobs = JOBS["stream_latest_submissions"](spark, str(tmp_path), target=str(tmp_path))
+        counted = ("submission_count", "first_submitted")
+        return texts_of(jobs, "job_order_number", "source_order", *counted)
+
+    folder = tmp_path / "form_response.parquet"
+    folder.mkdir()
+    assert latest() == []
+    sent = [("A", "2026-02-01"), ("A", "2026-02-01"), ("A", "2026-01-01"), ("A", None)]
+    rows = [deal(job, form_timestamp=moment) for job, moment in [*sent, (None, None), (None, None)]]
+    pq.write_table(sheet_table("form_response", rows), folder / "first.parquet")
+    assert latest() == ["A | 2 | 4 | 2026-01-01 00:00:00", "None | 6 | 2 | None"]
+
+
+def test_an_award_is_emitted_once_per_exact_name_and_month(spark, sheets):
+    forms = [
+        listing("Ana, ana,,\tAna", "2026-02-01"),
+        listing("Ana", "2026-02-28", sent="2027-06-01"),
+        listing("Ben", "2025-12-31", sent="2026-01-01 00:00:01"),
+        listing("Cy", "2025-12-31", sent="2026-01-01 00:00:00"),
+        listing("Dee", None),
+        listing(None, "2026-02-01"),
+    ]
+    awards = JOBS["stream_activity_recipients"](spark, sheets(form_activity=forms))
+    assert texts_of(awards) == ["Ana | 2026-02-01", "Ben | 2025-12-01", "ana | 2026-02-01"]
+
+
 @pytest.mark.parametrize("name", ["merge_resubmitted_deals", "refresh_credits_incrementally"])
 def test_applying_a_batch_again_changes_nothing(spark, hostile, target, name):
     JOBS[name](spark, hostile, target=target)
