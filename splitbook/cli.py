@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args
 
@@ -18,18 +18,18 @@ _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _LOCATION = "a folder, or catalog:<database>"
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name in a session of its own."""
-    arguments = parse_arguments(argv)
+    arguments = parse_arguments(argv, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("splitbook").setLevel(logging.INFO)
     with build_session() as spark:
-        run(spark, arguments)
+        run(spark, arguments, jobs)
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def run(spark: SparkSession, arguments: argparse.Namespace, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run a job, store the rows that it returns or show the first of them, and tidy up."""
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     with discarding_intermediates(spark):
         result = job(spark, arguments.source, **options)
@@ -39,13 +39,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.show(arguments.rows, truncate=40)
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS
+) -> argparse.Namespace:
     """Read the command line, or exit with its usage."""
-    parser = argparse.ArgumentParser(
-        prog="splitbook", description="Sales credit, commission and payroll jobs on Apache Spark."
-    )
+    parser = argparse.ArgumentParser(prog="splitbook", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -53,7 +53,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
             description=about,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("source", help=f"where the sheets are: {_LOCATION}")
+        command.add_argument("source", help=f"where the tables are: {_LOCATION}")
         for option in _options(job):
             _add_option(command, option)
         command.add_argument("--output", help=f"store the returned rows here: {_LOCATION}")
