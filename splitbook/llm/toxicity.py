@@ -20,6 +20,7 @@ from splitbook.functions import ColumnOrName
 from splitbook.llm.arrays import distinct, run_starts, scramble
 from splitbook.llm.frames import once_per_task
 from splitbook.llm.texts import over_texts, scan_words
+from splitbook.operators.latest import latest_per_key
 
 # The places of a feature's words, counted from its first: words, pairs, and pairs around a gap.
 WORD_PATTERNS = ((0,), (0, 1), (0, 2), (0, 3))
@@ -75,8 +76,8 @@ def train_toxicity(
         min_documents: A feature in fewer sampled documents gets no weight. So the model never has
             more than `max_occurrences / min_documents` weights, and usually a few hundred.
 
-    The model doesn't depend on how the rows are partitioned. A repeated row is learned from as
-    often as it occurs. Without any labelled document, the model calls nothing toxic.
+    The model doesn't depend on how the rows are partitioned. Of the rows that share an id, only the
+    greatest text is learned from. Without any labelled document, the model calls nothing toxic.
     """
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     known = (
@@ -109,10 +110,10 @@ def train_toxicity(
         yield pa.record_batch({**model, "intercept": [intercept]})
 
     fitted = (
-        texts.join(F.broadcast(harmless.union(toxic)), "id")
+        latest_per_key(texts.join(F.broadcast(harmless.union(toxic)), "id"), ["id"], ["text"])
         .select("id", "label", over_texts(list_features, "array<int>", "text").alias("features"))
         .repartition(1)
-        .sortWithinPartitions(F.xxhash64("id", F.lit(seed + 1)), "id", F.xxhash64("features"))
+        .sortWithinPartitions(F.xxhash64("id", F.lit(seed + 1)), "id")
         .mapInArrow(fit, "features array<long>, weights array<double>, intercept double")
         .first()
     )

@@ -91,10 +91,10 @@ def test_odd_texts_get_a_low_score_and_null_is_like_empty(spark, model):
     assert all(0 <= score < 0.5 for score in scores) and scores[0] == scores[1]
 
 
-def test_partitions_odd_labels_and_extra_columns_leave_the_model_alone(spark, training, model):
+def test_repeats_odd_labels_and_extra_columns_leave_the_model_alone(spark, training, model):
     docs, labels = training
     odd = frame(spark, [(None, 1), (1, None), (2, 7), (0, 0), (0, 1), (99_999, 1)], LABELS)
-    docs = docs.selectExpr("*", "1 as id", "2 as label", "3 as features", "1 as toxic")
+    docs = docs.union(docs).selectExpr("*", "1 as id", "2 as label", "3 as features", "1 as toxic")
     again = train_toxicity(docs.repartition(5), labels.union(odd).selectExpr("*", "'x' as text"))
     assert again.features.tolist() == model.features.tolist()
     assert again.weights.tolist() == model.weights.tolist()
