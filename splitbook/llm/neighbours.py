@@ -101,6 +101,33 @@ def nearest_by_collisions(
     return search_blocks(index, _non_zero(queries, id_col, vector_col), search, k, "double")
 
 
+def measured_recall(
+    index: BlockIndex,
+    queries: DataFrame,
+    found: DataFrame,
+    k: int,
+    *,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> float:
+    """The share of the queries' true `k` nearest that a search has `found`; 1 if there are none.
+
+    This scores every query against every row, so on a large index give it a sample of the queries.
+    """
+
+    def score_all(block: Block, query_ids: np.ndarray, matrix: np.ndarray) -> Iterator[Matches]:
+        ids, components = block["ids"], block["components"]
+        for first, own_ids, portion in query_portions(query_ids, matrix, len(components), 1):
+            rows = np.flatnonzero(ids != own_ids)
+            scores = _inner_products(components, portion, np.zeros_like(rows), rows)
+            best = np.argsort(-scores, kind="stable")[:k]
+            yield np.full(len(best), first), ids[rows[best]], scores[best]
+
+    true = search_blocks(index, _non_zero(queries, id_col, vector_col), score_all, k, "double")
+    compared = true.select("query_id", "id").join(found, ["query_id", "id"], "left")
+    return compared.selectExpr("coalesce(avg(int(rank is not null)), 1)").first()[0]
+
+
 def collision_threshold(projections: int, assurance: float) -> int:
     """The count that a row right at the search radius reaches with the given probability."""
     chance = 2 * NormalDist().cdf(_HALF_WINDOW) - 1
@@ -131,7 +158,7 @@ class _Searcher:
             places, rows = set_bits(frequent & unverified[searching])
             unverified[searching] &= ~frequent
             numbers = searching[places]
-            scores = self._inner_products(queries, numbers, rows)
+            scores = _inner_products(block["components"], queries, numbers, rows)
             good = scores >= kth_score[numbers]
             best = best_matches([*found, (numbers[good], rows[good], scores[good])], self._k)
             found = [best]
@@ -154,14 +181,15 @@ class _Searcher:
             collisions.add(before.take(last_page + 1, axis=0) ^ before.take(first_page, axis=0))
         return at_least(collisions.slices(), self._threshold)
 
-    def _inner_products(
-        self, queries: np.ndarray, numbers: np.ndarray, rows: np.ndarray
-    ) -> np.ndarray:
-        """Summed in the order of the components, so that equal vectors tie exactly."""
-        scores, counts = np.zeros(len(rows)), np.bincount(numbers, minlength=len(queries))
-        for asked, stored in zip(queries.T, self._block["components"]):
-            scores += asked.repeat(counts) * stored.take(rows)
-        return scores
+
+def _inner_products(
+    components: np.ndarray, queries: np.ndarray, numbers: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """Of ascending query numbers and rows. Summed in order, so that equal vectors tie exactly."""
+    scores, counts = np.zeros(len(rows)), np.bincount(numbers, minlength=len(queries))
+    for asked, stored in zip(queries.T, components):
+        scores += asked.repeat(counts) * stored.take(rows)
+    return scores
 
 
 def _non_zero(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -2,16 +2,12 @@
 
 import random
 from collections.abc import Iterable
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from splitbook.definitions import definition
-
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 SYLLABLES = {
     "north": ["sk", "ald", "thor", "vik", "øy", "grim", "ulf", "en"],
@@ -60,10 +56,3 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts with a `doc_id` from 0."""
     return frame(spark, enumerate(texts), "doc_id long, text string")
-
-
-def stated_result(name: str, source: str, table: str) -> pa.Table:
-    """What a query's SQL gives on one table of a folder."""
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(source, f"{table}.parquet"))).create_view(table)
-        return connection.sql(definition(name)).to_arrow_table()

@@ -1,4 +1,4 @@
-"""URL verdicts against trying every rule, and the cascade against a set."""
+"""URL verdicts against trying every rule, and the cascade against a set. All URLs are made up."""
 
 import random
 import re
@@ -6,11 +6,12 @@ from collections import Counter
 
 import pytest
 
+from splitbook.definitions import definition
 from splitbook.llm.bloom import build_cascade
 from splitbook.llm.queries import URL_RULES, url_verdicts
 from splitbook.llm.url_filter import judge_urls
-from tests.llm.corpus import frame, stated_result
-from tests.support import assert_same, data_folder, rows_of
+from tests.llm.corpus import frame
+from tests.support import assert_same, data_folder, rows_of, run_sql
 
 RULES = "host string, path string, verdict string"
 JUDGED = ("url", "host", "path", "rule", "verdict")
@@ -98,4 +99,4 @@ def test_no_pages_or_no_rules(spark, standard_rules):
 
 def test_the_delivered_pages(spark):
     source = data_folder("sf0.1")
-    assert_same(url_verdicts(spark, source), stated_result("url_verdicts", source, "pages"))
+    assert_same(url_verdicts(spark, source), run_sql(definition("url_verdicts"), source))

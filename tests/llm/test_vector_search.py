@@ -8,14 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from splitbook.definitions import definition
 from splitbook.llm import vectors as vector_blocks
 from splitbook.llm.bitmaps import SlicedSum, at_least, pack, set_bits
 from splitbook.llm.exact_search import build_bit_sliced_index, exact_top_k, top_rows
-from splitbook.llm.neighbours import build_collision_index, nearest_by_collisions
+from splitbook.llm.neighbours import build_collision_index, measured_recall, nearest_by_collisions
 from splitbook.llm.queries import exact_top_matches, nearest_neighbours
 from splitbook.sources.tables import read_table
-from tests.llm.corpus import frame, stated_result
-from tests.support import assert_same, data_folder
+from tests.llm.corpus import frame
+from tests.support import assert_same, data_folder, run_sql
 
 VECTORS = "vec_id long, embedding array<double>"
 UNUSABLE = [(-1, None), (-2, [1.0, None]), (-3, [math.nan]), (-4, [-math.inf]), (None, [9.0])]
@@ -105,6 +106,16 @@ def test_recall(spark, shape):
     assert recall(found, all_pairs(rows, 20, 10)) >= 0.95
 
 
+def test_a_low_assurance_misses_neighbours_and_the_measured_recall_shows_it(spark):
+    matrix = np.random.default_rng(5).normal(size=(2000, 48))
+    rows = numbered_vectors(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+    df = frame(spark, rows, VECTORS)
+    index, queries = build_collision_index(df), df.where("vec_id % 20 = 0")
+    found = nearest_by_collisions(index, queries, 10, assurance=0.2)
+    expected = recall(sorted(found.collect()), all_pairs(rows, 20, 10))
+    assert measured_recall(index, queries, found, 10) == expected < 1
+
+
 @pytest.mark.parametrize(("search", "scale"), [(exact, 256), (approximate, None)])
 def test_a_third_of_the_vectors_are_equal_and_tie_by_id(spark, search, scale):
     matrix = np.random.default_rng(4).normal(size=(900, 16))
@@ -127,7 +138,7 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark, search, scale):
 
 def test_exact_matches_of_the_delivered_embeddings(spark):
     source = data_folder("sf0.1")
-    expected = stated_result("exact_top_matches", source, "embeddings")
+    expected = run_sql(definition("exact_top_matches"), source)
     assert_same(exact_top_matches(spark, source), expected)
 
 
