@@ -90,7 +90,7 @@ def plan_mix(
     sources = _with_targets(_weighted_sources(lanes, weights), budget_share, max_epochs)
     budget, least = sources.where("target > 0").agg(F.sum("target"), F.min("target")).first()
     block = max(1, min(block_tokens, int((least or 0) // min_blocks)))
-    blocks, shard_blocks = round((budget or 0) / block), max(1, shard_tokens // block)
+    blocks, shard_blocks = round(round(budget or 0) / block), max(1, shard_tokens // block)
     shards = max(1, math.ceil(blocks / shard_blocks))
     ring_blocks = F.greatest(F.ceil(F.col("source_size") / block), F.lit(1))
     rings = sources.withColumns(
