@@ -1,12 +1,13 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes what the one before it kept. Its result is stored as Parquet in the session's
-checkpoint folder, so a lost executor never repeats an earlier stage. All stages but the last return
-the columns that they were given, and an empty table passes through them all.
+checkpoint folder until the next one's is, so a lost executor never repeats an earlier stage. All
+stages but the last return the columns that they were given, and an empty table passes them all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from splitbook.cli import main
 from splitbook.llm.mixing import mixed_documents
 from splitbook.llm.queries import (
     TOXIC_FROM,
@@ -17,7 +18,7 @@ from splitbook.llm.queries import (
 )
 from splitbook.llm.simhash import drop_near_duplicates
 from splitbook.sources.tables import read_table
-from splitbook.sources.workspace import materialize
+from splitbook.sources.workspace import materialize_alone
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -63,8 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in a folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the table `documents`. Only the last stage's result stays stored."""
+
+    def through(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[count - 1]
+        return materialize_alone(spark, lambda: stage(spark, through(count - 1), sf_dir), name)
+
+    return through(len(STAGES))
+
+
+if __name__ == "__main__":
+    main(jobs={"training_tokens": run})

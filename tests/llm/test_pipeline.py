@@ -9,6 +9,7 @@ from corpus_pipeline import STAGES, run
 from splitbook.sources.tables import read_table
 from splitbook.sources.workspace import materialize
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, abusive, frame, prose
+from tests.support import recording_intermediates
 
 CLEAN, TOXIC = range(400), range(400, 480)
 NO_LANGUAGE = {500: None, 501: "", 502: "123 456 !!!", 503: "中文 文章"}
@@ -72,6 +73,8 @@ def test_every_mixed_row_is_encoded(stages):
     assert ids_of(stages["bpe_encoding"].where("n_tokens > 0")) == ids_of(stages["source_mixing"])
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    result = run(spark, write_corpus(spark, tmp_path, [], []))
+def test_an_empty_corpus_passes_and_only_the_last_result_stays(spark, tmp_path):
+    with recording_intermediates(spark) as stored:
+        result = run(spark, write_corpus(spark, tmp_path, [], []))
     assert result.columns[:2] == ["doc_id", "n_tokens"] and result.isEmpty()
+    assert set(stored) == {"bpe_encoding"}
