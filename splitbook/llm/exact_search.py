@@ -55,7 +55,7 @@ def build_bit_sliced_index(
         above = (values - lowest).T
         depth = max(int(above.max()).bit_length(), 1)
         slices = np.stack([pack(above >> level & 1) for level in range(depth)])
-        return {"lowest": lowest, "largest": np.abs(values).max(axis=0), "slices": slices}
+        return {"lowest": lowest, "slices": slices}
 
     usable = usable_vectors(vectors, id_col, vector_col)
     return BitSlicedIndex(index_blocks(usable, slice_block, block_rows), scale)
@@ -72,8 +72,8 @@ def exact_top_k(
     """Each query's `k` highest scores, or all if there are fewer, among the rows with another id.
 
     Returns `query_id`, `rank` from 1, `id` and `score`. Ties go to the smaller id. Queries are
-    screened and quantised like the indexed rows. The job fails if a score might not fit in a long,
-    which calls for a smaller scale.
+    screened and quantised like the indexed rows. The job fails if a high score doesn't fit in a
+    long, which calls for a smaller scale.
     """
     scale = index.scale
 
@@ -112,17 +112,19 @@ def _search_block(
     operands = np.concatenate([stored, ~stored, np.zeros_like(stored[:, :1])], axis=1)
     size = max(_PORTION_WORDS // words, 1)
     for first, own_ids, weights in query_portions(query_ids, matrix, width, size):
-        if (np.abs(weights) * block["largest"].astype(float)).sum(axis=1).max() >= 2.0**63:
-            raise OverflowError("A score may not fit in a long. Use a smaller scale.")
         slices = _weighted_sums(operands, weights)
         queries, rows = top_rows(slices, pack(ids != own_ids[:, None]), k)
 
-        # The sums differ from the scores by a constant for each query.
-        shift = weights @ block["lowest"] + np.minimum(weights, 0).sum(axis=1) * (2**depth - 1)
+        # The sums differ from the scores by a constant for each query, and may have any width.
+        exact = weights.astype(object)
+        shift = exact @ block["lowest"] + np.minimum(exact, 0).sum(axis=1) * (2**depth - 1)
         scores = shift[queries]
-        for level, bitmap in enumerate(slices[:64]):
-            scores += (bitmap.view(np.int64)[queries, rows // 64] >> rows % 64 & 1) << level
-        yield first + queries, ids[rows], scores
+        for level, bitmap in enumerate(slices):
+            bits = bitmap.view(np.int64)[queries, rows // 64] >> rows % 64 & 1
+            scores += bits.astype(object) << level
+        if np.abs(scores).max(initial=0) >= 2**63:
+            raise OverflowError("A score doesn't fit in a long. Use a smaller scale.")
+        yield first + queries, ids[rows], scores.astype(np.int64)
 
 
 def _weighted_sums(operands: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:

@@ -89,6 +89,8 @@ def test_scores_that_do_not_fit_are_never_wrapped(spark):
     with pytest.raises(PythonException, match="smaller scale"):
         exact(df, df, 1)
     assert exact(df, df, 1, scale=1) == [(0, 1, 1, 10**18), (1, 1, 0, 10**18)]
+    lopsided = frame(spark, [(0, [1e12]), (1, [-1.0])], VECTORS)
+    assert {row.score for row in exact(lopsided, lopsided, 1)} == {-(256**2) * 10**12}
 
 
 @pytest.mark.parametrize("shape", ["sphere", "any length", "clusters", "flat"])
