@@ -59,7 +59,7 @@ def plan_mix(
     max_epochs: float = 3.0,
     block_tokens: int = 2048,
     min_blocks: int = 200,
-    shard_tokens: int = 1 << 30,
+    shard_tokens: int = 1 << 24,
     seed: int = 0,
 ) -> DataFrame:
     """Decide which tokens of each document go into which shard of the mix.
