@@ -12,7 +12,7 @@ import codecs
 import re
 import struct
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +22,16 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from splitbook.functions import ColumnOrName
-from splitbook.llm.frames import once_per_task
+from splitbook.llm.frames import once_per_worker
 from splitbook.llm.texts import over_texts, pieces
 from splitbook.llm.vocabulary import SEAM, SPACE_DROPPING, SPACE_KEEPING, Vocabulary, byte_alphabet
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 400_000, 48
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1_000_000, 32
 _PIECE_CHARS = _DECODED_AT_ONCE = 1 << 14
 # Beyond Latin letters and common punctuation, classes and cases differ between Unicode versions.
-_NOT_LATIN = re.compile("[^\x00-ɏ‐-‧]")
+_NOT_LATIN = re.compile("[^\x00-\u024f\u2010-\u2027]")
 
 
 def encoded(spark: SparkSession, vocabulary: Vocabulary, text: ColumnOrName) -> Column:
@@ -39,7 +39,7 @@ def encoded(spark: SparkSession, vocabulary: Vocabulary, text: ColumnOrName) ->
 
     No special token is added, but one that the text spells out gets its id.
     """
-    encoder = once_per_task(spark, vocabulary, Encoder)
+    encoder = once_per_worker(spark, vocabulary, Encoder)
     return over_texts(lambda texts: pa.array(map(encoder().encode, texts)), "binary", text)
 
 
@@ -47,7 +47,7 @@ def decoded(
     spark: SparkSession, vocabulary: Vocabulary, token_ids: ColumnOrName, *, readable: bool = False
 ) -> Column:
     """The text of token ids, as `Decoder` describes it; empty for null."""
-    decoder = once_per_task(spark, vocabulary, lambda shared: Decoder(shared, readable))
+    decoder = once_per_worker(spark, vocabulary, lambda shared: Decoder(shared, readable))
 
     def decode(rows: pa.Array) -> pa.Array:
         return pa.array((decoder().decode(ids.as_py() or b"") for ids in rows), pa.string())
@@ -57,7 +57,7 @@ def decoded(
 
 def round_trip(spark: SparkSession, vocabulary: Vocabulary, text: ColumnOrName) -> Column:
     """A struct of the text's `token_ids` and what they are `decoded` to, made in one pass."""
-    codec = once_per_task(spark, vocabulary, lambda shared: (Encoder(shared), Decoder(shared)))
+    codec = once_per_worker(spark, vocabulary, lambda shared: (Encoder(shared), Decoder(shared)))
 
     def there_and_back(texts: list[str]) -> pa.Array:
         encoder, decoder = codec()
@@ -176,17 +176,18 @@ class Decoder:
 
 def _merged(tokens: list[int], vocabulary: Vocabulary) -> list[int]:
     """Merge the best-ranked pair, the leftmost of equals, until none is left. Works in place."""
-    rank_of, products = vocabulary.ranks.get, vocabulary.products
+    partners, products = vocabulary.ranks, vocabulary.products
     never = len(products)
-    ranks = [*map(rank_of, pairwise(tokens), repeat(never)), never]
+    ranks = [partners[left].get(right, never) for left, right in pairwise(tokens)]
+    ranks.append(never)
     while (best := min(ranks)) < never:
         place = ranks.index(best)
         del tokens[place], ranks[place]
         tokens[place] = token = products[best]
         if place:
-            ranks[place - 1] = rank_of((tokens[place - 1], token), never)
+            ranks[place - 1] = partners[tokens[place - 1]].get(token, never)
         if place + 1 < len(tokens):
-            ranks[place] = rank_of((token, tokens[place + 1]), never)
+            ranks[place] = partners[token].get(tokens[place + 1], never)
     return tokens
 
 

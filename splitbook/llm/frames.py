@@ -7,21 +7,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 Model = TypeVar("Model", bound=tuple)
-Worker = TypeVar("Worker")
+Prepared = TypeVar("Prepared")
 
 
-def once_per_task(
-    spark: SparkSession, model: Model, prepare: Callable[[Model], Worker]
-) -> Callable[[], Worker]:
-    """Broadcast a named tuple of bounded size. In a task, the result gives `prepare(model)`."""
-    shared, kind, prepared = spark.sparkContext.broadcast(tuple(model)), type(model), []
+def once_per_worker(
+    spark: SparkSession, model: Model, prepare: Callable[[Model], Prepared]
+) -> Callable[[], Prepared]:
+    """Broadcast a named tuple of bounded size. In a task, the result gives `prepare(model)`.
 
-    def worker() -> Worker:
-        if not prepared:
-            prepared.append(prepare(kind(*shared.value)))
-        return prepared[0]
+    A Python worker keeps a broadcast from one task to the next, and with it what was prepared.
+    """
+    shared, kind = spark.sparkContext.broadcast((tuple(model), [])), type(model)
+
+    def prepared() -> Prepared:
+        fields, kept = shared.value
+        if not kept:
+            kept.append(prepare(kind(*fields)))
+        return kept[0]
 
-    return worker
+    return prepared
 
 
 def spare_names(df: DataFrame, *stems: str) -> list[str]:

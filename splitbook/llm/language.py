@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from splitbook.functions import ColumnOrName
 from splitbook.llm.arrays import run_starts, scramble, spread
-from splitbook.llm.frames import once_per_task
+from splitbook.llm.frames import once_per_worker
 from splitbook.llm.texts import Words, over_texts, scan_words, text_bytes, text_slices
 from splitbook.operators.joins import lookup
 from splitbook.sources.workspace import discarding_intermediates, materialize
@@ -116,7 +116,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: ColumnOrName) -
     language by code point. A text that is null or has no letter is `und` with score 0, and so is
     every text if the model has learned no language. The model is broadcast; nothing is shuffled.
     """
-    identifier = once_per_task(spark, model, _Identifier)
+    identifier = once_per_worker(spark, model, _Identifier)
     return over_texts(lambda texts: identifier().judge(texts), "lang string, score double", text)
 
 

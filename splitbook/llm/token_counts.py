@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from splitbook.functions import ColumnOrName, column
 from splitbook.llm.bpe import ID_BYTES, Encoder
-from splitbook.llm.frames import once_per_task, spare_names
+from splitbook.llm.frames import once_per_worker, spare_names
 from splitbook.llm.texts import over_texts, pieces
 from splitbook.llm.vocabulary import SEAM, Vocabulary
 
@@ -56,7 +56,7 @@ def counted(
     Returns a struct of the edited `text`, its `tree` and `tokens`, the `tokens_before` the edits,
     and the `recoded_chars` that the edits made it encode again.
     """
-    encoder = once_per_task(spark, vocabulary, Encoder)
+    encoder = once_per_worker(spark, vocabulary, Encoder)
 
     def edit(text: str, sums: dict | None, changes: list[dict | None] | None) -> tuple:
         counts = CountTree(text, sums, encoder(), leaf_chars)

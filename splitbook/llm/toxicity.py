@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from splitbook.functions import ColumnOrName
 from splitbook.llm.arrays import distinct, run_starts, scramble
-from splitbook.llm.frames import once_per_task
+from splitbook.llm.frames import once_per_worker
 from splitbook.llm.texts import over_texts, scan_words
 from splitbook.operators.latest import latest_per_key
 
@@ -126,7 +126,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: ColumnOrName
 
     A null or empty text has no features and gets the model's base rate.
     """
-    scorer = once_per_task(spark, model, _Scorer)
+    scorer = once_per_worker(spark, model, _Scorer)
     return over_texts(lambda texts: scorer().score(texts), "double", text)
 
 

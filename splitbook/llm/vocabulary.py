@@ -38,7 +38,7 @@ class Vocabulary(NamedTuple):
     Attributes:
         spellings: Each id's token as the file writes it.
         byte_ids, last_byte_ids: Each byte's id inside a pre-token, and at its end.
-        ranks: The place in the merge list of each pair of ids that merges.
+        ranks: For each id, the ids that it merges with on its right, and where in the merge list.
         products: The id that each merge makes.
         lengths: The bytes of text that each id stands for.
         lookahead: A token is final once this many bytes of its pre-token follow it.
@@ -50,7 +50,7 @@ class Vocabulary(NamedTuple):
     spellings: list[str]
     byte_ids: list[int]
     last_byte_ids: list[int]
-    ranks: dict[tuple[int, int], int]
+    ranks: list[dict[int, int]]
     products: list[int]
     lengths: dict[int, int]
     lookahead: int
@@ -78,7 +78,7 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
         spellings=sorted(ids, key=ids.get),
         byte_ids=byte_ids,
         last_byte_ids=last_byte_ids,
-        ranks={(left, right): rank for rank, (left, right, _) in enumerate(merges)},
+        ranks=merge_ranks(merges, len(ids)),
         products=[product for _, _, product in merges],
         lengths=lengths,
         lookahead=sufficient_lookahead(merges, lengths),
@@ -88,6 +88,14 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     )
 
 
+def merge_ranks(merges: Sequence[tuple[int, int, int]], size: int) -> list[dict[int, int]]:
+    """The `ranks` of a vocabulary with so many ids."""
+    ranks: list[dict[int, int]] = [{} for _ in range(size)]
+    for rank, (left, right, _) in enumerate(merges):
+        ranks[left][right] = rank
+    return ranks
+
+
 def token_lengths(symbols: Sequence[int], merges: Sequence[tuple[int, int, int]]) -> dict[int, int]:
     """The symbols in each token. Every merge must make a new token from two earlier ones."""
     lengths = dict.fromkeys(symbols, 1)

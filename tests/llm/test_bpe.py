@@ -20,6 +20,7 @@ from splitbook.llm.vocabulary import (
     SEAM,
     Vocabulary,
     load_vocabulary,
+    merge_ranks,
     sufficient_lookahead,
     token_lengths,
 )
@@ -49,7 +50,7 @@ def checksums(tokenizer, text):
 def made_up_vocabulary(merges):
     symbols = list(range(256))
     lengths = token_lengths(symbols, merges)
-    ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+    ranks = merge_ranks(merges, len(lengths))
     products, lookahead = [merge[2] for merge in merges], sufficient_lookahead(merges, lengths)
     return Vocabulary([], symbols, symbols, ranks, products, lengths, lookahead, {}, "", True)
 
