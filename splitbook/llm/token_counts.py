@@ -5,18 +5,23 @@ over the leaves, stored in the document's row, sums their characters and tokens.
 by characters to the leaves that it touches, encodes just those again, and updates the sums above.
 """
 
-from collections.abc import Sequence
+import base64
+import os
+import re
+from collections.abc import Callable, Sequence
 from itertools import accumulate, pairwise, zip_longest
+from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitbook.functions import ColumnOrName, column
-from splitbook.llm.bpe import ID_BYTES, Encoder
 from splitbook.llm.frames import once_per_worker, spare_names
 from splitbook.llm.texts import over_texts, pieces
-from splitbook.llm.vocabulary import SEAM, Vocabulary
+from splitbook.llm.vocabulary import SEAM
 
 TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
 EDITS_TYPE = "array<struct<start: long, length: long, replacement: string>>"
@@ -32,10 +37,41 @@ _ARROW_RESULT = pa.struct(
 # Insertions may stretch leaves to this many times their size before the tree is laid out anew.
 _MAX_STRETCH = 4
 
+# The pre-tokens of byte-level rank files. The group holds all that needs no backtracking.
+_PRE_TOKENS = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$)|\s+(?!\S)|\s+"
+# Backtracking overflows on a very long run of white space. Its last character starts a pre-token.
+_LAST_SPACE = re.compile(r"[^\S\x1c-\x1f][\S\x1c-\x1f]")
+_SHORT_LEAF_CHARS = 1 << 14
+
+
+class RankFile(NamedTuple):
+    """A byte-level vocabulary: each token's bytes and rank."""
+
+    ranks: dict[bytes, int]
+
+
+def load_ranks(name: str, folder: str | None = None) -> RankFile:
+    """Read a `tiktoken` file in a local folder, by default the one that `TOKENIZER_DIR` names."""
+    lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    return RankFile({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+
+
+def token_counter(vocabulary: RankFile) -> Callable[[str], int]:
+    """A function that counts a text's tokens. The spelling of a special token is ordinary text."""
+    encode = tiktoken.Encoding(
+        "counting", pat_str=_PRE_TOKENS, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    ).encode_ordinary
+
+    def count(text: str) -> int:
+        parts = pieces(text, 1, _LAST_SPACE) if len(text) > _SHORT_LEAF_CHARS else [text]
+        return sum(map(len, map(encode, parts)))
+
+    return count
+
 
 def counted(
     spark: SparkSession,
-    vocabulary: Vocabulary,
+    vocabulary: RankFile,
     text: ColumnOrName,
     *,
     tree: ColumnOrName | None = None,
@@ -56,10 +92,10 @@ def counted(
     Returns a struct of the edited `text`, its `tree` and `tokens`, the `tokens_before` the edits,
     and the `recoded_chars` that the edits made it encode again.
     """
-    encoder = once_per_worker(spark, vocabulary, Encoder)
+    counter = once_per_worker(spark, vocabulary, token_counter)
 
     def edit(text: str, sums: dict | None, changes: list[dict | None] | None) -> tuple:
-        counts = CountTree(text, sums, encoder(), leaf_chars)
+        counts = CountTree(text, sums, counter(), leaf_chars)
         before, recoded = counts.tokens[1], 0
         for change in changes or []:
             if change and change["start"] is not None:
@@ -101,8 +137,10 @@ class CountTree:
             second half are the leaves, some of them empty.
     """
 
-    def __init__(self, text: str, sums: dict | None, encoder: Encoder, leaf_chars: int) -> None:
-        self._encoder, self._leaf_chars = encoder, leaf_chars
+    def __init__(
+        self, text: str, sums: dict | None, count: Callable[[str], int], leaf_chars: int
+    ) -> None:
+        self._count, self._leaf_chars = count, leaf_chars
         if sums and sums["chars"] and sums["tokens"] and sums["chars"][1] == len(text):
             self.chars, self.tokens = sums["chars"], sums["tokens"]
             ends = accumulate(self.chars[len(self.chars) // 2 :], initial=0)
@@ -137,8 +175,7 @@ class CountTree:
         return len(region)
 
     def _encode(self, text: str, leaf_chars: int) -> list[tuple[str, int]]:
-        encode = self._encoder.encode
-        return [(leaf, len(encode(leaf)) // ID_BYTES) for leaf in pieces(text, leaf_chars, SEAM)]
+        return [(leaf, self._count(leaf)) for leaf in pieces(text, leaf_chars, SEAM)]
 
     def _lay_out(self, leaves: Sequence[tuple[str, int]]) -> None:
         width = 1 << max(len(leaves) - 1, 0).bit_length()

@@ -1,21 +1,25 @@
 """Counts that follow edits, against encoding the edited text from scratch."""
 
-import os
 import random
-from pathlib import Path
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
-from splitbook.llm.bpe import Encoder
-from splitbook.llm.token_counts import EDITS_TYPE, CountTree, counted, with_edit_log
-from splitbook.llm.vocabulary import load_vocabulary
+from splitbook.llm.token_counts import (
+    EDITS_TYPE,
+    CountTree,
+    counted,
+    load_ranks,
+    token_counter,
+    with_edit_log,
+)
+from splitbook.llm.vocabulary import SPACE_KEEPING
 from splitbook.sources.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose
 
-FRAGMENTS = [*"ast'1.,  \né\u0301語、😀", "'re", "the", "<|endof", "text|>"]
+FRAGMENTS = [*"ast'1.,  \n\xa0\x1cé\u0301語、😀", "'re", "the", "<|endof", "text|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 EDITS = st.lists(st.tuples(st.integers(-3, 70), st.integers(-1, 30), TEXTS), max_size=8)
 LOG = "doc_id long, sequence long, start long, length long, replacement string"
@@ -23,32 +27,34 @@ LOG = "doc_id long, sequence long, start long, length long, replacement string"
 
 class Plain:
     def __init__(self, name):
-        self.vocabulary = load_vocabulary(name)
-        self.encoder = Encoder(self.vocabulary)
-        self._library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
+        self.vocabulary = load_ranks(name)
+        self.counter = token_counter(self.vocabulary)
+        self._library = tiktoken.Encoding(
+            name, pat_str=SPACE_KEEPING, mergeable_ranks=self.vocabulary.ranks, special_tokens={}
+        )
 
     def count(self, text):
-        return len(self._library.encode(text or "", add_special_tokens=False))
+        return len(self._library.encode_ordinary(text or ""))
 
 
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def either(request):
     return Plain(request.param)
 
 
 @pytest.fixture(scope="module")
 def plain():
-    return Plain("byte_bpe_50k.json")
+    return Plain("byte_bpe_50k.tiktoken")
 
 
 @settings(deadline=None, max_examples=300)
 @given(TEXTS, EDITS, st.integers(1, 12))
 def test_every_edit_leaves_exact_counts_and_true_sums(either, text, edits, leaf_chars):
-    tree = CountTree(text, None, either.encoder, leaf_chars)
+    tree = CountTree(text, None, either.counter, leaf_chars)
     assert tree.tokens[1] == either.count(text)
     for start, length, replacement in edits:
         stored = {"chars": tree.chars, "tokens": tree.tokens}
-        tree = CountTree(text, stored, either.encoder, leaf_chars)
+        tree = CountTree(text, stored, either.counter, leaf_chars)
         tree.replace(start, length, replacement)
         text = text[: max(start, 0)] + replacement + text[max(start + max(length, 0), 0) :]
         assert (tree.text(), tree.chars[1], tree.tokens[1]) == (text, len(text), either.count(text))
@@ -68,11 +74,17 @@ def test_a_stored_tree_spares_encoding_a_very_long_text_again(spark, plain):
     assert (found.tokens_before, found.tokens) == (plain.count(text), plain.count(edited))
 
 
+def test_very_long_runs_without_a_seam(plain):
+    for text in ("x" + " \n\xa0\n" * 9000 + " y\x1c z\n\n", "ha" * 100_000):
+        assert CountTree(text, None, plain.counter, 256).tokens[1] == plain.count(text)
+    assert CountTree("x" + " " * 2_000_000 + "y", None, plain.counter, 256).tokens[1] == 2_000_001
+
+
 def test_untouched_leaves_are_trusted_unless_the_tree_is_stale(plain):
     # A made-up count of 100 for the first leaf shows whether it is encoded again.
     sums = {"chars": [0, 11, 3, 8], "tokens": [0, 102, 100, 2]}
-    assert CountTree("one two", sums, plain.encoder, 8).tokens[1] == 2
-    tree = CountTree("one two six", sums, plain.encoder, 8)
+    assert CountTree("one two", sums, plain.counter, 8).tokens[1] == 2
+    tree = CountTree("one two six", sums, plain.counter, 8)
     assert tree.replace(8, 3, "six ten") == 12 and tree.tokens[1] == 103
 
 
