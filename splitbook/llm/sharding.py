@@ -116,7 +116,8 @@ def _quantile_splitters(sample: DataFrame, step: float) -> DataFrame:
     """A splitter wherever a range's sampled size passes a multiple of `step`.
 
     A range with several keys is cut only between keys, and on both sides of a heavy one. A range
-    with one key is cut between ids.
+    with one key is cut between ids. The window sees only the sample, which has about `oversampling`
+    rows for each range that it makes, however large the table or a key is.
     """
     key, record_id = F.col("position.key"), F.col("position.id")
     unit = _position(key, F.lit(False), F.when(F.col("one_key"), record_id))

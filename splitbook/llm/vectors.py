@@ -30,7 +30,10 @@ _MIN_BANDS = 64
 
 
 class BlockIndex(NamedTuple):
-    """A row for each `block` with its packed `arrays`, and the sizes that lay out a search."""
+    """A row for each `block` with its packed `arrays`, and the sizes that lay out a search.
+
+    `blocks` is lazy. Persist or checkpoint it to search one index several times.
+    """
 
     blocks: DataFrame
     count: int

@@ -73,6 +73,24 @@ def test_every_mixed_row_is_encoded(stages):
     assert ids_of(stages["bpe_encoding"].where("n_tokens > 0")) == ids_of(stages["source_mixing"])
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("toxicity", [None, 1, 1, 2, 3, 4]),
+        ("language_id", [None, 1, 1, 4]),
+        ("simhash_near_dedup", [1, 2, 4]),
+        ("source_mixing", [1, 1, 4]),
+        ("bpe_encoding", [None, 1, 1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_on_its_own_with_null_empty_long_and_repeated_rows(spark, tmp_path, name, kept):
+    texts = [(None, "vik"), *[(1, "thor vik ulf")] * 2, (2, None), (3, ""), (4, "ulf " * 300_000)]
+    rows = [(doc_id, text, "north" if doc_id == 1 else None, None) for doc_id, text in texts]
+    source = write_corpus(spark, tmp_path, rows, [(None, 1), (1, 0), (2, None)])
+    result = dict(STAGES)[name](spark, read_table(spark, source, "documents"), source)
+    assert ids_of(result) == Counter(kept)
+
+
 def test_an_empty_corpus_passes_and_only_the_last_result_stays(spark, tmp_path):
     with recording_intermediates(spark) as stored:
         result = run(spark, write_corpus(spark, tmp_path, [], []))
