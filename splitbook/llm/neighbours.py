@@ -32,7 +32,9 @@ from splitbook.llm.vectors import (
 
 # Half a window, in standard deviations of the projected distance to a row at the search radius.
 _HALF_WINDOW = 1.6
-_GROWTH, _MIN_RADIUS, _DIAMETER = 1.2, 0.02, 2.0
+# A radius that overshoots a little verifies many rows, so it grows slowly at first, then faster.
+_GROWTH = 1.04
+_MIN_RADIUS, _DIAMETER = 0.02, 2.0
 _PAGES, _PORTION_QUERIES = 128, 64
 
 
@@ -82,13 +84,14 @@ def nearest_by_collisions(
     *,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    assurance: float = 0.9,
+    assurance: float = 0.75,
 ) -> DataFrame:
     """Each query's `k` nearest found, or all if there are fewer, among the rows with another id.
 
     Returns `query_id`, `rank` from 1, `id` and `score`, the exact inner product in double
     precision. Ties go to the smaller id. Queries are screened like the indexed rows. `assurance`
-    sets the collision threshold: it is the least chance that a true neighbour is verified.
+    sets the collision threshold: it is the least chance that a row right at the search radius is
+    verified. Nearly all true neighbours lie well inside it, so recall is much higher.
     """
 
     def search(block: Block, query_ids: np.ndarray, matrix: np.ndarray) -> Iterator[Matches]:
@@ -152,7 +155,7 @@ class _Searcher:
         centres = block["directions"] @ (queries / norms[:, None]).T
         unverified = pack(block["ids"] != own_ids[:, None])
         radius, kth_score = np.full(len(queries), block["radius"]), np.full(len(queries), -np.inf)
-        found, searching = [], np.arange(len(queries))
+        found, searching, growth = [], np.arange(len(queries)), 1.0
         while len(searching):
             frequent = self._frequent(centres[:, searching], radius[searching])
             places, rows = set_bits(frequent & unverified[searching])
@@ -167,7 +170,8 @@ class _Searcher:
             kth_score[best[0][last]] = best[2][last]
             reach = np.sqrt(np.maximum(2 - 2 * kth_score / norms / block["longest"], 0))
             searching = searching[reach[searching] > radius[searching]]
-            radius = np.minimum(np.where(radius < _DIAMETER, radius * _GROWTH, np.inf), reach)
+            growth *= _GROWTH
+            radius = np.minimum(np.where(radius < _DIAMETER, radius * growth, np.inf), reach)
         numbers, rows, scores = found[0]
         return numbers, block["ids"][rows], scores
 
