@@ -5,6 +5,7 @@ shape of some rule. The keys of all pages are the universe of one cascade, which
 are rules. The rules are the universe of a second one, which says which of them block.
 """
 
+import json
 import math
 
 import numpy as np
@@ -96,15 +97,14 @@ def _rule_keys(rules: DataFrame) -> DataFrame:
 
 
 def _url_keys(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
+    """A URL's distinct keys. Where its host or path is shorter than a shape, it is taken whole."""
+
     def key(shape: Column) -> Column:
         suffix = F.call_function("substring_index", host, F.lit("."), -shape[0])
-        return F.concat(suffix, F.left(path, shape[1])).cast("binary")
-
-    def fits(shape: Column) -> Column:
-        return (shape[0] <= F.regexp_count(host, F.lit(r"\.")) + 1) & (shape[1] <= F.length(path))
+        return F.concat(suffix, F.left(path, shape[1]))
 
-    known = F.from_json(F.lit(str([list(shape) for shape in shapes])), "array<array<int>>")
-    return F.transform(F.filter(known, fits), key)
+    known = F.from_json(F.lit(json.dumps(shapes)), "array<array<int>>")
+    return F.array_distinct(F.transform(known, key)).cast("array<binary>")
 
 
 def _best_rule(keys: Column, rules: DataFrame, universe: DataFrame) -> Column:
