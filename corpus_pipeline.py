@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept. Its result is stored as Parquet in the session's
 checkpoint folder until the next one's is, so a lost executor never repeats an earlier stage. All
-stages but the last return the columns that they were given, and an empty table passes them all.
+stages but the last return the columns that they were given, whatever their names. Texts of any
+length are read whole, and an empty table passes all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Drop the documents that a model learned from the table `labels` calls toxic.
 
     A null or empty text is judged by the model's base rate. Without labels, all documents stay.
+    Repeated rows stay or go together.
     """
     return docs.where(learned_toxicity(docs, read_table(spark, sf_dir, "labels")) < TOXIC_FROM)
 
@@ -34,18 +36,25 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are likely in one of the languages that the corpus is labelled with.
 
-    Only the text decides, so a null `lang` doesn't matter. Texts without letters go, null included.
+    Only the text decides, so a null `lang` doesn't matter. Texts without letters go, null included,
+    and so do those on which two languages tie. Repeated rows stay or go together.
     """
     return docs.where(learned_language(docs).score > MIN_LANGUAGE_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each SimHash group, once. Rows without an id go."""
+    """Keep the least id of each SimHash group, once. Rows without an id go.
+
+    Null, empty and blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents to bring each source, null included, to its weight."""
+    """Repeat or leave out whole documents to bring each source, null included, to its weight.
+
+    A repeat keeps its id. Rows without words or without an id go.
+    """
     return mixed_documents(docs, planned_mix(docs))
 
 

@@ -37,7 +37,8 @@ _NOT_LATIN = re.compile("[^\x00-\u024f\u2010-\u2027]")
 def encoded(spark: SparkSession, vocabulary: Vocabulary, text: ColumnOrName) -> Column:
     """The token ids of a whole text; none for a null or empty one.
 
-    No special token is added, but one that the text spells out gets its id.
+    No special token is added, but one that the text spells out gets its id. Nothing is truncated,
+    however long. Only the text counts, so repeated rows get the same ids and no column can clash.
     """
     encoder = once_per_worker(spark, vocabulary, Encoder)
     return over_texts(lambda texts: pa.array(map(encoder().encode, texts)), "binary", text)

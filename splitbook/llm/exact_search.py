@@ -73,7 +73,8 @@ def exact_top_k(
 
     Returns `query_id`, `rank` from 1, `id` and `score`. Ties go to the smaller id. Queries are
     screened and quantised like the indexed rows. The job fails if a high score doesn't fit in a
-    long, which calls for a smaller scale.
+    long, which calls for a smaller scale. Other columns are ignored, and an empty index or no
+    queries give no rows.
     """
     scale = index.scale
 

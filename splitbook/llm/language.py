@@ -115,9 +115,12 @@ def language_of(spark: SparkSession, model: LanguageModel, text: ColumnOrName) -
     of words, times the share of words that the model knows anything about. Ties go to the first
     language by code point. A text that is null or has no letter is `und` with score 0, and so is
     every text if the model has learned no language. The model is broadcast; nothing is shuffled.
+
+    A text of any length is read to its end. Only the text counts, so repeated rows get the same
+    result and no column can clash.
     """
     identifier = once_per_worker(spark, model, _Identifier)
-    return over_texts(lambda texts: identifier().judge(texts), "lang string, score double", text)
+    return over_texts(lambda texts: identifier().identify(texts), "lang string, score double", text)
 
 
 class _Identifier:
@@ -125,7 +128,7 @@ class _Identifier:
         self._model = model
         self._known = pd.Index(model.keys)
 
-    def judge(self, texts: Sequence[str]) -> pa.Array:
+    def identify(self, texts: Sequence[str]) -> pa.Array:
         languages = self._model.languages or [UNDETERMINED]
         gains = np.zeros((len(texts), len(languages)))
         counts, unscored = np.zeros(len(texts)), np.zeros(len(texts))

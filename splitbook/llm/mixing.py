@@ -37,7 +37,10 @@ def word_count(text: ColumnOrName) -> Column:
 def document_sizes(
     docs: DataFrame, size: Column, *, id_col: str = "doc_id", source_col: str = "source"
 ) -> DataFrame:
-    """Store each row's `doc_id`, `source` and `size` in tokens. A null or negative size is 0."""
+    """Store each row's `doc_id`, `source` and `size` in tokens, and no other column.
+
+    A null or negative size is 0.
+    """
     tokens = F.greatest(size.cast("long"), F.lit(0))
     sizes = docs.select(docs[id_col], docs[source_col], tokens).toDF("doc_id", "source", "size")
     return materialize(sizes, "sizes")
@@ -77,7 +80,8 @@ def plan_mix(
     Returns a row for each row of `sizes`, repeated ones too, with its source's `source_size` and
     `target`, the tokens `taken` from it, and `spans`: the `shard`, `first` token and `length` of
     each stretch taken. Only a source at its limit leaves a block short. The result depends on the
-    seed, but not on how the rows are partitioned.
+    seed, but not on how the rows are partitioned. Without any tokens, all targets are 0, and an
+    empty table gives no rows.
     """
     if min(max_epochs, block_tokens, min_blocks, shard_tokens) <= 0 or budget_share < 0:
         raise ValueError("The sizes and limits of a mix must be positive.")

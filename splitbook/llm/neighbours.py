@@ -92,6 +92,8 @@ def nearest_by_collisions(
     precision. Ties go to the smaller id. Queries are screened like the indexed rows. `assurance`
     sets the collision threshold: it is the least chance that a row right at the search radius is
     verified. Nearly all true neighbours lie well inside it, so recall is much higher.
+
+    Other columns are ignored, and an empty index or no queries give no rows.
     """
 
     def search(block: Block, query_ids: np.ndarray, matrix: np.ndarray) -> Iterator[Matches]:

@@ -40,7 +40,8 @@ def assign_shards(
         oversampling: The number of samples for each range.
 
     Every row stays, and columns named `shard` or `slot` are replaced. The result doesn't depend on
-    how the rows are partitioned. `df` is read twice, so materialize it first if it is costly.
+    how the rows are partitioned. `df` is read twice, so materialize it first if it is costly. An
+    empty table gives no rows.
     """
     if shards < 1 or tolerance <= 0 or 2 * shards / tolerance > MAX_RANGES:
         raise ValueError(f"2 * shards / tolerance must be positive and at most {MAX_RANGES}.")

@@ -58,7 +58,8 @@ def simhash_groups(
 
     Fingerprints link if they differ in at most `max_distance` bits. All texts without words are
     copies of each other. Every row gives one result row, repeated ones too. A row with a null id
-    links like any other, but names a group only if no row in it has an id.
+    links like any other, but names a group only if no row in it has an id. Other columns are
+    ignored, and an empty table gives no rows.
     """
     prints = docs.select(docs[id_col], simhash(docs[text_col], shingle_words))
     stored = materialize(prints.toDF("id", "fingerprint"), "fingerprints")

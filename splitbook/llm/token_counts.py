@@ -90,7 +90,8 @@ def counted(
         leaf_chars: A leaf ends at the first sure end of a pre-token after so many characters.
 
     Returns a struct of the edited `text`, its `tree` and `tokens`, the `tokens_before` the edits,
-    and the `recoded_chars` that the edits made it encode again.
+    and the `recoded_chars` that the edits made it encode again. Texts may have any length. Each
+    row is counted on its own, so repeated rows count alike and no column can clash.
     """
     counter = once_per_worker(spark, vocabulary, token_counter)
 

@@ -124,7 +124,8 @@ def train_toxicity(
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: ColumnOrName) -> Column:
     """The probability that a whole text is toxic. The weights are broadcast; nothing is shuffled.
 
-    A null or empty text has no features and gets the model's base rate.
+    A null or empty text has no features and gets the model's base rate. A text of any length is
+    read to its end. Only the text counts, so repeated rows score alike and no column can clash.
     """
     scorer = once_per_worker(spark, model, _Scorer)
     return over_texts(lambda texts: scorer().score(texts), "double", text)

@@ -48,12 +48,12 @@ def judge_urls(
 
     Args:
         pages: Must give the same URLs each time it is read. Its rows are never shuffled. All of
-            them stay, and columns with the four new names are replaced.
+            them stay, repeated ones too, and columns with the four new names are replaced.
         rules: `host`, `path` and `verdict`. A rule fits its host and all subdomains, if the URL's
             path starts with its own. The longest wins, then one that blocks, then the last by code
             point. A null path is empty. A rule is ignored if no URL could fit it, or if its verdict
             is neither `allow` nor `block`.
-        default: The verdict where no rule fits, as for a null URL.
+        default: The verdict where no rule fits, as for a null or empty URL, or without any rules.
         rules_per_pass: The most rules in one broadcast. A longer list is applied in several passes.
     """
     listed = materialize(_rule_keys(rules), "rules")
