@@ -4,6 +4,10 @@ A text's features are the hashes of its word n-grams and skip-grams. Each counts
 divided by the text's length, so abuse is not diluted by the harmless text around it. The learner
 (McMahan et al., "Ad click prediction: a view from the trenches", 2013) gives every feature its own
 learning rate, and its L1 penalty leaves most weights at exactly zero. Only the others are kept.
+
+The learner sees each feature scaled by how unevenly it falls on the two labels (Wang and Manning,
+"Baselines and bigrams", 2012). So a rare insult can overcome the penalty with a few examples, while
+common words, which would add up to false alarms in long texts, get no weight at all.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -29,17 +33,21 @@ Patterns = Sequence[Sequence[int]]
 
 _FEATURE_BITS = np.uint64(32)
 _SIEVE_SHIFT = 12
+# A feature's counts are smoothed with so many documents, labelled in the sample's proportions.
+_SMOOTHING_DOCUMENTS = 4
+# So much of the log ratio of its frequencies under the two labels is put down to chance.
+_CHANCE_LOG_RATIO = 1.0
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """The learner's settings. A feature's rate is alpha / (beta + the norm of its gradients)."""
 
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 2.0
     l2: float = 0.0
-    epochs: int = 4
+    epochs: int = 8
 
 
 class ToxicityModel(NamedTuple):
@@ -62,7 +70,7 @@ def train_toxicity(
     learner: Ftrl = Ftrl(),
     max_rows_per_class: int = 6_000,
     max_occurrences: int = 20_000_000,
-    min_documents: int = 3,
+    min_documents: int = 2,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the whole texts of a bounded, seeded sample of the labelled documents.
@@ -101,10 +109,11 @@ def train_toxicity(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, marks = _read_sample(batches, max_occurrences)
-        features = _frequent(examples, min_documents)
+        features, values = telling_features(examples, marks, min_documents)
         for number, example in enumerate(examples):
             examples[number] = _places(features, example)[1].astype(np.int32)
-        weights, intercept = fit_ftrl(examples, marks, len(features), learner)
+        weights, intercept = fit_ftrl(examples, marks, values, learner)
+        weights *= values
         used = weights != 0
         model = {"features": [features[used].astype(np.int64)], "weights": [weights[used]]}
         yield pa.record_batch({**model, "intercept": [intercept]})
@@ -117,7 +126,7 @@ def train_toxicity(
         .mapInArrow(fit, "features array<long>, weights array<double>, intercept double")
         .first()
     )
-    features, weights, intercept = fitted or ([], *fit_ftrl([], [], 0, learner))
+    features, weights, intercept = fitted or ([], *fit_ftrl([], [], np.empty(0), learner))
     return ToxicityModel(np.array(features, np.uint32), np.array(weights), intercept, patterns)
 
 
@@ -131,10 +140,30 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: ColumnOrName
     return over_texts(lambda texts: scorer().score(texts), "double", text)
 
 
+def telling_features(
+    examples: Sequence[np.ndarray], labels: Sequence[int], min_documents: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean to one label, in ascending order, and by how much more than chance."""
+    features = _frequent(_pooled(examples), min_documents)
+
+    def log_frequencies(label: int) -> np.ndarray:
+        alike = [example for example, mark in zip(examples, labels) if mark == label]
+        held = _pooled(alike)
+        counts = held.searchsorted(features, "right") - held.searchsorted(features)
+        return np.log(counts * len(examples) / max(len(alike), 1) + _SMOOTHING_DOCUMENTS)
+
+    values = np.abs(log_frequencies(1) - log_frequencies(0)) - _CHANCE_LOG_RATIO
+    return features[values > 0], values[values > 0]
+
+
 def fit_ftrl(
-    examples: Sequence[np.ndarray], labels: Sequence[int], width: int, learner: Ftrl
+    examples: Sequence[np.ndarray], labels: Sequence[int], values: np.ndarray, learner: Ftrl
 ) -> tuple[np.ndarray, float]:
-    """The `width` weights and the intercept, from each example's distinct feature numbers."""
+    """Each feature's weight, and the intercept, from each example's distinct feature numbers.
+
+    A feature has its entry of `values` in the examples that list it, and is 0 in all others.
+    """
+    width, values = len(values), np.append(values, 1.0)
     pressure, squares = np.zeros(width + 1), np.zeros(width + 1)
     penalty = np.append(np.full(width, learner.l1), 0.0)
     toxic = sum(labels)
@@ -148,8 +177,8 @@ def fit_ftrl(
     for _ in range(learner.epochs):
         for example, label in zip(examples, labels):
             places = np.append(example, width)
-            weights, before = weights_of(places), squares[places]
-            gradient = _logistic(prior + weights.sum()) - label
+            inputs, weights, before = values[places], weights_of(places), squares[places]
+            gradient = (_logistic(prior + (weights * inputs).sum()) - label) * inputs
             squares[places] = after = before + gradient**2
             slowing = (np.sqrt(after) - np.sqrt(before)) / learner.alpha
             pressure[places] += gradient - slowing * weights
@@ -220,11 +249,16 @@ def _read_sample(
     return examples, labels
 
 
-def _frequent(examples: Sequence[np.ndarray], min_documents: int) -> np.ndarray:
+def _pooled(examples: Sequence[np.ndarray]) -> np.ndarray:
+    """All features of all examples in ascending order, with repeats."""
     features = np.concatenate([np.empty(0, np.uint32), *examples])
     features.sort()
-    later = features[min_documents - 1 :]
-    repeated = later[later == features[: len(later)]]
+    return features
+
+
+def _frequent(pooled: np.ndarray, min_documents: int) -> np.ndarray:
+    later = pooled[min_documents - 1 :]
+    repeated = later[later == pooled[: len(later)]]
     return repeated[run_starts(repeated)]
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from splitbook.llm.queries import held_out, learned_toxicity, toxicity_scores
 from splitbook.llm.texts import PIECE_CHARS
-from splitbook.llm.toxicity import Ftrl, fit_ftrl, toxicity_score, train_toxicity
+from splitbook.llm.toxicity import Ftrl, fit_ftrl, telling_features, toxicity_score, train_toxicity
 from splitbook.sources.tables import read_table
 from tests.llm.corpus import INSULTS, ODD_TEXTS, abusive, frame, numbered, prose
 from tests.support import data_folder
@@ -46,12 +46,13 @@ def model(training):
     return train_toxicity(*training)
 
 
-def test_the_learner_makes_the_published_updates():
+@pytest.mark.parametrize("values", [np.ones(30), np.linspace(3, 0.1, 30)])
+def test_the_learner_makes_the_published_updates(values):
     chance, settings = random.Random(2), Ftrl(alpha=0.5, beta=1.0, l1=0.8, l2=0.3, epochs=2)
     examples = [chance.sample(range(30), chance.randint(0, 6)) for _ in range(200)]
     labels = [int(min(example, default=9) < 3) for example in examples]
     prior = math.log((sum(labels) + 0.5) / (len(labels) - sum(labels) + 1))
-    z, n = defaultdict(float), defaultdict(float)
+    z, n, x = defaultdict(float), defaultdict(float), dict(enumerate(values), intercept=1)
 
     def weight(feature):
         l1 = 0 if feature == "intercept" else settings.l1
@@ -62,16 +63,33 @@ def test_the_learner_makes_the_published_updates():
 
     for example, label in list(zip(examples, labels)) * settings.epochs:
         current = {feature: weight(feature) for feature in [*example, "intercept"]}
-        g = 1 / (1 + math.exp(-prior - sum(current.values()))) - label
+        error = 1 / (1 + math.exp(-prior - sum(w * x[f] for f, w in current.items()))) - label
         for feature, w in current.items():
+            g = error * x[feature]
             z[feature] += g - ((n[feature] + g * g) ** 0.5 - n[feature] ** 0.5) / settings.alpha * w
             n[feature] += g * g
 
-    weights, intercept = fit_ftrl([np.array(e, int) for e in examples], labels, 30, settings)
+    weights, intercept = fit_ftrl([np.array(e, int) for e in examples], labels, values, settings)
     assert weights.tolist() == pytest.approx([weight(feature) for feature in range(30)])
     assert intercept == pytest.approx(prior + weight("intercept"))
 
 
+def test_only_repeated_features_that_lean_to_one_label_reach_the_learner():
+    everywhere, insult, polite, once = 1, 2, 3, 4
+    toxic = [[everywhere, insult, once], [everywhere, insult]]
+    examples = [np.array(e, np.uint32) for e in toxic + [[everywhere, polite]] * 18]
+    features, values = telling_features(examples, [1] * 2 + [0] * 18, 2)
+    assert features.tolist() == [insult, polite]
+    assert values.tolist() == pytest.approx([math.log((20 + 4) / 4) - 1] * 2)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_with_one_label_only_every_text_gets_it(spark, training, label):
+    docs, labels = training
+    model = train_toxicity(docs, labels.where(labels.toxic == label))
+    assert [int(score >= 0.5) for score in scores_of(spark, model, ["thor", None])] == [label] * 2
+
+
 def test_unseen_texts_are_told_apart_by_few_weights(spark, model):
     texts, labels = zip(*sample(2, 500))
     assert [int(score >= 0.5) for score in scores_of(spark, model, texts)] == list(labels)
@@ -125,4 +143,4 @@ def test_held_out_accuracy_on_the_delivered_documents(spark):
     harmless, toxic = scores[labels == 0], scores[labels == 1]
     assert np.mean(toxic[:, None] > harmless) > 0.97
     # Outside English, most insults occur in only two or three of these few training documents.
-    assert np.mean(toxic >= 0.5) > 0.7 and np.mean(harmless >= 0.5) < 0.005
+    assert np.mean(toxic >= 0.5) > 0.85 and np.mean(harmless >= 0.5) < 0.005
