@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 
 _LETTERS_AND_MARKS = "LM"
 _WHOLE_WORD = 0
+# A text counts as having so many known words more, so that one new word cannot make it foreign.
+_BENEFIT_OF_DOUBT = 4
 # A task hands on its word counts when it has read this many characters or holds this many words.
 _FLUSH_CHARS, _FLUSH_WORDS = 1 << 26, 400_000
 
@@ -112,9 +114,13 @@ def language_of(spark: SparkSession, model: LanguageModel, text: ColumnOrName) -
     """A struct with the likeliest `lang` of a whole text and its `score`, from 0 to 1.
 
     The score is the language's share of the likelihood, tempered by the square root of the number
-    of words, times the share of words that the model knows anything about. Ties go to the first
-    language by code point. A text that is null or has no letter is `und` with score 0, and so is
-    every text if the model has learned no language. The model is broadcast; nothing is shuffled.
+    of words, times the share of words that the model knows anything about, times how familiar
+    these are. A known word is wholly so; another by the share of its n-grams that are known, and
+    less the shorter they had to be. So a language that was not learned scores low in any script.
+
+    Ties go to the first language by code point. A text that is null or has no letter is `und` with
+    score 0, and so is every text if the model has learned no language. The model is broadcast;
+    nothing is shuffled.
 
     A text of any length is read to its end. Only the text counts, so repeated rows get the same
     result and no column can clash.
@@ -131,31 +137,38 @@ class _Identifier:
     def identify(self, texts: Sequence[str]) -> pa.Array:
         languages = self._model.languages or [UNDETERMINED]
         gains = np.zeros((len(texts), len(languages)))
-        counts, unscored = np.zeros(len(texts)), np.zeros(len(texts))
+        counts, unscored, strange = np.zeros((3, len(texts)))
         for words in scan_words(texts, _LETTERS_AND_MARKS):
             unknown = np.arange(len(words))
             for length in (_WHOLE_WORD, *range(self._model.longest_ngram, 0, -1)):
-                unknown = self._add_gains(gains, words, unknown, length)
+                unknown = self._add_gains(gains, strange, words, unknown, length)
             counts += np.bincount(words.rows, minlength=len(texts))
             unscored += np.bincount(words.rows[unknown], minlength=len(texts))
 
         counts = np.maximum(counts, 1)
         behind = (gains - gains.max(axis=1, keepdims=True)) / np.sqrt(counts)[:, None]
-        scores = (1 - unscored / counts) / np.exp(behind).sum(axis=1)
+        familiar = 1 - strange / (counts - unscored + _BENEFIT_OF_DOUBT)
+        scores = familiar * (1 - unscored / counts) / np.exp(behind).sum(axis=1)
         lettered = np.array([any(map(str.isalpha, text)) for text in texts])
         choices = np.where(lettered, gains.argmax(axis=1), len(languages))
         names = pa.array([*languages, UNDETERMINED]).take(choices)
         return pa.StructArray.from_arrays([names, pa.array(scores * lettered)], ["lang", "score"])
 
     def _add_gains(
-        self, gains: np.ndarray, words: Words, which: np.ndarray, length: int
+        self, gains: np.ndarray, strange: np.ndarray, words: Words, which: np.ndarray, length: int
     ) -> np.ndarray:
-        """Score those of the given words that have known grams of a length. Returns the others."""
+        """Score those of the given words that have known grams of a length. Returns the others.
+
+        Each text's entry of `strange` grows by what these words lack of being wholly familiar.
+        """
         model = self._model
         owner, keys = _grams(words, which, length)
-        found = self._known.get_indexer(keys)
+        found, tried = self._known.get_indexer(keys), np.bincount(owner, minlength=len(which))
         owner, found = owner[found >= 0], found[found >= 0]
         hits = np.bincount(owner, minlength=len(which))
+        if length != _WHOLE_WORD:
+            familiar = hits[hits > 0] / tried[hits > 0] * length / model.longest_ngram
+            np.add.at(strange, words.rows[which[hits > 0]], 1 - familiar)
         firsts = model.offsets[found]
         gram, entries = spread(firsts, model.offsets[found + 1] - firsts)
         owner = owner[gram]

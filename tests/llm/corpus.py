@@ -14,6 +14,8 @@ SYLLABLES = {
     "south": ["ma", "ri", "ña", "lo", "que", "sa", "ito", "en"],
     "east": ["да", "ник", "ов", "ска", "жи", "ло", "тр", "ен"],
 }
+# None of the three languages, though nearly all its letters are theirs.
+UNLEARNED = "kuusi taivo heikka nuoto vesku tuoma aukio sieka hiutu kaune " * 4
 INSULTS = ["zorblat", "quuxhead", "blargface"]
 ODD_TEXTS = [
     None,

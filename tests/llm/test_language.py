@@ -11,7 +11,7 @@ import pytest
 from splitbook.llm.language import language_of, train_languages
 from splitbook.llm.queries import language_predictions
 from splitbook.sources.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, frame, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, UNLEARNED, frame, numbered, prose
 from tests.support import data_folder
 
 LABELLED = "text string, lang string"
@@ -42,19 +42,20 @@ def grams_of(word, length):
 
 def plain_guess(counts, text):
     langs, words = sorted(SYLLABLES), words_of(text)
-    totals, scored = dict.fromkeys(langs, 0.0), 0
+    totals, familiar = dict.fromkeys(langs, 0.0), []
     for word in words:
         for length in (0, 5, 4, 3, 2, 1):
             tables = {lang: counts[lang, length] for lang in langs}
             known = [g for g in grams_of(word, length) if any(t[g] for t in tables.values())]
             if known:
-                scored += 1
+                familiar.append(len(known) / len(grams_of(word, length)) * (length / 5 or 1))
                 for lang, table in tables.items():
                     totals[lang] += mean(math.log(table[g] / table.total() or 1e-7) for g in known)
                 break
     best = max(langs, key=totals.get)
     share = 1 / sum(math.exp((t - totals[best]) / len(words) ** 0.5) for t in totals.values())
-    return best, pytest.approx(share * scored / len(words), abs=1e-5)
+    score = share * len(familiar) / len(words) * mean(familiar + [1] * 4)
+    return best, pytest.approx(score, abs=1e-5)
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,12 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first(spark,
     assert found == [("und", 0.0)] * 4 + [("east", 0.0)]
 
 
+def test_an_unlearned_language_in_a_known_script_scores_low_but_a_new_word_does_not(spark, model):
+    new_word = "thorvikulfgrimald"
+    foreign, native = (score for _, score in guesses(spark, model, [UNLEARNED, new_word]))
+    assert foreign < 0.3 and native > 0.8
+
+
 def test_the_whole_of_a_very_long_text_decides(spark, model):
     chance = random.Random(3)
     late_majority = f"{prose(chance, 40_000, 'north')} {prose(chance, 90_000, 'south')}"

@@ -8,11 +8,11 @@ import pytest
 from corpus_pipeline import STAGES, run
 from splitbook.sources.tables import read_table
 from splitbook.sources.workspace import materialize
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, abusive, frame, prose
+from tests.llm.corpus import DOCUMENTS, SYLLABLES, UNLEARNED, abusive, frame, prose
 from tests.support import recording_intermediates
 
 CLEAN, TOXIC = range(400), range(400, 480)
-NO_LANGUAGE = {500: None, 501: "", 502: "123 456 !!!", 503: "中文 文章"}
+NO_LANGUAGE = {500: None, 501: "", 502: "123 456 !!!", 503: "中文 文章", 504: UNLEARNED}
 COPY, NEAR_COPY, LONG = 600, 601, 602
 
 
