@@ -37,7 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the documents that are likely in one of the languages that the corpus is labelled with.
 
     Only the text decides, so a null `lang` doesn't matter. Texts without letters go, null included,
-    and so do those on which two languages tie. Repeated rows stay or go together.
+    and so do those in another language, whatever its script, and those on which two languages tie.
+    Repeated rows stay or go together.
     """
     return docs.where(learned_language(docs).score > MIN_LANGUAGE_SCORE)
 
