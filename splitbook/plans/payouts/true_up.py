@@ -2,16 +2,25 @@
 
 Most of what one run knows is unchanged in the next. So a payout is not replayed for every run, but
 once for each span of runs that see it alike: from `known_from` until, but not at, `replaced_at`.
+A set of runs is kept as an integer with one bit for each.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from splitbook.functions import ColumnOrName
-from splitbook.functions.dates import MID_MONTH_PAY_DAY, not_after, pay_date, pay_dates_of, to_day
-from splitbook.functions.money import MONEY, total_money
+from splitbook.functions import ColumnOrName, column
+from splitbook.functions.dates import (
+    MID_MONTH_PAY_DAY,
+    not_after,
+    pay_date,
+    pay_dates_of,
+    shift_date,
+    to_day,
+)
+from splitbook.functions.money import MONEY, from_cents, to_cents, total_money
 from splitbook.models.bonuses import activity_bonuses, activity_mentions, threshold_bonuses
 from splitbook.models.ledger import payout_events, with_date_paid
 from splitbook.models.payroll import latest_draws, net_draws, pay_items
@@ -29,6 +38,8 @@ from splitbook.sources.workspace import materialize
 _RUNS = 24
 _SPAN = ["known_from", "replaced_at"]
 
+_Conversion = Callable[[ColumnOrName], Column]
+
 
 def payroll_true_up(
     spark: SparkSession,
@@ -80,85 +91,134 @@ def _holds_at(run: Column) -> Column:
     return (F.col("known_from") <= run) & F.coalesce(run < F.col("replaced_at"), F.lit(True))
 
 
+def _run_number(day: ColumnOrName, year: int) -> Column:
+    """The place of `_first_run` among the year's runs, from 0. It is 24 after the last."""
+    second_half = (F.dayofmonth(day) > MID_MONTH_PAY_DAY).cast("int")
+    number = (F.year(day) - year) * _RUNS + (F.month(day) - 1) * 2 + second_half
+    return F.least(F.greatest(number, F.lit(0)), F.lit(_RUNS))
+
+
 def _credit_versions(spark: SparkSession, source: str, year: int) -> DataFrame:
-    """Each credit that some run knows, with its `receipt_days`."""
+    """Each credit that some run knows, with its `receipt_days` and the set of their runs."""
     responses = read_source(spark, source, "form_response")
     deals = versions_at_closes(responses, _first_run("form_timestamp", year))
-    # Only the last receipt before each run matters, so a credit has at most 24 of these days.
-    credit = ["job_order_number", "recruiter_name"]
+    # Of the receipts that the first run knows only the last matters, so a year's days are the most.
+    credit, day = ["job_order_number", "recruiter_name"], F.col("payment_received_date")
+    is_early = F.col("run") == 0
+    days = F.array_append(F.collect_set(F.when(~is_early, day)), F.max(F.when(is_early, day)))
     receipts = (
         read_receipts(spark, source)
-        .where(F.year("payment_received_date") <= year)
-        .groupBy(*credit, _first_run("payment_received_date", year))
-        .agg(F.max("payment_received_date").alias("day"))
+        .where(F.year(day) <= year)
+        .withColumn("run", _run_number(day, year))
         .groupBy(*credit)
-        .agg(F.collect_list("day").alias("receipt_days"))
+        .agg(days.alias("receipt_days"), F.expr("bit_or(1 << run) as receipt_runs"))
     )
     return (
         credits_of_versions(deals, year)
         .where(F.year("known_from") == year)
         .join(receipts, credit, "left")
-        .select(*CREDIT_FIELDS, *_SPAN, "is_valid_split", "receipt_days")
+        .select(*CREDIT_FIELDS, *_SPAN, "is_valid_split", "receipt_days", "receipt_runs")
     )
 
 
 def _commission_spans(
     versions: DataFrame, rates: RateTable, relationships: DataFrame, year: int
 ) -> DataFrame:
-    """Rate and date each credit once for every span of runs that agree on all that decides it."""
+    """Rate and date each credit once for every span of runs that agree on all that decides it.
 
-    def state(run: Column, number: Column) -> Column:
-        received = F.array_max(F.filter("receipt_days", lambda day: day <= run))
-        hold_may_be_over = F.datediff(run, "inv_date") >= F.col("shortest_hold")
+    Runs at which its hold cannot be over are left out.
+    """
+    to_units, from_units = _units_for_adding(versions)
+    sales = versions.withColumn("amount", to_units("credited_amount"))
+    days = _with_first_due(_sales_days(sales, year), relationships, year)
+
+    runs = pay_dates_of(year)
+    bounds = {
+        "first_run": F.greatest("first_due", _run_number("known_from", year)),
+        "end_run": F.nvl2("replaced_at", _run_number("replaced_at", year), F.lit(_RUNS)),
+        "invoice_run": _run_number("inv_date", year),
+    }
+    changes = "total_runs | zeroifnull(receipt_runs) | ((2 << invoice_run) - 1)"
+    # Taking one from a set's lowest bit leaves as many bits as there are runs before it.
+    next_run = F.expr("run + 1 + bit_count((later & -later) - 1)")
+    known = F.col("known_from")
+    decisive = {
+        "running_credited": from_units(F.get("running_totals", "run")),
+        "date_received": F.array_max(F.filter("receipt_days", lambda day: day <= known)),
         # For an invoice dated after it, a run can only go by the rules that it knows.
-        rule_day = F.when(F.col("inv_date") > run, run).otherwise(F.col("inv_date"))
-        decisive = F.struct(
-            F.get("running_totals", number).alias("running_credited"),
-            received.alias("date_received"),
-            rule_day.alias("rule_day"),
-        )
-        return F.when(_holds_at(run) & (hold_may_be_over | received.isNotNull()), decisive)
-
-    changes = f"filter(sequence(0, {_RUNS - 1}), n -> not states[n] <=> get(states, n - 1))"
-    spans = """transform(
-        changes,
-        (n, i) -> (runs[n] as known_from, runs[get(changes, i + 1)] as replaced_at, states[n] as at)
-    )"""
+        "rule_day": F.when(F.col("inv_date") > known, known).otherwise(F.col("inv_date")),
+    }
     states = (
-        lookup(versions, _sales_days(versions, relationships, year), ["recruiter_name", "inv_date"])
-        .withColumns({"runs": pay_dates_of(year), "states": F.transform(pay_dates_of(year), state)})
-        .withColumn("changes", F.expr(changes))
-        .selectExpr(*CREDIT_FIELDS, "is_valid_split", f"inline({spans})")
-        .where("at is not null")
-        .select("*", "at.*")
-        .drop("at")
+        lookup(versions, days, ["recruiter_name", "inv_date"], how="inner")
+        .withColumns(bounds)
+        .withColumn("breaks", F.expr(f"{changes} | (1 << first_run) | (1 << end_run)"))
+        .withColumn("run", F.explode(F.sequence(F.least("first_run", "end_run"), "end_run")))
+        .where("run < end_run and bit_get(breaks, run) = 1")
+        .withColumn("later", F.expr("breaks >> (run + 1)"))
+        .withColumns({"known_from": F.get(runs, "run"), "replaced_at": F.get(runs, next_run)})
+        .withColumns(decisive)
+        .select(*CREDIT_FIELDS, "is_valid_split", *_SPAN, *decisive)
     )
     held = with_hold_and_schedule(states, relationships, rates.schedules(), "rule_day")
-    due = with_date_paid(held).where("date_paid < replaced_at or replaced_at is null")
-    return at_flat_rate(due, rates)
+    dated = _computed_once(with_date_paid(held), "date_paid")
+    return at_flat_rate(dated.where("date_paid < replaced_at or replaced_at is null"), rates)
+
 
+def _computed_once(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, with a column that later filters read instead of working it out again.
+
+    Spark copies a column's formula into each filter on it. A few copies of a pay date make the
+    generated code too long for the JVM to compile. No filter moves past an explode's result.
+    """
+    return df.withColumn(name, F.explode(F.array(name)))
 
-def _sales_days(versions: DataFrame, relationships: DataFrame, year: int) -> DataFrame:
+
+def _units_for_adding(versions: DataFrame) -> tuple[_Conversion, _Conversion]:
+    """Conversions of money to the fastest type that holds any sum of these credits, and back."""
+    (volume,) = versions.agg(total_money(F.abs("credited_amount"))).first()
+    return (to_cents, from_cents) if volume * 100 < 2**63 else (column, column)
+
+
+def _sales_days(sales: DataFrame, year: int) -> DataFrame:
     """A row per recruiter and invoice date, with the `running_totals` that the 24 runs see there.
 
-    `shortest_hold` is the least hold that any of the recruiter's credits can have.
+    `total_runs` is the set of runs that see another total than the run before.
     """
     runs, day = pay_dates_of(year), ["recruiter_name", "inv_date"]
-    amounts = F.transform(runs, lambda run: F.when(_holds_at(run), F.col("credited_amount")))
     names = [f"run_{number}" for number in range(_RUNS)]
-    daily = (
-        versions.select(*day, amounts.alias("amounts"))
-        .groupBy(*day)
-        .agg(*(F.expr(f"sum(amounts[{number}]) as {name}") for number, name in enumerate(names)))
+    daily = sales.groupBy(*day).agg(
+        *(
+            F.sum(F.when(_holds_at(runs[number]), F.col("amount"))).alias(name)
+            for number, name in enumerate(names)
+        )
     )
+    changes = (f"if({names[n]} <=> {names[n - 1]}, 0, {1 << n})" for n in range(1, _RUNS))
+    totals = accumulate_days(daily, ["recruiter_name"], "inv_date", {name: name for name in names})
+    return totals.select(
+        *day,
+        F.array(*names).alias("running_totals"),
+        F.expr(" | ".join(changes)).alias("total_runs"),
+    )
+
+
+def _with_first_due(days: DataFrame, relationships: DataFrame, year: int) -> DataFrame:
+    """The days whose credits may fall due in the year, with the run before which none can."""
     holds = relationships.groupBy(F.col("primary_recruiter_name").alias("recruiter_name")).agg(
-        F.min("commission_hold_days").alias("hold")
+        F.min(F.zeroifnull("commission_hold_days")).alias("shortest"),
+        F.max("commission_hold_days").alias("longest"),
+        F.min("effective_from").alias("ruled_from"),
     )
-    totals = F.array(*names).alias("running_totals")
+    # Before the first rule there is no hold.
+    shortest, longest = F.expr("least(shortest, 0)"), F.expr("greatest(longest, 0)")
+    hold = F.when(F.expr("inv_date >= ruled_from"), F.col("shortest")).otherwise(shortest)
+    # A hold that ends on no date leaves the receipt to decide alone, and that may come at any run.
+    first_end, last_end = shift_date("inv_date", shortest), shift_date("inv_date", longest)
+    earliest = F.when(first_end.isNotNull() & last_end.isNotNull(), F.date_add("inv_date", hold))
+    bounded = days.join(holds, "recruiter_name", "left").withColumn("earliest", earliest)
     return (
-        accumulate_days(daily, ["recruiter_name"], "inv_date", {name: name for name in names})
-        .join(holds, "recruiter_name", "left")
-        .select(*day, totals, F.expr("least(hold, 0) as shortest_hold"))
+        _computed_once(bounded, "earliest")
+        .where(not_after("earliest", date(year, 12, 31)))
+        .select(*days.columns, _run_number("earliest", year).alias("first_due"))
     )
 
 
@@ -242,6 +302,13 @@ def _draws_at_each_run(ledger: DataFrame, draws: DataFrame, year: int) -> DataFr
         F.sum(F.coalesce("commission_amount", "bonus_amount")).alias("commission_amount"),
         F.lit(None).alias("bonus_amount"),
     )
+    # Only earnings that a draw may cover are repeated for each run.
+    covered = draws.groupBy(F.col("employee_name").alias("recruiter_name")).agg(
+        F.min("draw_start_date").alias("first_day"),
+        F.max(F.coalesce("draw_end_date", F.lit(date(year, 12, 31)))).alias("last_day"),
+    )
+    is_covered = F.expr("date_paid between first_day and last_day")
+    earnings = lookup(earnings, covered, ["recruiter_name"], is_covered, how="semi")
     netting = net_draws(at_each_close(earnings, runs, "run_date"), agreements, year, ["run_date"])
     return netting.withColumns({"known_from": run, "replaced_at": pay_date(F.date_add(run, 1))})
 

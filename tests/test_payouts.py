@@ -282,6 +282,34 @@ def test_a_new_draw_restates_only_the_runs_that_it_covers(spark, sheets, start,
     assert texts_of(september, "regular_pay", "true_up", "paid_to_date") == [booked]
 
 
+@pytest.mark.parametrize("fee", [1000, 999_999_999_999])
+def test_the_replay_is_exact_for_any_hold_and_any_size_of_fee(spark, sheets, fee):
+    rules = [
+        rule("Held", commission_hold_days=90),
+        rule("Held too long", commission_hold_days=300),
+        rule("Held for ever", commission_hold_days=2**31 - 1),
+        rule("Paid ahead", commission_hold_days=-40),
+        rule("Ruled later", commission_hold_days=90, effective_from="2026-03-11"),
+    ]
+    names = [row["primary_employee__name"] for row in rules]
+    factors = {"billing_percentage_rate": "500", "agreement_job_order_percentage": "200"}
+    source = sheets(
+        form_response=[
+            deal(name, fee, "2026-03-10", agreement_job_order_recruiter=name, **factors)
+            for name in names
+        ],
+        form_payment=[receipt(name, "2026-01-20", name) for name in names],
+        config_commission=[tier("0", None, "0.1", employee_name=name) for name in names],
+        config_commission_relationship=rules,
+    )
+    assert texts_of(payroll_true_up(spark, source), "pay_date", "recruiter_name", "net_pay") == [
+        f"2026-01-31 | Held for ever | {fee}0000.00",
+        f"2026-01-31 | Paid ahead | {fee}0000.00",
+        f"2026-03-15 | Ruled later | {fee}0000.00",
+        f"2026-06-15 | Held | {fee}0000.00",
+    ]
+
+
 def test_replaying_24_runs_stores_less_than_two_ledgers(spark):
     source = data_folder("sf0.001")
     with recording_intermediates(spark) as stored:
