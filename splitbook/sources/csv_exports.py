@@ -2,7 +2,7 @@
 
 An export is a UTF-8 file, or a folder of them, named `<sheet>.csv`: RFC 4180 with a header. An
 empty cell is null, and a pair of quotes is empty text. Cells may span lines, so a file cannot be
-split among tasks; export a large sheet as many files.
+split among tasks; export a large sheet as many files, as `export_sheet` does.
 """
 
 import uuid
@@ -17,6 +17,13 @@ from splitbook.sources.schemas import SHEETS, TEXT
 from splitbook.sources.tables import write_table
 from splitbook.sources.workspace import discarding_intermediates, materialize, new_folder
 
+# About the most that an exported file holds, and so the most that loading it gives to one task.
+MAX_FILE_BYTES = 64 * 2**20
+
+# One enormous cell must not scatter a whole sheet over tiny files.
+_MIN_FILE_ROWS = 1000
+# Room for a number or a timestamp, or for the quotes around text, and for the comma.
+_CELL_BYTES = 32
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -27,11 +34,27 @@ _DAY = r"[+-]?\d{4,7}-\d\d-\d\d"
 
 
 def export_sheet(rows: DataFrame, exports: str, sheet: str) -> None:
-    """Write a sheet in the form that `load_exports` reads. An existing export is an error."""
-    writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    """Write a sheet in the form that `load_exports` reads. An existing export is an error.
+
+    A larger sheet makes more files, not larger ones, however its rows are partitioned. Their width
+    is measured first, so materialize the rows if they are costly to compute.
+    """
+    writer = rows.write.options(
+        **_DIALECT,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=_rows_per_file(rows),
+    )
     writer.csv(f"{exports}/{sheet}.csv", header=True)
 
 
+def _rows_per_file(rows: DataFrame) -> int:
+    """How many rows fit in a file even if all are as wide as the widest."""
+    texts = (F.octet_length(field.name) for field in rows.schema if field.dataType == TEXT)
+    width = sum(map(F.zeroifnull, texts), F.lit(_CELL_BYTES * len(rows.columns)).cast("bigint"))
+    (widest,) = rows.agg(F.max(width)).first()
+    return max(MAX_FILE_BYTES // (widest or 1), _MIN_FILE_ROWS)
+
+
 def load_exports(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Load the seven CSV exports into typed tables, and report per sheet what was stored.
 

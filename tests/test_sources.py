@@ -52,6 +52,20 @@ def test_exports_load_without_loss(spark, hostile, tmp_path, target):
         assert_same(read_source(spark, target, sheet), read_source(spark, hostile, sheet))
 
 
+def test_a_large_partition_is_exported_as_files_that_tasks_can_share(spark, tmp_path):
+    # Made up for the test: 80 MB of notes, all in the first tenth of a single partition.
+    note = "if(id < 20000, repeat('é', 2000), null) as note"
+    export_sheet(spark.range(0, 200_000, 1, 1).selectExpr("id", note), str(tmp_path), "notes")
+    parts = list((tmp_path / "notes.csv").glob("part-*"))
+    assert max(part.stat().st_size for part in parts) <= 64 * 2**20
+    ids = []
+    for part in parts:
+        header, *lines = part.read_bytes().splitlines()
+        assert header == b"id,note"
+        ids += (int(line.partition(b",")[0]) for line in lines)
+    assert sorted(ids) == list(range(200_000))
+
+
 def test_rows_that_do_not_fit_are_quarantined_with_their_text(spark, exports, target):
     # Made up for the test: each row after the second is broken in another way.
     folder = exports(
